@@ -17,8 +17,8 @@ class Gauge:
     labels: tuple[str, ...]
 
     @property
-    def header(self) -> tuple[str, str]:
-        return f"# HELP {self.name} {self.description}", f"# TYPE {self.name} gauge"
+    def header(self) -> list[str]:
+        return [f"# HELP {self.name} {self.description}", f"# TYPE {self.name} gauge"]
 
     def series(self) -> Column:
         """Render `name{label="value",...}` from the columns named like the labels."""

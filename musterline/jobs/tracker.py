@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from musterline.jobs.cache import profile_fanout, refresh_writes
 from musterline.jobs.ingest import sift_frames, sift_responses
 from musterline.jobs.state import set_up
-from musterline.operators.gauges import metrics_document, scrape
-from musterline.operators.instants import START, logged
+from musterline.operators.gauges import metrics_document
+from musterline.operators.instants import latest_start
 from musterline.operators.presence import (
     apply_presence,
     online_set,
@@ -51,7 +51,7 @@ def merge_presence(store: Store, events: DataFrame) -> DataFrame:
 
 def publish_gauges(state: Tables, publisher: Publisher) -> DataFrame:
     """Publish both gauges of one state, or nothing if either fails. Returns the document."""
-    document = metrics_document(scrape(state))
+    document = metrics_document(state)
     publisher.publish(document)
     return document
 
@@ -69,8 +69,7 @@ def carry_across_restart(
     A start forgets who is online but keeps the cache. Earlier starts therefore leave no trace.
     Returns the reopened store, whose previous version is the state before the start.
     """
-    latest_start = logged(service_log, START).agg(F.unix_micros(F.max("logged_at"))).first()[0]
-    started_at = F.timestamp_micros(F.lit(latest_start).cast("bigint"))
+    started_at = latest_start(service_log)
     resumes_at = events.where(F.col("ingest_ts") >= started_at).agg(F.min("seq")).first()[0]
     is_later = started_at.isNull() | F.coalesce(F.col("seq") >= F.lit(resumes_at), F.lit(False))
 

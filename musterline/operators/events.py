@@ -1,4 +1,4 @@
-"""Selections from the typed feed. All but `end_of_feed` also work on streams."""
+"""Selections from the typed feed, in batch or on a stream."""
 
 from __future__ import annotations
 
@@ -83,7 +83,12 @@ def logins(events: DataFrame) -> DataFrame:
     )
 
 
+def latest(rows: DataFrame, ts: str) -> Column:
+    """Compute the greatest value of a timestamp column and return it as a constant."""
+    microseconds = rows.agg(F.unix_micros(F.max(ts))).first()[0]
+    return F.timestamp_micros(F.lit(microseconds).cast("bigint"))
+
+
 def end_of_feed(events: DataFrame) -> Column:
-    """Return the latest arrival time as a constant. It stands in for "now", so reruns agree."""
-    latest = events.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]
-    return F.timestamp_micros(F.lit(latest).cast("bigint"))
+    """Return the latest arrival time. It stands in for "now", so that reruns agree."""
+    return latest(events, "ingest_ts")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterline.functions.exposition import OUTFIT_GAUGE, POPULATION_GAUGE, label
+from musterline.functions.exposition import OUTFIT_GAUGE, POPULATION_GAUGE, Gauge, label
 from musterline.operators.directory import NO_OUTFIT
 from musterline.operators.skew import HeavyKeys, lookup_join
 from musterline.operators.timeline import numbered
@@ -105,48 +105,40 @@ def online_players(
     )
 
 
-def scrape(state: Tables) -> DataFrame:
-    """Return both gauges of one state as `metric, alias, name, faction, server, online`."""
+def gauge_counts(state: Tables) -> dict[Gauge, DataFrame]:
+    """Evaluate both gauges on one state, in the order in which they are published."""
     online = state.read(ONLINE_PLAYERS)
     factions, worlds = state.read(FACTION_NAMES), state.read(WORLD_NAMES)
     labels = outfit_labels(state.read(OUTFIT_NAMES), factions, worlds)
-    counts = {
+    return {
         OUTFIT_GAUGE: outfit_members_online(online, state.read(CHARACTER_OUTFIT), labels),
         POPULATION_GAUGE: online_players(online, state.read(CHARACTER_NAMES), factions, worlds),
     }
-    blocks = [
-        rows.select(
-            F.lit(gauge.name).alias("metric"),
-            *[name if name in gauge.labels else F.lit("").alias(name) for name in OUTFIT_GAUGE.labels],
-            "online",
-        )
-        for gauge, rows in counts.items()
-    ]
-    return reduce(DataFrame.unionByName, blocks)
 
 
-def metrics_document(samples: DataFrame) -> DataFrame:
-    """Render a `scrape` as `line_no, line`: per gauge its two headers, then its sorted samples."""
-    gauges = list(enumerate((OUTFIT_GAUGE, POPULATION_GAUGE)))
-    headers = [
-        F.struct(F.lit(block).alias("block"), F.lit(line).alias("line"))
-        for block, gauge in gauges
-        for line in gauge.header
-    ]
-    rendered = [
-        F.when(
-            F.col("metric") == gauge.name,
-            F.struct(F.lit(block).alias("block"), gauge.line("online").alias("line")),
-        )
-        for block, gauge in gauges
-    ]
-    lines = (
-        samples.select(F.coalesce(*rendered).alias("rendered"))
-        .select("rendered.*")
-        .unionByName(samples.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*headers))))
+def scrape(state: Tables) -> DataFrame:
+    """Return both gauges as one table of `metric`, labels and `online`; unused labels are empty."""
+    outfits, population = (
+        counts.select(F.lit(gauge.name).alias("metric"), "*")
+        for gauge, counts in gauge_counts(state).items()
     )
+    return outfits.unionByName(population, allowMissingColumns=True).fillna("")
+
+
+def gauge_lines(counts: DataFrame, gauge: Gauge) -> DataFrame:
+    """Render one gauge as a `line` per sample, and its two header lines even without samples."""
+    header = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(gauge.header)))
+    return counts.select(gauge.line("online").alias("line")).union(header)
+
+
+def metrics_document(state: Tables) -> DataFrame:
+    """Render both gauges as `line_no, line`: for each its header, then its samples in byte order."""
+    blocks = [
+        gauge_lines(counts, gauge).withColumn("block", F.lit(block))
+        for block, (gauge, counts) in enumerate(gauge_counts(state).items())
+    ]
     # Within a block "# HELP" sorts before "# TYPE", and both before any metric name.
-    document, _ = numbered(lines, ["block", "line"], "line_no", start=1)
+    document, _ = numbered(reduce(DataFrame.union, blocks), ["block", "line"], "line_no", start=1)
     return document.select("line_no", "line")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterline.functions.times import floor_div
+from musterline.operators.events import latest
 from musterline.operators.timeline import numbered, with_predecessor
 
 # Kinds of service log entries.
@@ -23,6 +24,11 @@ def logged(service_log: DataFrame, *kinds: str) -> DataFrame:
     return service_log.where(F.col("kind").isin(*kinds)).select("logged_at").distinct()
 
 
+def latest_start(service_log: DataFrame) -> Column:
+    """Return the time at which the tracker last started as a constant, null if it never did."""
+    return latest(service_log.where(F.col("kind") == START), "logged_at")
+
+
 class Instants:
     """The instants of some kinds of log entries; `rows` holds `tick`, from 0, and `sample_ts`."""
 

@@ -137,14 +137,18 @@ def drop_failed_batches(calls: DataFrame) -> DataFrame:
     return calls.where(F.col("error_text").isNull())
 
 
-def fetched_profiles(calls: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Return the profiles that the answered calls brought back, ordered by `CALL_ORDER`."""
-    asked = (
+def answered_ids(calls: DataFrame) -> DataFrame:
+    """Give a row per id in an answered call, with its `place` in the call's list."""
+    return (
         drop_failed_batches(calls)
         .select("call_id", "called_at", F.posexplode("character_ids").alias("place", "character_id"))
         .where(F.col("character_id").isNotNull())
     )
-    return resolve_profiles(asked, profiles, at="called_at", identity=("call_id", "place"))
+
+
+def fetched_profiles(calls: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Return the profiles that the answered calls brought back, ordered by `CALL_ORDER`."""
+    return resolve_profiles(answered_ids(calls), profiles, at="called_at", identity=CALL_ORDER[1:])
 
 
 def lookup_yield(calls: DataFrame, profiles: DataFrame) -> DataFrame:
