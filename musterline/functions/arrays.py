@@ -1,4 +1,4 @@
-"""Constant arrays and searches in them."""
+"""Constant arrays."""
 
 from __future__ import annotations
 
@@ -12,15 +12,3 @@ from pyspark.sql import functions as F
 def constant_array(values: Sequence, element_type: str = "bigint") -> Column:
     """Return `values` as one constant, built in a single call however many there are."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
-
-
-def count_at_or_below(points: Sequence[Sequence[int]], point: Column) -> Column:
-    """Count the sorted `points` that do not exceed `point`, by binary search."""
-    table = constant_array(points, "array<bigint>")
-    strides = [1 << bit for bit in reversed(range(len(points).bit_length()))]
-
-    def advance(found: Column, stride: Column) -> Column:
-        further = found + stride
-        return F.when(F.try_element_at(table, further) <= point, further).otherwise(found)
-
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)

@@ -32,7 +32,7 @@ def habit_segments(events: DataFrame, segments: int = 4, min_logins: int = 5) ->
         )
         .where(F.col("logins") >= min_logins)
     )
-    if shares.isEmpty():
+    if len(shares.select(*DAY_PARTS).distinct().take(2)) < 2:
         return shares.withColumn("segment", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
     model = KMeans(k=segments, seed=0, maxIter=100, predictionCol="segment").fit(points)

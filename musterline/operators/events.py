@@ -50,8 +50,8 @@ def route_events(events: DataFrame, subscriptions: Mapping[str, Subscription]) -
     for name, subscription in subscriptions.items():
         wanted |= subscription.matches()
         names.append(F.when(subscription.matches(), name))
-    matched = F.array_compact(F.array(*names).cast("array<string>"))
-    return events.where(wanted).distinct().select(F.explode(matched).alias("subscription"), "*")
+    matched = F.explode(F.array(*names).cast("array<string>")).alias("subscription")
+    return events.where(wanted).distinct().select(matched, "*").dropna(subset="subscription")
 
 
 def character_events(events: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from musterline.functions.arrays import constant_array, count_at_or_below
+from musterline.functions.arrays import constant_array
 from musterline.functions.times import floor_div
 from musterline.operators.skew import HeavyKeys, group_limit, split_limit
 from musterline.sources.scratch import materialize
@@ -84,15 +85,15 @@ class Timeline:
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_no: Column | None = None
+    # Adds the slice number, which never falls along a key's order. None leaves every key whole.
+    slicer: Callable[[DataFrame], DataFrame] | None = None
     heavy: HeavyKeys | None = None
-    fold_copies: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timeline:
-        """Slice the heavy keys of `rows` evenly, at points taken from a bounded sample.
+        """Slice the heavy keys of `rows` evenly, at cuts taken from a sample of bounded size.
 
-        The key and the order columns are integers or timestamps. Any points give the same result,
+        The key and the order columns are integers or timestamps. Any cuts give the same result,
         so the timeline also suits other rows that are distributed like these.
         """
         heavy = HeavyKeys.find(rows, key)
@@ -106,20 +107,19 @@ class Timeline:
             ]
         )
         wanted = _SAMPLED_ROWS_PER_SLICE * split_limit(rows.sparkSession)
-        sample = heavy.only(rows).select(point).sample(min(1.0, wanted / heavy.rows), seed=0)
-        cuts = sorted(tuple(row[0]) for row in sample.collect())[::_SAMPLED_ROWS_PER_SLICE]
-        slice_no = F.when(heavy.match, count_at_or_below(cuts, point)).otherwise(0)
-        # No cut can part copies of one row, so they are folded when they would fill a slice.
-        return cls([key], order, slice_no, heavy, fold_copies=len(set(cuts)) < len(cuts))
+        sample = heavy.only(rows).sample(min(1.0, wanted / heavy.rows), seed=0).select(point)
+        cuts = sorted(row[0] for row in sample.collect())[::_SAMPLED_ROWS_PER_SLICE]
+        return cls([key], order, partial(_cut_at, cuts, F.when(heavy.match, point)), heavy)
 
     @classmethod
     def banded(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Timeline:
         """Slice every key into fixed bands of an integer column that is unique within the key."""
-        return cls(keys, [order], floor_div(F.col(order), group_limit(rows.sparkSession)))
+        band = F.zeroifnull(floor_div(F.col(order), group_limit(rows.sparkSession)))
+        return cls(keys, [order], lambda unsliced: unsliced.withColumn(_SLICE, band))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. A helper column stays, so a further scan needs no shuffle."""
-        if self.slice_no is None:
+        if self.slicer is None:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns(
                 {
@@ -128,15 +128,15 @@ class Timeline:
                 }
             )
         if _SLICE not in rows.columns:
-            rows = (rows.distinct() if self.fold_copies else rows).withColumn(_SLICE, self.slice_no)
+            rows = self.slicer(rows)
         group = [*self.keys, _SLICE]
         window = Window.partitionBy(*group).orderBy(*self.order)
         near = {name: scan.over(scan.column, window) for name, scan in scans.items()}
-        whole = {name: scan.merge(F.col(name), F.col(f"_far.{name}")) for name, scan in scans.items()}
+        far = F.col("_far")
         return (
             rows.withColumns(near)
             .join(self._from_other_slices(rows, scans), group, "left")
-            .withColumns(whole)
+            .withColumns({name: scan.merge(F.col(name), far[name]) for name, scan in scans.items()})
             .drop("_far")
         )
 
@@ -176,5 +176,22 @@ def with_predecessor(rows: DataFrame, number: str, column: str, name: str) -> Da
     return rows.join(earlier, number, "left")
 
 
+def _cut_at(cuts: list[list[int]], point: Column, rows: DataFrame) -> DataFrame:
+    """Number each row's slice by the sorted `cuts` at or below its `point`; 0 if that is null.
+
+    This is a binary search with one projection per step, which unlike a lambda is compiled.
+    """
+    # No cut can part copies of one row, so they are folded when they would fill a slice.
+    if any(low == high for low, high in pairwise(cuts)):
+        rows = rows.distinct()
+    table, found = constant_array(cuts, "array<bigint>"), F.col(_SLICE)
+    rows = rows.withColumns({"_point": point, _SLICE: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = found + (1 << bit)
+        reached = F.col("_point") >= F.get(table, further - 1)
+        rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(found))
+    return rows.drop("_point")
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -95,6 +95,12 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
+def published(output: Path) -> str:
+    """Return the text of the current edition under `output`."""
+    parts = sorted(max(output.glob("[0-9]*")).glob("part-*"))
+    return b"".join(part.read_bytes() for part in parts).decode()
+
+
 def query(data_dir: str | Path, statement: str) -> pa.Table:
     """Run SQL in DuckDB over a folder of tables."""
     with duckdb.connect() as database:
