@@ -23,6 +23,8 @@ FORMATS = {
         "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
+        # Null is an empty field or this marker, as in database exports; "" stays an empty text.
+        "nullValue": r"\N",
     },
 }
 _SELF_DESCRIBING = ("parquet", "orc")
