@@ -12,25 +12,30 @@ import uuid
 from collections import deque
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import reduce
+from contextvars import copy_context
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from musterline.sources.files import Location
 from musterline.sources.schemas import Table
+from musterline.sources.scratch import materialize
 from musterline.sources.tables import empty_table
 
-# An upserted table is rewritten once it has this many folders of updates.
-MAX_UPDATES = 8
+# Every so many writes to a table, their folders are merged into one.
+MERGE_EVERY = 8
 # Folders stay readable for this many commits, so that a reader in progress can finish.
 KEPT_VERSIONS = 5
 
 
 @dataclass(frozen=True)
 class Write:
+    """Rows for a table, one per key."""
+
     table: Table
     rows: DataFrame
 
@@ -51,6 +56,38 @@ class Upsert(Write):
     """The rows are added or take the place of those with their key: the last write wins."""
 
 
+@dataclass(frozen=True)
+class Keys:
+    """The values that a batch has in one column, for picking its share out of a large table.
+
+    The values are written out on first use. The planner thus knows their size and, if they are few,
+    broadcasts them instead of shuffling the table. Files outside their range are not read at all.
+    """
+
+    rows: DataFrame
+    column: str
+
+    def pick(self, stored: DataFrame) -> DataFrame:
+        values, in_range = self._measured
+        return stored.where(in_range).join(values, self.column, "left_semi")
+
+    @cached_property
+    def _measured(self) -> tuple[DataFrame, Column]:
+        values = materialize(self.rows.select(self.column).distinct())
+        low, high = values.agg(F.min(self.column), F.max(self.column)).first()
+        return values, F.col(self.column).between(low, high)
+
+
+@dataclass(frozen=True)
+class _Entry:
+    """A table in the manifest: folders of `rows`, overlaid with `updates`, both oldest first."""
+
+    schema: dict
+    rows: list[str] = field(default_factory=list)
+    updates: list[str] = field(default_factory=list)
+    appends: int = 0
+
+
 class Store:
     """The latest complete version of the store at `path`, as of opening or the last own commit.
 
@@ -66,41 +103,33 @@ class Store:
         self._initial = dict(initial or {})
         for table, rows in self._initial.items():
             table.check(rows.schema)
-        names = (self._root / "manifests").names()
-        self.version = max((int(name) for name in names if name.isdigit()), default=0)
-        self._manifest = {"tables": {}, "marks": {}}
+        self.version = (self._root / "manifests").last_number()
+        self._entries: dict[str, _Entry] = {}
+        self._marks: dict[str, dict] = {}
         if self.version:
-            self._manifest = json.loads((self._root / _manifest_name(self.version)).read_text())
+            manifest = json.loads((self._root / _manifest_name(self.version)).read_text())
+            self._entries = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
+            self._marks = manifest["marks"]
         self._made: set[str] = set()
         self._in_use: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
 
     def holds(self, table: Table) -> bool:
-        return table.name in self._manifest["tables"]
+        return table.name in self._entries
 
     def mark(self, name: str) -> dict | None:
         """Return what the last commit that set the mark `name` recorded under it."""
-        return self._manifest["marks"].get(name)
+        return self._marks.get(name)
 
-    def read(self, table: Table) -> DataFrame:
-        """Scan a table as it is in this version."""
+    def read(self, table: Table, needed: Keys | None = None) -> DataFrame:
+        """Scan a table as it is in this version. Rows that are not `needed` may be left out."""
         if not self.holds(table):
             initial = self._initial.get(table)
             return empty_table(self.spark, table) if initial is None else initial.to(table.schema)
         entry = self._entry(table)
-        rows = self._scan(table, entry["rows"])
-        if not entry["updates"]:
-            return rows
-        layers = [
-            self._scan(table, [folder]).withColumn("_layer", F.lit(layer))
-            for layer, folder in enumerate(entry["updates"])
-        ]
-        values = [name for name in table.schema.names if name not in table.key]
-        newest = (
-            reduce(DataFrame.unionByName, layers)
-            .groupBy(*table.key)
-            .agg(*[F.max_by(name, "_layer").alias(name) for name in values])
-        )
-        return _overlay(rows, newest, table)
+        rows = self._scan(table, entry.rows)
+        if entry.updates:
+            rows = _overlay(rows, self._newest(table, entry.updates), table)
+        return needed.pick(rows) if needed else rows
 
     def commit(self, writes: Iterable[Write], marks: Mapping[str, dict] | None = None) -> None:
         """Apply one write per table, and record `marks` with them, as the next version."""
@@ -109,69 +138,77 @@ class Store:
             raise ValueError("a commit takes one write per table")
         for write in writes:
             write.table.check(write.rows.schema)
-            self._entry(write.table)
+        before = [self._entry(write.table) for write in writes]
         with ThreadPoolExecutor() as pool:
-            saving = {
-                write.table.name: pool.submit(
-                    inheritable_thread_target(self.spark)(self._save), write
-                )
-                for write in writes
-            }
-        entries = {name: future.result() for name, future in saving.items()}
-        manifest = {
-            "tables": self._manifest["tables"] | entries,
-            "marks": self._manifest["marks"] | dict(marks or {}),
-        }
+            saving = {}
+            for write, entry in zip(writes, before):
+                save = inheritable_thread_target(self.spark)(self._save)
+                saving[write.table.name] = pool.submit(copy_context().run, save, write, entry)
+        entries = self._entries | {name: saved.result() for name, saved in saving.items()}
+        marks = self._marks | dict(marks or {})
+
+        tables = {name: asdict(entry) for name, entry in entries.items()}
         draft = self._root / f"manifests/draft-{uuid.uuid4().hex}"
-        draft.create_text(json.dumps(manifest))
+        draft.create_text(json.dumps({"tables": tables, "marks": marks}))
         draft.rename(self._root / _manifest_name(self.version + 1))
-        self.version += 1
-        self._manifest = manifest
+        self.version, self._entries, self._marks = self.version + 1, entries, marks
         self._remove_superseded()
 
-    def _entry(self, table: Table) -> dict:
+    def _entry(self, table: Table) -> _Entry:
         """Return the table's part of the manifest, after checking the schema recorded there."""
-        fresh = {"schema": table.schema.jsonValue(), "rows": [], "updates": []}
-        entry = self._manifest["tables"].get(table.name, fresh)
-        table.check(table.schema.fromJson(entry["schema"]))
+        entry = self._entries.get(table.name, _Entry(table.schema.jsonValue()))
+        table.check(StructType.fromJson(entry.schema))
         return entry
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def _save(self, write: Write) -> dict:
+    def _newest(self, table: Table, folders: list[str]) -> DataFrame:
+        layers = [
+            self._scan(table, [folder]).withColumn("_layer", F.lit(layer))
+            for layer, folder in enumerate(folders)
+        ]
+        values = [name for name in table.schema.names if name not in table.key]
+        return (
+            reduce(DataFrame.union, layers)
+            .groupBy(*table.key)
+            .agg(F.max("_layer"), *[F.max_by(name, "_layer").alias(name) for name in values])
+            .select(table.schema.names)
+        )
+
+    def _save(self, write: Write, entry: _Entry) -> _Entry:
         """Write one new folder and return the table's manifest entry with it."""
         table, rows = write.table, write.rows.to(write.table.schema)
-        entry = self._entry(table)
-        part = "updates" if isinstance(write, Upsert) else "rows"
-        if isinstance(write, Insert):
-            rows = self._absent(table, rows)
         if isinstance(write, Replace):
-            entry = entry | {"rows": [], "updates": []}
-        elif not self.holds(table) or len(entry["updates"]) >= MAX_UPDATES:
-            current = self.read(table)
-            rows = _overlay(current, rows, table) if part == "updates" else rows.union(current)
-            entry, part = entry | {"rows": [], "updates": []}, "rows"
+            return _Entry(entry.schema, [self._write(table, rows)])
+        if isinstance(write, Upsert):
+            if self.holds(table) and len(entry.updates) + 1 < MERGE_EVERY:
+                return replace(entry, updates=[*entry.updates, self._write(table, rows)])
+            return self._save(Replace(table, _overlay(self.read(table), rows, table)), entry)
+        if isinstance(write, Insert):
+            stored = self.read(table, Keys(rows, table.key[0]))
+            rows = rows.join(stored, list(table.key), "left_anti")
+        if not self.holds(table):
+            return self._save(Replace(table, rows.unionByName(self.read(table))), entry)
+        kept = len(entry.rows) - _folders_to_merge(entry.appends + 1)
+        if entry.rows[kept:]:
+            rows = rows.unionByName(self._scan(table, entry.rows[kept:]))
+        folders = [*entry.rows[:kept], self._write(table, rows)]
+        return replace(entry, rows=folders, appends=entry.appends + 1)
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"tables/{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/{folder}")
         self._made.add(folder)
-        return entry | {part: [*entry[part], folder]}
-
-    def _absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Keep the rows with a new key. Stored files outside their key range are skipped."""
-        stored = self.read(table)
-        if self.holds(table):
-            low, high = rows.agg(F.min(table.key[0]), F.max(table.key[0])).first()
-            stored = stored.where(F.col(table.key[0]).between(low, high))
-        return rows.join(stored, list(table.key), "left_anti").select(table.schema.names)
+        return folder
 
     def _remove_superseded(self) -> None:
         """Remove what this object wrote itself and no recent version uses any longer."""
         current = {_manifest_name(self.version)}
         self._made |= current
-        for entry in self._manifest["tables"].values():
-            current.update(entry["rows"], entry["updates"])
+        for entry in self._entries.values():
+            current.update(entry.rows, entry.updates)
         self._in_use.append(current)
         for name in self._made.difference(*self._in_use):
             (self._root / name).remove()
@@ -182,6 +219,16 @@ def _manifest_name(version: int) -> str:
     return f"manifests/{version:010d}"
 
 
+def _folders_to_merge(append_no: int) -> int:
+    """Return how many of the latest folders an append absorbs.
+
+    Folders merge as digits carry in counting, so that both their number and the times that a row is
+    rewritten grow only with the logarithm of the appends.
+    """
+    if append_no % MERGE_EVERY:
+        return 0
+    return MERGE_EVERY - 1 + _folders_to_merge(append_no // MERGE_EVERY)
+
+
 def _overlay(rows: DataFrame, newer: DataFrame, table: Table) -> DataFrame:
-    kept = rows.join(newer, list(table.key), "left_anti")
-    return newer.unionByName(kept).select(table.schema.names)
+    return newer.unionByName(rows.join(newer, list(table.key), "left_anti"))

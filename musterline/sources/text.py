@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from musterline.functions.times import utc_day
 from musterline.sources.files import Location
@@ -25,14 +24,14 @@ class Publisher:
 
     def latest(self) -> str | None:
         """Return the folder of the current edition, if there is one."""
-        number = self._last_number()
+        number = self._root.last_number()
         return self._edition(number).uri if number else None
 
     def publish(self, document: DataFrame) -> str:
         """Write the `line` column in `line_no` order as the next edition and return its folder."""
         draft = self._root / f"_draft-{uuid.uuid4().hex}"
         document.orderBy("line_no").select("line").write.text(draft.uri, lineSep="\n")
-        edition = self._edition(self._last_number() + 1)
+        edition = self._edition(self._root.last_number() + 1)
         draft.rename(edition)
         self._made.append(edition)
         while len(self._made) > self._keep:
@@ -42,9 +41,6 @@ class Publisher:
     def _edition(self, number: int) -> Location:
         return self._root / f"{number:010d}"
 
-    def _last_number(self) -> int:
-        return max((int(name) for name in self._root.names() if name.isdigit()), default=0)
-
 
 def write_backfill(samples: DataFrame, path: str) -> None:
     """Write timestamped sample lines to the new folder `path`, with a subfolder per UTC day.
@@ -55,7 +51,7 @@ def write_backfill(samples: DataFrame, path: str) -> None:
         samples.withColumn("day", utc_day("sample_ts"))
         .repartitionByRange("day", "series")
         .sortWithinPartitions("day", "series", "sample_ts")
-        .select("day", F.col("line"))
+        .select("day", "line")
         .write.partitionBy("day")
         .text(Location(samples.sparkSession, path).uri, lineSep="\n")
     )

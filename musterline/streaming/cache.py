@@ -15,7 +15,7 @@ from musterline.operators.lookups import BATCH_SIZE, count_batches, distinct_can
 from musterline.operators.refresh import CACHE_TTL, refresh_schedule
 from musterline.sources.schemas import BIGINT, CHARACTER_OUTFIT, INT, TIMESTAMP, table
 from musterline.sources.scratch import materialize
-from musterline.sources.store import Append, Insert, Replace, Store, Upsert, Write
+from musterline.sources.store import Append, Insert, Keys, Replace, Store, Upsert, Write
 from musterline.streaming.runner import start
 
 LOOKUPS = table(
@@ -40,7 +40,8 @@ def follow_lookups(
     """
 
     def writes(batch: DataFrame) -> list[Write]:
-        memberships, columns = store.read(CHARACTER_OUTFIT), ["version_id", "outfit_id"]
+        memberships = store.read(CHARACTER_OUTFIT, Keys(batch, "character_id"))
+        columns = ["version_id", "outfit_id"]
         lookups = materialize(
             refresh_schedule(batch, profiles, memberships, ttl, columns=columns, with_failures=True)
         )
@@ -64,14 +65,15 @@ def follow_requests(
     """
 
     def writes(batch: DataFrame) -> list[Write]:
-        requested, waiting = store.read(REQUESTED_IDS), store.read(WAITING_IDS)
+        requested = store.read(REQUESTED_IDS, Keys(batch, "character_id"))
+        waiting = store.read(WAITING_IDS)
         queued = requested.select("character_id").union(waiting.select("character_id"))
         joining = (
             distinct_candidates(due_sightings(batch, memberships, ttl))
             .join(queued, "character_id", "left_anti")
             .select("character_id", F.col("seq").alias("due_seq"))
         )
-        next_batch = requested.agg(F.max("batch_no") + 1).first()[0] or 0
+        next_batch = store.read(REQUESTED_IDS).agg(F.max("batch_no") + 1).first()[0] or 0
         queue, _ = count_batches(joining.union(waiting), size, ["due_seq"], next_batch)
         return [
             Append(REQUESTED_IDS, queue.where("is_full")),
@@ -87,6 +89,7 @@ def follow_memberships(versions: DataFrame, store: Store, every: str | None = No
 
     def writes(changed: DataFrame) -> list[Write]:
         offered = materialize(changed).withColumnRenamed("valid_from", "updated")
-        return [Upsert(CHARACTER_OUTFIT, newer_memberships(store.read(CHARACTER_OUTFIT), offered))]
+        stored = store.read(CHARACTER_OUTFIT, Keys(offered, "character_id"))
+        return [Upsert(CHARACTER_OUTFIT, newer_memberships(stored, offered))]
 
     return start("memberships", newest, store, writes, every=every)

@@ -20,7 +20,7 @@ from musterline.operators.skew import lookup_join
 from musterline.operators.timeline import Timeline, after
 from musterline.sources.schemas import BIGINT, DOUBLE, TIMESTAMP, Table, table
 from musterline.sources.scratch import materialize
-from musterline.sources.store import Append, Replace, Store, Upsert, Write
+from musterline.sources.store import Append, Keys, Replace, Store, Upsert, Write
 from musterline.streaming.runner import start
 
 _LOGIN = {"login_seq": BIGINT, "character_id": BIGINT, "world_id": BIGINT}
@@ -93,7 +93,8 @@ def _continued(
     changes = presence_changes(batch, "world_id")
     position = F.struct(*TIME_ORDER)
     if store.holds(positions):
-        read = store.read(positions).select("character_id", position.alias("read"))
+        known = store.read(positions, Keys(changes, "character_id"))
+        read = known.select("character_id", position.alias("read"))
         changes = materialize(
             lookup_join(changes, read, "character_id", "left")
             .where(F.col("read").isNull() | (position > F.col("read")))

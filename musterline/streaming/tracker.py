@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterline.jobs.cache import refresh_writes
+from musterline.jobs.cache import profile_fanout
 from musterline.jobs.ingest import sift_responses
 from musterline.jobs.state import set_up
 from musterline.jobs.tracker import publish_gauges
 from musterline.operators.events import Subscription, subscription_filter
 from musterline.operators.frames import accepted_events, classify_frames, rejected_frames
 from musterline.operators.presence import apply_presence, newer_presence, presence
-from musterline.operators.refresh import CACHE_TTL
+from musterline.operators.refresh import CACHE_TTL, refresh_schedule
 from musterline.sources.schemas import (
+    CHARACTER_OUTFIT,
     LIST_TABLES,
     ONLINE_PLAYERS,
     PRESENCE,
@@ -25,7 +26,7 @@ from musterline.sources.schemas import (
     REJECTED_FRAMES,
 )
 from musterline.sources.scratch import materialize
-from musterline.sources.store import Insert, Replace, Store, Upsert, Write
+from musterline.sources.store import Insert, Keys, Replace, Store, Upsert, Write
 from musterline.sources.tables import empty_table, frame_source, profile_source
 from musterline.sources.text import Publisher
 from musterline.streaming.runner import has_run, start
@@ -73,12 +74,14 @@ def track(
         new_profiles, quarantine = sift_responses(
             batch.where(F.col("response_id").isNotNull()).select(PROFILE_RESPONSES.schema.names)
         )
-        directory = new_profiles.unionByName(_of_characters_in(events, store.read(PROFILES)))
-        changed = materialize(newer_presence(store.read(PRESENCE), presence(events)))
+        seen = Keys(events, "character_id")
+        directory = new_profiles.unionByName(store.read(PROFILES, seen))
+        lookups = refresh_schedule(events, directory, store.read(CHARACTER_OUTFIT, seen), ttl)
+        changed = materialize(newer_presence(store.read(PRESENCE, seen), presence(events)))
         return [
             Upsert(PRESENCE, changed),
             Replace(ONLINE_PLAYERS, apply_presence(store.read(ONLINE_PLAYERS), changed)),
-            *refresh_writes(store, events, directory, ttl),
+            *profile_fanout(materialize(lookups)),
             Insert(PROFILES, new_profiles),
             Insert(REJECTED_FRAMES, rejected_frames(batch)),
             *quarantine,
@@ -87,7 +90,3 @@ def track(
     return start(
         _JOB, landed, store, writes, publish=lambda: publish_gauges(store, publisher), every=every
     )
-
-
-def _of_characters_in(events: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.join(events.select("character_id").distinct(), "character_id", "left_semi")

@@ -23,7 +23,15 @@ from musterline.sources.schemas import (
     table,
 )
 from musterline.sources.scratch import materialize, scratch_scope, shared_folder
-from musterline.sources.store import KEPT_VERSIONS, MAX_UPDATES, Insert, Replace, Store, Upsert
+from musterline.sources.store import (
+    KEPT_VERSIONS,
+    MERGE_EVERY,
+    Append,
+    Insert,
+    Replace,
+    Store,
+    Upsert,
+)
 from musterline.sources.tables import FORMATS, read_table
 from musterline.sources.text import Publisher
 from tests.support import assert_as_stated, at, frame, published, rows
@@ -33,6 +41,10 @@ def worlds(spark, *records):
     return frame(spark, WORLD_NAMES, records)
 
 
+def folders_of(scan):
+    return {Path(urlparse(file).path).parent for file in scan.inputFiles()}
+
+
 def test_insert_keeps_the_first_write_and_upsert_the_last(spark, tmp_path):
     store = Store(spark, str(tmp_path), {WORLD_NAMES: worlds(spark, (1, None), (2, "b"))})
     store.commit([Insert(WORLD_NAMES, worlds(spark, (1, "late"), (3, "c")))])
@@ -44,15 +56,23 @@ def test_insert_keeps_the_first_write_and_upsert_the_last(spark, tmp_path):
     assert rows(reopened.read(WORLD_NAMES)) == [(1, None), (2, None), (3, "c"), (4, "d"), (5, "")]
 
 
-def test_updates_are_folded_and_only_own_old_folders_removed(spark, tmp_path):
+def test_updates_are_merged_and_only_own_old_folders_removed(spark, tmp_path):
     Store(spark, str(tmp_path)).commit([Replace(WORLD_NAMES, worlds(spark, (-1, "old")))])
     (inherited,) = (tmp_path / "tables/world_names").iterdir()
-    store, commits = Store(spark, str(tmp_path)), MAX_UPDATES + KEPT_VERSIONS + 1
-    for no in range(commits):
+    store = Store(spark, str(tmp_path))
+    for no in range(MERGE_EVERY + KEPT_VERSIONS):
         store.commit([Upsert(WORLD_NAMES, worlds(spark, (no % 2, str(no))))])
-    assert rows(store.read(WORLD_NAMES)) == [(-1, "old"), (0, "12"), (1, "13")]
-    assert inherited.exists()
-    assert len(list(inherited.parent.iterdir())) == commits - MAX_UPDATES + 1
+    assert rows(store.read(WORLD_NAMES)) == [(-1, "old"), (0, "12"), (1, "11")]
+    assert set(inherited.parent.iterdir()) == {inherited, *folders_of(store.read(WORLD_NAMES))}
+    assert len(folders_of(store.read(WORLD_NAMES))) == 1 + KEPT_VERSIONS
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path):
+    store, appends = Store(spark, str(tmp_path)), MERGE_EVERY**2 + MERGE_EVERY + 2
+    for no in range(appends):
+        store.commit([Append(WORLD_NAMES, worlds(spark, (no, "")))])
+    assert rows(store.read(WORLD_NAMES), "id") == [(no,) for no in range(appends)]
+    assert len(folders_of(store.read(WORLD_NAMES))) == 4
 
 
 def test_a_stop_while_saving_leaves_the_last_complete_state(spark, tmp_path):
@@ -142,7 +162,7 @@ def test_a_failed_document_is_not_published(spark, tmp_path):
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     outer = materialize(spark.range(3))
     with scratch_scope():
-        inner = Path(urlparse(materialize(outer).inputFiles()[0]).path)
+        (inner,) = folders_of(materialize(outer))
         assert inner.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not inner.exists()
     assert outer.count() == 3
