@@ -89,7 +89,9 @@ def _list(options: Namespace) -> None:
 
 
 def _tracker_arguments(options: Namespace) -> dict:
-    locations = {name: getattr(options, name) for name in ("frames", "responses", "state", "output")}
+    locations = {
+        name: getattr(options, name) for name in ("frames", "responses", "state", "output")
+    }
     return locations | {"fmt": options.format, "ttl": timedelta(hours=options.ttl_hours)}
 
 

@@ -1,9 +1,9 @@
-"""Constant arrays."""
+"""Building arrays, and rows from them."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,14 @@ from pyspark.sql import functions as F
 def constant_array(values: Sequence, element_type: str = "bigint") -> Column:
     """Return `values` as one constant, built in a single call however many there are."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
+def records(*rows: Mapping[str, Column | int | str]) -> Column:
+    """Build an array of structs from mappings of field names to columns or constants."""
+    structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
+    return F.array(*structs)
+
+
+def unpack(*rows: Mapping[str, Column | int | str]) -> Column:
+    """Turn each input row into the given `records`, with a column per field."""
+    return F.inline(records(*rows))

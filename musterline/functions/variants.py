@@ -43,10 +43,10 @@ def whole_number(digits: Column) -> Column:
     return F.when(digits.rlike(r"\A[+-]?[0-9]+\z"), digits.try_cast("bigint"))
 
 
-def evaluated_once(**columns: Column) -> Column:
+def evaluated_once(*columns: str) -> Column:
     """Select the columns behind a generator, which later filters cannot be pushed through.
 
     A pushed filter gets its own copy of each expression it mentions and would parse the JSON anew
     for every one of them.
     """
-    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+    return F.inline(F.array(F.struct(*columns)))

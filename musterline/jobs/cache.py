@@ -38,7 +38,12 @@ from musterline.sources.scratch import materialize, scratch_scope
 from musterline.sources.store import Insert, Replace, Store, Upsert, Write
 
 FAILED_CALLS = table(
-    "failed_calls", "call_id", call_id=BIGINT, called_at=TIMESTAMP, outcome=STRING, error_text=STRING
+    "failed_calls",
+    "call_id",
+    call_id=BIGINT,
+    called_at=TIMESTAMP,
+    outcome=STRING,
+    error_text=STRING,
 )
 LOOKUP_REQUESTS = table(
     "lookup_requests",
@@ -135,7 +140,9 @@ def apply_calls(store: Store, calls: DataFrame, profiles: DataFrame, strict: boo
     if strict and (fatal := failures.where(F.col("outcome") == "fatal").orderBy("call_id").first()):
         raise FatalLookupError(f"call {fatal.call_id} failed: {fatal.error_text!r}")
     fetched = materialize(fetched_profiles(calls, profiles))
-    store.commit([*profile_fanout(fetched, CALL_ORDER, "called_at"), Insert(FAILED_CALLS, failures)])
+    store.commit(
+        [*profile_fanout(fetched, CALL_ORDER, "called_at"), Insert(FAILED_CALLS, failures)]
+    )
 
 
 @scratch_scope()
@@ -162,7 +169,9 @@ def refresh_in_batches(
         )
     )
     is_found = F.col("outfit_id").isNotNull()
-    outcome = F.when(is_found, "found").when(F.col("called_at").isNull(), "waiting").otherwise("unknown")
+    outcome = (
+        F.when(is_found, "found").when(F.col("called_at").isNull(), "waiting").otherwise("unknown")
+    )
     store.commit(
         [
             *profile_fanout(answers.where(is_found), LOOKUP_LOG.key, "called_at"),

@@ -31,7 +31,8 @@ def set_up(
         return
     loaded = {table: rows for table, rows in (saved or {}).items() if table in missing}
     check_tables(loaded)
-    contents = {table: store.read(table) for table in missing} | seed_dimensions(store.spark) | loaded
+    empty = {table: store.read(table) for table in missing}
+    contents = empty | seed_dimensions(store.spark) | loaded
     store.commit(Replace(table, contents[table]) for table in missing)
 
 
@@ -41,7 +42,7 @@ def check_tables(tables: Mapping[Table, DataFrame]) -> None:
     for table, rows in tables.items():
         table.check(rows.schema)
         offenders.append(
-            rows.groupBy(F.lit(table.name).alias("table"), F.col(*table.key).alias("key"))
+            rows.groupBy(F.lit(table.name).alias("table"), F.col(table.key[0]).alias("key"))
             .count()
             .where(F.col("key").isNull() | (F.col("count") > 1))
         )
@@ -51,10 +52,14 @@ def check_tables(tables: Mapping[Table, DataFrame]) -> None:
 
 
 def stacked(state: Tables, tables: Sequence[Table] = STATE_TABLES) -> DataFrame:
-    """Return several state tables as one: `table_name`, the key as `id`, and their other columns."""
+    """Stack several state tables: `table_name`, the key as `id`, and the other columns."""
     parts = [
-        state.read(table).withColumnRenamed(*table.key, "id").withColumn("table_name", F.lit(table.name))
+        state.read(table)
+        .withColumnRenamed(table.key[0], "id")
+        .withColumn("table_name", F.lit(table.name))
         for table in tables
     ]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return rows.select("table_name", "id", *[name for name in _STACKED_COLUMNS if name in rows.columns])
+    return rows.select(
+        "table_name", "id", *[name for name in _STACKED_COLUMNS if name in rows.columns]
+    )

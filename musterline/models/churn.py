@@ -37,7 +37,7 @@ def predict_churn(events: DataFrame) -> DataFrame:
 
 
 def _examples(daily: DataFrame, cutoff: int) -> DataFrame:
-    """Describe the characters with a recent login before day `cutoff`, and whether they stay away."""
+    """Describe those with a recent login before day `cutoff`, and whether they stay away."""
     age = cutoff - F.col("day")
 
     def logins_within(days: int) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterline.functions.arrays import unpack
 from musterline.functions.times import (
     DAY,
     HOUR,
@@ -33,28 +34,34 @@ def forecast_population(events: DataFrame, weeks: int = 3, damping: float = 0.25
     """
     cutoff = (period_no(end_of_feed(events), DAY) + 1) * 24 - HOURS_PER_WEEK
 
-    def edge(ts: str, change: int) -> Column:
-        next_full_hour = period_no(shifted(ts, -MICROSECOND), HOUR) + 1
-        step = F.coalesce(next_full_hour, cutoff + HOURS_PER_WEEK)
-        return F.struct(step.alias("step"), F.lit(change).alias("change"))
+    def next_full_hour(ts: str) -> Column:
+        return F.coalesce(period_no(shifted(ts, -MICROSECOND), HOUR) + 1, cutoff + HOURS_PER_WEEK)
 
+    edges = unpack(
+        {"step": next_full_hour("start_ts"), "change": 1},
+        {"step": next_full_hour("end_ts"), "change": -1},
+    )
     changes = materialize(
         play_sessions(events)
-        .select("world_id", "start_ts", F.inline(F.array(edge("start_ts", 1), edge("end_ts", -1))))
+        .select("world_id", "start_ts", edges)
         .groupBy("world_id", "step")
         .agg(F.sum("change").alias("change"), period_no(F.min("start_ts"), HOUR).alias("opened"))
     )
     counts = each_step(plateaus(net_changes(changes, ["world_id"]), ["world_id"]), "hour", "actual")
 
     hour, week, actual = F.col("hour"), F.col("week"), F.col("actual")
-    hours = F.sequence(F.greatest("opened", cutoff - weeks * HOURS_PER_WEEK), cutoff + HOURS_PER_WEEK - 1)
+    hours = F.sequence(
+        F.greatest("opened", cutoff - weeks * HOURS_PER_WEEK), cutoff + HOURS_PER_WEEK - 1
+    )
     series = (
         changes.groupBy("world_id")
         .agg(F.min("opened").alias("opened"))
         .where(F.col("opened") < cutoff)
         .select("world_id", F.explode(hours).alias("hour"))
         .join(counts, ["world_id", "hour"], "left")
-        .withColumns({"actual": F.zeroifnull(actual), "week": floor_div(hour - cutoff, HOURS_PER_WEEK)})
+        .withColumns(
+            {"actual": F.zeroifnull(actual), "week": floor_div(hour - cutoff, HOURS_PER_WEEK)}
+        )
     )
 
     def mean_of_week(number: int) -> Column:

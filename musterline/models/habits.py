@@ -28,7 +28,10 @@ def habit_segments(events: DataFrame, segments: int = 4, min_logins: int = 5) ->
         .groupBy("character_id")
         .agg(
             F.count("*").alias("logins"),
-            *[(F.count_if(part == no) / F.count("*")).alias(name) for no, name in enumerate(DAY_PARTS)],
+            *[
+                (F.count_if(part == no) / F.count("*")).alias(name)
+                for no, name in enumerate(DAY_PARTS)
+            ],
         )
         .where(F.col("logins") >= min_logins)
     )

@@ -14,12 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterline.functions.times import seconds_between
-from musterline.operators.events import end_of_feed, presence_changes
-from musterline.operators.instants import CONNECT, FEED_LOST, Instants, logged
-from musterline.operators.sessions import TIME_ORDER
+from musterline.operators.instants import Instants, outages
 from musterline.operators.skew import lookup_join
 from musterline.operators.spans import count_covering
-from musterline.operators.timeline import Timeline, after
 from musterline.sources.scratch import materialize
 
 # The overall mean weighs as much as this many of a character's own sessions.
@@ -27,28 +24,6 @@ _PRIOR_SESSIONS = 3
 _SMALLEST_SPREAD = 0.05
 
 
-def login_stints(events: DataFrame) -> DataFrame:
-    """Give each login with `until`, the time of the character's next change, and if it `logged_out`.
-
-    `seconds` is how long the login stood, up to the end of the feed if nothing follows.
-    """
-    changes = presence_changes(events, "world_id")
-    return materialize(
-        Timeline.measure(changes, "character_id", TIME_ORDER)
-        .scan(changes, next_seq=after("seq"), until=after("ingest_ts"), relogin=after("is_login"))
-        .where(F.col("is_login") & ~F.col("seq").eqNullSafe(F.col("next_seq")))
-        .select(
-            F.col("seq").alias("login_seq"),
-            "character_id",
-            "world_id",
-            F.col("ingest_ts").alias("start_ts"),
-            "until",
-            F.col("relogin").eqNullSafe(False).alias("logged_out"),
-            seconds_between("ingest_ts", F.coalesce("until", end_of_feed(events))).alias("seconds"),
-        )
-    )
-
-
 def estimate_logouts(
     stints: DataFrame, service_log: DataFrame, loss_rate: float = 0.02
 ) -> DataFrame:
@@ -105,10 +80,9 @@ def repaired_counts(stints: DataFrame, lost: DataFrame, scrapes: Instants) -> Da
     spans = stints.select("world_id", "start_ts", "until", F.lit("online").alias("kind")).union(
         lost.select("world_id", "estimated_ts", "until", F.lit("ghosts"))
     )
-    placed = scrapes.place(scrapes.place(spans, "start_ts"), "until", "ends")
-    last = F.coalesce(F.col("ends") - 1, scrapes.last_tick)
+    placed = scrapes.spans(spans, "start_ts", "until")
     return (
-        count_covering(placed, ["world_id", "kind"], F.col("tick"), last, "tick", "count")
+        count_covering(placed, ["world_id", "kind"], "tick", "count")
         .groupBy("world_id", "tick")
         .pivot("kind", ["online", "ghosts"])
         .sum("count")
@@ -126,11 +100,9 @@ def repaired_counts(stints: DataFrame, lost: DataFrame, scrapes: Instants) -> Da
 
 def _with_next_outage(rows: DataFrame, service_log: DataFrame) -> DataFrame:
     """Add `lost_at` and `back_at` of the first outage that is not over by `start_ts`."""
-    connects = Instants(service_log, CONNECT)
-    outages = materialize(
-        connects.place(logged(service_log, *FEED_LOST), "logged_at")
-        .groupBy("tick")
-        .agg(F.min("logged_at").alias("lost_at"))
-        .join(connects.rows.withColumnRenamed("sample_ts", "back_at"), "tick")
+    listed = outages(service_log)
+    ends = Instants(listed.select("back_at"))
+    by_tick = materialize(
+        ends.rows.withColumnRenamed("sample_ts", "back_at").join(listed, "back_at")
     )
-    return connects.place(rows, "start_ts").join(outages, "tick", "left")
+    return ends.place(rows, "start_ts").join(by_tick, "tick", "left")

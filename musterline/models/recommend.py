@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterline.functions.arrays import records
 from musterline.models.habits import DAY_PARTS, day_part
 from musterline.operators.directory import NO_OUTFIT, newest_by
 from musterline.operators.gauges import affiliated_memberships
@@ -31,7 +32,9 @@ def recommend_outfits(events: DataFrame, profiles: DataFrame, places: int = 3) -
     )
     scores = materialize(_scores(characters, profiles))
     totals = scores.groupBy(*_AUDIENCE).agg(F.sum("score").alias("total"))
-    place = F.row_number().over(Window.partitionBy(*_AUDIENCE).orderBy(F.desc("score"), "outfit_id"))
+    place = F.row_number().over(
+        Window.partitionBy(*_AUDIENCE).orderBy(F.desc("score"), "outfit_id")
+    )
     best = materialize(
         scores.withColumn("place", place).where(F.col("place") <= places).join(totals, _AUDIENCE)
     )
@@ -40,7 +43,10 @@ def recommend_outfits(events: DataFrame, profiles: DataFrame, places: int = 3) -
         .drop("outfit_id")
         .join(best, _AUDIENCE)
         .select(
-            "character_id", "place", "outfit_id", (F.col("score") / F.col("total")).alias("probability")
+            "character_id",
+            "place",
+            "outfit_id",
+            (F.col("score") / F.col("total")).alias("probability"),
         )
     )
 
@@ -68,13 +74,13 @@ def _scores(characters: DataFrame, profiles: DataFrame) -> DataFrame:
     players = F.count_if(prime_time != _NEVER_PLAYED) + len(DAY_PARTS)
     fits = {part: (F.count_if(prime_time == part) + 1) / players for part in range(len(DAY_PARTS))}
     audiences = [
-        F.struct(F.lit(part).cast("bigint").alias("prime_time"), fit.alias("fit"))
+        {"prime_time": part, "fit": fit}
         for part, fit in (fits | {_NEVER_PLAYED: F.lit(1.0)}).items()
     ]
     return (
         affiliated_memberships(characters)
         .groupBy(*chapter)
-        .agg(F.array(*audiences).alias("audiences"))
+        .agg(records(*audiences).alias("audiences"))
         .join(joins, chapter)
         .select(*chapter, "joined", F.inline("audiences"))
         .select(*_AUDIENCE, "outfit_id", (F.col("joined") * F.col("fit")).alias("score"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterline.functions.arrays import unpack
 from musterline.functions.times import DAY, HOUR, day_date, period_no, period_start, utc_week
 from musterline.operators.directory import NO_OUTFIT, resolve_profiles
 from musterline.operators.events import end_of_feed, logins
@@ -32,21 +33,25 @@ def rolling_active_characters(events: DataFrame, windows: Sequence[int] = (1, 7,
     }
     # Everyone ever seen covers each day from the world's first login, so empty days get a row too.
     spans = [
-        F.struct(F.lit(name).alias("measure"), last.alias("last"))
+        {"measure": name, "last": last}
         for name, last in (last_days | {"ever_seen": F.when(is_new, today)}).items()
     ]
     visits = (
         seen.select("world_id", "character_id", period_no("ingest_ts", DAY).alias("day"))
         .distinct()
-        .withColumns({"previous_day": F.lag(day).over(by_day), "next_day": F.lead(day).over(by_day)})
-        .select("world_id", "day", F.inline(F.array(*spans)))
+        .withColumns(
+            {"previous_day": F.lag(day).over(by_day), "next_day": F.lead(day).over(by_day)}
+        )
+        .select("world_id", "day", unpack(*spans))
     )
     return (
-        count_covering(visits, ["world_id", "measure"], day, F.col("last"), "day", "characters")
+        count_covering(visits, ["world_id", "measure"], "day", "characters")
         .groupBy("world_id", day_date(day).alias("day"))
         .agg(
             *[
-                F.sum(F.when(F.col("measure") == name, F.col("characters")).otherwise(0)).alias(name)
+                F.sum(
+                    F.when(F.col("measure") == name, F.col("characters")).otherwise(0)
+                ).alias(name)
                 for name in last_days
             ]
         )
@@ -66,7 +71,12 @@ def retention_cohorts(events: DataFrame, profiles: DataFrame) -> DataFrame:
     cohort = ["cohort_week", "in_outfit"]
     returning = (
         resolve_profiles(
-            characters, profiles, ["outfit_id"], identity=(), keep_unfound=True, few_per_character=True
+            characters,
+            profiles,
+            ["outfit_id"],
+            identity=(),
+            keep_unfound=True,
+            few_per_character=True,
         )
         .select(
             utc_week("ingest_ts").alias("cohort_week"),
@@ -100,7 +110,9 @@ def login_anomalies(events: DataFrame, factor: int = 2, margin: int = 10) -> Dat
         .groupBy("world_id", period_no("ingest_ts", HOUR).alias("hour"))
         .agg(F.count_distinct("seq").alias("logins"))
     )
-    first, last = (F.lit(hour).cast("bigint") for hour in counts.agg(F.min("hour"), F.max("hour")).first())
+    first, last = (
+        F.lit(hour).cast("bigint") for hour in counts.agg(F.min("hour"), F.max("hour")).first()
+    )
     same_hour = Window.partitionBy("world_id", F.pmod("hour", F.lit(24))).orderBy("hour")
     days_before = F.collect_list("logins").over(same_hour.rowsBetween(-_BASELINE_DAYS, -1))
     count, baseline = F.col("logins"), F.col("baseline")

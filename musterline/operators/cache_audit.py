@@ -47,7 +47,9 @@ def gauge_coverage(state: Tables) -> DataFrame:
         .agg(F.count("*").alias("characters"))
     )
     outfit = F.col("outfit_id")
-    memberships = state.read(CHARACTER_OUTFIT).withColumn("outfit_id", F.coalesce(outfit, F.lit(NO_OUTFIT)))
+    memberships = state.read(CHARACTER_OUTFIT).withColumn(
+        "outfit_id", F.coalesce(outfit, F.lit(NO_OUTFIT))
+    )
     reason = (
         F.when(outfit.isNull(), "no_membership")
         .when(outfit == NO_OUTFIT, "no_outfit")
@@ -109,8 +111,8 @@ def outfit_homes(outfits: DataFrame, memberships: DataFrame, characters: DataFra
     """Compare each outfit's stored faction and world with the pair that most members have."""
     voters = characters.where((F.col("faction_id") != 0) & (F.col("world_id") != 0))
     ranking = F.struct((-F.col("count")).alias("rank"), "faction_id", "world_id")
-    at_home = F.col("faction_id").eqNullSafe(F.col("home.faction_id")) & F.col("world_id").eqNullSafe(
-        F.col("home.world_id")
+    faction_agrees, world_agrees = (
+        F.col(name).eqNullSafe(F.col("home")[name]) for name in ("faction_id", "world_id")
     )
     return (
         affiliated_memberships(memberships)
@@ -130,6 +132,6 @@ def outfit_homes(outfits: DataFrame, memberships: DataFrame, characters: DataFra
             F.col("home.faction_id").alias("home_faction_id"),
             F.col("home.world_id").alias("home_world_id"),
             "home_voters",
-            (~at_home).alias("misplaced"),
+            (~faction_agrees | ~world_agrees).alias("misplaced"),
         )
     )

@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterline.functions.arrays import unpack
 from musterline.functions.times import (
     DAY,
     HOUR,
@@ -67,36 +68,32 @@ def hourly_averages(sessions: DataFrame) -> DataFrame:
     other session of that character, so they are counted by a running sum.
     """
     first, last = period_no("start_ts", HOUR), period_no(shifted("end_ts", -MICROSECOND), HOUR)
-
-    def piece(hour: Column, start: Column, end: Column, opens: Column, closes: int) -> Column:
-        return F.struct(
-            hour.alias("hour"),
-            micros_between(start, end).alias("played"),
-            opens.cast("int").alias("opens"),
-            F.lit(closes).alias("closes"),
-        )
-
-    head_end = F.least("end_ts", period_start(first + 1, HOUR))
-    head = piece(first, F.col("start_ts"), head_end, first < last, 0)
-    tail = piece(last, period_start(last, HOUR), F.col("end_ts"), F.lit(0), 1)
+    head = micros_between("start_ts", F.least("end_ts", period_start(first + 1, HOUR)))
+    tail = F.when(first < last, micros_between(period_start(last, HOUR), "end_ts"))
+    pieces = unpack(
+        {"hour": first, "played": head, "opens": (first < last).cast("int"), "closes": 0},
+        {"hour": last, "played": tail, "opens": 0, "closes": 1},
+    )
     sums = [F.sum(name).alias(name) for name in ("played", "opens", "closes")]
-    ends = materialize(
+    partial_hours = materialize(
         _lasting(sessions)
-        .select("world_id", "character_id", F.inline(F.array(head, F.when(first < last, tail))))
-        .where(F.col("hour").isNotNull())
+        .select("world_id", "character_id", pieces)
+        .dropna(subset="played")
         .groupBy("world_id", "hour", "character_id")
         .agg(*sums)
         .withColumn("played", F.col("played") / micros(HOUR))
         .groupBy("world_id", "hour")
         .agg(*sums, F.count("*").alias("characters"))
     )
-    changes = ends.select("world_id", (F.col("hour") + 1).alias("step"), F.col("opens").alias("change")).union(
-        ends.select("world_id", "hour", -F.col("closes"))
+    edges = unpack(
+        {"step": F.col("hour") + 1, "change": F.col("opens")},
+        {"step": F.col("hour"), "change": -F.col("closes")},
     )
-    full = each_step(plateaus(net_changes(changes, ["world_id"]), ["world_id"]), "hour", "characters")
+    changes = net_changes(partial_hours.select("world_id", edges), ["world_id"])
+    full_hours = each_step(plateaus(changes, ["world_id"]), "hour", "characters")
     return (
-        ends.select("world_id", "hour", "characters", "played")
-        .unionByName(full.withColumn("played", F.col("characters")))
+        partial_hours.drop("opens", "closes")
+        .unionByName(full_hours.withColumn("played", F.col("characters")))
         .groupBy("world_id", period_start(F.col("hour"), HOUR).alias("hour_start"))
         .agg(F.sum("played").alias("avg_online"), F.sum("characters").alias("characters"))
     )
@@ -148,9 +145,9 @@ def rallies(
     by_cell = Window.partitionBy("character_id").orderBy("first")
     joins = F.coalesce(F.lag("leaves").over(by_cell) <= F.col("first"), F.lit(True))
     leaves = F.coalesce(F.lead("first").over(by_cell) >= F.col("leaves"), F.lit(True))
-    edges = F.array(
-        F.struct(F.col("first").alias("at"), F.col("rise").alias("change"), F.lit(True).alias("login")),
-        F.struct(F.col("leaves").alias("at"), F.col("fall").alias("change"), F.lit(False).alias("login")),
+    edges = unpack(
+        {"at": F.col("first"), "change": F.col("rise"), "login": True},
+        {"at": F.col("leaves"), "change": F.col("fall"), "login": False},
     )
     changes = materialize(
         logins(events)
@@ -158,7 +155,7 @@ def rallies(
         .agg(F.min("ingest_ts").alias("first"), shifted(F.max("ingest_ts"), within).alias("leaves"))
         .withColumns({"rise": joins.cast("int"), "fall": -leaves.cast("int")})
         .join(affiliated_memberships(memberships), "character_id")
-        .select("outfit_id", F.inline(edges))
+        .select("outfit_id", edges)
         .groupBy("outfit_id", "at")
         .agg(F.sum("change").alias("change"), F.max("login").alias("login"))
     )
@@ -177,11 +174,8 @@ def _lasting(sessions: DataFrame) -> DataFrame:
 
 
 def _edges(sessions: DataFrame, *keep: str) -> DataFrame:
-    edges = F.array(
-        F.struct(F.col("start_ts").alias("at"), F.lit(1).alias("change")),
-        F.struct(F.col("end_ts").alias("at"), F.lit(-1).alias("change")),
-    )
-    return _lasting(sessions).select(*keep, F.inline(edges))
+    edges = unpack({"at": F.col("start_ts"), "change": 1}, {"at": F.col("end_ts"), "change": -1})
+    return _lasting(sessions).select(*keep, edges)
 
 
 def _levels(sessions: DataFrame, key: str) -> DataFrame:

@@ -18,7 +18,7 @@ NO_CHARACTER = 0
 
 @dataclass(frozen=True)
 class Subscription:
-    """Three lists that an event must all match. One that is empty or holds `all` admits anything."""
+    """Three lists for an event to match. One that is empty or holds `all` admits anything."""
 
     characters: Sequence[int | str] = ()
     worlds: Sequence[int | str] = ()
@@ -64,8 +64,8 @@ def lookup_candidates(events: DataFrame) -> DataFrame:
     return character_events(events).select("seq", "ingest_ts", "character_id")
 
 
-def presence_changes(events: DataFrame, *keep: str) -> DataFrame:
-    """Return logins and logouts as `seq, ingest_ts, character_id, is_login` and the kept columns."""
+def presence_changes(events: DataFrame, *keep: Column | str) -> DataFrame:
+    """Return logins and logouts as `seq, ingest_ts, character_id, is_login` and those to `keep`."""
     name = F.col("event_name")
     return (
         character_events(events)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from musterline.functions.times import (
     DAY,
+    HOUR,
+    MINUTE,
+    floor_div,
     micros,
     micros_between,
     period_no,
@@ -17,8 +20,17 @@ from musterline.functions.times import (
     shifted,
     utc_day,
 )
-from musterline.operators.events import LOGIN, LOGOUT, character_events, end_of_feed, presence_changes
-from musterline.operators.instants import FEED_LOST, logged
+from musterline.operators.events import (
+    LOGIN,
+    LOGOUT,
+    character_events,
+    end_of_feed,
+    logins,
+    presence_changes,
+)
+from musterline.operators.instants import FEED_LOST, Instants, logged, outages
+from musterline.operators.sessions import TIME_ORDER, login_stints
+from musterline.operators.spans import count_covering
 from musterline.operators.timeline import (
     Timeline,
     before,
@@ -105,7 +117,9 @@ def feed_gaps(
     )
     cells, _ = numbered(cells, ["cell"], "cell_no")
     start, end = F.col("gap_start"), F.col("gap_end")
-    outage_inside = (period_no("logged_at", DAY) == F.col("day")) & F.col("logged_at").between(start, end)
+    outage_inside = (
+        (period_no("logged_at", DAY) == F.col("day")) & F.col("logged_at").between(start, end)
+    )
     return (
         with_predecessor(cells, "cell_no", "last_frame", "gap_start")
         .where(micros_between(start, end) >= micros(at_least))
@@ -155,5 +169,56 @@ def feed_delay(events: DataFrame, late_seconds: int = 60) -> DataFrame:
     )
 
 
+def outage_impact(
+    events: DataFrame, service_log: DataFrame, recent: timedelta = 3 * HOUR
+) -> DataFrame:
+    """Count who was `playing` when each outage began, and the `stranded` whose logout never came.
+
+    Only `recent` logins count, so that the ghosts of earlier losses are not blamed on the outage.
+    """
+    listed = outages(service_log)
+    starts = Instants(listed.select("lost_at"))
+    stints = login_stints(events).withColumn("until", F.least("until", shifted("start_ts", recent)))
+    counts = (
+        count_covering(starts.spans(stints, "start_ts", "until"), ["logged_out"], "tick", "count")
+        .join(starts.rows, "tick")
+        .withColumnRenamed("sample_ts", "lost_at")
+    )
+    return (
+        listed.join(counts, "lost_at", "left")
+        .groupBy("lost_at", "back_at", seconds_between("lost_at", "back_at").alias("seconds"))
+        .agg(
+            F.sum(F.zeroifnull("count")).alias("playing"),
+            F.sum(F.when(~F.col("logged_out"), F.col("count")).otherwise(0)).alias("stranded"),
+        )
+    )
+
+
+def scripted_clients(events: DataFrame, min_repeats: int = 5) -> DataFrame:
+    """Find the characters most of whose logins follow the one before at the same `period_minutes`.
+
+    A period of 0 or 1 is a client that flaps; a longer one is a script on a timer.
+    """
+    seen = logins(events).drop("world_id")
+    minutes = floor_div(
+        micros_between("previous_ts", "ingest_ts") + micros(MINUTE / 2), micros(MINUTE)
+    )
+    repeats = F.col("repeats")
+    return (
+        Timeline.measure(seen, "character_id", TIME_ORDER)
+        .scan(seen, previous_seq=before("seq"), previous_ts=before("ingest_ts"))
+        .where(F.col("seq") != F.col("previous_seq"))
+        .groupBy("character_id", minutes.alias("minutes"))
+        .count()
+        .groupBy("character_id")
+        .agg(
+            (F.sum("count") + 1).alias("logins"),
+            F.max_by("minutes", "count").alias("period_minutes"),
+            F.max("count").alias("repeats"),
+        )
+        .where((repeats >= min_repeats) & (2 * repeats >= F.col("logins")))
+    )
+
+
 def _is_first_copy() -> Column:
     return ~F.col("seq").eqNullSafe(F.col("previous_seq"))

@@ -21,42 +21,54 @@ HEARTBEAT = "no_character"
 
 _PAYLOAD_FIELDS = ("character_id", "event_name", "timestamp", "world_id")
 
+# The form in which the feed sends nearly every event. Matching it proves that a frame is sound JSON
+# without escapes, at a fraction of the cost of parsing.
+_USUAL_FORM = (
+    r'\A\{"payload":\{"character_id":"\w*","event_name":"\w*","timestamp":"\w*","world_id":"\w*"\},'
+    r'"service":"\w*","type":"\w*"\}\z'
+)
+# Where the payload's values stand when such a frame is split at its quotes.
+_USUAL_PLACES = dict(zip(_PAYLOAD_FIELDS, (5, 9, 13, 17)))
+
 
 def classify_frames(frames: DataFrame) -> DataFrame:
-    """Parse each frame once and give it an `outcome`. A damaged frame never raises.
+    """Decode each frame once and give it an `outcome`. A damaged frame never raises.
 
     The outcome is `event`, `no_character` (a heartbeat or notice) or the first of `bad_json`,
     `bad_character_id` and `bad_world_id` that applies. Only rejected rows keep their `frame`.
     """
-    parsed = (
-        frames.withColumn("json", F.try_parse_json("frame"))
-        .withColumn("payload", members("json", _PAYLOAD_FIELDS, "$.payload"))
-        .withColumn("character_id", whole_number(text(F.col("payload.character_id"))))
-        .withColumn("world_id", whole_number(text(F.col("payload.world_id"))))
+    frame, pieces, payload = F.col("frame"), F.col("pieces"), F.col("payload")
+    is_usual = pieces.isNotNull()
+    without_event = (
+        F.when(any_not_text(payload[name] for name in _PAYLOAD_FIELDS), "bad_json")
+        .when(is_usual | payload.isNotNull(), None)
+        .when(is_object("json") & ~is_present("json", "$.payload"), HEARTBEAT)
+        .otherwise("bad_json")
     )
-    payload = F.col("payload")
-    without_payload = F.when(
-        is_object("json") & ~is_present("json", "$.payload"), HEARTBEAT
-    ).otherwise("bad_json")
-    outcome = (
-        F.when(payload.isNull(), without_payload)
-        .when(any_not_text(payload[name] for name in _PAYLOAD_FIELDS), "bad_json")
-        .when(F.col("character_id").isNull(), "bad_character_id")
+    by_ids = (
+        F.when(F.col("character_id").isNull(), "bad_character_id")
         .when(F.col("world_id").isNull(), "bad_world_id")
         .when(F.col("character_id") == NO_CHARACTER, HEARTBEAT)
         .otherwise(EVENT)
     )
-    return parsed.withColumn("outcome", outcome).select(
-        "seq",
-        "ingest_ts",
-        evaluated_once(
-            outcome=F.col("outcome"),
-            character_id=F.col("character_id"),
-            event_name=text(payload["event_name"]),
-            event_time=text(payload["timestamp"]),
-            world_id=F.col("world_id"),
-            frame=F.when(~F.col("outcome").isin(EVENT, HEARTBEAT), F.col("frame")),
-        ),
+    texts = {
+        name: F.coalesce(pieces[at], text(payload[name])) for name, at in _USUAL_PLACES.items()
+    }
+    return (
+        frames.withColumn("pieces", F.when(frame.rlike(_USUAL_FORM), F.split(frame, '"')))
+        .withColumn("json", F.when(~is_usual, F.try_parse_json(frame)))
+        .withColumn("payload", members("json", _PAYLOAD_FIELDS, "$.payload"))
+        .withColumns(texts)
+        .withColumns({name: whole_number(F.col(name)) for name in ("character_id", "world_id")})
+        .withColumn("outcome", F.coalesce(without_event, by_ids))
+        .withColumn("frame", F.when(~F.col("outcome").isin(EVENT, HEARTBEAT), frame))
+        .withColumnRenamed("timestamp", "event_time")
+        .select(
+            "seq",
+            "ingest_ts",
+            evaluated_once("outcome", "character_id", "event_name", "event_time", "world_id"),
+            "frame",
+        )
     )
 
 

@@ -77,7 +77,9 @@ def online_character_roster(
     )
 
 
-def outfit_members_online(online: DataFrame, memberships: DataFrame, labels: DataFrame) -> DataFrame:
+def outfit_members_online(
+    online: DataFrame, memberships: DataFrame, labels: DataFrame
+) -> DataFrame:
     """Count online members per set of outfit `labels`; outfits with equal labels merge.
 
     Members are counted per outfit id first, so a giant outfit reaches the join as one row and the
@@ -132,7 +134,7 @@ def gauge_lines(counts: DataFrame, gauge: Gauge) -> DataFrame:
 
 
 def metrics_document(state: Tables) -> DataFrame:
-    """Render both gauges as `line_no, line`: for each its header, then its samples in byte order."""
+    """Render both gauges as `line_no, line`: for each its header, then its sorted samples."""
     blocks = [
         gauge_lines(counts, gauge).withColumn("block", F.lit(block))
         for block, (gauge, counts) in enumerate(gauge_counts(state).items())

@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Each pass is written to the shared folder to cut the lineage."""
+"""Graph algorithms as repeated joins. Each pass is written out, which cuts the lineage."""
 
 from __future__ import annotations
 
@@ -111,5 +111,7 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _forms_stars(links: DataFrame) -> bool:
     """Tell whether every node is either a root or has a single link, to a root."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("links")
+    )
     return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()

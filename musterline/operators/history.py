@@ -8,11 +8,12 @@ kept as plateaus, runs of scrapes with an unchanged count, and expanded only whe
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from musterline.functions.arrays import unpack
 from musterline.functions.exposition import OUTFIT_GAUGE, POPULATION_GAUGE, Gauge
 from musterline.functions.times import (
     HOURS_PER_WEEK,
@@ -27,49 +28,47 @@ from musterline.operators.events import presence_changes
 from musterline.operators.gauges import affiliated_memberships, outfit_labels, with_home_labels
 from musterline.operators.instants import Instants
 from musterline.operators.refresh import first_lookups, refresh_schedule
-from musterline.operators.spans import count_covering, each_step, net_changes, plateaus, span_changes
+from musterline.operators.sessions import TIME_ORDER
+from musterline.operators.spans import (
+    count_covering,
+    each_step,
+    net_changes,
+    plateaus,
+    span_changes,
+)
 from musterline.sources.scratch import materialize
 
 
 def population_plateaus(
-    events: DataFrame, profiles: DataFrame, factions: DataFrame, worlds: DataFrame, scrapes: Instants
+    events: DataFrame,
+    profiles: DataFrame,
+    factions: DataFrame,
+    worlds: DataFrame,
+    scrapes: Instants,
 ) -> DataFrame:
     """Return the history of the population gauge. A character counts from their first lookup."""
     homes = scrapes.place(first_lookups(events, profiles, ["faction_id", "world_id"]), name="known")
     spans = _online_spans(events, scrapes).join(
         with_home_labels(homes, factions, worlds), "character_id"
     )
+    counted = spans.withColumn("tick", F.greatest("tick", "known"))
     labels = POPULATION_GAUGE.labels
-    return plateaus(span_changes(spans, labels, F.greatest("tick", "known"), F.col("last")), labels)
+    return plateaus(span_changes(counted, labels, "tick"), labels)
 
 
 def outfit_plateaus(
-    events: DataFrame, profiles: DataFrame, factions: DataFrame, worlds: DataFrame, scrapes: Instants
+    events: DataFrame,
+    profiles: DataFrame,
+    factions: DataFrame,
+    worlds: DataFrame,
+    scrapes: Instants,
 ) -> DataFrame:
     """Return the history of the outfit gauge, using only what the cache knew at each scrape."""
     lookups = scrapes.place(materialize(refresh_schedule(events, profiles, columns=OUTFIT_COLUMNS)))
     labels = outfit_labels(outfit_rows(lookups, ["seq"], "tick"), factions, worlds, "tick")
-
-    def latest(name: str) -> Column:
-        order = F.when(F.col(name).isNotNull(), F.struct("ingest_ts", "seq"))
-        return F.max_by(name, order).alias(name)
-
-    so_far = _by_character().rowsBetween(Window.unboundedPreceding, 0)
-    spans = (
-        scrapes.place(presence_changes(events))
-        .unionByName(lookups, allowMissingColumns=True)
-        .groupBy("character_id", "tick")
-        .agg(latest("is_login"), latest("outfit_id"))
-        .select(
-            "tick",
-            _last_tick(scrapes).alias("last"),
-            F.last("is_login", ignorenulls=True).over(so_far).alias("online"),
-            F.last("outfit_id", ignorenulls=True).over(so_far).alias("outfit_id"),
-        )
-        .where("online")
-    )
+    spans = _online_states(scrapes, scrapes.place(presence_changes(events)), outfit_id=lookups)
     changes = (
-        span_changes(affiliated_memberships(spans), ["outfit_id"], F.col("tick"), F.col("last"))
+        span_changes(affiliated_memberships(spans), ["outfit_id"], "tick")
         .join(labels, "outfit_id")
         .withColumn("step", F.greatest("step", "tick"))
     )
@@ -129,6 +128,51 @@ def daily_summary(runs: DataFrame, gauge: Gauge, scrapes: Instants) -> DataFrame
     )
 
 
+def series_churn(daily: DataFrame, gauge: Gauge) -> DataFrame:
+    """Count the `series` in a `daily_summary` per day: all, the new, and the returning."""
+    day = F.col("day")
+    away = F.datediff(day, F.lag(day).over(Window.partitionBy(*gauge.labels).orderBy(day)))
+    return (
+        daily.withColumn("away", away)
+        .groupBy(day)
+        .agg(
+            F.count("*").alias("series"),
+            F.count_if(F.col("away").isNull()).alias("new_series"),
+            F.count_if(F.col("away") > 1).alias("returning_series"),
+            F.sum("scrapes_online").alias("samples"),
+        )
+    )
+
+
+def misattributed_members(events: DataFrame, profiles: DataFrame, scrapes: Instants) -> DataFrame:
+    """Count per scrape the online characters whose cached outfit is `right`, `wrong` or `missing`.
+
+    The cache starts empty and is judged against what the directory shows at the scrape.
+    """
+    lookups = refresh_schedule(events, profiles, columns=["outfit_id"])
+    versions = profiles.withColumnsRenamed(
+        {"valid_from": "ingest_ts", "version_id": "seq", "outfit_id": "actual"}
+    )
+    spans = _online_states(
+        scrapes,
+        scrapes.place(presence_changes(events)),
+        outfit_id=scrapes.place(lookups),
+        actual=scrapes.place(versions),
+    )
+    cached = F.col("outfit_id")
+    verdict = (
+        F.when(cached.isNull(), "missing")
+        .when(cached == F.col("actual"), "right")
+        .otherwise("wrong")
+    )
+    judged = spans.withColumn("verdict", verdict)
+    return (
+        count_covering(judged, ["verdict"], "tick", "characters")
+        .join(scrapes.rows, "tick")
+        .select("sample_ts", "verdict", "characters")
+    )
+
+
 def faction_balance(population: DataFrame) -> DataFrame:
     """Give each faction's share of its server per day, and how often it alone was the largest."""
     instant = Window.partitionBy("day", "server", "sample_ts")
@@ -175,7 +219,9 @@ def prime_time_profile(population: DataFrame, scrapes: Instants) -> DataFrame:
         .agg(seen.alias("seen"))
         .groupBy("server")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "seen"))).alias("week"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(HOURS_PER_WEEK - 1))))
+        .withColumn(
+            "slot", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(HOURS_PER_WEEK - 1)))
+        )
         .select("server", "slot", in_slot.alias("seen"))
         .join(slots, "slot")
         .select(
@@ -203,17 +249,16 @@ def restart_undercount(events: DataFrame, scrapes: Instants, starts: Instants) -
     run_ends = materialize(samples.groupBy("run").agg(F.max("tick").alias("run_end")))
 
     seen_until = F.least("last", F.coalesce("run_end", F.lit(-1)))
-    views = F.array(
-        F.struct(F.lit("online_true").alias("view"), F.col("last")),
-        F.struct(F.lit("online_seen").alias("view"), seen_until.alias("last")),
+    views = unpack(
+        {"view": "online_true", "last": F.col("last")}, {"view": "online_seen", "last": seen_until}
     )
     spans = (
         in_run(_online_spans(events, scrapes), "login_ts")
         .join(run_ends, "run", "left")
-        .select("tick", F.inline(views))
+        .select("tick", views)
     )
     counts = (
-        count_covering(spans, ["view"], F.col("tick"), F.col("last"), "tick", "online")
+        count_covering(spans, ["view"], "tick", "online")
         .groupBy("tick")
         .pivot("view", ["online_true", "online_seen"])
         .sum("online")
@@ -240,6 +285,31 @@ def _online_spans(events: DataFrame, scrapes: Instants) -> DataFrame:
     )
 
 
+def _online_states(scrapes: Instants, changes: DataFrame, **updates: DataFrame) -> DataFrame:
+    """Return the scrapes from `tick` to `last` at which a character is online with the same values.
+
+    Each of the `updates` sets the column of its name. All inputs are placed and have `seq` and
+    `ingest_ts`.
+    """
+    inputs = {"is_login": changes} | updates
+    merged = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        [rows.select("character_id", "tick", *TIME_ORDER, name) for name, rows in inputs.items()],
+    )
+    order = F.struct(*TIME_ORDER)
+    so_far = _by_character().rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        merged.groupBy("character_id", "tick")
+        .agg(*[F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in inputs])
+        .select(
+            "tick",
+            _last_tick(scrapes).alias("last"),
+            *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in inputs],
+        )
+        .where("is_login")
+    )
+
+
 def _by_character() -> WindowSpec:
     return Window.partitionBy("character_id").orderBy("tick")
 

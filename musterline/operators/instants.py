@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from musterline.functions.times import floor_div
 from musterline.operators.events import latest
 from musterline.operators.timeline import numbered, with_predecessor
+from musterline.sources.scratch import materialize
 
 # Kinds of service log entries.
 SCRAPE = "scrape"
@@ -29,12 +30,28 @@ def latest_start(service_log: DataFrame) -> Column:
     return latest(service_log.where(F.col("kind") == START), "logged_at")
 
 
+def outages(service_log: DataFrame) -> DataFrame:
+    """Return `lost_at, back_at`: from the first disconnect or stop to the connect that follows."""
+    connects = Instants(logged(service_log, CONNECT))
+    return materialize(
+        connects.place(logged(service_log, *FEED_LOST), "logged_at")
+        .groupBy("tick")
+        .agg(F.min("logged_at").alias("lost_at"))
+        .join(connects.rows, "tick")
+        .select("lost_at", F.col("sample_ts").alias("back_at"))
+    )
+
+
+def scrape_instants(service_log: DataFrame) -> Instants:
+    """Return the instants at which a monitor asked for the gauges."""
+    return Instants(logged(service_log, SCRAPE))
+
+
 class Instants:
-    """The instants of some kinds of log entries; `rows` holds `tick`, from 0, and `sample_ts`."""
+    """A column of distinct times, numbered: `rows` holds `sample_ts` and its `tick`, from 0."""
 
-    def __init__(self, service_log: DataFrame, *kinds: str):
-        times = logged(service_log, *kinds).withColumnRenamed("logged_at", "sample_ts")
-        self.rows, self.count = numbered(times, ["sample_ts"], "tick")
+    def __init__(self, times: DataFrame):
+        self.rows, self.count = numbered(times.toDF("sample_ts"), ["sample_ts"], "tick")
         ends = self.rows.select("tick", F.unix_micros("sample_ts").alias("_until"))
         first, last = ends.agg(F.min("_until"), F.max("_until")).first()
         self._first, self._last = first or 0, last or 0
@@ -57,10 +74,17 @@ class Instants:
         """Add the tick of the first instant at or after `ts`, or `count` if there is none."""
         at = F.greatest(F.unix_micros(ts), F.lit(self._first))
         inside = (
-            (self._bucket(at) == F.col("_bucket")) & (at > F.col("_after")) & (at <= F.col("_until"))
+            (self._bucket(at) == F.col("_bucket"))
+            & (at > F.col("_after"))
+            & (at <= F.col("_until"))
         )
         tick = F.when(F.col(ts).isNotNull(), F.coalesce("_tick", F.lit(self.count)))
         return rows.join(self._index, inside, "left").select(*rows.columns, tick.alias(name))
 
+    def spans(self, rows: DataFrame, start: str, end: str) -> DataFrame:
+        """Add the instants, `tick` to `last`, from `start` up to but not at `end`, if not null."""
+        placed = self.place(self.place(rows, start), end, "last")
+        return placed.withColumn("last", F.coalesce(F.col("last") - 1, self.last_tick))
+
     def _bucket(self, at: Column) -> Column:
         return floor_div(at, self._width)

@@ -58,7 +58,9 @@ def batched_lookups(
         arrivals = due.where(F.col("period") == period).select(*_ENTRY)
         if sent:
             arrivals = _not_refreshed(arrivals, sent[-1], heavy, ttl).union(waiting.select(*_ENTRY))
-        queue, full_batches = count_batches(_first_per_character(arrivals), size, TIME_ORDER, next_batch)
+        queue, full_batches = count_batches(
+            _first_per_character(arrivals), size, TIME_ORDER, next_batch
+        )
         next_batch += full_batches
         sent.append(queue.where("is_full"))
         waiting = queue.where(~F.col("is_full"))
@@ -74,7 +76,9 @@ def batched_lookups(
 
 def _first_per_character(arrivals: DataFrame) -> DataFrame:
     first = F.min(F.struct(*_ENTRY[1:]))
-    return arrivals.groupBy("character_id").agg(first.alias("first")).select("character_id", "first.*")
+    return (
+        arrivals.groupBy("character_id").agg(first.alias("first")).select("character_id", "first.*")
+    )
 
 
 def _with_call_times(batches: DataFrame) -> DataFrame:
@@ -91,4 +95,8 @@ def _not_refreshed(
         .where(F.col("known_from") <= F.col("called_at"))
         .select("character_id", F.col("called_at").alias("updated"))
     )
-    return heavy.join(arrivals, refreshed, "left").where(~is_fresh(F.col("ingest_ts"), ttl)).select(*_ENTRY)
+    return (
+        heavy.join(arrivals, refreshed, "left")
+        .where(~is_fresh(F.col("ingest_ts"), ttl))
+        .select(*_ENTRY)
+    )

@@ -114,7 +114,7 @@ def lookup_requests(batches: DataFrame) -> DataFrame:
 
 
 def call_outcome() -> Column:
-    """Classify a call as `ok`, `dropped` (the connection was reset) or `fatal` (any other error)."""
+    """Classify a call as `ok`, `dropped` (a reset connection) or `fatal` (any other error)."""
     error = F.col("error_text")
     return (
         F.when(error.isNull(), "ok")
@@ -141,7 +141,9 @@ def answered_ids(calls: DataFrame) -> DataFrame:
     """Give a row per id in an answered call, with its `place` in the call's list."""
     return (
         drop_failed_batches(calls)
-        .select("call_id", "called_at", F.posexplode("character_ids").alias("place", "character_id"))
+        .select(
+            "call_id", "called_at", F.posexplode("character_ids").alias("place", "character_id")
+        )
         .where(F.col("character_id").isNotNull())
     )
 

@@ -26,7 +26,9 @@ def membership_history(profiles: DataFrame) -> DataFrame:
         timeline.scan(steps.withColumn("spell", spell), ongoing=before("spell"))
         .groupBy("character_id", F.coalesce("spell", "ongoing").alias("spell"), "outfit_id")
         .agg(F.max_by("valid_to", "valid_from").alias("valid_to"), F.count("*").alias("versions"))
-        .select("character_id", F.col("spell").alias("valid_from"), "valid_to", "outfit_id", "versions")
+        .select(
+            "character_id", F.col("spell").alias("valid_from"), "valid_to", "outfit_id", "versions"
+        )
     )
 
 
@@ -71,7 +73,9 @@ def attraction_rank(profiles: DataFrame, damping: float = 0.85) -> DataFrame:
     """Score outfits by PageRank over their members' moves, beside the plain counts of moves."""
     outfits, moves = _transfer_graph(profiles)
     edges = materialize(
-        moves.groupBy(F.col("from_outfit_id").alias("source"), F.col("to_outfit_id").alias("target"))
+        moves.groupBy(
+            F.col("from_outfit_id").alias("source"), F.col("to_outfit_id").alias("target")
+        )
         .agg(F.count("*").alias("weight"))
     )
 
@@ -91,7 +95,8 @@ def merge_chains(profiles: DataFrame) -> DataFrame:
     """Follow each outfit's latest merge target to the outfit that finally absorbed it."""
     merged, ended = F.col("outfit_id_merged"), F.col("ended")
     points_on = (merged != NO_OUTFIT) & (merged != F.col("outfit_id"))
-    pointers = newest_by(affiliated_memberships(profiles), "outfit_id", ["outfit_id_merged"]).select(
+    newest = newest_by(affiliated_memberships(profiles), "outfit_id", ["outfit_id_merged"])
+    pointers = newest.select(
         F.col("outfit_id").alias("node"), F.when(points_on, merged).alias("target")
     )
     return follow_pointers(pointers).select(
@@ -102,14 +107,18 @@ def merge_chains(profiles: DataFrame) -> DataFrame:
     )
 
 
-def outfit_turnout(events: DataFrame, profiles: DataFrame, recent: timedelta = 7 * DAY) -> DataFrame:
+def outfit_turnout(
+    events: DataFrame, profiles: DataFrame, recent: timedelta = 7 * DAY
+) -> DataFrame:
     """Compare each outfit's members with a `recent` login to its known and its reported size."""
     order = version_order(profiles)
     described = F.struct(
         F.col("outfit_alias").alias("alias"), F.col("outfit_name").alias("name"), "member_count"
     )
     latest = newest_by(
-        profiles, "character_id", ["outfit_id", "outfit_alias", "outfit_name", "member_count", *order]
+        profiles,
+        "character_id",
+        ["outfit_id", "outfit_alias", "outfit_name", "member_count", *order],
     )
     active = (
         logins(events)
@@ -143,7 +152,9 @@ def top_outfits(sessions: DataFrame, profiles: DataFrame, places: int = 10) -> D
             micros_between("start_ts", "end_ts").alias("played"),
         )
     )
-    members = resolve_profiles(closed, profiles, ["outfit_id"], at="start_ts", identity=["login_seq"])
+    members = resolve_profiles(
+        closed, profiles, ["outfit_id"], at="start_ts", identity=["login_seq"]
+    )
     league = ["week_start", "world_id"]
     place = F.row_number().over(Window.partitionBy(*league).orderBy(F.desc("played"), "outfit_id"))
     return (
@@ -155,12 +166,18 @@ def top_outfits(sessions: DataFrame, profiles: DataFrame, places: int = 10) -> D
         .agg(F.sum(F.col("played").cast(WIDE)).alias("played"), F.count("*").alias("members"))
         .withColumn("place", place)
         .where(F.col("place") <= places)
-        .select(*league, "place", "outfit_id", to_seconds(F.col("played")).alias("play_seconds"), "members")
+        .select(
+            *league,
+            "place",
+            "outfit_id",
+            to_seconds(F.col("played")).alias("play_seconds"),
+            "members",
+        )
     )
 
 
 def _membership_steps(profiles: DataFrame) -> tuple[Timeline, DataFrame]:
-    """Keep the last recorded version per character and instant, with its end and its predecessor."""
+    """Keep the last recorded version per character and instant, with its end and predecessor."""
     order = version_order(profiles)
     versions = profiles.select("character_id", *order, "outfit_id")
     timeline = Timeline.measure(versions, "character_id", order)

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterline.functions.arrays import records, unpack
 from musterline.functions.times import HOUR, micros
 from musterline.operators.directory import PROFILE_COLUMNS, known_from, resolve_profiles
 from musterline.operators.events import lookup_candidates
@@ -103,7 +104,9 @@ def compare_lifetimes(
     """
     lifetimes = {hours: _lifetime(hours * HOUR) for hours in ttl_hours}
     cached = {hours: f"cached_{hours}" for hours in lifetimes}
-    answers = resolve_profiles(lookup_candidates(events), profiles, ["outfit_id"], keep_unfound=True)
+    answers = resolve_profiles(
+        lookup_candidates(events), profiles, ["outfit_id"], keep_unfound=True
+    )
     answers = materialize(_timed(answers, "outfit_id"))
 
     renewable = answers.where(F.col("outfit_id").isNotNull())
@@ -111,14 +114,13 @@ def compare_lifetimes(
     foldable = [heavy.without(renewable)]
     if heavy:
         foldable += [drop_certain_hits(heavy.only(renewable), span) for span in lifetimes.values()]
-    settings = [
-        F.struct(F.lit(hours).alias("ttl_hours"), F.lit(span).cast("bigint").alias("lifetime"))
-        for hours, span in lifetimes.items()
-    ]
+    settings = unpack(
+        *[{"ttl_hours": hours, "lifetime": span} for hours, span in lifetimes.items()]
+    )
     found = renewals(F.col("history"), F.lit(ALWAYS), F.col("lifetime"))
     writes = (
         _histories(reduce(DataFrame.unionByName, foldable))
-        .select("*", F.inline(F.array(*settings)))
+        .select("*", settings)
         .select("character_id", "ttl_hours", F.inline(found))
     )
 
@@ -132,18 +134,18 @@ def compare_lifetimes(
         **{name: before(name) for name in cached.values()},
     )
 
-    def tally(hours: int) -> Column:
+    def tally(hours: int) -> dict[str, Column | int]:
         is_event, remembered = rank == event_rank, F.col(cached[hours])
         found, failed = F.count_if(rank == hours), F.count_if(is_event & remembered.isNull())
-        return F.struct(
-            F.lit(hours).alias("ttl_hours"),
-            (F.count_if(is_event) - found - failed).alias("hits"),
-            found.alias("found"),
-            failed.alias("failed"),
-            F.count_if(is_event & (outfit != remembered)).alias("wrong_hits"),
-        )
+        return {
+            "ttl_hours": hours,
+            "hits": F.count_if(is_event) - found - failed,
+            "found": found,
+            "failed": failed,
+            "wrong_hits": F.count_if(is_event & (outfit != remembered)),
+        }
 
-    return scanned.agg(F.array(*map(tally, lifetimes)).alias("rows")).select(F.inline("rows"))
+    return scanned.agg(records(*map(tally, lifetimes)).alias("rows")).select(F.inline("rows"))
 
 
 def _lifetime(ttl: timedelta) -> int:
@@ -172,7 +174,9 @@ def _fails(seq: Column, at: Column, first_found: Column) -> Column:
 
 def _histories(events: DataFrame) -> DataFrame:
     """Gather each character's events in `seq` order. Heavy characters must be thinned before."""
-    event = F.struct("seq", *[name for name in events.columns if name not in ("character_id", "seq")])
+    event = F.struct(
+        "seq", *[name for name in events.columns if name not in ("character_id", "seq")]
+    )
     # Lists do not shrink when they are combined early, so the rows are shuffled as they are.
     return (
         events.repartition("character_id")

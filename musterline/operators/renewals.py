@@ -98,7 +98,9 @@ def _renewal_ranges(events: DataFrame, lifetime: int, width: int) -> DataFrame:
         latest = F.least(F.get("late", no), F.get("early", no + 1) - 1, "end")
         return F.struct(earliest.alias("earliest"), latest.alias("latest"))
 
-    periods = F.sequence(floor_div(F.col("earliest"), lifetime), floor_div(F.col("latest"), lifetime))
+    periods = F.sequence(
+        floor_div(F.col("earliest"), lifetime), floor_div(F.col("latest"), lifetime)
+    )
     return (
         cells.select("owner", "end", chain("end").alias("early"), chain("start").alias("late"))
         .select("owner", F.inline(F.transform("early", bracket)))

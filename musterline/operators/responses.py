@@ -57,7 +57,10 @@ def explode_responses(responses: DataFrame) -> DataFrame:
     )
     malformed = F.col("records").isNull() & (~is_object("json") | is_present("json", path))
     return parsed.withColumn("malformed", malformed).select(
-        "response_id", "valid_from", "malformed", F.posexplode_outer("records").alias("pos", "record")
+        "response_id",
+        "valid_from",
+        "malformed",
+        F.posexplode_outer("records").alias("pos", "record"),
     )
 
 

@@ -22,7 +22,7 @@ def play_sessions(events: DataFrame) -> DataFrame:
 
 
 def pair_changes(changes: DataFrame) -> DataFrame:
-    """Build the sessions of `presence_changes`. A repeated row follows its original, to no effect."""
+    """Build the sessions of `presence_changes`. A copy follows its original, to no effect."""
     logout = F.when(~F.col("is_login"), F.struct("seq", "ingest_ts"))
     scanned = Timeline.measure(changes, "character_id", TIME_ORDER).scan(
         changes.withColumn("logout", logout), was_online=before("is_login"), closing=after("logout")
@@ -39,7 +39,7 @@ def pair_changes(changes: DataFrame) -> DataFrame:
 
 
 def sessions_until_now(events: DataFrame) -> DataFrame:
-    """Return `character_id, world_id, start_ts, end_ts`, with open sessions cut at the feed's end."""
+    """Return `character_id, world_id, start_ts, end_ts`, open sessions ending with the feed."""
     return play_sessions(events).select(
         "character_id",
         "world_id",
@@ -48,6 +48,28 @@ def sessions_until_now(events: DataFrame) -> DataFrame:
     )
 
 
+def login_stints(events: DataFrame) -> DataFrame:
+    """Give each login with `until`, the character's next change, and if it `logged_out`.
+
+    `seconds` is how long the login stood, up to the end of the feed if nothing follows.
+    """
+    changes = presence_changes(events, "world_id")
+    return (
+        Timeline.measure(changes, "character_id", TIME_ORDER)
+        .scan(changes, next_seq=after("seq"), until=after("ingest_ts"), relogin=after("is_login"))
+        .where(F.col("is_login") & ~F.col("seq").eqNullSafe(F.col("next_seq")))
+        .select(
+            F.col("seq").alias("login_seq"),
+            "character_id",
+            "world_id",
+            F.col("ingest_ts").alias("start_ts"),
+            "until",
+            F.col("relogin").eqNullSafe(False).alias("logged_out"),
+            seconds_between("ingest_ts", F.coalesce("until", end_of_feed(events))).alias("seconds"),
+        )
+    )
+
+
 def character_playtime(sessions: DataFrame) -> DataFrame:
     """Summarise each character's sessions. A day is active when one of them opens on it."""
     length = micros_between("start_ts", "end_ts")

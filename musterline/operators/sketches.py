@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterline.functions.arrays import unpack
 from musterline.functions.times import utc_day, utc_week
 from musterline.operators.events import character_events, logins
 
@@ -37,13 +38,13 @@ def daily_login_summaries(events: DataFrame) -> DataFrame:
 
 def active_characters(summaries: DataFrame) -> DataFrame:
     """Estimate distinct characters per day, week and month from daily summaries alone."""
-    starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
-        for grain, start in starts.items()
-    ]
+    periods = unpack(
+        {"grain": "day", "period_start": F.col("day")},
+        {"grain": "week", "period_start": F.trunc("day", "week")},
+        {"grain": "month", "period_start": F.trunc("day", "month")},
+    )
     return (
-        summaries.select("*", F.inline(F.array(*periods)))
+        summaries.select("*", periods)
         .groupBy("grain", "period_start", "world_id")
         .agg(
             F.sum("logins").alias("logins"),
@@ -107,7 +108,9 @@ def ask_filter(events: DataFrame, summary: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("word_no", _word_no("character_id", header.words if header else 1))
         .join(summary, "word_no", "left")
-        .select("character_id", F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias("maybe_known"))
+        .select(
+            "character_id", F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias("maybe_known")
+        )
     )
 
 

@@ -9,17 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterline.functions.arrays import unpack
 
-def span_changes(spans: DataFrame, keys: Sequence[str], first: Column, last: Column) -> DataFrame:
-    """Return the net `change` per key and `step`. Both ends count; an empty span is ignored."""
-    edges = F.array(
-        F.struct(first.alias("step"), F.lit(1).alias("change")),
-        F.struct((last + 1).alias("step"), F.lit(-1).alias("change")),
-    )
-    return net_changes(spans.where(first <= last).select(*keys, F.inline(edges)), keys)
+
+def span_changes(spans: DataFrame, keys: Sequence[str], first: str) -> DataFrame:
+    """Return the net `change` per key and `step` of the spans from column `first` to `last`.
+
+    Both ends count. An empty span is ignored.
+    """
+    start, end = F.col(first), F.col("last")
+    edges = unpack({"step": start, "change": 1}, {"step": end + 1, "change": -1})
+    return net_changes(spans.where(start <= end).select(*keys, edges), keys)
 
 
 def net_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,8 +54,6 @@ def each_step(runs: DataFrame, step: str, level: str) -> DataFrame:
     )
 
 
-def count_covering(
-    spans: DataFrame, keys: Sequence[str], first: Column, last: Column, step: str, count: str
-) -> DataFrame:
-    """Give one row per key and covered `step`, with the `count` of spans that cover it."""
-    return each_step(plateaus(span_changes(spans, keys, first, last), keys), step, count)
+def count_covering(spans: DataFrame, keys: Sequence[str], step: str, count: str) -> DataFrame:
+    """Give one row per key and covered `step`, with the `count` of spans from `step` to `last`."""
+    return each_step(plateaus(span_changes(spans, keys, step), keys), step, count)

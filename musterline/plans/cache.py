@@ -22,14 +22,18 @@ from musterline.sources.schemas import (
 )
 
 
-def refresh_profile_cache(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    """Look up missing and stale characters as the feed shows them; return the three cached tables."""
+def refresh_profile_cache(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
+    """Look up the feed's missing and stale characters; return the three cached tables."""
     store = open_store(spark, data_dir, state, *CACHE_TABLES)
     cache.refresh_cache(store, *load(spark, data_dir, PLAYER_EVENTS, PROFILE_VERSIONS))
     return stacked(store, CACHE_TABLES)
 
 
-def store_profile_responses(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def store_profile_responses(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Merge raw responses into the cache; return the three cached tables."""
     store = open_store(spark, data_dir, state, *CACHE_TABLES)
     cache.store_responses(store, *load(spark, data_dir, PROFILE_RESPONSES))
@@ -45,7 +49,9 @@ def apply_lookup_calls(
     return stacked(store, CACHE_TABLES)
 
 
-def batched_cache_refresh(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def batched_cache_refresh(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Refresh the cache in batches of 40 that decide what is due next; return the cached tables."""
     store = open_store(spark, data_dir, state, *CACHE_TABLES)
     cache.refresh_in_batches(store, *load(spark, data_dir, PLAYER_EVENTS, PROFILE_VERSIONS))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterline.models import churn, forecast, habits, lost_logouts, recommend
 from musterline.operators import sketches
-from musterline.operators.instants import SCRAPE, Instants
-from musterline.operators.sessions import play_sessions
+from musterline.operators.instants import scrape_instants
+from musterline.operators.sessions import login_stints, play_sessions
 from musterline.plans.common import load, open_store
 from musterline.sources.schemas import (
     CHARACTER_FILTER,
@@ -17,10 +17,13 @@ from musterline.sources.schemas import (
     PROFILE_VERSIONS,
     SERVICE_LOG,
 )
+from musterline.sources.scratch import materialize
 from musterline.sources.store import Replace, Upsert
 
 
-def approx_active_characters(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def approx_active_characters(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Store a sketch per day and world, and estimate active characters by day, week and month.
 
     A store keeps the sketches of days that this feed does not cover, so it can be fed day by day.
@@ -67,15 +70,15 @@ def play_habit_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimated_logouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the logins whose logout was lost, with the time at which it probably happened."""
     events, log = load(spark, data_dir, PLAYER_EVENTS, SERVICE_LOG)
-    return lost_logouts.estimate_logouts(lost_logouts.login_stints(events), log)
+    return lost_logouts.estimate_logouts(materialize(login_stints(events)), log)
 
 
 def missed_logout_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each world's online count at every past scrape with and without the estimated ghosts."""
     events, log = load(spark, data_dir, PLAYER_EVENTS, SERVICE_LOG)
-    stints = lost_logouts.login_stints(events)
+    stints = materialize(login_stints(events))
     lost = lost_logouts.estimate_logouts(stints, log)
-    return lost_logouts.repaired_counts(stints, lost, Instants(log, SCRAPE))
+    return lost_logouts.repaired_counts(stints, lost, scrape_instants(log))
 
 
 def outfit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

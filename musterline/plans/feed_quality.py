@@ -32,3 +32,13 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per day and world how late events arrive, and how many have no usable time."""
     return feed_quality.feed_delay(*load(spark, data_dir, PLAYER_EVENTS))
+
+
+def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each logged outage the characters whom it left online without a logout."""
+    return feed_quality.outage_impact(*load(spark, data_dir, PLAYER_EVENTS, SERVICE_LOG))
+
+
+def scripted_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the characters who log in like clockwork, and so inflate the gauges without playing."""
+    return feed_quality.scripted_clients(*load(spark, data_dir, PLAYER_EVENTS))

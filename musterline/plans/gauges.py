@@ -49,7 +49,9 @@ def scrape_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     return gauges.scrape(Folder(spark, data_dir))
 
 
-def export_metrics_document(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_metrics_document(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish both gauges of the stored tables as the text that a monitoring system collects."""
     return publish_gauges(Folder(spark, data_dir), Publisher(spark, output_folder(spark, output)))
 
@@ -57,7 +59,9 @@ def export_metrics_document(spark: SparkSession, data_dir: str, output: str | No
 def online_outfit_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the online members behind the outfit gauge."""
     labels = gauges.outfit_labels(*load(spark, data_dir, OUTFIT_NAMES, *LIST_TABLES))
-    return gauges.online_outfit_roster(*load(spark, data_dir, ONLINE_PLAYERS, CHARACTER_OUTFIT), labels)
+    return gauges.online_outfit_roster(
+        *load(spark, data_dir, ONLINE_PLAYERS, CHARACTER_OUTFIT), labels
+    )
 
 
 def online_character_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterline.functions.exposition import OUTFIT_GAUGE, POPULATION_GAUGE
 from musterline.operators import history
-from musterline.operators.instants import SCRAPE, START, Instants
+from musterline.operators.instants import START, Instants, logged, scrape_instants
 from musterline.plans.common import load, output_folder
 from musterline.sources.schemas import LIST_TABLES, PLAYER_EVENTS, PROFILE_VERSIONS, SERVICE_LOG
 from musterline.sources.scratch import materialize
@@ -25,8 +25,10 @@ def outfit_gauge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.gauges_at(history.outfit_plateaus(*tables, scrapes), OUTFIT_GAUGE, scrapes)
 
 
-def export_gauge_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the history of both gauges as timestamped text, a folder per day, and return the lines."""
+def export_gauge_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the history of both gauges as timestamped text, a folder per day, and return it."""
     tables, scrapes = _inputs(spark, data_dir)
     plateaus = {
         OUTFIT_GAUGE: materialize(history.outfit_plateaus(*tables, scrapes)),
@@ -45,6 +47,17 @@ def outfit_gauge_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_summary(history.outfit_plateaus(*tables, scrapes), OUTFIT_GAUGE, scrapes)
 
 
+def gauge_series_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the outfit gauge's series per day, which is what the monitoring system must hold."""
+    return history.series_churn(outfit_gauge_daily(spark, data_dir), OUTFIT_GAUGE)
+
+
+def misattributed_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure at every scrape how many online characters the cache has in the wrong outfit."""
+    events, profiles, log = load(spark, data_dir, PLAYER_EVENTS, PROFILE_VERSIONS, SERVICE_LOG)
+    return history.misattributed_members(events, profiles, scrape_instants(log))
+
+
 def faction_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day how evenly the factions fill each server."""
     return history.faction_balance(population_gauge_history(spark, data_dir))
@@ -59,13 +72,15 @@ def prime_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure at every scrape how many players a restart has made the tracker forget."""
     events, log = load(spark, data_dir, PLAYER_EVENTS, SERVICE_LOG)
-    return history.restart_undercount(events, Instants(log, SCRAPE), Instants(log, START))
+    return history.restart_undercount(events, scrape_instants(log), Instants(logged(log, START)))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[list[DataFrame], Instants]:
     *tables, log = load(spark, data_dir, PLAYER_EVENTS, PROFILE_VERSIONS, *LIST_TABLES, SERVICE_LOG)
-    return tables, Instants(log, SCRAPE)
+    return tables, scrape_instants(log)
 
 
 def _population(tables: list[DataFrame], scrapes: Instants) -> DataFrame:
-    return history.gauges_at(history.population_plateaus(*tables, scrapes), POPULATION_GAUGE, scrapes)
+    return history.gauges_at(
+        history.population_plateaus(*tables, scrapes), POPULATION_GAUGE, scrapes
+    )

@@ -72,4 +72,6 @@ def subscription_filter(
 ) -> DataFrame:
     """Route each event to the subscriptions that ask for its character, world and name."""
     (events,) = load(spark, data_dir, PLAYER_EVENTS)
-    return route_events(events.select("seq", "character_id", "event_name", "world_id"), subscriptions)
+    return route_events(
+        events.select("seq", "character_id", "event_name", "world_id"), subscriptions
+    )

@@ -1,8 +1,8 @@
 """Plain DuckDB SQL for the queries whose result SQL can state, written for clarity, not for speed.
 
 `NAME.sql` states the query of that name over views named like the tables, for a connection whose
-time zone is UTC. Inside a statement, `$other` stands for the text of `other.sql` in parentheses; the
-files in `parts/` are only used that way.
+time zone is UTC. Inside a statement, `$other` stands for the text of `other.sql` in parentheses;
+the files in `parts/` are only used that way.
 """
 
 from __future__ import annotations

@@ -1,5 +1,6 @@
 WITH cases AS (
-    SELECT 'online_players' AS metric, if(c.id IS NULL, 'no_profile', NULL) AS gap, faction_id, world_id
+    SELECT 'online_players' AS metric,
+        if(c.id IS NULL, 'no_profile', NULL) AS gap, faction_id, world_id
     FROM online_players
     LEFT JOIN character_names AS c ON c.id = character_id
     UNION ALL

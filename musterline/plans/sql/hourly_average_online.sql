@@ -5,7 +5,8 @@ WITH pieces AS (
 )
 SELECT world_id, hour_start,
     sum(
-        epoch_us(least(end_ts, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(start_ts, hour_start))
+        epoch_us(least(end_ts, hour_start + INTERVAL 1 HOUR))
+            - epoch_us(greatest(start_ts, hour_start))
     ) / 3600e6 AS avg_online,
     count(DISTINCT character_id) AS characters
 FROM pieces

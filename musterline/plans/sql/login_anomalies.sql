@@ -2,8 +2,9 @@ WITH seen AS (
     SELECT seq, world_id, date_trunc('hour', ingest_ts) AS hour_start FROM $logins
 ), grid AS (
     SELECT world_id,
-        unnest((SELECT generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR) FROM seen))
-            AS hour_start
+        unnest((
+            SELECT generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR) FROM seen
+        )) AS hour_start
     FROM (SELECT DISTINCT world_id FROM seen)
 ), counts AS (
     SELECT world_id, hour_start, count(seq) AS logins

@@ -8,7 +8,8 @@ WITH votes AS (
 )
 SELECT outfit_id, CAST(sum(home_voters) OVER (PARTITION BY outfit_id) AS BIGINT) AS voters,
     home_faction_id, home_world_id, home_voters,
-    faction_id IS DISTINCT FROM home_faction_id OR world_id IS DISTINCT FROM home_world_id AS misplaced
+    faction_id IS DISTINCT FROM home_faction_id OR world_id IS DISTINCT FROM home_world_id
+        AS misplaced
 FROM votes
 JOIN outfit_names ON id = outfit_id
 QUALIFY row_number() OVER (

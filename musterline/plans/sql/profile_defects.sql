@@ -11,7 +11,9 @@ malformed AS (
     UNION ALL
     SELECT response_id, pos, unnest([
         CASE WHEN NOT has_world THEN 'missing_world' END,
-        CASE WHEN json_type(record, '/outfit') = 'OBJECT' AND NOT has_leader THEN 'missing_leader' END,
+        CASE
+            WHEN json_type(record, '/outfit') = 'OBJECT' AND NOT has_leader THEN 'missing_leader'
+        END,
         [
             'bad_' || split_part(paths[n], '/', -1) FOR n IN range(1, 9)
             IF numbers[n] IS NULL AND (n > 5 OR has_leader) AND (n < 8 OR has_world)

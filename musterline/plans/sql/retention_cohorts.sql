@@ -3,7 +3,9 @@ WITH visits AS (
 ), members AS (
     SELECT f.character_id, cohort_week, coalesce(outfit_id, 0) <> 0 AS in_outfit,
         unnest(range(((SELECT max(week) FROM visits) - cohort_week) // 7 + 1))::INTEGER AS week_no
-    FROM (SELECT character_id, min(week) AS cohort_week, min(ingest_ts) AS ts FROM visits GROUP BY 1) AS f
+    FROM (
+        SELECT character_id, min(week) AS cohort_week, min(ingest_ts) AS ts FROM visits GROUP BY 1
+    ) AS f
     ASOF LEFT JOIN $versions AS v ON f.character_id = v.character_id AND f.ts >= v.valid_from
 )
 SELECT cohort_week, in_outfit, week_no, count(DISTINCT m.character_id) AS cohort_size,

@@ -4,7 +4,8 @@ WITH visits AS (
     FROM $logins
 ), days AS (
     SELECT world_id,
-        unnest(generate_series(min(seen), (SELECT max(seen) FROM visits), INTERVAL 1 DAY))::DATE AS day
+        unnest(generate_series(min(seen), (SELECT max(seen) FROM visits), INTERVAL 1 DAY))::DATE
+            AS day
     FROM visits
     GROUP BY world_id
 )

@@ -4,4 +4,6 @@ FROM (
     UNION ALL
     SELECT character_id, outfit_id, updated, false FROM character_outfit
 )
-QUALIFY row_number() OVER (PARTITION BY character_id ORDER BY updated DESC NULLS LAST, is_new DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY character_id ORDER BY updated DESC NULLS LAST, is_new DESC
+) = 1

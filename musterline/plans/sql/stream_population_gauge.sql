@@ -1,3 +1,3 @@
-WITH cache AS (SELECT 'character_names' AS table_name, *, '' AS alias, 0 AS outfit_id FROM character_names),
+WITH cache AS $stored_cache,
     present AS (SELECT character_id FROM $merge_presence_changes WHERE change <> 'removed')
-SELECT faction, server, online FROM $gauges
+SELECT faction, server, online FROM $gauges WHERE metric = 'online_players'

@@ -1,6 +1,7 @@
 WITH totals AS (
     SELECT date_trunc('week', start_ts)::DATE AS week_start, s.world_id, outfit_id,
-        sum(epoch_us(end_ts) - epoch_us(start_ts)) AS played, count(DISTINCT s.character_id) AS members
+        sum(epoch_us(end_ts) - epoch_us(start_ts)) AS played,
+        count(DISTINCT s.character_id) AS members
     FROM $stream_sessions AS s
     ASOF JOIN $versions AS v ON s.character_id = v.character_id AND s.start_ts >= v.valid_from
     GROUP BY ALL

@@ -75,7 +75,9 @@ def lookup_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.lookup_candidates(*load(spark, data_dir, PLAYER_EVENTS))
 
 
-def fresh_memberships(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def fresh_memberships(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """List the stored memberships that are less than two days old."""
     return lookups.fresh_memberships(*load(spark, data_dir, CHARACTER_OUTFIT), as_of)
 
@@ -109,8 +111,10 @@ def drop_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outfit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each outfit as an empty cache would store it, with its first member's faction and world."""
-    return cache.outfit_rows(refresh_schedule(*load(spark, data_dir, PLAYER_EVENTS, PROFILE_VERSIONS)))
+    """Give each outfit as an empty cache would store it, at the home of its first member."""
+    return cache.outfit_rows(
+        refresh_schedule(*load(spark, data_dir, PLAYER_EVENTS, PROFILE_VERSIONS))
+    )
 
 
 def insert_characters(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
@@ -135,7 +139,9 @@ def affiliated_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def online_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the population gauge alone on the stored tables."""
-    return gauges.online_players(*load(spark, data_dir, ONLINE_PLAYERS, CHARACTER_NAMES, *LIST_TABLES))
+    return gauges.online_players(
+        *load(spark, data_dir, ONLINE_PLAYERS, CHARACTER_NAMES, *LIST_TABLES)
+    )
 
 
 def outfit_gauge_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,9 @@ def stream_presence(spark: SparkSession, data_dir: str, state: str | None = None
     return store.read(PRESENCE)
 
 
-def stream_population_gauge(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_population_gauge(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Keep the population gauge live, continuing from the stored online set."""
     data = Folder(spark, data_dir)
     store = open_store(spark, data_dir, state, ONLINE_PLAYERS, CHARACTER_NAMES, *LIST_TABLES)
@@ -37,7 +39,9 @@ def stream_population_gauge(spark: SparkSession, data_dir: str, state: str | Non
     return store.read(presence.POPULATION)
 
 
-def stream_refresh_schedule(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_refresh_schedule(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Decide on the stream which events need a lookup, starting from the stored cache."""
     data, store = Folder(spark, data_dir), open_store(spark, data_dir, state, CHARACTER_OUTFIT)
     events, profiles = data.stream(PLAYER_EVENTS), data.read(PROFILE_VERSIONS)
@@ -45,7 +49,9 @@ def stream_refresh_schedule(spark: SparkSession, data_dir: str, state: str | Non
     return store.read(cache.LOOKUPS)
 
 
-def stream_lookup_batches(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_lookup_batches(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Gather due characters from the stream into batches of 40, holding back an unfilled one."""
     data, store = Folder(spark, data_dir), open_store(spark, data_dir, state)
     events, memberships = data.stream(PLAYER_EVENTS), data.read(CHARACTER_OUTFIT)
@@ -53,7 +59,9 @@ def stream_lookup_batches(spark: SparkSession, data_dir: str, state: str | None
     return store.read(cache.REQUESTED_IDS)
 
 
-def stream_membership_upserts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_membership_upserts(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Upsert a stream of profile versions into the memberships; a late version never wins."""
     data, store = Folder(spark, data_dir), open_store(spark, data_dir, state, CHARACTER_OUTFIT)
     cache.follow_memberships(data.stream(PROFILE_VERSIONS), store).awaitTermination()

@@ -72,7 +72,9 @@ def track_online_players(spark: SparkSession, data_dir: str, state: str | None =
     return online.select("character_id", F.col("last_seq").alias("login_seq"))
 
 
-def merge_presence_changes(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def merge_presence_changes(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Apply the feed to the stored online set, and tell who was added, removed or kept."""
     store = open_store(spark, data_dir, state, ONLINE_PLAYERS)
     return tracker.merge_presence(store, *load(spark, data_dir, PLAYER_EVENTS))

@@ -11,7 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from musterline.operators.cache import membership_rows, newer_memberships
 from musterline.operators.directory import newest_by
 from musterline.operators.events import lookup_candidates
-from musterline.operators.lookups import BATCH_SIZE, count_batches, distinct_candidates, due_sightings
+from musterline.operators.lookups import (
+    BATCH_SIZE,
+    count_batches,
+    distinct_candidates,
+    due_sightings,
+)
 from musterline.operators.refresh import CACHE_TTL, refresh_schedule
 from musterline.sources.schemas import BIGINT, CHARACTER_OUTFIT, INT, TIMESTAMP, table
 from musterline.sources.scratch import materialize
@@ -61,7 +66,7 @@ def follow_requests(
 ) -> StreamingQuery:
     """Queue each due character once, and append every full batch to `requested_ids`.
 
-    Events must arrive in `seq` order. The rest of the queue stays in `waiting_ids`, without a timer.
+    Events must arrive in `seq` order. The other ids stay in `waiting_ids`, without a timer.
     """
 
     def writes(batch: DataFrame) -> list[Write]:
@@ -83,7 +88,9 @@ def follow_requests(
     return start("requests", lookup_candidates(events), store, writes, every=every)
 
 
-def follow_memberships(versions: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def follow_memberships(
+    versions: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Upsert each character's newest profile version into the memberships, in any arrival order."""
     newest = newest_by(versions, "character_id", ["outfit_id", "valid_from"])
 

@@ -48,7 +48,9 @@ def follow_frame_health(
         .agg(F.count("*").alias("frames"), F.max("seq").alias("last_seq"))
         .withColumn("hour_start", F.col("window.start"))
     )
-    return start("frame_health", counts, store, lambda rows: [Upsert(FRAME_HEALTH, rows)], every=every)
+    return start(
+        "frame_health", counts, store, lambda rows: [Upsert(FRAME_HEALTH, rows)], every=every
+    )
 
 
 def follow_login_rate(
@@ -72,7 +74,9 @@ def follow_login_rate(
     counts = (
         _once(changes, "sent_at", remember)
         .groupBy(F.window("sent_at", "1 hour", "15 minutes"), "world_id")
-        .agg(F.count_if("is_login").alias("logins"), F.count_if(~F.col("is_login")).alias("logouts"))
+        .agg(
+            F.count_if("is_login").alias("logins"), F.count_if(~F.col("is_login")).alias("logouts")
+        )
         .withColumn("window_start", F.col("window.start"))
     )
     return start("login_rate", counts, store, lambda rows: [Upsert(LOGIN_RATE, rows)], every=every)
@@ -99,7 +103,9 @@ def follow_first_sends(events: DataFrame, store: Store, every: str | None = None
         )
         .where("is_new")
     )
-    return start("first_sends", firsts, store, lambda rows: [Append(PLAYER_EVENTS, rows)], every=every)
+    return start(
+        "first_sends", firsts, store, lambda rows: [Append(PLAYER_EVENTS, rows)], every=every
+    )
 
 
 def _once(rows: DataFrame, time: str, remember: str | None) -> DataFrame:

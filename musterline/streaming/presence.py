@@ -30,7 +30,11 @@ def follow_presence(events: DataFrame, store: Store, every: str | None = None) -
     The state is one row per character and has no watermark: eviction would end long sessions.
     """
     return start(
-        "presence", presence(events), store, lambda changed: [Upsert(PRESENCE, changed)], every=every
+        "presence",
+        presence(events),
+        store,
+        lambda changed: [Upsert(PRESENCE, changed)],
+        every=every,
     )
 
 

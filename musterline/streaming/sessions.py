@@ -89,7 +89,7 @@ def follow_idle_logins(
 def _continued(
     batch: DataFrame, store: Store, carried: Table, positions: Table
 ) -> tuple[DataFrame, Write]:
-    """Return the `carried` logins with the batch's unread changes, and the new reading positions."""
+    """Return the `carried` logins with the batch's unread changes, and the new positions."""
     changes = presence_changes(batch, "world_id")
     position = F.struct(*TIME_ORDER)
     if store.holds(positions):

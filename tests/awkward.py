@@ -50,7 +50,12 @@ class _Maker(random.Random):
                 for who in [STUCK, *self.sample(CHARACTERS[1:], 32)]
             ],
             schemas.OUTFIT_NAMES: [
-                (outfit, self.choice([None, "", LABELS[6]]), self.maybe("N"), *self.home(self.maybe))
+                (
+                    outfit,
+                    self.choice([None, "", LABELS[6]]),
+                    self.maybe("N"),
+                    *self.home(self.maybe),
+                )
                 for outfit in sorted(set(OUTFITS))[:-2]
             ],
             schemas.FACTION_NAMES: [(1, "One", "A"), (2, None, None), (3, "Three", "")],
@@ -68,7 +73,9 @@ class _Maker(random.Random):
 
     def instant(self) -> datetime:
         hours = 24 * self.randrange(23) + self.choice([0, 0, 0, 0, 6, 12, 23.75])
-        return at(hours, minutes=self.choice([0, 0, 5, 15]), microseconds=self.choice([0, 0, 0, 1, -1]))
+        return at(
+            hours, minutes=self.choice([0, 0, 5, 15]), microseconds=self.choice([0, 0, 0, 1, -1])
+        )
 
     def delivered(self, records: list[tuple]) -> list[tuple]:
         copies = self.choices(records, k=len(records) // 10) + [self.choice(records)] * 40
@@ -95,7 +102,9 @@ class _Maker(random.Random):
         }
         odd = [{"payload": None}, {"payload": "x"}, {"payload": []}, {"Payload": payload}, {}]
         message = {"payload": self.thinned(payload)} if self.random() < 0.95 else self.choice(odd)
-        return seq, ts, json.dumps(message) if self.random() < 0.97 else self.choice(BROKEN_JSON)
+        spacing = self.choice([(",", ":"), (", ", ": ")])
+        text = json.dumps(message | {"service": "event", "type": "message"}, separators=spacing)
+        return seq, ts, text if self.random() < 0.97 else self.choice(BROKEN_JSON)
 
     def version(self, no: int) -> tuple:
         outfit = self.choice(OUTFITS)
@@ -104,7 +113,8 @@ class _Maker(random.Random):
         labels = self.choice(LABELS), self.choice(LABELS[:4])
         merged = self.maybe(self.choice([outfit, outfit + 1, outfit + 1, 0, 999, *OUTFITS[5:]]))
         size = self.maybe(self.randrange(-1, 5))
-        return no, who, valid_from, self.choice(LABELS), *self.home(), outfit, *labels, 1, size, merged, 0
+        character = (who, valid_from, self.choice(LABELS), *self.home())
+        return no, *character, outfit, *labels, 1, size, merged, 0
 
     def response(self, no: int) -> tuple:
         records = [self.record() for _ in range(self.randrange(6))]

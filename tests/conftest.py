@@ -1,15 +1,23 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from musterline.operators.skew import GROUP_ROWS_SETTING
 from musterline.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# Products of tables, Python in the executors, and a window without partitioning columns.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas"
+    r"|windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -39,3 +47,19 @@ def tiny_groups(spark):
     spark.conf.set(GROUP_ROWS_SETTING, "12")
     yield
     spark.conf.unset(GROUP_ROWS_SETTING)
+
+
+@pytest.fixture
+def scalable_plans(monkeypatch):
+    """Check the plan of everything that the test writes or fetches for what cannot scale."""
+
+    def checked(action):
+        def run(rows):
+            plan = rows._jdf.queryExecution().sparkPlan().toString()
+            assert not UNSCALABLE.search(plan), plan
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+    monkeypatch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))

@@ -42,7 +42,7 @@ def event(seq: int, ts: datetime, character_id: int, name: str | None = LOGIN, *
 
 
 def script(text: str, first_seq: int = 1) -> list[tuple]:
-    """Read events such as `+7 -7@3 ?8`: login, logout or other, a character, and perhaps an hour."""
+    """Read events such as `+7 -7@3 ?8`: login, logout or other, character, and perhaps hour."""
     events = []
     for seq, word in enumerate(text.split(), first_seq):
         character, _, hours = word[1:].partition("@")

@@ -59,15 +59,33 @@ def test_each_frame_gets_the_first_outcome_that_applies(spark):
     assert dict(zip(FRAME_OUTCOMES, (outcome for _, outcome in outcomes))) == FRAME_OUTCOMES
 
 
+def test_spacing_does_not_change_how_a_frame_is_decoded(spark):
+    values = ["7", "0", "", "x", "-7", "9" * 19, 'a"b', "\\", "é", 7, None]
+    names = ("character_id", "event_name", "timestamp", "world_id")
+    messages = [
+        {
+            "payload": dict.fromkeys(names, "1") | {name: value},
+            "service": "event",
+            "type": "message",
+        }
+        for name in names
+        for value in values
+    ]
+    tight = as_frames(spark, [json.dumps(message, separators=(",", ":")) for message in messages])
+    loose = as_frames(spark, [json.dumps(message, indent=2) for message in messages])
+    assert rows(classify_frames(tight).drop("frame")) == rows(classify_frames(loose).drop("frame"))
+
+
 def test_events_keep_large_ids_and_unescaped_texts(spark):
-    text = payload(character_id=str(2**53 + 1), event_name="Login ", timestamp=" 1")
-    decoded = decode_events(as_frames(spark, [text.replace("Login", r"Login")]))
-    assert rows(decoded) == [(0, MONDAY, 2**53 + 1, "Login ", " 1", 1)]
+    text = payload(character_id=str(2**53 + 1), event_name='L"ö\n ', timestamp=" 1")
+    events = decode_events(as_frames(spark, [text]))
+    assert rows(events) == [(0, MONDAY, 2**53 + 1, 'L"ö\n ', " 1", 1)]
 
 
 def test_a_rejected_frame_is_reported_once_and_unchanged(spark):
     frames = as_frames(spark, [" {bad ", payload()])
-    assert rows(rejected_frames(classify_frames(frames.union(frames)))) == [(0, " {bad ", "bad_json")]
+    rejected = rejected_frames(classify_frames(frames.union(frames)))
+    assert rows(rejected) == [(0, " {bad ", "bad_json")]
 
 
 OUTFIT = {
@@ -168,6 +186,8 @@ def test_pruning_removes_the_hidden_fields_and_nothing_else(spark, data_root, so
 
 def test_pruning_follows_paths_of_any_depth(spark):
     record = {"a": {"b": {"c": 1, "d": None}, "c": 2}, "c": 3}
-    landed = frame(spark, PROFILE_RESPONSES, [(1, MONDAY, json.dumps({"character_list": [record]}))])
+    landed = frame(
+        spark, PROFILE_RESPONSES, [(1, MONDAY, json.dumps({"character_list": [record]}))]
+    )
     ((text,),) = rows(responses.prune_profiles(landed, ["a.b.c", "c.d"]), "record")
     assert json.loads(text) == {"a": {"b": {"d": None}, "c": 2}, "c": 3}

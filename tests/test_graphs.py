@@ -30,7 +30,9 @@ def test_pointers_are_followed_to_their_end_or_found_endless(spark):
     funnel = [(node, 50) for node in range(200, 230)]
     loop = [(301, 302), (302, 303), (303, 301), (300, 301), (400, None)]
     pointers = spark.createDataFrame(chain + funnel + loop, "node long, target long")
-    ends = {node: (end, hops) for node, end, hops, ended in rows(follow_pointers(pointers)) if ended}
+    ends = {
+        node: (end, hops) for node, end, hops, ended in rows(follow_pointers(pointers)) if ended
+    }
     expected = {node: (100, 100 - node) for node, _ in chain} | {400: (400, 0)}
     assert ends == expected | {node: (100, 51) for node, _ in funnel}
 
@@ -41,7 +43,8 @@ def test_components_of_a_long_path_and_a_large_star(spark):
     star = [(999, leaf) for leaf in range(500, 540)]
     links = [(max(link), min(link)) for link in [*path, *star]]
     roots = dict(rows(connected_components(spark.createDataFrame(links, "high long, low long"))))
-    assert roots == dict.fromkeys(range(-49, 100), -50) | dict.fromkeys([*range(501, 540), 999], 500)
+    on_path, in_star = range(-49, 100), [*range(501, 540), 999]
+    assert roots == dict.fromkeys(on_path, -50) | dict.fromkeys(in_star, 500)
 
 
 @pytest.mark.usefixtures("tiny_groups")
@@ -53,7 +56,9 @@ def test_page_rank_with_a_hub_a_closed_loop_and_dead_ends(spark):
         spark.createDataFrame(edges, "source long, target long, weight long"),
         damping=0.3,
     )
-    assert [score for _, score in rows(scores)] == pytest.approx(solved_rank(nodes, edges, 0.3), 1e-7)
+    assert [score for _, score in rows(scores)] == pytest.approx(
+        solved_rank(nodes, edges, 0.3), 1e-7
+    )
 
 
 def test_attraction_rank_on_recorded_tables(spark, data_root):

@@ -69,7 +69,9 @@ def loop_by_hand(tables, size):
     """Run the closed loop one event at a time. Returns its log and the three cached tables."""
     names, memberships, outfits = ({row[0]: row for row in tables[table]} for table in CACHE_TABLES)
     log, queue, queued_in = [], [], {}
-    for ts, seq, who in sorted({(row[1], row[0], row[2]) for row in tables[PLAYER_EVENTS] if row[2]}):
+    sightings = {(ts, seq, who) for seq, ts, who, *_ in tables[PLAYER_EVENTS] if who}
+    versions = sorted(tables[PROFILE_VERSIONS], key=lambda row: (row[2], row[0]))
+    for ts, seq, who in sorted(sightings):
         period = ts.timestamp() // CACHE_TTL.total_seconds()
         updated = memberships.get(who, [None])[-1]
         is_waiting = any(who == waiting for waiting, _ in queue)
@@ -80,10 +82,10 @@ def loop_by_hand(tables, size):
             continue
         for member, due_seq in queue:
             queued_in[member] = period
-            valid = [row for row in tables[PROFILE_VERSIONS] if row[1] == member and row[2] <= ts]
+            valid = [row for row in versions if row[1] == member and row[2] <= ts]
             log.append((*divmod(len(log), size), member, due_seq, "found" if valid else "unknown"))
             if valid:
-                name, faction, world, outfit, *labels = max(valid, key=lambda row: (row[2], row[0]))[3:9]
+                name, faction, world, outfit, *labels = valid[-1][3:9]
                 names.setdefault(member, (member, name, faction, world))
                 outfits.setdefault(outfit, (outfit, *labels, faction, world))
                 memberships[member] = (member, outfit, ts)

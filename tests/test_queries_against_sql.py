@@ -9,6 +9,8 @@ from musterline.plans.catalog import QUERIES
 from tests.awkward import awkward_tables
 from tests.support import assert_as_stated, write_folder
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory) -> str:

@@ -132,7 +132,11 @@ def test_setup_refuses_bad_tables_before_writing(spark, tmp_path, values, compla
 
 @pytest.mark.parametrize("fmt", FORMATS)
 def test_each_format_round_trips(spark, tmp_path, fmt):
-    records = [(2**53 + 1, at(microseconds=1), '{"a":\n"é\\",b"}'), (2, at(1), None), (3, at(2), "")]
+    records = [
+        (2**53 + 1, at(microseconds=1), '{"a":\n"é\\",b"}'),
+        (2, at(1), None),
+        (3, at(2), ""),
+    ]
     path = str(tmp_path / "frames")
     options = FORMATS[fmt] | {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     frame(spark, FEED_FRAMES, records).write.options(**options).save(path, fmt)
@@ -154,7 +158,9 @@ def test_a_failed_document_is_not_published(spark, tmp_path):
     for text in "abc":
         publisher.publish(spark.sql(f"VALUES (2, 'é'), (1, '{text}') AS t (line_no, line)"))
     with pytest.raises(PySparkException):
-        publisher.publish(spark.range(1).selectExpr("id AS line_no", "string(raise_error('x')) AS line"))
+        publisher.publish(
+            spark.range(1).selectExpr("id AS line_no", "string(raise_error('x')) AS line")
+        )
     assert published(tmp_path) == "c\né\n"
     assert sorted(path.name for path in tmp_path.glob("0*")) == ["0000000002", "0000000003"]
 

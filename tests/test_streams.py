@@ -62,7 +62,9 @@ def test_cuts_crashes_and_redelivery_change_nothing(spark, tmp_path, monkeypatch
     tables = awkward_tables(seed=6)
     if source is PLAYER_EVENTS:
         # Enough further characters to fill several request batches.
-        tables[source] += [(row[0] + 1, row[1], row[0] + 50, *row[3:]) for row in tables[source][::9]]
+        tables[source] += [
+            (row[0] + 1, row[1], row[0] + 50, *row[3:]) for row in tables[source][::9]
+        ]
     records = sorted(tables[source], key=order) if order else tables[source]
     data, state = tmp_path / "data", str(tmp_path / "state")
 
@@ -72,7 +74,10 @@ def test_cuts_crashes_and_redelivery_change_nothing(spark, tmp_path, monkeypatch
         if no == 0:
             write_folder(data, tables)
         if no < 2:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+            with (
+                monkeypatch.context() as patch,
+                pytest.raises(StreamingQueryException, match="made-up"),
+            ):
                 crash(patch, after_commit=no == 0)
                 QUERIES[name](spark, str(data), state=state)
         result = QUERIES[name](spark, str(data), state=state)
@@ -94,7 +99,9 @@ def test_a_running_job_picks_up_files_that_land_later(spark, tmp_path):
     landing = tmp_path / "player_events.parquet"
     landing.mkdir()
     store = Store(spark, str(tmp_path / "state"))
-    job = follow_presence(stream_table(spark, str(landing), PLAYER_EVENTS), store, "100 milliseconds")
+    job = follow_presence(
+        stream_table(spark, str(landing), PLAYER_EVENTS), store, "100 milliseconds"
+    )
     try:
         land(tmp_path, PLAYER_EVENTS, script("+1"))
         job.processAllAvailable()

@@ -25,7 +25,8 @@ def scanned_by_hand(records):
         earlier = [value for place, value in own if place < position and value is not None]
         later = [value for place, value in own if place > position and value is not None]
         total = sum(place for place, _ in own if place <= position)
-        yield key, position, *(earlier or [None])[-1:], *(later or [None])[:1], max(earlier, default=None), total
+        nearest = earlier[-1] if earlier else None, later[0] if later else None
+        yield key, position, *nearest, max(earlier, default=None), total
 
 
 @pytest.mark.usefixtures("tiny_groups")
@@ -33,7 +34,11 @@ def scanned_by_hand(records):
 def test_scans_see_across_slices(spark, slicing):
     chance = random.Random(4)
     records = [
-        (chance.choice([1, 1, 1, -2, chance.randrange(40)]), position, chance.choice([None] * 9 + [value]))
+        (
+            chance.choice([1, 1, 1, -2, chance.randrange(40)]),
+            position,
+            chance.choice([None] * 9 + [value]),
+        )
         for position, value in zip(range(-200, 200), chance.sample(range(1000), 400))
     ]
     data = spark.createDataFrame(records, "key long, position long, value long")

@@ -108,7 +108,9 @@ def test_only_a_first_or_forgetful_start_empties_presence(spark, tmp_path, locat
     land(tmp_path, FEED_FRAMES, frames("+77 +5", first_seq=200))
     main(["track", *locations, "--forget-presence", "--characters", "77"])
     assert online(spark, tmp_path) == [77]
-    assert published(tmp_path / "output").endswith('online_players{faction="VS",server="Miller"} 1\n')
+    assert published(tmp_path / "output").endswith(
+        'online_players{faction="VS",server="Miller"} 1\n'
+    )
 
 
 def test_an_empty_state_is_scraped_as_the_headers(spark, tmp_path, locations):
