@@ -46,10 +46,10 @@ def refresh_schedule(
     gates = _gates(profiles, memberships, lifetime)
     heavy = HeavyKeys.find(sightings, "character_id")
 
-    foldable = heavy.without(sightings)
+    foldable = heavy.within_limit(sightings)
     if heavy:
         gates = materialize(gates)
-        gated = heavy.only(sightings).join(F.broadcast(heavy.only(gates)), "character_id", "left")
+        gated = heavy.join_beyond_limit(sightings, gates, "left")
         renewable = gated.where(F.col("at") >= F.col("due_from")).select(sightings.columns)
         thinned = drop_certain_hits(renewable, lifetime)
         foldable = foldable.unionByName(thinned)
@@ -73,7 +73,7 @@ def refresh_schedule(
     )
     if heavy and with_failures:
         firsts = thinned.groupBy("character_id").agg(F.min("seq").alias("first_found"))
-        failures = gated.join(F.broadcast(firsts), "character_id", "left").where(
+        failures = heavy.join_beyond_limit(gated, firsts, "left").where(
             _fails(F.col("seq"), F.col("at"), F.col("first_found"))
         )
         lookups = lookups.unionByName(_dated(failures).distinct(), allowMissingColumns=True)
@@ -111,9 +111,10 @@ def compare_lifetimes(
 
     renewable = answers.where(F.col("outfit_id").isNotNull())
     heavy = HeavyKeys.find(renewable, "character_id")
-    foldable = [heavy.without(renewable)]
+    foldable = [heavy.within_limit(renewable)]
     if heavy:
-        foldable += [drop_certain_hits(heavy.only(renewable), span) for span in lifetimes.values()]
+        crowded = heavy.beyond_limit(renewable)
+        foldable += [drop_certain_hits(crowded, span) for span in lifetimes.values()]
     settings = unpack(
         *[{"ttl_hours": hours, "lifetime": span} for hours, span in lifetimes.items()]
     )

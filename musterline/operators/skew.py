@@ -17,6 +17,7 @@ DEFAULT_GROUP_ROWS = 50_000
 _SAMPLED_ROWS_AT_LIMIT = 100
 _SPLITS_PER_PARTITION = 8
 _MOST_SPLITS = 65_536
+_MOST_KEYS = 8_192
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -25,41 +26,42 @@ def group_limit(spark: SparkSession) -> int:
 
 
 def split_limit(spark: SparkSession) -> int:
-    """Return how many heavy keys, or slices of them, are worth telling apart on this cluster."""
+    """Return into how many pieces heavy keys are worth splitting on this cluster."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(_SPLITS_PER_PARTITION * partitions, _MOST_SPLITS)
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The heavy values of an integer column, and about how many rows they hold together.
+    """The values of an integer column with more than `group_limit` rows, and their total of `rows`.
 
-    There are at most `split_limit` of them, the heaviest. Any other key is below `group_limit` or
-    holds less than one `split_limit`-th of the rows. Which keys are picked never changes a result,
-    only the route that their rows take.
+    The list is bounded. If it is not `complete` it has the heaviest n keys, so any other holds less
+    than an n-th of the rows. Which keys are listed never changes a result, only the rows' route.
     """
 
     column: str
     values: tuple[int, ...]
     rows: int
+    complete: bool
 
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> HeavyKeys:
         """Estimate the rows per key from a sample of that one column."""
         limit = group_limit(rows.sparkSession)
+        most = min(split_limit(rows.sparkSession), _MOST_KEYS)
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-        heaviest = (
+        heaviest = dict(
             rows.select(column)
             .sample(fraction, seed=0)
             .groupBy(column)
             .count()
             .where(F.col(column).isNotNull() & (F.col("count") > limit * fraction))
             .orderBy(F.desc("count"))
-            .limit(split_limit(rows.sparkSession))
+            .limit(most)
             .collect()
         )
-        sampled = sum(count for _, count in heaviest)
-        return cls(column, tuple(key for key, _ in heaviest), round(sampled / fraction))
+        total = round(sum(heaviest.values()) / fraction)
+        return cls(column, tuple(heaviest), total, complete=len(heaviest) < most)
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -76,12 +78,20 @@ class HeavyKeys:
     def without(self, rows: DataFrame) -> DataFrame:
         return rows.where(~self.match | F.col(self.column).isNull())
 
+    def within_limit(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose key is known not to be heavy: none if the list is not complete."""
+        return self.without(rows) if self.complete else rows.limit(0)
+
+    def beyond_limit(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows that `within_limit` leaves out."""
+        return self.only(rows) if self.complete else rows
+
     def join(
         self, rows: DataFrame, table: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:
         """Join `rows` to a table with one row per join key, without shuffling the heavy rows.
 
-        Only the table's rows for the heavy keys are broadcast, so at most `split_limit`.
+        Only the table's rows for the listed keys are broadcast.
         """
         on = [self.column, *also_on]
         if not self:
@@ -89,6 +99,12 @@ class HeavyKeys:
         heavy = self.only(rows).join(F.broadcast(self.only(table)), on, how)
         return self.without(rows).join(table, on, how).unionByName(heavy)
 
+    def join_beyond_limit(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Like `join`, for just the rows `beyond_limit`."""
+        if not self.complete:
+            return self.join(rows, table, how)
+        return self.only(rows).join(F.broadcast(self.only(table)), self.column, how)
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `rows`, however skewed on `key`, to a table that has one row per key."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +22,10 @@ from musterline.sources.scratch import materialize
 
 _SLICE = "_slice"
 _SAMPLED_ROWS_PER_SLICE = 8
+# However large the cluster, this keeps the sample a small share of a barely heavy key.
+_MOST_SLICES_PER_GROUP = 100
+_BLOCK_BITS = 7
+_BLOCK = 1 << _BLOCK_BITS
 # `monotonically_increasing_id` counts the rows of a partition in its low 33 bits.
 _ROW_BITS = 33
 
@@ -106,8 +110,10 @@ class Timeline:
                 for name in (key, *order)
             ]
         )
-        wanted = _SAMPLED_ROWS_PER_SLICE * split_limit(rows.sparkSession)
-        sample = heavy.only(rows).sample(min(1.0, wanted / heavy.rows), seed=0).select(point)
+        spark = rows.sparkSession
+        slices = min(split_limit(spark), _MOST_SLICES_PER_GROUP * heavy.rows / group_limit(spark))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE * slices / heavy.rows)
+        sample = heavy.only(rows).sample(fraction, seed=0).select(point)
         cuts = sorted(row[0] for row in sample.collect())[::_SAMPLED_ROWS_PER_SLICE]
         return cls([key], order, partial(_cut_at, cuts, F.when(heavy.match, point)), heavy)
 
@@ -177,20 +183,35 @@ def with_predecessor(rows: DataFrame, number: str, column: str, name: str) -> Da
 
 
 def _cut_at(cuts: list[list[int]], point: Column, rows: DataFrame) -> DataFrame:
-    """Number each row's slice by the sorted `cuts` at or below its `point`; 0 if that is null.
-
-    This is a binary search with one projection per step, which unlike a lambda is compiled.
-    """
+    """Number each row's slice by the sorted `cuts` at or below its `point`; 0 if that is null."""
     # No cut can part copies of one row, so they are folded when they would fill a slice.
     if any(low == high for low, high in pairwise(cuts)):
         rows = rows.distinct()
-    table, found = constant_array(cuts, "array<bigint>"), F.col(_SLICE)
-    rows = rows.withColumns({"_point": point, _SLICE: F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
+    return _search(rows.withColumn("_point", point), cuts).drop("_point")
+
+
+def _search(rows: DataFrame, cuts: list[list[int]]) -> DataFrame:
+    """Find the slice by binary search, with a projection per step so that Spark compiles it.
+
+    Only one block of cuts is written into the plan. If there are more, a coarser search first picks
+    the row's block, and a broadcast join fetches it.
+    """
+    if len(cuts) < _BLOCK:
+        block = constant_array(cuts, "array<bigint>")
+        rows = rows.withColumn(_SLICE, F.lit(0))
+    else:
+        blocks = constant_array(list(batched(cuts, _BLOCK)), "array<array<bigint>>")
+        table = rows.sparkSession.range(1).select(F.posexplode(blocks).alias(_SLICE, "_block"))
+        block = F.col("_block")
+        rows = _search(rows, cuts[_BLOCK - 1 :: _BLOCK])
+        rows = rows.join(F.broadcast(materialize(table)), _SLICE, "left")
+    found = F.col("_found_cuts")
+    rows = rows.withColumn("_found_cuts", F.lit(0))
+    for bit in reversed(range(_BLOCK_BITS)):
         further = found + (1 << bit)
-        reached = F.col("_point") >= F.get(table, further - 1)
-        rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(found))
-    return rows.drop("_point")
+        reached = F.col("_point") >= F.get(block, further - 1)
+        rows = rows.withColumn("_found_cuts", F.when(reached, further).otherwise(found))
+    return rows.withColumn(_SLICE, F.col(_SLICE) * _BLOCK + found).drop("_block", "_found_cuts")
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -7,17 +7,19 @@ watermark; a row that is later than that is then dropped.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterline.functions.times import HOUR, micros, micros_between, sender_seconds
+from musterline.functions.times import HOUR, micros, micros_between, sender_seconds, utc_hour
 from musterline.operators.events import character_events, presence_changes
 from musterline.operators.frames import classify_frames
-from musterline.sources.schemas import BIGINT, PLAYER_EVENTS, STRING, TIMESTAMP, table
-from musterline.sources.store import Append, Store, Upsert
+from musterline.sources.schemas import BIGINT, PLAYER_EVENTS, STRING, TIMESTAMP, Table, table
+from musterline.sources.scratch import materialize
+from musterline.sources.store import Append, Store, Upsert, Write
 from musterline.streaming.runner import start
 
 FRAME_HEALTH = table(
@@ -42,15 +44,15 @@ def follow_frame_health(
     frames: DataFrame, store: Store, remember: str | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep the number of frames per hour and outcome in `frame_health`."""
-    counts = (
-        _once(classify_frames(frames).select("seq", "ingest_ts", "outcome"), "ingest_ts", remember)
-        .groupBy(F.window("ingest_ts", "1 hour"), "outcome")
-        .agg(F.count("*").alias("frames"), F.max("seq").alias("last_seq"))
-        .withColumn("hour_start", F.col("window.start"))
-    )
-    return start(
-        "frame_health", counts, store, lambda rows: [Upsert(FRAME_HEALTH, rows)], every=every
-    )
+
+    def writes(new: DataFrame) -> list[Write]:
+        counts = new.groupBy(utc_hour("ingest_ts").alias("hour_start"), "outcome").agg(
+            F.count("*").alias("frames"), F.max("seq").alias("last_seq")
+        )
+        return [_accumulated(store, FRAME_HEALTH, counts, frames=F.sum, last_seq=F.max)]
+
+    outcomes = _once(classify_frames(frames).select("seq", "ingest_ts", "outcome"), remember)
+    return start("frame_health", outcomes, store, writes, every=every)
 
 
 def follow_login_rate(
@@ -65,50 +67,73 @@ def follow_login_rate(
     Rows count at the sender's own time. They are set aside if that is unusable, or further from
     their arrival than `clock_tolerance`.
     """
-    sent_at = F.timestamp_seconds(sender_seconds(F.col("event_time"))).alias("sent_at")
-    changes = (
-        presence_changes(events, "world_id", sent_at)
-        .where(F.abs(micros_between("sent_at", "ingest_ts")) <= micros(clock_tolerance))
-        .select("seq", "sent_at", "world_id", "is_login")
-    )
-    counts = (
-        _once(changes, "sent_at", remember)
-        .groupBy(F.window("sent_at", "1 hour", "15 minutes"), "world_id")
-        .agg(
-            F.count_if("is_login").alias("logins"), F.count_if(~F.col("is_login")).alias("logouts")
+
+    def writes(new: DataFrame) -> list[Write]:
+        is_login = F.col("is_login")
+        counts = (
+            new.groupBy(F.window("sent_at", "1 hour", "15 minutes"), "world_id")
+            .agg(F.count_if(is_login).alias("logins"), F.count_if(~is_login).alias("logouts"))
+            .withColumn("window_start", F.col("window.start"))
+            .drop("window")
         )
-        .withColumn("window_start", F.col("window.start"))
+        return [_accumulated(store, LOGIN_RATE, counts, logins=F.sum, logouts=F.sum)]
+
+    sent_at = F.timestamp_seconds(sender_seconds(F.col("event_time"))).alias("sent_at")
+    changes = presence_changes(events, "world_id", sent_at).where(
+        F.abs(micros_between("sent_at", "ingest_ts")) <= micros(clock_tolerance)
     )
-    return start("login_rate", counts, store, lambda rows: [Upsert(LOGIN_RATE, rows)], every=every)
+    return start("login_rate", _once(changes, remember), store, writes, every=every)
 
 
 def follow_first_sends(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append events to the store's `player_events`, leaving out those that the feed sent again.
 
-    Two events are the same if character, name, world and a usable sender's time agree. Of those
-    that arrive together the lowest `seq` is kept, which `dropDuplicates` would not promise.
+    Two events are the same if character, name, world and a usable sender's time agree. The one that
+    arrives first is kept, and of those that arrive together the one with the lowest `seq`.
     """
-    identity = ["character_id", "event_name", "event_time", "world_id"]
     unless_timed = F.when(sender_seconds(F.col("event_time")).isNull(), F.col("seq"))
+    firsts = _first_arrivals(
+        character_events(events).withColumn("own_seq", unless_timed),
+        ["character_id", "event_name", "event_time", "world_id", "own_seq"],
+        F.min("seq").alias("seq"),
+        F.min_by("ingest_ts", "seq").alias("ingest_ts"),
+    )
+    return start(
+        "first_sends", firsts, store, lambda new: [Append(PLAYER_EVENTS, new)], every=every
+    )
+
+
+def _first_arrivals(rows: DataFrame, identity: Sequence[str], *values: Column) -> DataFrame:
+    """Emit each `identity` once, with aggregated `values`, in the micro-batch that first has it.
+
+    Unlike `dropDuplicates` on a stream, an aggregation folds copies before the shuffle, so a row
+    that is repeated a million times does not swamp one task.
+    """
     # On a stream this is the micro-batch's recorded time, which a repeated micro-batch keeps.
     batch_time = F.current_timestamp()
-    firsts = (
-        character_events(events)
-        .withColumn("batch_time", batch_time)
-        .groupBy(*identity, unless_timed.alias("own_seq"))
-        .agg(
-            F.min("seq").alias("seq"),
-            F.min_by("ingest_ts", "seq").alias("ingest_ts"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
+    return (
+        rows.withColumn("batch_time", batch_time)
+        .groupBy(*identity)
+        .agg(*values, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
-    return start(
-        "first_sends", firsts, store, lambda rows: [Append(PLAYER_EVENTS, rows)], every=every
-    )
 
 
-def _once(rows: DataFrame, time: str, remember: str | None) -> DataFrame:
-    if remember is None:
-        return rows.dropDuplicates(["seq"])
-    return rows.withWatermark(time, remember).dropDuplicates(["seq", time])
+def _once(rows: DataFrame, remember: str | None) -> DataFrame:
+    watched = rows.withWatermark("ingest_ts", remember) if remember else rows
+    return _first_arrivals(watched, rows.columns)
+
+
+def _accumulated(
+    store: Store, totals: Table, counts: DataFrame, **merge: Callable[[str], Column]
+) -> Write:
+    """Return the write that merges a micro-batch's `counts` into the stored `totals`."""
+    counts = materialize(counts)
+    merged = (
+        store.read(totals)
+        .join(counts, list(totals.key), "left_semi")
+        .unionByName(counts)
+        .groupBy(*totals.key)
+        .agg(*[function(name).alias(name) for name, function in merge.items()])
+    )
+    return Upsert(totals, merged)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from musterline.operators.lookups import fresh_memberships
 from musterline.operators.refresh import CACHE_TTL, refresh_schedule
 from musterline.operators.renewals import drop_certain_hits
-from musterline.operators.skew import DEFAULT_GROUP_ROWS
+from musterline.operators.skew import DEFAULT_GROUP_ROWS, split_limit
 from musterline.sources.schemas import CHARACTER_OUTFIT, PLAYER_EVENTS, PROFILE_VERSIONS
 from tests.support import at, event, frame, rows, script, version
 
@@ -91,6 +91,15 @@ def test_the_schedule_holds_for_times_in_any_order(spark, tiny_groups, sightings
     assert schedule(spark, *inputs) == list(schedule_by_hand(*inputs))
 
 
+@pytest.mark.usefixtures("tiny_groups")
+def test_more_heavy_characters_than_can_be_listed(spark):
+    chance, crowd = random.Random(5), range(1, 2 * split_limit(spark))
+    events = [event(seq, at(seq / 20), chance.choice(crowd)) for seq in range(30 * len(crowd))]
+    versions = [version(who, who, at(who % 50)) for who in crowd if who % 9]
+    inputs = (events, versions, [(who, 0, at(-who % 70)) for who in crowd[::2]])
+    assert schedule(spark, *inputs) == list(schedule_by_hand(*inputs))
+
+
 def thinned(spark, times, lifetime):
     events = spark.createDataFrame(enumerate(times), "seq long, at long").selectExpr(
         "1L AS character_id", "*"

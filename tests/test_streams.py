@@ -131,4 +131,4 @@ def test_a_watermark_bounds_what_is_remembered(spark, tmp_path):
     job.awaitTermination()
     assert rows(store.read(FRAME_HEALTH), "frames") == [(1,)] * 15
     operators = [operator for batch in job.recentProgress for operator in batch.stateOperators]
-    assert sum(op.numRowsRemoved for op in operators if op.operatorName == "dedupe") == 10
+    assert sum(operator.numRowsRemoved for operator in operators) == 10

@@ -65,11 +65,24 @@ def test_no_slice_is_large_when_a_third_of_the_rows_coincide(spark, instant, seq
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < size / 50
 
 
+@pytest.mark.usefixtures("tiny_groups")
+def test_the_slices_of_a_large_cluster_do_not_bloat_the_plan(spark, monkeypatch, capsys):
+    monkeypatch.setattr("musterline.operators.timeline.split_limit", lambda _: 20_000)
+    data = spark.range(200_000).selectExpr("id % 2 AS key", "id AS position")
+    timeline = Timeline.measure(data, "key", ["position"])
+    scanned = timeline.scan(data, earlier=before("position"))
+    assert scanned.where("earlier = position - 2").count() == 200_000 - 2
+    assert scanned.select("_slice").distinct().count() > 19_000
+    scanned.explain()
+    assert len(capsys.readouterr().out) < 50_000
+
+
 @pytest.mark.usefixtures("tiny_groups")
 def test_only_a_bounded_number_of_the_heaviest_keys_is_collected(spark):
     heavy = HeavyKeys.find(spark.range(40_000).selectExpr("least(id % 1000, 700) AS key"), "key")
     assert len(heavy.values) == split_limit(spark)
     assert 700 in heavy.values
+    assert not heavy.complete
 
 
 @pytest.mark.usefixtures("tiny_groups")
