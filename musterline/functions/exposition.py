@@ -25,10 +25,6 @@ class Gauge:
         pairs = [F.concat(F.lit(f'{name}="'), _escaped(name), F.lit('"')) for name in self.labels]
         return F.concat(F.lit(f"{self.name}{{"), F.concat_ws(",", *pairs), F.lit("}"))
 
-    def line(self, *numbers: Column | str) -> Column:
-        """Render a sample: the series, its value and, if given, its time in milliseconds."""
-        return F.concat_ws(" ", self.series(), *numbers)
-
 
 # Metric names, help texts and label order, as existing dashboards expect them.
 OUTFIT_GAUGE = Gauge(

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterline.sources.schemas import STATE_TABLES, SchemaError, Table
+from musterline.sources.schemas import LIST_TABLES, STATE_TABLES, SchemaError, Table
 from musterline.sources.seeds import seed_dimensions
 from musterline.sources.store import Replace, Store
 from musterline.sources.tables import Tables
@@ -31,9 +31,11 @@ def set_up(
         return
     loaded = {table: rows for table, rows in (saved or {}).items() if table in missing}
     check_tables(loaded)
-    empty = {table: store.read(table) for table in missing}
-    contents = empty | seed_dimensions(store.spark) | loaded
-    store.commit(Replace(table, contents[table]) for table in missing)
+    if any(table in missing and table not in loaded for table in LIST_TABLES):
+        loaded = seed_dimensions(store.spark) | loaded
+    store.commit(
+        Replace(table, loaded[table] if table in loaded else store.read(table)) for table in missing
+    )
 
 
 def check_tables(tables: Mapping[Table, DataFrame]) -> None:

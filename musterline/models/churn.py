@@ -6,6 +6,8 @@ earlier, whose answers are known by the cutoff, so nothing after the cutoff reac
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -30,7 +32,7 @@ def predict_churn(events: DataFrame) -> DataFrame:
     )
     cutoff = (daily.agg(F.max("day")).first()[0] or 0) - HORIZON_DAYS + 1
     past = daily.where(F.col("day") < cutoff)
-    probability = _learn(materialize(_examples(past, cutoff - HORIZON_DAYS)))
+    probability = _learn(_examples(past, cutoff - HORIZON_DAYS))
     return _examples(daily, cutoff).select(
         "character_id", "recent_logins", "churned", probability.alias("churn_probability")
     )
@@ -68,13 +70,16 @@ def _examples(daily: DataFrame, cutoff: int) -> DataFrame:
 
 def _learn(examples: DataFrame) -> Column:
     """Fit a logistic regression and return it as an expression over `features`."""
-    total, churned = examples.agg(F.count("*"), F.count_if("churned")).first()
-    if churned in (0, total):
-        return F.lit((churned + 1) / (total + 2))
-    model = LogisticRegression(regParam=_REGULARIZATION, tol=1e-9).fit(
-        examples.select(
+    # The features are small counts, so most examples are alike and can be weighted instead.
+    cases = materialize(examples.groupBy("features", "churned").count())
+    sizes = Counter(dict(cases.groupBy("churned").sum("count").collect()))
+    if len(sizes) < 2:
+        return F.lit((sizes[True] + 1) / (sizes.total() + 2))
+    model = LogisticRegression(regParam=_REGULARIZATION, tol=1e-9, weightCol="count").fit(
+        cases.select(
             array_to_vector(F.col("features")).alias("features"),
             F.col("churned").cast("double").alias("label"),
+            "count",
         )
     )
     terms = [F.col("features")[no] * float(weight) for no, weight in enumerate(model.coefficients)]

@@ -13,6 +13,9 @@ from musterline.sources.scratch import materialize
 
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 
+# A single start of k-means now and then ends with two habits in one segment.
+_ATTEMPTS = 3
+
 
 def day_part(ts: str) -> Column:
     """Return the position in `DAY_PARTS` of the six UTC hours that hold `ts`."""
@@ -35,8 +38,15 @@ def habit_segments(events: DataFrame, segments: int = 4, min_logins: int = 5) ->
         )
         .where(F.col("logins") >= min_logins)
     )
-    if len(shares.select(*DAY_PARTS).distinct().take(2)) < 2:
+    # Many characters have the very same shares, so the model is fitted to weighted points.
+    points = materialize(shares.groupBy(*DAY_PARTS).count())
+    if points.count() < 2:
         return shares.withColumn("segment", F.lit(0))
-    points = shares.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
-    model = KMeans(k=segments, seed=0, maxIter=100, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    features = array_to_vector(F.array(*DAY_PARTS))
+    k_means = KMeans(k=segments, maxIter=100, weightCol="count", predictionCol="segment")
+    attempts = [
+        k_means.setSeed(seed).fit(points.withColumn("features", features))
+        for seed in range(_ATTEMPTS)
+    ]
+    model = min(attempts, key=lambda fitted: fitted.summary.trainingCost)
+    return model.transform(shares.withColumn("features", features)).drop("features")

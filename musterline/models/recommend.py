@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from musterline.functions.arrays import records
 from musterline.models.habits import DAY_PARTS, day_part
-from musterline.operators.directory import NO_OUTFIT, newest_by
-from musterline.operators.gauges import affiliated_memberships
+from musterline.operators.directory import NO_OUTFIT, affiliated_memberships, newest_by
 from musterline.operators.sessions import play_sessions
 from musterline.sources.scratch import materialize
 

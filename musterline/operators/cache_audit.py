@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterline.functions.exposition import OUTFIT_GAUGE, POPULATION_GAUGE
-from musterline.operators.directory import NO_OUTFIT, newest_by
-from musterline.operators.gauges import affiliated_memberships
+from musterline.operators.directory import NO_OUTFIT, affiliated_memberships, newest_by
 from musterline.operators.skew import HeavyKeys
 from musterline.sources.schemas import (
     CHARACTER_NAMES,

@@ -25,8 +25,8 @@ from musterline.functions.times import (
     to_seconds,
     utc_day,
 )
+from musterline.operators.directory import affiliated_memberships
 from musterline.operators.events import logins
-from musterline.operators.gauges import affiliated_memberships
 from musterline.operators.skew import lookup_join
 from musterline.operators.spans import each_step, net_changes, plateaus
 from musterline.operators.timeline import Timeline, after, before, running_sum

@@ -19,6 +19,11 @@ PROFILE_COLUMNS = ("name", "faction_id", "world_id", "outfit_id", "outfit_alias"
 _RECORDING_ORDER = ("version_id", "response_id", "pos")
 
 
+def affiliated_memberships(memberships: DataFrame) -> DataFrame:
+    """Keep the rows that name an outfit."""
+    return memberships.where(F.col("outfit_id") != NO_OUTFIT)
+
+
 def version_order(profiles: DataFrame) -> list[str]:
     """Return the columns that order the versions, oldest first."""
     return ["valid_from", *[name for name in _RECORDING_ORDER if name in profiles.columns]]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterline.functions.exposition import OUTFIT_GAUGE, POPULATION_GAUGE, Gauge, label
-from musterline.operators.directory import NO_OUTFIT
+from musterline.operators.directory import NO_OUTFIT, affiliated_memberships
 from musterline.operators.skew import HeavyKeys, lookup_join
 from musterline.operators.timeline import numbered
 from musterline.sources.schemas import (
@@ -22,11 +22,6 @@ from musterline.sources.schemas import (
 from musterline.sources.tables import Tables
 
 
-def affiliated_memberships(memberships: DataFrame) -> DataFrame:
-    """Keep the characters who are in an outfit."""
-    return memberships.where(F.col("outfit_id") != NO_OUTFIT)
-
-
 def with_home_labels(rows: DataFrame, factions: DataFrame, worlds: DataFrame) -> DataFrame:
     """Add `faction`, `faction_name` and `server`. Rows with an unlisted id drop out.
 
@@ -130,7 +125,7 @@ def scrape(state: Tables) -> DataFrame:
 def gauge_lines(counts: DataFrame, gauge: Gauge) -> DataFrame:
     """Render one gauge as a `line` per sample, and its two header lines even without samples."""
     header = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(gauge.header)))
-    return counts.select(gauge.line("online").alias("line")).union(header)
+    return counts.select(F.concat_ws(" ", gauge.series(), "online").alias("line")).union(header)
 
 
 def metrics_document(state: Tables) -> DataFrame:

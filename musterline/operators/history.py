@@ -24,8 +24,9 @@ from musterline.functions.times import (
     utc_day,
 )
 from musterline.operators.cache import OUTFIT_COLUMNS, outfit_rows
+from musterline.operators.directory import affiliated_memberships
 from musterline.operators.events import presence_changes
-from musterline.operators.gauges import affiliated_memberships, outfit_labels, with_home_labels
+from musterline.operators.gauges import outfit_labels, with_home_labels
 from musterline.operators.instants import Instants
 from musterline.operators.refresh import first_lookups, refresh_schedule
 from musterline.operators.sessions import TIME_ORDER
@@ -84,17 +85,18 @@ def gauges_at(runs: DataFrame, gauge: Gauge, scrapes: Instants) -> DataFrame:
     )
 
 
-def backfill_lines(histories: Mapping[Gauge, DataFrame]) -> DataFrame:
-    """Render samples as `sample_ts, series, line`, each line ending in its time in milliseconds."""
-    blocks = [
-        samples.select(
-            "sample_ts",
-            gauge.series().alias("series"),
-            gauge.line("online", F.unix_millis("sample_ts")).alias("line"),
-        )
-        for gauge, samples in histories.items()
+def backfill_lines(histories: Mapping[Gauge, DataFrame], scrapes: Instants) -> DataFrame:
+    """Render plateaus as `sample_ts, series, line`, a line ending in its time in milliseconds."""
+    named = [
+        runs.select(gauge.series().alias("series"), "first", "last", "level")
+        for gauge, runs in histories.items()
     ]
-    return reduce(DataFrame.unionByName, blocks)
+    line = F.concat_ws(" ", "series", "online", F.unix_millis("sample_ts"))
+    return (
+        each_step(materialize(reduce(DataFrame.union, named)), "tick", "online")
+        .join(scrapes.rows, "tick")
+        .select("sample_ts", "series", line.alias("line"))
+    )
 
 
 def daily_summary(runs: DataFrame, gauge: Gauge, scrapes: Instants) -> DataFrame:
@@ -237,8 +239,9 @@ def prime_time_profile(population: DataFrame, scrapes: Instants) -> DataFrame:
 
 def restart_undercount(events: DataFrame, scrapes: Instants, starts: Instants) -> DataFrame:
     """Compare at each scrape who is online with who logged in since the tracker last started."""
-    # A run of the tracker is numbered by the starts at or before a time.
+
     def in_run(rows: DataFrame, ts: str) -> DataFrame:
+        """Add the tracker's `run`: the number of its starts at or before `ts`."""
         just_after = rows.withColumn("_just_after", shifted(ts, MICROSECOND))
         return starts.place(just_after, "_just_after", "run").drop("_just_after")
 

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterline.functions.times import DAY, WIDE, micros_between, shifted, to_seconds, utc_week
-from musterline.operators.directory import NO_OUTFIT, newest_by, resolve_profiles, version_order
+from musterline.operators.directory import (
+    NO_OUTFIT,
+    affiliated_memberships,
+    newest_by,
+    resolve_profiles,
+    version_order,
+)
 from musterline.operators.events import end_of_feed, logins
-from musterline.operators.gauges import affiliated_memberships
 from musterline.operators.graphs import connected_components, follow_pointers, page_rank
 from musterline.operators.skew import lookup_join
 from musterline.operators.timeline import Timeline, after, before
@@ -73,10 +78,7 @@ def attraction_rank(profiles: DataFrame, damping: float = 0.85) -> DataFrame:
     """Score outfits by PageRank over their members' moves, beside the plain counts of moves."""
     outfits, moves = _transfer_graph(profiles)
     edges = materialize(
-        moves.groupBy(
-            F.col("from_outfit_id").alias("source"), F.col("to_outfit_id").alias("target")
-        )
-        .agg(F.count("*").alias("weight"))
+        moves.groupBy("from_outfit_id", "to_outfit_id").count().toDF("source", "target", "weight")
     )
 
     def moves_at(end: str, name: str) -> DataFrame:

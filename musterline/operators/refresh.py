@@ -54,18 +54,9 @@ def refresh_schedule(
         thinned = drop_certain_hits(renewable, lifetime)
         foldable = foldable.unionByName(thinned)
 
-    histories = (
-        _histories(foldable)
-        .join(gates, "character_id", "left" if with_failures else "inner")
-        .withColumn("found", renewals(F.col("history"), F.col("due_from"), lifetime))
-    )
-    asked = F.col("found")
-    if with_failures:
-        first_found = F.get("found", 0)["seq"]
-        failed = F.filter("history", lambda event: _fails(event["seq"], event["at"], first_found))
-        asked = F.concat(failed, asked)
+    histories = _histories(foldable).join(gates, "character_id", "left")
     lookups = resolve_profiles(
-        _dated(histories.select("character_id", F.inline(asked))),
+        _folded(histories, lifetime, with_failures),
         profiles,
         columns,
         keep_unfound=with_failures,
@@ -167,6 +158,18 @@ def _gates(profiles: DataFrame, memberships: DataFrame | None, lifetime: int) ->
     return gates.withColumn("due_from", due_from)
 
 
+def _folded(histories: DataFrame, lifetime: int, with_failures: bool) -> DataFrame:
+    """Return the lookups in histories that are joined to their `_gates`."""
+    asked = renewals(F.col("history"), F.col("due_from"), lifetime)
+    if with_failures:
+        histories = histories.withColumn("found", asked)
+        first_found = F.get("found", 0)["seq"]
+        failed = F.filter("history", lambda event: _fails(event["seq"], event["at"], first_found))
+        asked = F.concat(failed, "found")
+    # Given a plain column here, Spark would add a test for emptiness that repeats the whole fold.
+    return _dated(histories.select("character_id", F.inline(asked)))
+
+
 def _fails(seq: Column, at: Column, first_found: Column) -> Column:
     """A lookup can only fail before the first success: whatever is due later is also known."""
     is_stale = at >= F.coalesce("stale_from", F.lit(ALWAYS))

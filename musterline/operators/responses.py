@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterline.functions.exposition import label
 from musterline.functions.times import from_epoch_seconds
 from musterline.functions.variants import (
     any_not_text,
@@ -83,7 +82,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     return (
         _record_texts(explode_responses(responses))
         .withColumns({"has_world": has_world, "has_leader": has_leader})
-        .withColumns(numbers | {"name": label(F.when(has_world, F.col("name")))})
+        .withColumns(numbers | {"name": F.when(has_world, F.col("name")).otherwise("")})
         .withColumn("bad_number", F.when(F.col("pos").isNotNull(), bad_number))
         .withColumn("malformed", F.max("malformed").over(response))
         .withColumn("voided", F.col("malformed") | (F.count("bad_number").over(response) > 0))
@@ -202,7 +201,7 @@ def _record_texts(records: DataFrame) -> DataFrame:
         "valid_from",
         (F.col("malformed") | (F.col("pos").isNotNull() & mistyped)).alias("malformed"),
         outfit.isNotNull().alias("has_outfit"),
-        *[label(text(value)).alias(name) for name, value in values.items()],
+        *[F.coalesce(text(value), F.lit("")).alias(name) for name, value in values.items()],
     )
 
 

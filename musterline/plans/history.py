@@ -9,7 +9,6 @@ from musterline.operators import history
 from musterline.operators.instants import START, Instants, logged, scrape_instants
 from musterline.plans.common import load, output_folder
 from musterline.sources.schemas import LIST_TABLES, PLAYER_EVENTS, PROFILE_VERSIONS, SERVICE_LOG
-from musterline.sources.scratch import materialize
 from musterline.sources.text import write_backfill
 
 
@@ -31,12 +30,10 @@ def export_gauge_backfill(
     """Write the history of both gauges as timestamped text, a folder per day, and return it."""
     tables, scrapes = _inputs(spark, data_dir)
     plateaus = {
-        OUTFIT_GAUGE: materialize(history.outfit_plateaus(*tables, scrapes)),
-        POPULATION_GAUGE: materialize(history.population_plateaus(*tables, scrapes)),
+        OUTFIT_GAUGE: history.outfit_plateaus(*tables, scrapes),
+        POPULATION_GAUGE: history.population_plateaus(*tables, scrapes),
     }
-    lines = history.backfill_lines(
-        {gauge: history.gauges_at(runs, gauge, scrapes) for gauge, runs in plateaus.items()}
-    )
+    lines = history.backfill_lines(plateaus, scrapes)
     write_backfill(lines, output_folder(spark, output))
     return lines.select("sample_ts", "line")
 

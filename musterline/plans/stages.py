@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from musterline.functions.exposition import OUTFIT_GAUGE, POPULATION_GAUGE, Gauge
 from musterline.jobs.cache import profile_fanout
-from musterline.operators import cache, events, gauges, lookups, responses
+from musterline.operators import cache, directory, events, gauges, lookups, responses
 from musterline.operators import presence as online
 from musterline.operators.instants import latest_start
 from musterline.operators.refresh import refresh_schedule
@@ -134,7 +134,7 @@ def upsert_memberships(spark: SparkSession, data_dir: str, state: str | None = N
 
 def affiliated_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored memberships that name an outfit."""
-    return gauges.affiliated_memberships(*load(spark, data_dir, CHARACTER_OUTFIT))
+    return directory.affiliated_memberships(*load(spark, data_dir, CHARACTER_OUTFIT))
 
 
 def online_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from musterline.functions.arrays import unpack
 from musterline.sources.schemas import FACTION_NAMES, WORLD_NAMES, Table
 
 # The game's factions (id, name, tag) and servers (id, name), as the gauges label them.
@@ -18,6 +19,8 @@ WORLDS = [(1, "Connery"), (10, "Miller"), (13, "Cobalt"), (17, "Emerald"), (25,
 def seed_dimensions(spark: SparkSession) -> dict[Table, DataFrame]:
     """Return the default faction and world tables."""
     return {
-        FACTION_NAMES: spark.createDataFrame(FACTIONS, FACTION_NAMES.schema),
-        WORLD_NAMES: spark.createDataFrame(WORLDS, WORLD_NAMES.schema),
+        table: spark.range(1, numPartitions=1)
+        .select(unpack(*[dict(zip(table.schema.names, row)) for row in rows]))
+        .to(table.schema)
+        for table, rows in ((FACTION_NAMES, FACTIONS), (WORLD_NAMES, WORLDS))
     }

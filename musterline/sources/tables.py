@@ -16,9 +16,10 @@ from musterline.sources.schemas import FEED_FRAMES, PROFILE_RESPONSES, Table
 FORMATS = {
     "parquet": {},
     "orc": {},
-    "json": {"mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST", "timeZone": "UTC"},
     "csv": {
         "mode": "FAILFAST",
+        "timeZone": "UTC",
         "header": "true",
         "enforceSchema": "false",
         "multiLine": "true",

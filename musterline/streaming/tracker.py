@@ -64,9 +64,10 @@ def track(
     )
     store, publisher = Store(spark, state), Publisher(spark, output)
     set_up(store, tables=LIST_TABLES)
-    if forget_presence or not has_run(_JOB, store):
-        held = [table for table in (PRESENCE, ONLINE_PLAYERS) if store.holds(table)]
+    held = [table for table in (PRESENCE, ONLINE_PLAYERS) if store.holds(table)]
+    if held and (forget_presence or not has_run(_JOB, store)):
         store.commit(Replace(table, empty_table(spark, table)) for table in held)
+        publish_gauges(store, publisher)
 
     def writes(batch: DataFrame) -> list[Write]:
         batch = materialize(batch)

@@ -43,6 +43,12 @@ def test_a_filter_on_decoded_events_does_not_parse_again(spark, data_root, capsy
     assert plan.count("parseJson") == 1
 
 
+@pytest.mark.parametrize("name", ["outfit_rows", "refresh_schedule"])
+def test_each_history_is_folded_once(spark, data_root, capsys, name):
+    plan = plan_of(QUERIES[name](spark, str(data_root / "sf0.001")), capsys)
+    assert plan.count("aggregate(history") == 1
+
+
 @pytest.mark.usefixtures("scalable_plans")
 def test_the_plan_check_notices_what_cannot_scale(spark):
     numbers = spark.range(3)

@@ -153,6 +153,13 @@ def test_a_database_export_with_narrow_and_zoneless_columns_is_accepted(spark, t
         read_table(spark, path, WORLD_NAMES)
 
 
+def test_a_database_export_as_csv_is_read_in_utc(spark, tmp_path):
+    path = tmp_path / "character_outfit.csv"
+    path.write_text("character_id,outfit_id,updated\n1,2,2025-03-03 01:00:00.000005\n3,,\n")
+    expected = [(1, 2, at(1, microseconds=5)), (3, None, None)]
+    assert rows(read_table(spark, str(path), CHARACTER_OUTFIT, "csv")) == expected
+
+
 def test_a_failed_document_is_not_published(spark, tmp_path):
     publisher = Publisher(spark, str(tmp_path), keep=2)
     for text in "abc":
