@@ -7,6 +7,8 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
+
 from musterline.functions.times import HOUR
 from musterline.jobs.cache import FatalLookupError
 from musterline.jobs.state import set_up
@@ -19,8 +21,18 @@ from musterline.sources.schemas import STATE_TABLES
 from musterline.sources.store import Store
 from musterline.sources.tables import FORMATS, Folder
 from musterline.sources.text import Publisher
+from musterline.streaming.cache import Fetcher
 from musterline.streaming.tracker import track
 
+_LOCATIONS = {
+    "frames": "where the feed's frames land",
+    "responses": "where the directory's responses land",
+    "state": "the folder of the store",
+    "output": "the folder for the gauge text",
+    "data": "a folder that holds the input tables as NAME.parquet",
+}
+_TRACKER_LOCATIONS = ("frames", "responses", "state", "output")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -48,6 +60,7 @@ def _track(options: Namespace) -> None:
         build_session(),
         **_tracker_arguments(options),
         subscription=Subscription(options.characters, options.worlds, options.event_names),
+        fetcher=Fetcher() if options.ask_fetcher else None,
         forget_presence=options.forget_presence,
         files_per_batch=options.files_per_batch,
         every=options.every,
@@ -75,11 +88,16 @@ def _query(options: Namespace) -> None:
     given = {name: value for name in ("state", "output") if (value := getattr(options, name))}
     if unused := given.keys() - inspect.signature(query).parameters.keys():
         raise ValueError(f"{options.name} takes no --{min(unused)}")
-    result = query(build_session(), options.data, **given)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(truncate=60)
+    _deliver(query(build_session(), options.data, **given), options)
+
+
+def _table(options: Namespace) -> None:
+    """Save or show one table of the state, such as a quarantine or the lookup requests."""
+    store = Store(build_session(), options.state)
+    tables = store.tables()
+    if options.name not in tables:
+        raise ValueError(f"no table {options.name}; the state holds {sorted(tables)}")
+    _deliver(store.read(tables[options.name]), options)
 
 
 def _list(options: Namespace) -> None:
@@ -88,20 +106,16 @@ def _list(options: Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _tracker_arguments(options: Namespace) -> dict:
-    locations = {
-        name: getattr(options, name) for name in ("frames", "responses", "state", "output")
-    }
-    return locations | {"fmt": options.format, "ttl": timedelta(hours=options.ttl_hours)}
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(truncate=60)
 
 
-_LOCATIONS = {
-    "frames": "where the feed's frames land",
-    "responses": "where the directory's responses land",
-    "state": "the folder of the store",
-    "output": "the folder for the gauge text",
-    "data": "a folder that holds the input tables as NAME.parquet",
-}
+def _tracker_arguments(options: Namespace) -> dict:
+    locations = {name: getattr(options, name) for name in _TRACKER_LOCATIONS}
+    return locations | {"fmt": options.format, "ttl": timedelta(hours=options.ttl_hours)}
 
 
 def _parser() -> ArgumentParser:
@@ -118,14 +132,15 @@ def _parser() -> ArgumentParser:
     setup = command("setup", _setup, "state")
     setup.add_argument("--from", dest="saved", help="a folder with tables to load, as NAME.FORMAT")
 
-    live = command("track", _track, "frames", "responses", "state", "output")
+    live = command("track", _track, *_TRACKER_LOCATIONS)
     live.add_argument("--every", help='keep running at this interval, such as "30 seconds"')
     live.add_argument("--files-per-batch", type=int, help="the most frame files per micro-batch")
+    live.add_argument("--ask-fetcher", action="store_true", help="write requests for due ids")
     live.add_argument("--forget-presence", action="store_true", help="resume with nobody online")
     for name in ("characters", "worlds", "event-names"):
         live.add_argument(f"--{name}", nargs="+", default=(), help="follow only these")
 
-    batch = command("rebuild", _rebuild, "frames", "responses", "state", "output")
+    batch = command("rebuild", _rebuild, *_TRACKER_LOCATIONS)
     for sub in (live, batch):
         sub.add_argument("--ttl-hours", type=float, default=CACHE_TTL / HOUR, help="cache lifetime")
     for sub in (setup, live, batch):
@@ -135,9 +150,13 @@ def _parser() -> ArgumentParser:
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="as shown by the list command")
-    query.add_argument("--save", help="a new folder for the result, as Parquet")
     for name in ("state", "output"):
         query.add_argument(f"--{name}", help=f"{_LOCATIONS[name]}, for queries that write one")
 
+    stored = command("table", _table, "state")
+    stored.add_argument("name", metavar="NAME", help="the table's name")
+    for sub in (query, stored):
+        sub.add_argument("--save", help="a new folder for the result, as Parquet")
+
     command("list", _list)
     return parser

@@ -98,11 +98,10 @@ def profile_fanout(
 
 
 def refresh_writes(
-    store: Store, events: DataFrame, profiles: DataFrame, ttl: timedelta = CACHE_TTL
+    memberships: DataFrame, events: DataFrame, profiles: DataFrame, ttl: timedelta = CACHE_TTL
 ) -> list[Write]:
-    """Look up whoever the events find missing or stale in the store, and return the writes."""
-    lookups = refresh_schedule(events, profiles, store.read(CHARACTER_OUTFIT), ttl)
-    return profile_fanout(materialize(lookups))
+    """Look up whoever the events find missing or stale in `memberships`; return the writes."""
+    return profile_fanout(materialize(refresh_schedule(events, profiles, memberships, ttl)))
 
 
 @scratch_scope()
@@ -110,7 +109,7 @@ def refresh_cache(
     store: Store, events: DataFrame, profiles: DataFrame, ttl: timedelta = CACHE_TTL
 ) -> None:
     """Refresh the cache from typed events and the directory, each lookup at its own event."""
-    store.commit(refresh_writes(store, events, profiles, ttl))
+    store.commit(refresh_writes(store.read(CHARACTER_OUTFIT), events, profiles, ttl))
 
 
 @scratch_scope()

@@ -20,7 +20,7 @@ from musterline.operators.presence import (
     presence_reset,
 )
 from musterline.operators.refresh import CACHE_TTL, refresh_schedule
-from musterline.sources.schemas import LIST_TABLES, ONLINE_PLAYERS, PRESENCE
+from musterline.sources.schemas import CHARACTER_OUTFIT, LIST_TABLES, ONLINE_PLAYERS, PRESENCE
 from musterline.sources.scratch import materialize, scratch_scope
 from musterline.sources.store import Replace, Store, Write
 from musterline.sources.tables import Tables, frame_source, profile_source
@@ -75,7 +75,7 @@ def carry_across_restart(
 
     def advance(target: Store, part: DataFrame, states: DataFrame) -> None:
         online = Replace(ONLINE_PLAYERS, online_set(states))
-        target.commit([online, *refresh_writes(target, part, profiles, ttl)])
+        target.commit([online, *refresh_writes(target.read(CHARACTER_OUTFIT), part, profiles, ttl)])
 
     earlier, later = events.where(~is_later), events.where(is_later)
     advance(store, earlier, presence(earlier))

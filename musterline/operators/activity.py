@@ -101,7 +101,7 @@ def retention_cohorts(events: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def login_anomalies(events: DataFrame, factor: int = 2, margin: int = 10) -> DataFrame:
-    """Judge each world's logins per hour against the median of that hour on the seven days before.
+    """Compare each world's logins per hour with the median of that hour on the seven days before.
 
     The verdict is `surge` or `drop` when one exceeds `factor` times the other plus `margin`.
     """

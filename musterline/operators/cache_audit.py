@@ -25,7 +25,7 @@ def gauge_coverage(state: Tables) -> DataFrame:
     factions = state.read(FACTION_NAMES).select(F.col("id").alias("listed_faction"))
     worlds = state.read(WORLD_NAMES).select(F.col("id").alias("listed_world"))
 
-    def judged(rows: DataFrame, key: str) -> DataFrame:
+    def rated(rows: DataFrame, key: str) -> DataFrame:
         verdict = (
             F.when(F.col("listed_faction").isNull(), "unlisted_faction")
             .when(F.col("listed_world").isNull(), "unlisted_world")
@@ -38,7 +38,7 @@ def gauge_coverage(state: Tables) -> DataFrame:
         )
 
     population = (
-        online.join(judged(state.read(CHARACTER_NAMES), "character_id"), "character_id", "left")
+        online.join(rated(state.read(CHARACTER_NAMES), "character_id"), "character_id", "left")
         .groupBy(
             F.lit(POPULATION_GAUGE.name).alias("metric"),
             F.coalesce("verdict", F.lit("no_profile")).alias("reason"),
@@ -58,7 +58,7 @@ def gauge_coverage(state: Tables) -> DataFrame:
         online.join(memberships, "character_id", "left")
         .groupBy(outfit)
         .count()
-        .join(judged(state.read(OUTFIT_NAMES), "outfit_id"), "outfit_id", "left")
+        .join(rated(state.read(OUTFIT_NAMES), "outfit_id"), "outfit_id", "left")
         .groupBy(F.lit(OUTFIT_GAUGE.name).alias("metric"), reason.alias("reason"))
         .agg(F.sum("count").alias("characters"))
     )

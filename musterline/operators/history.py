@@ -105,28 +105,23 @@ def daily_summary(runs: DataFrame, gauge: Gauge, scrapes: Instants) -> DataFrame
     A scrape without a sample counts as 0. Plateaus are cut at midnight, not expanded to samples.
     """
     days = scrapes.rows.select("tick", utc_day("sample_ts").alias("day"))
-    bounds = days.groupBy("day").agg(F.min("tick").alias("opens"), F.max("tick").alias("closes"))
+    bounds = days.groupBy("day").agg(
+        F.min("tick").alias("opens"), F.max("tick").alias("closes"), F.count("*").alias("scrapes")
+    )
+    all_day = F.col("scrapes")
     covered = F.least("last", "closes") - F.greatest("first", "opens") + 1
     return (
         runs.join(days.toDF("first", "first_day"), "first")
         .join(days.toDF("last", "last_day"), "last")
         .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
         .join(materialize(bounds), "day")
-        .groupBy("day", *gauge.labels, (F.col("closes") - F.col("opens") + 1).alias("scrapes"))
+        .groupBy("day", *gauge.labels, "scrapes")
         .agg(
             F.sum(covered).alias("scrapes_online"),
-            F.min("level").alias("min_online"),
-            F.sum(covered * F.col("level")).alias("avg_online"),
+            F.when(F.sum(covered) == all_day, F.min("level")).otherwise(0).alias("min_online"),
+            (F.sum(covered * F.col("level")) / all_day).alias("avg_online"),
             F.max("level").alias("max_online"),
         )
-        .withColumns(
-            {
-                "min_online": F.when(
-                    F.col("scrapes_online") == F.col("scrapes"), F.col("min_online")
-                ).otherwise(0),
-                "avg_online": F.col("avg_online") / F.col("scrapes"),
-            }
-        )
     )
 
 
@@ -149,7 +144,7 @@ def series_churn(daily: DataFrame, gauge: Gauge) -> DataFrame:
 def misattributed_members(events: DataFrame, profiles: DataFrame, scrapes: Instants) -> DataFrame:
     """Count per scrape the online characters whose cached outfit is `right`, `wrong` or `missing`.
 
-    The cache starts empty and is judged against what the directory shows at the scrape.
+    The cache starts empty and is compared with what the directory shows at the scrape.
     """
     lookups = refresh_schedule(events, profiles, columns=["outfit_id"])
     versions = profiles.withColumnsRenamed(
@@ -167,9 +162,9 @@ def misattributed_members(events: DataFrame, profiles: DataFrame, scrapes: Insta
         .when(cached == F.col("actual"), "right")
         .otherwise("wrong")
     )
-    judged = spans.withColumn("verdict", verdict)
+    rated = spans.withColumn("verdict", verdict)
     return (
-        count_covering(judged, ["verdict"], "tick", "characters")
+        count_covering(rated, ["verdict"], "tick", "characters")
         .join(scrapes.rows, "tick")
         .select("sample_ts", "verdict", "characters")
     )

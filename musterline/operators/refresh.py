@@ -18,7 +18,7 @@ from musterline.functions.arrays import records, unpack
 from musterline.functions.times import HOUR, micros
 from musterline.operators.directory import PROFILE_COLUMNS, known_from, resolve_profiles
 from musterline.operators.events import lookup_candidates
-from musterline.operators.renewals import ALWAYS, drop_certain_hits, renewals
+from musterline.operators.renewals import ALWAYS, possible_renewals, renewals
 from musterline.operators.skew import HeavyKeys, lookup_join
 from musterline.operators.timeline import Timeline, before
 from musterline.sources.scratch import materialize
@@ -51,7 +51,7 @@ def refresh_schedule(
         gates = materialize(gates)
         gated = heavy.join_beyond_limit(sightings, gates, "left")
         renewable = gated.where(F.col("at") >= F.col("due_from")).select(sightings.columns)
-        thinned = drop_certain_hits(renewable, lifetime)
+        thinned = possible_renewals(renewable, lifetime)
         foldable = foldable.unionByName(thinned)
 
     histories = _histories(foldable).join(gates, "character_id", "left")
@@ -105,7 +105,7 @@ def compare_lifetimes(
     foldable = [heavy.within_limit(renewable)]
     if heavy:
         crowded = heavy.beyond_limit(renewable)
-        foldable += [drop_certain_hits(crowded, span) for span in lifetimes.values()]
+        foldable += [possible_renewals(crowded, span) for span in lifetimes.values()]
     settings = unpack(
         *[{"ttl_hours": hours, "lifetime": span} for hours, span in lifetimes.items()]
     )

@@ -4,7 +4,7 @@ Taken in `seq` order, an event renews the entry if it comes at least one lifetim
 renewal. Each decision depends on the one before, so no window can express this; it is a fold over a
 character's events. Times need not rise with `seq`. Here they are microseconds, in a column `at`.
 
-Leaving out hits never changes the renewals. `drop_certain_hits` uses this to shrink the history of
+Leaving out hits never changes the renewals. `possible_renewals` uses this to shrink the history of
 a heavy character in parallel until it is small enough to be folded like any other.
 """
 
@@ -19,7 +19,7 @@ from musterline.sources.scratch import materialize
 
 ALWAYS = -(2**63)
 
-_CELLS_PER_LIFETIME = 1024
+_CELLS_PER_RANGE = 1024
 
 
 def renewals(history: Column, due_from: Column, lifetime: Column | int) -> Column:
@@ -32,42 +32,42 @@ def renewals(history: Column, due_from: Column, lifetime: Column | int) -> Colum
     return F.aggregate(history, F.slice(history, 1, 0), step)
 
 
-def drop_certain_hits(events: DataFrame, lifetime: int) -> DataFrame:
-    """Drop events that cannot be renewals, until no character has more than a task should hold.
+def possible_renewals(events: DataFrame, lifetime: int) -> DataFrame:
+    """Narrow events down to few per character, among which are exactly the same renewals.
 
     Every event must be able to renew an empty entry. Each pass sums the events up in short cells of
     time, works out from the cells alone between which instants each renewal must lie, and keeps the
-    events there. The next pass uses finer cells. A pass also pins down at least one more renewal
-    exactly, so the loop ends with few events or with nothing but renewals.
+    events there. Each such range is divided into as many cells again for the next pass. A task thus
+    sees a fixed number of cells per lifetime of a character's history, however many events it has.
+    A pass pins down at least one more renewal, so the loop ends with few events or only renewals.
     """
     limit = group_limit(events.sparkSession)
-    width = max(1, lifetime // min(_CELLS_PER_LIFETIME, limit))
-    instant = [name for name in events.columns if name != "seq"]
-    previous_total = None
+    cells = min(_CELLS_PER_RANGE, limit)
+    columns, at = events.columns, F.col("at")
+    instant = [name for name in columns if name != "seq"]
+    inside = (
+        (F.col("character_id") == F.col("owner"))
+        & (floor_div(at, lifetime) == F.col("period"))
+        & at.between(F.col("earliest"), F.col("latest"))
+    )
+    widest = F.lit(max(1, lifetime // cells))
+    width = F.least(floor_div(F.col("latest") - F.col("earliest"), cells) + 1, widest)
+
+    events, previous_total = events.withColumn("cell", at - F.pmod(at, widest)), None
     while True:
-        ranges = materialize(_renewal_ranges(events, lifetime, width))
-        inside = (
-            (F.col("character_id") == F.col("owner"))
-            & (floor_div(F.col("at"), lifetime) == F.col("period"))
-            & F.col("at").between(F.col("earliest"), F.col("latest"))
-        )
-        kept = events.join(ranges, inside, "left_semi")
-        events = materialize(kept.groupBy(*instant).agg(F.min("seq").alias("seq")))
-        total, most_events, most_cells = (
-            events.groupBy("character_id", floor_div(F.col("at"), width))
-            .count()
-            .groupBy("character_id")
-            .agg(F.sum("count").alias("events"), F.count("*").alias("cells"))
-            .agg(F.sum("events"), F.max("events"), F.max("cells"))
-            .first()
+        events = materialize(
+            events.join(materialize(_renewal_ranges(events, lifetime)), inside)
+            .groupBy(*instant, (at - F.pmod(at - F.col("earliest"), width)).alias("cell"))
+            .agg(F.min("seq").alias("seq"))
         )
-        if total in (None, previous_total) or most_events <= limit:
-            return events
+        sizes = events.groupBy("character_id").count()
+        total, most = sizes.agg(F.sum("count"), F.max("count")).first()
+        if total in (None, previous_total) or most <= limit:
+            return events.select(columns)
         previous_total = total
-        width = max(1, min(width, width * most_cells // limit))
 
 
-def _renewal_ranges(events: DataFrame, lifetime: int, width: int) -> DataFrame:
+def _renewal_ranges(events: DataFrame, lifetime: int) -> DataFrame:
     """Bracket each renewal by folding over cells twice, with and without the benefit of the doubt.
 
     A cell in which the entry expires may hold an event at that very instant, or none that comes
@@ -80,7 +80,7 @@ def _renewal_ranges(events: DataFrame, lifetime: int, width: int) -> DataFrame:
         F.max("at").alias("end"),
     )
     cells = (
-        events.groupBy(F.col("character_id").alias("owner"), floor_div(F.col("at"), width))
+        events.groupBy(F.col("character_id").alias("owner"), F.col("cell").alias("cell_start"))
         .agg(cell.alias("cell"))
         .groupBy("owner")
         .agg(F.sort_array(F.collect_list("cell")).alias("cells"), F.max("cell.end").alias("end"))

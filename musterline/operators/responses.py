@@ -64,7 +64,7 @@ def explode_responses(responses: DataFrame) -> DataFrame:
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """Decode and judge every record. `profiles`, `outfits` and `profile_defects` read the result.
+    """Decode and check every record. `profiles`, `outfits` and `profile_defects` read the result.
 
     A record without a world stays, with world 0 and no name. An outfit without a leader keeps its
     labels but has zero for all its numbers, so its member counts as unaffiliated. A wrong JSON type

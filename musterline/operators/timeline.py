@@ -26,6 +26,7 @@ _SAMPLED_ROWS_PER_SLICE = 8
 _MOST_SLICES_PER_GROUP = 100
 _BLOCK_BITS = 7
 _BLOCK = 1 << _BLOCK_BITS
+_LONGEST_LITERAL = 4096
 # `monotonically_increasing_id` counts the rows of a partition in its low 33 bits.
 _ROW_BITS = 33
 
@@ -172,8 +173,8 @@ def numbered(
     sizes = dict(ordered.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=start)
     position = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
-    number = F.get(constant_array(list(offsets)), partition) + position
-    return ordered.withColumn(name, number), sum(sizes.values())
+    placed = _with_element(ordered, "_offset", list(offsets), "bigint", partition)
+    return placed.withColumn(name, F.col("_offset") + position).drop("_offset"), sum(sizes.values())
 
 
 def with_predecessor(rows: DataFrame, number: str, column: str, name: str) -> DataFrame:
@@ -193,18 +194,15 @@ def _cut_at(cuts: list[list[int]], point: Column, rows: DataFrame) -> DataFrame:
 def _search(rows: DataFrame, cuts: list[list[int]]) -> DataFrame:
     """Find the slice by binary search, with a projection per step so that Spark compiles it.
 
-    Only one block of cuts is written into the plan. If there are more, a coarser search first picks
-    the row's block, and a broadcast join fetches it.
+    A row only ever sees one block of cuts. If there are more, a coarser search first picks it.
     """
     if len(cuts) < _BLOCK:
         block = constant_array(cuts, "array<bigint>")
         rows = rows.withColumn(_SLICE, F.lit(0))
     else:
-        blocks = constant_array(list(batched(cuts, _BLOCK)), "array<array<bigint>>")
-        table = rows.sparkSession.range(1).select(F.posexplode(blocks).alias(_SLICE, "_block"))
-        block = F.col("_block")
+        block, blocks = F.col("_block"), list(batched(cuts, _BLOCK))
         rows = _search(rows, cuts[_BLOCK - 1 :: _BLOCK])
-        rows = rows.join(F.broadcast(materialize(table)), _SLICE, "left")
+        rows = _with_element(rows, "_block", blocks, "array<array<bigint>>", F.col(_SLICE))
     found = F.col("_found_cuts")
     rows = rows.withColumn("_found_cuts", F.lit(0))
     for bit in reversed(range(_BLOCK_BITS)):
@@ -214,5 +212,21 @@ def _search(rows: DataFrame, cuts: list[list[int]]) -> DataFrame:
     return rows.withColumn(_SLICE, F.col(_SLICE) * _BLOCK + found).drop("_block", "_found_cuts")
 
 
+def _with_element(
+    rows: DataFrame, name: str, values: list, element_type: str, index: Column
+) -> DataFrame:
+    """Add `values[index]` as `name`, for a list whose length the cluster's partitions bound.
+
+    A short list is written into the plan. A long one would be copied with every task and every
+    rewrite of the plan, so it is broadcast as a table.
+    """
+    listed = constant_array(values, element_type)
+    if len(str(values)) <= _LONGEST_LITERAL:
+        return rows.withColumn(name, F.get(listed, index))
+    table = rows.sparkSession.range(1).select(F.posexplode(listed).alias("_index", name))
+    joined = rows.join(F.broadcast(materialize(table)), index == F.col("_index"), "left")
+    return joined.drop("_index")
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -11,7 +11,7 @@ from musterline.sources.scratch import new_folder
 from musterline.sources.store import Store
 from musterline.sources.tables import Folder
 
-# The default instant at which queries judge the age of the stored cache.
+# The default instant at which queries take the age of the stored cache.
 DEFAULT_AS_OF = datetime(2025, 3, 3, tzinfo=UTC)
 
 

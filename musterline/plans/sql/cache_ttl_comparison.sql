@@ -18,7 +18,7 @@ WITH RECURSIVE lifetimes AS (
         AND a.seq > c.seq
         AND epoch_us(c.ingest_ts) <= epoch_us(a.ingest_ts) - a.ttl_hours * 3600000000
     GROUP BY ttl_hours, character_id
-), judged AS (
+), rated AS (
     SELECT a.ttl_hours, a.outfit_id, c.outfit_id AS remembered,
         coalesce(c.ingest_ts > a.ingest_ts - to_hours(a.ttl_hours), false) AS hit
     FROM answers AS a
@@ -30,5 +30,5 @@ SELECT ttl_hours, count(*) FILTER (hit) AS hits,
     count(*) FILTER (NOT hit AND outfit_id IS NULL) AS failed,
     count(*) FILTER (hit AND outfit_id <> remembered) AS wrong_hits
 FROM lifetimes
-LEFT JOIN judged USING (ttl_hours)
+LEFT JOIN rated USING (ttl_hours)
 GROUP BY ttl_hours

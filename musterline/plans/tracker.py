@@ -26,6 +26,7 @@ from musterline.sources.schemas import (
 )
 from musterline.sources.store import Store
 from musterline.sources.tables import Folder
+from musterline.streaming.cache import Fetcher
 from musterline.streaming.tracker import track
 
 
@@ -38,16 +39,14 @@ def track_feed_stream(
     spark: SparkSession, data_dir: str, state: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Run the live tracker over the raw feed, from the stored cache, and return its last gauges."""
-    data = Folder(spark, data_dir)
-    state = _prepared(data, state, *CACHE_TABLES, *LIST_TABLES)
-    track(
-        spark,
-        frames=data.path_of(FEED_FRAMES),
-        responses=data.path_of(PROFILE_RESPONSES),
-        state=state,
-        output=output_folder(spark, output),
-    ).awaitTermination()
-    return scrape(Store(spark, state))
+    return _tracked(Folder(spark, data_dir), state, output, fetcher=None)
+
+
+def track_with_fetcher(
+    spark: SparkSession, data_dir: str, state: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Run the live tracker, requesting due ids in batches and caching answers as they land."""
+    return _tracked(Folder(spark, data_dir), state, output, Fetcher())
 
 
 def rebuild_metrics_from_raw(
@@ -95,6 +94,21 @@ def restart_tracker(spark: SparkSession, data_dir: str, state: str | None = None
     )
 
 
+def _tracked(
+    data: Folder, state: str | None, output: str | None, fetcher: Fetcher | None
+) -> DataFrame:
+    state = _prepared(data, state, *CACHE_TABLES, *LIST_TABLES)
+    track(
+        data.spark,
+        frames=data.path_of(FEED_FRAMES),
+        responses=data.path_of(PROFILE_RESPONSES),
+        state=state,
+        output=output_folder(data.spark, output),
+        fetcher=fetcher,
+    ).awaitTermination()
+    return scrape(Store(data.spark, state))
+
+
 def _prepared(data: Folder, state: str | None, *tables: Table) -> str:
     """Set up a store with the folder's `tables` and return its location."""
     store = open_store(data.spark, data.path, state)

@@ -82,6 +82,7 @@ class Keys:
 class _Entry:
     """A table in the manifest: folders of `rows`, overlaid with `updates`, both oldest first."""
 
+    key: list[str]
     schema: dict
     rows: list[str] = field(default_factory=list)
     updates: list[str] = field(default_factory=list)
@@ -113,6 +114,13 @@ class Store:
         self._made: set[str] = set()
         self._in_use: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
 
+    def tables(self) -> dict[str, Table]:
+        """Return the tables that the store holds, by name."""
+        return {
+            name: Table(name, tuple(entry.key), StructType.fromJson(entry.schema))
+            for name, entry in self._entries.items()
+        }
+
     def holds(self, table: Table) -> bool:
         return table.name in self._entries
 
@@ -156,7 +164,7 @@ class Store:
 
     def _entry(self, table: Table) -> _Entry:
         """Return the table's part of the manifest, after checking the schema recorded there."""
-        entry = self._entries.get(table.name, _Entry(table.schema.jsonValue()))
+        entry = self._entries.get(table.name, _Entry(list(table.key), table.schema.jsonValue()))
         table.check(StructType.fromJson(entry.schema))
         return entry
 
@@ -181,7 +189,7 @@ class Store:
         """Write one new folder and return the table's manifest entry with it."""
         table, rows = write.table, write.rows.to(write.table.schema)
         if isinstance(write, Replace):
-            return _Entry(entry.schema, [self._write(table, rows)])
+            return _Entry(entry.key, entry.schema, [self._write(table, rows)])
         if isinstance(write, Upsert):
             if self.holds(table) and len(entry.updates) + 1 < MERGE_EVERY:
                 return replace(entry, updates=[*entry.updates, self._write(table, rows)])

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from musterline.functions.times import HOUR, shifted
+from musterline.jobs.cache import LOOKUP_REQUESTS, insert_characters, insert_outfits
 from musterline.operators.cache import membership_rows, newer_memberships
-from musterline.operators.directory import newest_by
+from musterline.operators.directory import newest_by, version_order
 from musterline.operators.events import lookup_candidates
 from musterline.operators.lookups import (
     BATCH_SIZE,
     count_batches,
     distinct_candidates,
     due_sightings,
+    lookup_requests,
 )
 from musterline.operators.refresh import CACHE_TTL, refresh_schedule
-from musterline.sources.schemas import BIGINT, CHARACTER_OUTFIT, INT, TIMESTAMP, table
+from musterline.sources.schemas import BIGINT, CHARACTER_OUTFIT, INT, TIMESTAMP, Table, table
 from musterline.sources.scratch import materialize
 from musterline.sources.store import Append, Insert, Keys, Replace, Store, Upsert, Write
 from musterline.streaming.runner import start
@@ -30,6 +34,15 @@ REQUESTED_IDS = table(
     "requested_ids", "character_id", character_id=BIGINT, due_seq=BIGINT, batch_no=BIGINT, pos=INT
 )
 WAITING_IDS = table("waiting_ids", "character_id", character_id=BIGINT, due_seq=BIGINT)
+LAST_QUEUED = table("last_queued", "character_id", character_id=BIGINT, ingest_ts=TIMESTAMP)
+
+
+@dataclass(frozen=True)
+class Fetcher:
+    """How to ask an outside fetcher: the ids per request, and when to ask for an id again."""
+
+    batch_size: int = BATCH_SIZE
+    retry_after: timedelta = HOUR
 
 
 def follow_lookups(
@@ -71,19 +84,10 @@ def follow_requests(
 
     def writes(batch: DataFrame) -> list[Write]:
         requested = store.read(REQUESTED_IDS, Keys(batch, "character_id"))
-        waiting = store.read(WAITING_IDS)
-        queued = requested.select("character_id").union(waiting.select("character_id"))
-        joining = (
-            distinct_candidates(due_sightings(batch, memberships, ttl))
-            .join(queued, "character_id", "left_anti")
-            .select("character_id", F.col("seq").alias("due_seq"))
-        )
-        next_batch = store.read(REQUESTED_IDS).agg(F.max("batch_no") + 1).first()[0] or 0
-        queue, _ = count_batches(joining.union(waiting), size, ["due_seq"], next_batch)
-        return [
-            Append(REQUESTED_IDS, queue.where("is_full")),
-            Replace(WAITING_IDS, queue.where(~F.col("is_full"))),
-        ]
+        due = distinct_candidates(due_sightings(batch, memberships, ttl))
+        joining = due.join(requested, "character_id", "left_anti")
+        leaving, still_waiting = _dispatch(store, REQUESTED_IDS, joining, size)
+        return [Append(REQUESTED_IDS, leaving), still_waiting]
 
     return start("requests", lookup_candidates(events), store, writes, every=every)
 
@@ -100,3 +104,45 @@ def follow_memberships(
         return [Upsert(CHARACTER_OUTFIT, newer_memberships(stored, offered))]
 
     return start("memberships", newest, store, writes, every=every)
+
+
+def fetcher_writes(
+    store: Store,
+    events: DataFrame,
+    fetched: DataFrame,
+    fetcher: Fetcher,
+    ttl: timedelta = CACHE_TTL,
+) -> list[Write]:
+    """Merge newly `fetched` profiles into the cache, and request whoever the events find due."""
+    order, seen = version_order(fetched), Keys(events, "character_id")
+    offered = materialize(membership_rows(fetched, order, "valid_from"))
+    stored = store.read(CHARACTER_OUTFIT, Keys(offered, "character_id"))
+
+    # Having queued counts like a refresh that runs out when the retry is due.
+    queued = shifted("ingest_ts", fetcher.retry_after - ttl)
+    covered = (
+        offered.select("character_id", "updated")
+        .union(store.read(CHARACTER_OUTFIT, seen).select("character_id", "updated"))
+        .union(store.read(LAST_QUEUED, seen).select("character_id", queued))
+        .groupBy("character_id")
+        .agg(F.max("updated").alias("updated"))
+    )
+    due = materialize(distinct_candidates(due_sightings(events, covered, ttl)))
+    leaving, still_waiting = _dispatch(store, LOOKUP_REQUESTS, due, fetcher.batch_size)
+    return [
+        insert_characters(fetched, order),
+        insert_outfits(fetched, order),
+        Upsert(CHARACTER_OUTFIT, newer_memberships(stored, offered)),
+        Upsert(LAST_QUEUED, due),
+        Append(LOOKUP_REQUESTS, lookup_requests(leaving)),
+        still_waiting,
+    ]
+
+
+def _dispatch(store: Store, sent: Table, joining: DataFrame, size: int) -> tuple[DataFrame, Write]:
+    """Let ids join the queue. Return the full batches that follow those `sent`, and the rest."""
+    waiting = store.read(WAITING_IDS)
+    newcomers = joining.join(waiting, "character_id", "left_anti").select("character_id", "seq")
+    next_batch = store.read(sent).agg(F.max("batch_no") + 1).first()[0] or 0
+    queue, _ = count_batches(waiting.union(newcomers), size, ["due_seq"], next_batch)
+    return queue.where("is_full"), Replace(WAITING_IDS, queue.where(~F.col("is_full")))

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterline.jobs.cache import profile_fanout
+from musterline.jobs.cache import refresh_writes
 from musterline.jobs.ingest import sift_responses
 from musterline.jobs.state import set_up
 from musterline.jobs.tracker import publish_gauges
 from musterline.operators.events import Subscription, subscription_filter
 from musterline.operators.frames import accepted_events, classify_frames, rejected_frames
 from musterline.operators.presence import apply_presence, newer_presence, presence
-from musterline.operators.refresh import CACHE_TTL, refresh_schedule
+from musterline.operators.refresh import CACHE_TTL
 from musterline.sources.schemas import (
     CHARACTER_OUTFIT,
     LIST_TABLES,
@@ -29,6 +29,7 @@ from musterline.sources.scratch import materialize
 from musterline.sources.store import Insert, Keys, Replace, Store, Upsert, Write
 from musterline.sources.tables import empty_table, frame_source, profile_source
 from musterline.sources.text import Publisher
+from musterline.streaming.cache import Fetcher, fetcher_writes
 from musterline.streaming.runner import has_run, start
 
 _JOB = "tracker"
@@ -44,6 +45,7 @@ def track(
     fmt: str = "parquet",
     ttl: timedelta = CACHE_TTL,
     subscription: Subscription = Subscription(),
+    fetcher: Fetcher | None = None,
     forget_presence: bool = False,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -53,6 +55,10 @@ def track(
     Frames should land in `seq` order. Each micro-batch commits presence, the cache and both
     quarantines as one version of the store, and then publishes that version's gauges.
 
+    By default the responses are a copy of the directory, which a due event consults as of its own
+    time. With a `fetcher` they are answers: due ids are appended to `lookup_requests` in full
+    batches, and each response enters the cache when it lands.
+
     The first start empties presence and keeps the cache. A later one resumes with everything,
     unless `forget_presence` is set because frames were lost in between.
     """
@@ -76,13 +82,16 @@ def track(
             batch.where(F.col("response_id").isNotNull()).select(PROFILE_RESPONSES.schema.names)
         )
         seen = Keys(events, "character_id")
-        directory = new_profiles.unionByName(store.read(PROFILES, seen))
-        lookups = refresh_schedule(events, directory, store.read(CHARACTER_OUTFIT, seen), ttl)
+        if fetcher:
+            cache = fetcher_writes(store, events, new_profiles, fetcher, ttl)
+        else:
+            directory = new_profiles.unionByName(store.read(PROFILES, seen))
+            cache = refresh_writes(store.read(CHARACTER_OUTFIT, seen), events, directory, ttl)
         changed = materialize(newer_presence(store.read(PRESENCE, seen), presence(events)))
         return [
             Upsert(PRESENCE, changed),
             Replace(ONLINE_PLAYERS, apply_presence(store.read(ONLINE_PLAYERS), changed)),
-            *profile_fanout(materialize(lookups)),
+            *cache,
             Insert(PROFILES, new_profiles),
             Insert(REJECTED_FRAMES, rejected_frames(batch)),
             *quarantine,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -11,9 +12,10 @@ from hypothesis import strategies as st
 
 from musterline.operators.lookups import fresh_memberships
 from musterline.operators.refresh import CACHE_TTL, refresh_schedule
-from musterline.operators.renewals import drop_certain_hits
+from musterline.operators.renewals import possible_renewals
 from musterline.operators.skew import DEFAULT_GROUP_ROWS, split_limit
 from musterline.sources.schemas import CHARACTER_OUTFIT, PLAYER_EVENTS, PROFILE_VERSIONS
+from musterline.sources.scratch import materialize
 from tests.support import at, event, frame, rows, script, version
 
 
@@ -104,7 +106,7 @@ def thinned(spark, times, lifetime):
     events = spark.createDataFrame(enumerate(times), "seq long, at long").selectExpr(
         "1L AS character_id", "*"
     )
-    return {seq for (seq,) in rows(drop_certain_hits(events, lifetime), "seq")}
+    return {seq for (seq,) in rows(possible_renewals(events, lifetime), "seq")}
 
 
 @pytest.mark.usefixtures("tiny_groups")
@@ -126,3 +128,12 @@ def test_thinning_leaves_no_more_than_a_task_should_hold(spark):
     kept = thinned(spark, times, 100_000)
     assert set(renewals_by_hand(times, 100_000)) <= kept
     assert len(kept) <= DEFAULT_GROUP_ROWS < len(times)
+
+
+def test_a_history_of_many_lifetimes_takes_few_passes(spark):
+    events = spark.range(2_000_000).selectExpr(
+        "1L AS character_id", "id AS seq", "id * 1000 + pmod(hash(id), 1000) AS at"
+    )
+    with patch("musterline.operators.renewals.materialize", wraps=materialize) as written:
+        assert possible_renewals(events, lifetime=4_000_000).count() <= DEFAULT_GROUP_ROWS
+    assert written.call_count <= 6

@@ -94,7 +94,10 @@ def test_a_join_around_heavy_keys_equals_a_plain_join(spark, how):
     assert rows(lookup_join(facts, table, "key", how)) == rows(facts.join(table, "key", how))
 
 
-def test_numbering_runs_through_all_partitions(spark):
+@pytest.mark.parametrize("offsets_as_table", [False, True])
+def test_numbering_runs_through_all_partitions(spark, monkeypatch, offsets_as_table):
+    if offsets_as_table:
+        monkeypatch.setattr("musterline.operators.timeline._LONGEST_LITERAL", 0)
     size = 500_000
     data = spark.range(size).selectExpr(f"id * 7919 % {size} AS place", "md5(string(id)) AS filler")
     result, count = numbered(data, ["place"], "number", start=1)

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from musterline.cli import main
+from musterline.jobs.cache import LOOKUP_REQUESTS
 from musterline.plans.history import export_gauge_backfill
 from musterline.sources.schemas import (
     CHARACTER_NAMES,
@@ -19,8 +20,10 @@ from musterline.sources.schemas import (
     VOIDED_RESPONSES,
 )
 from musterline.sources.store import Store
+from musterline.streaming.cache import Fetcher
+from musterline.streaming.tracker import track
 from tests.awkward import awkward_tables
-from tests.support import MONDAY, assert_as_stated, land, published, rows, script, write_folder
+from tests.support import MONDAY, assert_as_stated, at, land, published, rows, script, write_folder
 
 # Made-up characters: id, faction, world, and the outfit's id, alias, name and leader.
 CHARACTERS = [
@@ -113,6 +116,36 @@ def test_only_a_first_or_forgetful_start_empties_presence(spark, tmp_path, locat
     )
 
 
+def test_due_ids_go_to_the_fetcher_and_count_once_answered(spark, tmp_path):
+    def requests_after(events, first_seq, answered=(), hour=0):
+        body = json.dumps({"character_list": [record(*CHARACTERS[who - 1]) for who in answered]})
+        track(
+            spark,
+            frames=land(tmp_path, FEED_FRAMES, frames(events, first_seq)),
+            responses=land(tmp_path, PROFILE_RESPONSES, [(first_seq, at(hour), body)]),
+            state=str(tmp_path / "state"),
+            output=str(tmp_path / "output"),
+            fetcher=Fetcher(batch_size=2),
+        ).awaitTermination()
+        sent = Store(spark, str(tmp_path / "state")).read(LOOKUP_REQUESTS)
+        return [ids for _, ids in rows(sent, "batch_no", "character_ids")]
+
+    assert requests_after("+1@0 +1@0 +9@0 +2@0", 10) == ["1,9"]
+    assert "Miller" not in published(tmp_path / "output")
+    # 1 is answered, 2 is still waiting, and it is too early to ask for the unknown 9 again.
+    assert requests_after("?9@0.5 ?1@3 ?2@3", 20, answered=[1]) == ["1,9"]
+    assert published(tmp_path / "output").endswith('server="Miller"} 1\n')
+    assert requests_after("?9@4 ?1@47 +3@47 ?1@48", 30) == ["1,9", "2,9", "3,1"]
+
+
+def test_a_stored_table_can_be_shown(tmp_path, locations, capsys):
+    main(["setup", locations[2]])
+    main(["table", "world_names", locations[2]])
+    assert "Miller" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="1"):
+        main(["table", "nothing", locations[2]])
+
+
 def test_an_empty_state_is_scraped_as_the_headers(spark, tmp_path, locations):
     main(["setup", locations[2]])
     main(["scrape", *locations[2:]])
