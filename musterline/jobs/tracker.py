@@ -74,8 +74,8 @@ def carry_across_restart(
     is_later = started_at.isNull() | F.coalesce(F.col("seq") >= F.lit(resumes_at), F.lit(False))
 
     def advance(target: Store, part: DataFrame, states: DataFrame) -> None:
-        online = Replace(ONLINE_PLAYERS, online_set(states))
-        target.commit([online, *refresh_writes(target.read(CHARACTER_OUTFIT), part, profiles, ttl)])
+        cache = refresh_writes(target.read(CHARACTER_OUTFIT), part, profiles, ttl)
+        target.commit([*presence_writes(states), *cache])
 
     earlier, later = events.where(~is_later), events.where(is_later)
     advance(store, earlier, presence(earlier))
@@ -96,8 +96,8 @@ def rebuild(
 ) -> DataFrame:
     """Rebuild presence and the cache at `state` from nothing but the raw archives.
 
-    Only the store's faction and world lists are kept. The gauge document is published under
-    `output` and returned.
+    The store's faction and world lists are kept, and its quarantines added to. The gauge document
+    is published under `output` and returned.
     """
     raw_frames = frame_source(spark, frames, fmt=fmt)
     raw_responses = profile_source(spark, responses, fmt=fmt)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -187,6 +188,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_sets_its_own():
+    context = Mock(master="local[2]", getCheckpointDir=Mock(side_effect=[None, "file:/own"]))
+    assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)) == "file:/own"
+    context.setCheckpointDir.assert_called_once()
+
+
 @pytest.mark.parametrize(
     "name",
     [
