@@ -44,7 +44,10 @@ def sift_responses(responses: DataFrame) -> tuple[DataFrame, list[Write]]:
 def ingest_frames(store: Store, frames: DataFrame) -> None:
     """Add the frames' events to `player_events` and the undecodable ones to `rejected_frames`."""
     events, quarantine = sift_frames(frames)
-    store.commit([Insert(PLAYER_EVENTS, events.distinct()), *quarantine])
+    # Sorted files compress better, and let scans of a range of arrivals skip the other pages.
+    store.commit(
+        [Insert(PLAYER_EVENTS, events.distinct().sortWithinPartitions("seq")), *quarantine]
+    )
 
 
 @scratch_scope()

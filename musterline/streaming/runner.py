@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,8 @@ _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# The settings are lent to a session that other threads may be starting queries on.
+_STARTING = Lock()
 
 
 def start(
@@ -52,7 +55,7 @@ def start(
                 publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(store.spark):
+    with _STARTING, _state_on_disk(store.spark):
         return (
             rows.writeStream.outputMode("update")
             .foreachBatch(commit)

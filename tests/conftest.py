@@ -9,8 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from musterline.operators.skew import GROUP_ROWS_SETTING
 from musterline.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import TINY_GROUP
 
 # Products of tables, Python in the executors, and a window without partitioning columns.
 UNSCALABLE = re.compile(
@@ -44,14 +43,14 @@ def data_root() -> Path:
 @pytest.fixture
 def tiny_groups(spark):
     """Make every key with more than a dozen rows heavy, so that small inputs get split."""
-    spark.conf.set(GROUP_ROWS_SETTING, "12")
+    spark.conf.set(GROUP_ROWS_SETTING, TINY_GROUP)
     yield
     spark.conf.unset(GROUP_ROWS_SETTING)
 
 
-@pytest.fixture
-def scalable_plans(monkeypatch):
-    """Check the plan of everything that the test writes or fetches for what cannot scale."""
+@pytest.fixture(scope="module")
+def scalable_plans():
+    """Check the plan of everything that is written or fetched for what cannot scale."""
 
     def checked(action):
         def run(rows):
@@ -61,5 +60,7 @@ def scalable_plans(monkeypatch):
 
         return run
 
-    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
-    monkeypatch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+        patch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))
+        yield

@@ -29,6 +29,7 @@ INPUT_TABLES = (
     *schemas.STATE_TABLES,
 )
 MONDAY = datetime(2025, 3, 3, tzinfo=UTC)
+TINY_GROUP = 12
 
 _EVENT_NAMES = {"+": LOGIN, "-": LOGOUT, "?": "ZoneEntered"}
 
@@ -90,7 +91,7 @@ def land(folder: Path, table: Table, records: Iterable[Sequence]) -> str:
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Return a result as sorted tuples, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _fetched(result)
     values = [table[name].to_pylist() for name in columns or table.column_names]
     return sorted(zip(*values), key=_sort_key)
 
@@ -112,9 +113,9 @@ def query(data_dir: str | Path, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_as_stated(result: DataFrame, name: str, data_dir: str | Path) -> None:
+def assert_as_stated(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
     """Compare a result with the SQL statement `name`: columns, types and rows."""
-    actual, expected = result.toArrow(), query(data_dir, sql.statement(name))
+    actual, expected = _fetched(result), query(data_dir, sql.statement(name))
     assert _columns(actual) == _columns(expected)
     got, wanted = rows(actual), rows(expected)
     for left, right in zip(got, wanted):
@@ -122,6 +123,10 @@ def assert_as_stated(result: DataFrame, name: str, data_dir: str | Path) -> None
     assert len(got) == len(wanted)
 
 
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -2,42 +2,52 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from musterline.operators.skew import GROUP_ROWS_SETTING
 from musterline.plans import sql
 from musterline.plans.catalog import QUERIES
 from tests.awkward import awkward_tables
-from tests.support import assert_as_stated, write_folder
-
-pytestmark = pytest.mark.usefixtures("scalable_plans")
+from tests.support import TINY_GROUP, assert_as_stated, write_folder
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+def folders(data_root, tmp_path_factory) -> dict[str, str]:
+    return {
+        "recorded": str(data_root / "sf0.01"),
+        "awkward": write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
+        "empty": write_folder(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_folder(tmp_path_factory.mktemp("empty"), {})
+def results(request, spark, folders, scalable_plans):
+    """Start the selected queries a few at a time, since each alone leaves most cores idle.
 
+    On the awkward tables every key with more than a few rows is split as a heavy one.
+    """
+    splitting = spark.newSession()
+    splitting.conf.set(GROUP_ROWS_SETTING, TINY_GROUP)
 
-@pytest.mark.parametrize("name", sql.names())
-def test_recorded_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_as_stated(QUERIES[name](spark, data_dir), name, data_dir)
+    def run(name, tables):
+        return QUERIES[name](splitting if tables == "awkward" else spark, folders[tables]).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("tiny_groups")
 @pytest.mark.parametrize("name", sql.names())
-def test_awkward_tables_with_heavy_keys_split(spark, awkward_dir, name):
-    assert_as_stated(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+@pytest.mark.parametrize("tables", ["recorded", "awkward", "empty"])
+def test_a_query_returns_what_its_sql_states(results, folders, name, tables):
+    assert_as_stated(results[name, tables].result(), name, folders[tables])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in sql.names():
-        assert_as_stated(result, name, empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - sql.names()))
+@pytest.mark.parametrize("tables", ["empty"])
+def test_any_other_query_returns_nothing_from_nothing(results, name, tables):
+    assert len(results[name, tables].result()) == 0

@@ -16,7 +16,7 @@ from musterline.operators.renewals import possible_renewals
 from musterline.operators.skew import DEFAULT_GROUP_ROWS, split_limit
 from musterline.sources.schemas import CHARACTER_OUTFIT, PLAYER_EVENTS, PROFILE_VERSIONS
 from musterline.sources.scratch import materialize
-from tests.support import at, event, frame, rows, script, version
+from tests.support import TINY_GROUP, at, event, frame, rows, script, version
 
 
 def schedule(spark, events, versions, memberships=(), ttl=CACHE_TTL):
@@ -120,7 +120,7 @@ def test_thinning_a_heavy_character_keeps_every_renewal(spark, pauses, jitter):
         times.append(now + chance.randint(-jitter, jitter))
     renewals, kept = set(renewals_by_hand(times, 5000)), thinned(spark, times, 5000)
     assert renewals <= kept
-    assert len(kept) <= max(12, len(renewals))
+    assert len(kept) <= max(TINY_GROUP, len(renewals))
 
 
 def test_thinning_leaves_no_more_than_a_task_should_hold(spark):
