@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterline.functions.exposition import OUTFIT_GAUGE, POPULATION_GAUGE
+from musterline.functions.exposition import OUTFIT_GAUGE, POPULATION_GAUGE, label
 from musterline.operators.directory import NO_OUTFIT, affiliated_memberships, newest_by
 from musterline.operators.skew import HeavyKeys
 from musterline.sources.schemas import (
@@ -91,6 +91,20 @@ def cache_drift(characters: DataFrame, memberships: DataFrame, profiles: DataFra
     )
 
 
+def renamed_outfits(outfits: DataFrame, profiles: DataFrame) -> DataFrame:
+    """List the stored outfits whose alias or name differs from the directory's newest mention."""
+    latest = newest_by(
+        affiliated_memberships(profiles), "outfit_id", ["outfit_alias", "outfit_name"]
+    ).toDF("outfit_id", "latest_alias", "latest_name")
+    shown = outfits.select(
+        F.col("id").alias("outfit_id"),
+        label("alias").alias("stored_alias"),
+        label("name").alias("stored_name"),
+    )
+    differs = "stored_alias <> latest_alias OR stored_name <> latest_name"
+    return shown.join(latest, "outfit_id").where(differs)
+
+
 def label_collisions(labels: DataFrame) -> DataFrame:
     """List the outfits, out of `outfit_labels`, that the gauge merges with at least one other."""
     hashed = labels.withColumn("series", F.xxhash64(*OUTFIT_GAUGE.labels))

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterline.functions.times import floor_div, shifted
+from musterline.functions.times import WIDE, floor_div, shifted, to_seconds
 from musterline.operators.directory import known_from, resolve_profiles
 from musterline.operators.events import lookup_candidates
 from musterline.operators.refresh import CACHE_TTL
@@ -113,6 +113,36 @@ def lookup_requests(batches: DataFrame) -> DataFrame:
     )
 
 
+def compare_batch_sizes(
+    queue: DataFrame, sizes: Sequence[int] = (10, BATCH_SIZE, 160)
+) -> DataFrame:
+    """Weigh the `calls` that each batch size needs against how long the queued ids wait for theirs.
+
+    A batch leaves at the latest `ingest_ts` in it. Ids in an unfilled batch are `left_waiting`.
+    """
+    places, _ = numbered(queue, ["seq"], "place")
+    size, ids, at = F.col("batch_size"), F.col("ids"), F.unix_micros("ingest_ts")
+    batches = (
+        places.withColumn("batch_size", F.explode(F.lit(list(sizes))))
+        .groupBy(size, F.col("place") - F.col("place") % size)
+        .agg(
+            F.count("*").alias("ids"),
+            (F.max(at).cast(WIDE) * size - F.sum(at.cast(WIDE))).alias("waited"),
+            (F.max(at) - F.min(at)).alias("longest"),
+        )
+    )
+
+    def if_sent(microseconds: str) -> Column:
+        return F.when(ids == size, to_seconds(F.col(microseconds)))
+
+    return batches.groupBy(size).agg(
+        F.count_if(ids == size).alias("calls"),
+        F.sum(ids % size).alias("left_waiting"),
+        (F.avg(if_sent("waited")) / size).alias("avg_wait_seconds"),
+        F.max(if_sent("longest")).alias("max_wait_seconds"),
+    )
+
+
 def call_outcome() -> Column:
     """Classify a call as `ok`, `dropped` (a reset connection) or `fatal` (any other error)."""
     error = F.col("error_text")

@@ -100,6 +100,12 @@ def cache_ttl_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.compare_lifetimes(*load(spark, data_dir, PLAYER_EVENTS, PROFILE_VERSIONS))
 
 
+def batch_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh the number of directory calls against the time that due ids wait, by batch size."""
+    due = lookups.due_sightings(*load(spark, data_dir, PLAYER_EVENTS, CHARACTER_OUTFIT))
+    return lookups.compare_batch_sizes(lookups.distinct_candidates(due))
+
+
 def cache_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cached names, factions, worlds and memberships that the directory has changed."""
     return cache_audit.cache_drift(

@@ -87,6 +87,11 @@ def outfit_label_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cache_audit.label_collisions(labels)
 
 
+def renamed_outfits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the outfits that the gauge still shows under a name that they have given up."""
+    return cache_audit.renamed_outfits(*load(spark, data_dir, OUTFIT_NAMES, PROFILE_VERSIONS))
+
+
 def outfit_home_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the faction and world that each outfit took from its first member against the rest."""
     return cache_audit.outfit_homes(

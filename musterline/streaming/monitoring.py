@@ -79,8 +79,10 @@ def follow_login_rate(
         return [_accumulated(store, LOGIN_RATE, counts, logins=F.sum, logouts=F.sum)]
 
     sent_at = F.timestamp_seconds(sender_seconds(F.col("event_time"))).alias("sent_at")
-    changes = presence_changes(events, "world_id", sent_at).where(
-        F.abs(micros_between("sent_at", "ingest_ts")) <= micros(clock_tolerance)
+    changes = (
+        presence_changes(events, "world_id", sent_at)
+        .where(F.abs(micros_between("sent_at", "ingest_ts")) <= micros(clock_tolerance))
+        .drop("character_id")
     )
     return start("login_rate", _once(changes, remember), store, writes, every=every)
 
