@@ -100,6 +100,12 @@ def _table(options: Namespace) -> None:
     _deliver(store.read(tables[options.name]), options)
 
 
+def _superseded(options: Namespace) -> None:
+    """Print the folders of the state that its current version no longer uses."""
+    for folder in Store(build_session(), options.state).superseded():
+        print(folder)
+
+
 def _list(options: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
@@ -158,5 +164,6 @@ def _parser() -> ArgumentParser:
     for sub in (query, stored):
         sub.add_argument("--save", help="a new folder for the result, as Parquet")
 
+    command("superseded", _superseded, "state")
     command("list", _list)
     return parser

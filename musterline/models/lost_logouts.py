@@ -56,14 +56,16 @@ def estimate_logouts(
         .withColumn("usual_seconds", F.exp(centre))
         .where(ended_within(F.col("seconds")) > 1 - loss_rate)
     )
-    by_outage, by_recovery = (
-        ended_within(F.least(seconds_between("start_ts", edge), "seconds"))
-        for edge in ("lost_at", "back_at")
-    )
+    chances = {
+        name: ended_within(F.least(seconds_between("start_ts", edge), "seconds"))
+        for name, edge in (("by_outage", "lost_at"), ("by_recovery", "back_at"))
+    }
+    lost = _with_next_outage(lost, service_log).withColumns(chances)
+    by_outage, by_recovery = map(F.col, chances)
     in_outage = by_recovery - by_outage > loss_rate
     rank = F.when(in_outage, (by_outage + by_recovery) / 2).otherwise(0.5)
     length = usual * F.pow(rank / (1 - rank), spread)
-    return _with_next_outage(lost, service_log).select(
+    return lost.select(
         "login_seq",
         "character_id",
         "world_id",

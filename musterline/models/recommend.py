@@ -31,6 +31,7 @@ def recommend_outfits(events: DataFrame, profiles: DataFrame, places: int = 3) -
     )
     scores = materialize(_scores(characters, profiles))
     totals = scores.groupBy(*_AUDIENCE).agg(F.sum("score").alias("total"))
+    # Spark keeps only each partition's leaders before it shuffles for this window.
     place = F.row_number().over(
         Window.partitionBy(*_AUDIENCE).orderBy(F.desc("score"), "outfit_id")
     )
@@ -62,7 +63,7 @@ def _prime_times(events: DataFrame) -> DataFrame:
 
 
 def _scores(characters: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Score every outfit for each audience that it has members in the home of."""
+    """Score each outfit per time of day, for every faction and world where it has members."""
     chapter = [*_HOME, "outfit_id"]
     joins = (
         affiliated_memberships(profiles)

@@ -47,14 +47,9 @@ def rolling_active_characters(events: DataFrame, windows: Sequence[int] = (1, 7,
     return (
         count_covering(visits, ["world_id", "measure"], "day", "characters")
         .groupBy("world_id", day_date(day).alias("day"))
-        .agg(
-            *[
-                F.sum(
-                    F.when(F.col("measure") == name, F.col("characters")).otherwise(0)
-                ).alias(name)
-                for name in last_days
-            ]
-        )
+        .pivot("measure", list(last_days))
+        .sum("characters")
+        .fillna(0)
     )
 
 

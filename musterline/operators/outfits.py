@@ -158,6 +158,7 @@ def top_outfits(sessions: DataFrame, profiles: DataFrame, places: int = 10) -> D
         closed, profiles, ["outfit_id"], at="start_ts", identity=["login_seq"]
     )
     league = ["week_start", "world_id"]
+    # Spark keeps only each partition's leaders before it shuffles for this window.
     place = F.row_number().over(Window.partitionBy(*league).orderBy(F.desc("played"), "outfit_id"))
     return (
         affiliated_memberships(members)

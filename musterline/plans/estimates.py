@@ -77,7 +77,7 @@ def missed_logout_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each world's online count at every past scrape with and without the estimated ghosts."""
     events, log = load(spark, data_dir, PLAYER_EVENTS, SERVICE_LOG)
     stints = materialize(login_stints(events))
-    lost = lost_logouts.estimate_logouts(stints, log)
+    lost = materialize(lost_logouts.estimate_logouts(stints, log))
     return lost_logouts.repaired_counts(stints, lost, scrape_instants(log))
 
 

@@ -25,11 +25,14 @@ class Location:
     def is_file(self) -> bool:
         return self._system.getFileStatus(self._path).isFile()
 
+    def names(self) -> list[str]:
+        """Return the sorted names inside this folder, none if it does not exist."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def last_number(self) -> int:
         """Return the highest number that names something in this folder, 0 if there is none."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        names = [entry.getPath().getName() for entry in entries]
-        return max((int(name) for name in names if name.isdecimal()), default=0)
+        return max((int(name) for name in self.names() if name.isdecimal()), default=0)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

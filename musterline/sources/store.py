@@ -162,6 +162,22 @@ class Store:
         self.version, self._entries, self._marks = self.version + 1, entries, marks
         self._remove_superseded()
 
+    def superseded(self) -> list[str]:
+        """List the older folders that this version does not use, such as earlier runs leave.
+
+        Folders of later versions, which a writer may be working on, are not listed.
+        """
+        folders = {
+            f"tables/{name}/{folder}"
+            for name in (self._root / "tables").names()
+            for folder in (self._root / f"tables/{name}").names()
+            if (number := folder.partition("-")[0]).isdecimal() and int(number) <= self.version
+        }
+        return [f"{self.path}/{folder}" for folder in sorted(folders - self._folders())]
+
+    def _folders(self) -> set[str]:
+        return {name for entry in self._entries.values() for name in entry.rows + entry.updates}
+
     def _entry(self, table: Table) -> _Entry:
         """Return the table's part of the manifest, after checking the schema recorded there."""
         entry = self._entries.get(table.name, _Entry(list(table.key), table.schema.jsonValue()))
@@ -213,11 +229,8 @@ class Store:
 
     def _remove_superseded(self) -> None:
         """Remove what this object wrote itself and no recent version uses any longer."""
-        current = {_manifest_name(self.version)}
-        self._made |= current
-        for entry in self._entries.values():
-            current.update(entry.rows, entry.updates)
-        self._in_use.append(current)
+        self._made.add(_manifest_name(self.version))
+        self._in_use.append({_manifest_name(self.version), *self._folders()})
         for name in self._made.difference(*self._in_use):
             (self._root / name).remove()
             self._made.remove(name)

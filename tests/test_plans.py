@@ -49,6 +49,11 @@ def test_each_history_is_folded_once(spark, data_root, capsys, name):
     assert plan.count("aggregate(history") == 1
 
 
+def test_a_ranking_is_trimmed_before_its_shuffle(spark, data_root, capsys):
+    plan = plan_of(QUERIES["top_outfits_by_playtime"](spark, str(data_root / "sf0.001")), capsys)
+    assert "row_number(), 10, Partial" in plan
+
+
 @pytest.mark.usefixtures("scalable_plans")
 def test_the_plan_check_notices_what_cannot_scale(spark):
     numbers = spark.range(3)

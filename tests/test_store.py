@@ -66,6 +66,7 @@ def test_updates_are_merged_and_only_own_old_folders_removed(spark, tmp_path):
     assert rows(store.read(WORLD_NAMES)) == [(-1, "old"), (0, "12"), (1, "11")]
     assert set(inherited.parent.iterdir()) == {inherited, *folders_of(store.read(WORLD_NAMES))}
     assert len(folders_of(store.read(WORLD_NAMES))) == 1 + KEPT_VERSIONS
+    assert store.superseded() == [str(inherited)]
 
 
 def test_many_appends_leave_few_folders(spark, tmp_path):
@@ -94,6 +95,7 @@ def test_a_reader_keeps_its_version_and_a_second_writer_is_refused(spark, tmp_pa
     other = Store(spark, str(tmp_path))
     writer.commit([Replace(WORLD_NAMES, worlds(spark, (2, "b")))])
     assert rows(other.read(WORLD_NAMES)) == [(1, "a")]
+    assert other.superseded() == []
     with pytest.raises(FileExistsError):
         other.commit([Replace(WORLD_NAMES, worlds(spark, (3, "c")))])
     assert rows(Store(spark, str(tmp_path)).read(WORLD_NAMES)) == [(2, "b")]
