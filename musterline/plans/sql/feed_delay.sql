@@ -3,7 +3,7 @@ WITH days AS (
         count(*) FILTER (delay IS NULL) AS unusable, count(*) FILTER (delay < 0) AS early,
         count(*) FILTER (delay > 60) AS late,
         list(delay ORDER BY delay) FILTER (delay IS NOT NULL) AS delays
-    FROM (SELECT *, epoch_us(ingest_ts) // 1000000 - $sent_seconds AS delay FROM $events)
+    FROM (SELECT *, $arrival_seconds - $sent_seconds AS delay FROM $events)
     GROUP BY ALL
 )
 SELECT * EXCLUDE (delays), delays[(len(delays) + 1) // 2] AS p50_delay,

@@ -1,5 +1,5 @@
 WITH timed AS (
-    SELECT *, coalesce($sent_seconds, epoch_us(ingest_ts) // 1000000) AS own_time,
+    SELECT *, coalesce($sent_seconds, $arrival_seconds) AS own_time,
         max(own_time) OVER (PARTITION BY character_id ORDER BY seq) AS latest_so_far
     FROM $changes
 )
