@@ -122,15 +122,21 @@ def _bands(miss_probability: float) -> Column:
 
 def _signed(sets: DataFrame, bands: Column, start: Column) -> DataFrame:
     """Give a row per band, with its MinHash `key`, for the window of `features` from `start`."""
-    members = [
-        F.get("features", start + place).bitwiseAND(_HASH_MASK) for place in range(_WINDOW_FEATURES)
-    ]
+    # A short window is filled up with its first member, and an empty one gets no bands.
+    features = [F.get("features", start + i).bitwiseAND(_HASH_MASK) for i in range(_WINDOW_FEATURES)]
+    members = {
+        f"member_{i}": F.coalesce(each, features[0], F.lit(-1)) for i, each in enumerate(features)
+    }
     first, second = (
-        F.least(*[(member * F.col(multiplier)).bitwiseAND(_HASH_MASK) for member in members])
+        F.least(*[(F.col(name) * F.col(multiplier)).bitwiseAND(_HASH_MASK) for name in members])
         for multiplier in ("first", "second")
     )
-    key = F.shiftleft(first, _HASH_BITS).bitwiseOR(second)
-    return sets.select("*", F.inline(bands)).withColumn("key", key)
+    return (
+        sets.withColumns(members)
+        .select("*", F.inline(F.when(F.least(*members) >= 0, bands)))
+        # A key that may be null would be computed twice, the first time for the join's null test.
+        .withColumn("key", F.zeroifnull(F.shiftleft(first, _HASH_BITS).bitwiseOR(second)))
+    )
 
 
 def _band_index(known: DataFrame, bands: Column, min_containment: float) -> DataFrame:
