@@ -55,10 +55,20 @@ _BINS_PER_UNIT = 128
 
 @dataclass(frozen=True)
 class Ranker:
-    """The weights of the `FEATURES`, scaled so that a strength is the log-odds of being good."""
+    """The weights of the `FEATURES`, scaled so that a strength is the log-odds of being good.
+
+    `doubts` holds the mean chance of being poor that it gives to good and to poor examples.
+    """
 
     weights: tuple[float, ...]
     intercept: float
+    doubts: tuple[float, float] = (0.0, 1.0)
+
+    def poor_share(self, strengths: np.ndarray, counts: np.ndarray) -> float:
+        """Estimate the share of poor documents by where their mean doubt lies between the two."""
+        of_good, of_poor = self.doubts
+        doubt = np.average(_sigmoid(-strengths), weights=counts)
+        return (doubt - of_good) / (of_poor - of_good) if of_poor > of_good + 1e-6 else 0.0
 
     def strength(self, text: Column) -> Column:
         weights, intercept = np.array(self.weights), self.intercept
@@ -132,19 +142,19 @@ def score_quality(
     if not 0 < pass_mark < 1 or not 0 <= (reject_share or 0) <= 1:
         raise ValueError("pass_mark and reject_share must lie between 0 and 1")
     strength = ranker.strength(F.col(text))
-    cut = _quantile(documents.select(strength.alias("strength")), reject_share)
+    cut = _quantile(documents.select(strength.alias("strength")), ranker, reject_share)
     score = 1 / (1 + (1 / pass_mark - 1) * F.exp(cut - strength))
     return documents.withColumn("score", score).withColumn("accepted", F.col("score") >= pass_mark)
 
 
-def _quantile(strengths: DataFrame, share: float | None) -> float:
+def _quantile(strengths: DataFrame, ranker: Ranker, share: float | None) -> float:
     """Return the strength that has `share` of all rows below it, midway between two bins."""
     histogram = strengths.groupBy(F.floor(F.col("strength") * _BINS_PER_UNIT)).count().collect()
     if not histogram:
         return 0.0
     bins, counts = np.array(sorted(histogram), float).T
     centres = (bins + 0.5) / _BINS_PER_UNIT
-    wanted = counts @ _sigmoid(-centres) if share is None else share * counts.sum()
+    wanted = counts.sum() * (ranker.poor_share(centres, counts) if share is None else share)
     cuts = [centres[0] - 1, *(centres[:-1] + centres[1:]) / 2, centres[-1] + 1]
     return float(cuts[np.abs(np.cumsum([0, *counts]) - wanted).argmin()])
 
@@ -186,7 +196,9 @@ def _calibrated(weights: np.ndarray, good: np.ndarray, poor: np.ndarray) -> Rank
     targets = np.repeat([1 - 1 / (len(good) + 2), 1 / (len(poor) + 2)], [len(good), len(poor)])
     inputs = np.column_stack([strengths, np.ones(len(strengths))])
     slope, intercept = _logistic_fit(inputs, targets, ridge=1e-9)
-    return Ranker(tuple((slope * weights).tolist()), float(intercept))
+    of_good, of_poor = np.split(_sigmoid(-slope * strengths - intercept), [len(good)])
+    doubts = (float(of_good.mean()), float(of_poor.mean()))
+    return Ranker(tuple((slope * weights).tolist()), float(intercept), doubts)
 
 
 def _logistic_fit(inputs: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
