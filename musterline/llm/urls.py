@@ -26,6 +26,7 @@ ALLOW, BLOCK = "allow", "block"
 _COUNTRY_SUFFIX = r"(?:ac|co|com|edu|go|gov|mil|ne|net|or|org)\.[a-z]{2}"
 # The correlation of outcomes within a group. Its limits make a prior worth 1 to 99 pages.
 _CORRELATION_RANGE = (0.01, 0.5)
+_PAGES_FOR_HALF_A_VOTE = 10
 
 
 @dataclass(frozen=True)
@@ -156,7 +157,9 @@ def _shrunk(groups: DataFrame) -> DataFrame:
     # Method of moments: a beta-binomial count has the variance n p (1 - p) (1 + (n - 1) rho).
     spread = mean * (1 - mean)
     excess = (n_bad - n * mean) ** 2 / n - spread * (1 + (n - 1) * doubt)
-    estimate = F.try_divide(F.sum(excess), F.sum(spread * (n - 1) * (1 - doubt)))
+    # Large groups have about one vote each, so that the largest does not set the prior alone.
+    vote = 1 / (n + _PAGES_FOR_HALF_A_VOTE)
+    estimate = F.try_divide(F.sum(vote * excess), F.sum(vote * spread * (n - 1) * (1 - doubt)))
     lowest, highest = _CORRELATION_RANGE
     correlation = min(max(groups.where(n > 1).agg(estimate).first()[0] or 0, lowest), highest)
 
