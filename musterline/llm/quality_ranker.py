@@ -175,7 +175,7 @@ def _shares(text: bytes) -> list[float]:
         len(words) / size,
         np.count_nonzero(np.fromiter(map(len, words), int) <= 3) / n_words,
         sum(map(bytes.isupper, words)) / n_words,
-        sum(map(operator.eq, pairs, pairs[1:])) / n_words,
+        sum(map(operator.eq, words, words[1:])) / n_words,
         (len(pairs) - len(set(pairs))) / n_words,
         (len(lines) - len(set(lines))) / max(len(lines), 1),
         1 / n_words,
