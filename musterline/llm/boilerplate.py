@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterline.llm.columns import WHITE_SPACE, bind, sorted_contains
+from musterline.llm.columns import bind, sorted_contains, trimmed
 from musterline.llm.frames import attach, spare_name
 from musterline.sources.scratch import materialize
 
@@ -92,5 +92,4 @@ def _boilerplate_by_site(
 
 def _line_hash(line: Column) -> Column:
     """Hash a trimmed line; null for a blank one."""
-    trimmed = F.btrim(line, F.lit(WHITE_SPACE))
-    return bind(trimmed, lambda content: F.when(content != "", F.xxhash64(content)))
+    return bind(trimmed(line), lambda content: F.when(content != "", F.xxhash64(content)))

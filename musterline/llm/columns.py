@@ -26,6 +26,14 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def trimmed(line: Column) -> Column:
+    """Strip ASCII white space from both ends. Pass a stored or bound column."""
+    # Stripping walks the whole line, so the bytes at its ends are looked at first.
+    raw = line.cast("binary")
+    is_padded = F.least(F.substring(raw, 1, 1), F.substring(raw, -1, 1)) <= b" "
+    return F.when(is_padded, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
+
+
 def words(text: Column) -> Column:
     """Split at ASCII white space. A null text has no words."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)

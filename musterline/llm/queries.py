@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.llm.boilerplate import drop_boilerplate
-from musterline.llm.columns import WHITE_SPACE
+from musterline.llm.columns import trimmed
 from musterline.llm.decontamination import find_leaks
 from musterline.llm.licenses import scan_licenses
 from musterline.llm.mixing import mix_sources
@@ -35,8 +35,12 @@ URL_RULES = (
 )
 
 _FOLDS = 5
-_HIDDEN_HTML = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))"
-_INLINE_TAG = r"(?i)</?(?:a|b|code|em|i|small|span|strong|sub|sup|u)\b[^<>]*+>"
+# Scripts, styles, comments, and the tags that do not end a line.
+_UNSEEN = (
+    r"<(?is:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)"
+    r"|/?(?:[abiu]|code|em|small|span|strong|su[bp])(?=[\s>])[^<>]*+>)"
+)
+_RUN_OF_TAGS = r"<[/!A-Za-z][^<>]*+>(?:<[/!A-Za-z][^<>]*+>)*+"
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
@@ -147,6 +151,5 @@ def _is_held_out() -> Column:
 
 def _shown_lines(html: Column) -> Column:
     """Break HTML into lines at its block tags, without markup, scripts, styles and comments."""
-    shown = F.regexp_replace(html, f"{_HIDDEN_HTML}|{_INLINE_TAG}", "")
-    lines = F.split(shown, r"<[/!A-Za-z][^<>]*+>|\n")
-    return F.array_join(F.filter(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != ""), "\n")
+    shown = F.regexp_replace(F.regexp_replace(html, _UNSEEN, ""), _RUN_OF_TAGS, "\n")
+    return F.array_join(F.filter(F.split(shown, "\n"), lambda line: trimmed(line) != ""), "\n")
