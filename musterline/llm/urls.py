@@ -11,6 +11,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,10 @@ ALLOW, BLOCK = "allow", "block"
 _COUNTRY_SUFFIX = r"(?:ac|co|com|edu|go|gov|mil|ne|net|or|org)\.[a-z]{2}"
 # The correlation of outcomes within a group. Its limits make a prior worth 1 to 99 pages.
 _CORRELATION_RANGE = (0.01, 0.5)
-_PAGES_FOR_HALF_A_VOTE = 10
+# However many labelled pages a group has, they weigh less than this many for its relatives.
+_MOST_SAY = 20
+_LEAST_SHAPE = 0.3
+_LEVELS = ("web", "suffix", "domain", "host")
 
 
 @dataclass(frozen=True)
@@ -81,6 +85,8 @@ def judge_urls(
     Repeated pages are each judged, and repeated outcomes each count. Other columns pass through,
     and those with the six names are overwritten.
     """
+    if not 0.5 <= confidence < 1:
+        raise ValueError("confidence must be at least 0.5 and below 1")
     host, path = F.col("host"), F.col("path")
     located = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     seen = located.select(host, F.lit(1).alias("rows"), F.lit(None).cast("boolean").alias("bad"))
@@ -135,31 +141,39 @@ def _posteriors(sightings: DataFrame, suffixes: Sequence[str]) -> DataFrame:
         )
     )
 
-    def totals(level: str, parent: str) -> DataFrame:
-        return hosts.groupBy(F.col(level).alias("key"), F.col(parent).alias("within")).agg(
-            *[F.sum(name).alias(name) for name in ("rows", "n", "n_bad")]
-        )
-
-    known = _updated(totals("web", "web"), F.lit(1.0), F.lit(1.0))
-    for level, parent in (("suffix", "web"), ("domain", "suffix"), ("host", "domain")):
-        known = _shrunk(materialize(attach(totals(level, parent), F.col("within"), known, "parent")))
+    levels = [hosts]
+    for depth in range(len(_LEVELS) - 1, 0, -1):
+        # Decimals add up alike in any order.
+        counts = [
+            F.sum((_say() * F.col(name)).cast("decimal(38, 12)")).cast("double").alias(name)
+            for name in ("n", "n_bad")
+        ]
+        levels.insert(0, levels[0].groupBy(*_LEVELS[:depth]).agg(F.sum("rows").alias("rows"), *counts))
+
+    known = _updated(levels[0].withColumn("key", F.col("web")), F.lit(1.0), F.lit(1.0))
+    for (parent, level), groups in zip(pairwise(_LEVELS), levels[1:]):
+        groups = attach(groups.withColumn("key", F.col(level)), F.col(parent), known, "parent")
+        known = _shrunk(materialize(groups))
     return known
 
 
+def _say() -> Column:
+    """Return what each labelled page of a group counts above it, so that no group rules alone."""
+    return _MOST_SAY / (F.col("n") + _MOST_SAY)
+
+
 def _shrunk(groups: DataFrame) -> DataFrame:
     """Give each group a posterior from its own counts and what the rest of its `parent` shows."""
     n, n_bad = F.col("n"), F.col("n_bad")
     # The group's own pages are taken out of the parent, so that no label counts twice.
-    rest = F.col("parent.alpha") + F.col("parent.beta") - n
-    mean = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col("parent.alpha") - n_bad) / rest))
-    doubt = 1 / (rest + 1)
+    rest = F.col("parent.alpha") + F.col("parent.beta") - _say() * n
+    mean = (F.col("parent.alpha") - _say() * n_bad) / rest
+    mean, doubt = F.greatest(F.lit(0.0), F.least(F.lit(1.0), mean)), 1 / (rest + 1)
 
     # Method of moments: a beta-binomial count has the variance n p (1 - p) (1 + (n - 1) rho).
     spread = mean * (1 - mean)
     excess = (n_bad - n * mean) ** 2 / n - spread * (1 + (n - 1) * doubt)
-    # Large groups have about one vote each, so that the largest does not set the prior alone.
-    vote = 1 / (n + _PAGES_FOR_HALF_A_VOTE)
-    estimate = F.try_divide(F.sum(vote * excess), F.sum(vote * spread * (n - 1) * (1 - doubt)))
+    estimate = F.try_divide(F.sum(_say() * excess), F.sum(_say() * spread * (n - 1) * (1 - doubt)))
     lowest, highest = _CORRELATION_RANGE
     correlation = min(max(groups.where(n > 1).agg(estimate).first()[0] or 0, lowest), highest)
 
@@ -178,6 +192,17 @@ def _updated(groups: DataFrame, alpha: Column, beta: Column) -> DataFrame:
 
 
 def _lower_bound(alpha: Column, beta: Column, z: float) -> Column:
-    """Approximate a low quantile of a beta distribution by Wilson's formula."""
-    margin = z * F.sqrt(alpha * beta / (alpha + beta) + z * z / 4)
-    return (alpha + z * z / 2 - margin) / (alpha + beta + z * z)
+    """Approximate a low quantile of a beta distribution, `z` deviations below its middle.
+
+    Its odds are the ratio of two gamma variables, whose cube roots are nearly normal (Wilson and
+    Hilferty, 1931). That fails for tiny shapes, so `beta` is raised, which only lowers the bound.
+    """
+
+    def cube_root(shape: Column) -> tuple[Column, Column]:
+        shape = F.greatest(shape, F.lit(_LEAST_SHAPE))
+        return F.cbrt(shape) * (1 - 1 / (9 * shape)), z * z / (9 * F.cbrt(shape))
+
+    (top, top_spread), (bottom, bottom_spread) = cube_root(alpha), cube_root(beta)
+    room = F.greatest(top * top - top_spread, F.lit(0.0))
+    odds = (room / (top * bottom + F.sqrt(top_spread * bottom**2 + bottom_spread * room))) ** 3
+    return F.least(odds / (1 + odds), alpha / (alpha + beta))
