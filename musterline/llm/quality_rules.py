@@ -14,13 +14,15 @@ from statistics import median
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterline.llm.columns import WORD, bind, or_empty, shingle_hashes, word_count, words
+from musterline.llm.columns import bind, or_empty, shingle_hashes, trimmed, words
 from musterline.llm.frames import bounded_sample
 
 MIN_WORDS = 50
 PHRASE_WORDS = 3
 SYMBOL = "[#*$%&|<>]"
 
+_BULLETS = "-*•‣◦"
+
 
 @dataclass(frozen=True)
 class Estimate:
@@ -31,18 +33,20 @@ class Estimate:
     rejected: frozenset[int]
 
 
-def text_counts(text: Column) -> dict[str, Column]:
+def text_counts(text: Column, tokens: Column | None = None) -> dict[str, Column]:
     """Return the basic counts of a text. All are 0 for a null or empty one.
 
     `word_chars` counts the code points in words, `n_dup_lines` the lines with a word that equal an
     earlier line, and `n_repeat_words` the words in any three-word phrase that occurs twice or more.
+    Where all counts are needed, a column of the text's `words` as `tokens` saves splitting it again.
     """
+    tokens = words(text) if tokens is None else tokens
     counts = {
-        "n_words": word_count(text),
-        "word_chars": F.length(F.array_join(words(text), "")),
+        "n_words": F.size(tokens),
+        "word_chars": F.length(F.array_join(tokens, "")),
         "n_symbols": _occurrences(text, SYMBOL),
         "n_dup_lines": bind(_lines(text), _surplus),
-        "n_repeat_words": bind(shingle_hashes(words(text), PHRASE_WORDS), _words_in_repeats),
+        "n_repeat_words": bind(shingle_hashes(tokens, PHRASE_WORDS), _words_in_repeats),
     }
     return {name: count.cast("bigint") for name, count in counts.items()}
 
@@ -58,7 +62,10 @@ def base_rules(counts: Mapping[str, Column]) -> dict[str, Column]:
 def standard_rules(text: Column, counts: Mapping[str, Column] | None = None) -> dict[str, Column]:
     """Return the rules for prose. Pass `counts` where `text_counts` are columns already."""
     counts = counts or text_counts(text)
-    n_words = counts["n_words"]
+    n_words, spaced = counts["n_words"], F.concat(F.lit(" "), text)
+
+    def holds(*pieces: str) -> Column:
+        return F.greatest(*[text.contains(piece) for piece in pieces])
 
     def share_of_lines(pattern: str) -> Column:
         return F.try_divide(_occurrences(text, f"(?md){pattern}"), F.size(_lines(text)))
@@ -70,12 +77,12 @@ def standard_rules(text: Column, counts: Mapping[str, Column] | None = None) ->
     return base_rules(counts) | {
         "word_length": ~counts["word_chars"].between(3 * n_words, 10 * n_words),
         "symbols": counts["n_symbols"] > 0.1 * n_words,
-        "few_letters": _occurrences(text, r"(?<!\S)[^\s\p{L}]++(?!\S)") > 0.2 * n_words,
-        "shouting": _occurrences(text, r"\p{Lu}{2,}") > 0.4 * n_words,
+        "few_letters": _occurrences(spaced, r"\s(?![a-z])[^\s\p{L}]++(?!\S)") > 0.2 * n_words,
+        "shouting": _occurrences(text, r"\p{Lu}\p{Lu}+") > 0.4 * n_words,
         "repeated_lines": bind(_lines(text), repeated_share) > 0.2,
-        "bullet_lines": share_of_lines(r"^\h*+[-*•‣◦]\h") > 0.9,
-        "cut_off_lines": share_of_lines(r"(?:\.\.\.|…)\r?$") > 0.3,
-        "placeholder": or_empty(text).rlike("(?i)lorem ipsum"),
+        "bullet_lines": holds(*_BULLETS) & (share_of_lines(rf"^\h*+[{_BULLETS}]\h") > 0.9),
+        "cut_off_lines": holds("...", "…") & (share_of_lines(r"(?:\.\.\.|…)\r?$") > 0.3),
+        "placeholder": holds("psum", "PSUM") & text.rlike("(?i)lorem ipsum"),
     }
 
 
@@ -145,7 +152,7 @@ def _occurrences(text: Column, pattern: str) -> Column:
 
 
 def _lines(text: Column) -> Column:
-    return F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))
+    return F.filter(F.split(or_empty(text), "\n"), lambda line: trimmed(line) != "")
 
 
 def _surplus(values: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.llm.boilerplate import drop_boilerplate
-from musterline.llm.columns import trimmed
+from musterline.llm.columns import trimmed, words
 from musterline.llm.decontamination import find_leaks
 from musterline.llm.licenses import scan_licenses
 from musterline.llm.mixing import mix_sources
@@ -59,7 +59,8 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each document's basic counts, whether a base rule fails, and whether all rules pass."""
     (documents,) = load(spark, data_dir, DOCUMENTS)
     text = F.col("text")
-    counted = documents.withColumns(text_counts(text))
+    counted = documents.withColumn("words", words(text))
+    counted = counted.withColumns(text_counts(text, F.col("words")))
     counts = {name: F.col(name) for name in text_counts(text)}
     base_failed = F.greatest(*base_rules(counts).values())
     return apply_cascade(counted, standard_rules(text, counts)).select(
