@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Each pass is written out, which cuts the lineage."""
+"""Graph algorithms as repeated joins. Each pass is written out, and takes the place of the last."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterline.operators.skew import HeavyKeys, lookup_join
-from musterline.sources.scratch import materialize
+from musterline.sources.scratch import materialize, supersede
 
 _RANK_STEPS_PER_PASS = 12
 
@@ -38,7 +38,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
             F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
-        paths = materialize(paths.where("ended").unionByName(longer))
+        paths = supersede(paths, paths.where("ended").unionByName(longer))
     return paths
 
 
@@ -52,16 +52,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.select("high", "low"))
     while not _forms_stars(links):
         smallest = _smallest_neighbours(links).toDF("low", "smallest")
-        links = materialize(
+        links = supersede(
+            links,
             lookup_join(links, smallest, "low", "left")
             .select("high", F.coalesce("smallest", "low").alias("low"))
-            .distinct()
+            .distinct(),
         )
         other = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-        links = materialize(
+        links = supersede(
+            links,
             lookup_join(links, _smallest_neighbours(links), "high")
             .select(other.alias("high"), F.col("smallest").alias("low"))
-            .distinct()
+            .distinct(),
         )
     return links.toDF("node", "root")
 
@@ -90,15 +92,16 @@ def page_rank(
     steps = 1 if heavy else _RANK_STEPS_PER_PASS
     still_to_come = damping**steps / (1 - damping**steps)
 
-    scores, total = nodes.select("node", F.lit(1.0).alias("score")), 0.0
+    scores, total = materialize(nodes.select("node", F.lit(1.0).alias("score"))), 0.0
     while True:
+        last_pass = scores
         for _ in range(steps):
             scores = (
                 heavy.join(shares, scores)
                 .groupBy(F.col("target").alias("node"))
                 .agg((1 + F.sum(F.col("share") * F.col("score"))).alias("score"))
             )
-        scores = materialize(scores)
+        scores = supersede(last_pass, scores)
         previous, total = total, scores.agg(F.sum("score")).first()[0] or 0.0
         if (total - previous) * still_to_come <= tolerance * total:
             return scores.withColumn("score", F.try_divide("score", F.lit(total)))

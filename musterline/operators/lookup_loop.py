@@ -1,30 +1,30 @@
 """The closed lookup loop: due ids queue up, leave in full batches, and each answer resets a clock.
 
-A batch leaves when its last id arrives, and that instant becomes the refresh time of all its
-characters. When someone is due next thus depends on everybody else, which makes the loop
-sequential, but only from one cache lifetime to the next: within a single lifetime nobody who is
-refreshed can come due again. The feed is therefore worked off one lifetime at a time, each step
-being a parallel aggregation and ranking that depends on the previous step alone.
+A batch leaves when its last id arrives, and that instant becomes the refresh time of all whom the
+directory knows by then. When someone is due next thus depends on everybody else. But within one
+cache lifetime nobody who is refreshed can come due again, so the feed is worked off a lifetime at a
+time, and each of these steps runs in parallel.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterline.functions.times import period_no
+from musterline.functions.times import floor_div, period_no
 from musterline.operators.directory import known_from
 from musterline.operators.events import lookup_candidates
 from musterline.operators.lookups import BATCH_SIZE, count_batches, is_fresh
+from musterline.operators.queueing import queue_up
 from musterline.operators.refresh import CACHE_TTL
 from musterline.operators.sessions import TIME_ORDER
-from musterline.operators.skew import HeavyKeys
-from musterline.sources.scratch import materialize
+from musterline.operators.skew import HeavyKeys, group_limit
+from musterline.operators.timeline import numbered
+from musterline.sources.scratch import materialize, read_together, release
 
-_ENTRY = ("character_id", *TIME_ORDER, "known_from")
+_SIGHTING = ("place", "character_id", *TIME_ORDER, "known_from")
 
 
 def batched_lookups(
@@ -37,66 +37,75 @@ def batched_lookups(
     """Return `batch_no, pos, character_id, due_seq, due_ts, called_at` of every id that queued.
 
     Sightings count in order of `ingest_ts`, then `seq`. A character queues when their membership is
-    not fresh, and is in the queue at most once per lifetime period (counted from 1970), so an id
-    that the directory does not know is retried once per period rather than with every batch. There
-    is no timer: ids still waiting at the end have a null `called_at`.
+    not fresh, unless they are waiting already; one whom the directory does not know queues again at
+    their first sighting after the batch has left. There is no timer: ids still waiting at the end
+    have a null `called_at`.
     """
     sightings = lookup_candidates(events)
     heavy = HeavyKeys.find(sightings, "character_id")
     stored = known_from(profiles).join(memberships.drop("outfit_id"), "character_id", "full")
-    due = materialize(
-        heavy.join(sightings, stored, "left")
-        .where(~is_fresh(F.col("ingest_ts"), ttl))
-        .select(*_ENTRY, period_no("ingest_ts", ttl).alias("period")),
-        partition_by="period",
-    )
-    periods = sorted(row.period for row in due.select("period").distinct().collect())
-
-    sent: list[DataFrame] = []
-    waiting, next_batch = None, 0
-    for period in periods or [0]:
-        arrivals = due.where(F.col("period") == period).select(*_ENTRY)
-        if sent:
-            arrivals = _not_refreshed(arrivals, sent[-1], heavy, ttl).union(waiting.select(*_ENTRY))
-        queue, full_batches = count_batches(
-            _first_per_character(arrivals), size, TIME_ORDER, next_batch
-        )
-        next_batch += full_batches
-        sent.append(queue.where("is_full"))
-        waiting = queue.where(~F.col("is_full"))
-    return _with_call_times(reduce(DataFrame.union, [*sent, waiting])).select(
-        "batch_no",
-        "pos",
-        "character_id",
-        F.col("seq").alias("due_seq"),
-        F.col("ingest_ts").alias("due_ts"),
-        "called_at",
+    due, _ = numbered(_stale(sightings, stored, heavy, ttl), TIME_ORDER, "place")
+    place, block_rows = F.col("place"), group_limit(events.sparkSession)
+    periods = due.groupBy(period_no("ingest_ts", ttl)).agg(F.min(place), F.max(place)).collect()
+
+    steps: list[DataFrame] = []
+    for _, first, last in sorted(periods) or [(0, 0, 0)]:
+        arrivals = due.where(place.between(first, last)).select(*_SIGHTING)
+        if steps:
+            refreshed = _answered(steps[-1]).selectExpr("character_id", "called_at AS updated")
+            waiting = steps[-1].where(F.col("called_at").isNull()).select(*_SIGHTING)
+            arrivals = _stale(arrivals, refreshed, heavy, ttl).unionByName(waiting)
+        block = floor_div(F.greatest(place - first, F.lit(0)), block_rows)
+        arrivals = _until_known(arrivals).withColumn("block", block)
+        steps.append(_settled(arrivals, size, (last - first) // block_rows + 1, heavy))
+
+    sent = read_together(steps).where(F.col("called_at").isNotNull())
+    queued, _ = count_batches(sent.union(steps[-1].where("called_at IS NULL")), size, ["place"])
+    return queued.selectExpr(
+        "batch_no", "pos", "character_id", "seq AS due_seq", "ingest_ts AS due_ts", "called_at"
     )
 
 
-def _first_per_character(arrivals: DataFrame) -> DataFrame:
-    first = F.min(F.struct(*_ENTRY[1:]))
-    return (
-        arrivals.groupBy("character_id").agg(first.alias("first")).select("character_id", "first.*")
-    )
+def _stale(sightings: DataFrame, ages: DataFrame, heavy: HeavyKeys, ttl: timedelta) -> DataFrame:
+    aged = heavy.join(sightings, ages, "left")
+    return aged.where(~is_fresh(F.col("ingest_ts"), ttl)).drop("updated")
 
 
-def _with_call_times(batches: DataFrame) -> DataFrame:
-    filled_at = F.max("ingest_ts").over(Window.partitionBy("batch_no"))
-    return batches.withColumn("called_at", F.when(F.col("is_full"), filled_at))
+def _until_known(arrivals: DataFrame) -> DataFrame:
+    """Keep each character's distinct sightings up to the first at which they are known."""
+    unless_known = F.when(F.col("known_from") <= F.col("ingest_ts"), None).otherwise(F.col("seq"))
+    first = F.min(F.struct(*_SIGHTING)).alias("first")
+    return arrivals.groupBy("character_id", unless_known).agg(first).select("first.*")
 
 
-def _not_refreshed(
-    arrivals: DataFrame, batches: DataFrame, heavy: HeavyKeys, ttl: timedelta
-) -> DataFrame:
-    """Drop the arrivals that the answers to the previous period's `batches` still cover."""
-    refreshed = (
-        _with_call_times(batches)
-        .where(F.col("known_from") <= F.col("called_at"))
-        .select("character_id", F.col("called_at").alias("updated"))
-    )
-    return (
-        heavy.join(arrivals, refreshed, "left")
-        .where(~is_fresh(F.col("ingest_ts"), ttl))
-        .select(*_ENTRY)
-    )
+def _settled(arrivals: DataFrame, size: int, blocks: int, heavy: HeavyKeys) -> DataFrame:
+    """Queue the arrivals of one lifetime, and add `called_at`.
+
+    The few characters who become known while they wait must not join again, and across blocks that
+    shows only afterwards. Each pass is right up to the first one whom the pass before misjudged, so
+    passes are repeated until they agree on them.
+    """
+    is_known = F.coalesce(F.col("known_from") <= F.col("ingest_ts"), F.lit(False))
+    batch = Window.partitionBy(floor_div(F.col("rank"), size))
+    called_at = F.when(F.count("*").over(batch) == size, F.max("ingest_ts").over(batch))
+
+    def queued(sightings: DataFrame) -> DataFrame:
+        return materialize(queue_up(sightings, size, blocks).withColumn("called_at", called_at))
+
+    def answered_early(queue: DataFrame) -> DataFrame:
+        return _answered(queue).where(~is_known).select("character_id").distinct()
+
+    queue = queued(arrivals)
+    is_settled = blocks == 1 or answered_early(queue).isEmpty()
+    while not is_settled:
+        previous, assumed = queue, answered_early(queue)
+        marked = heavy.join(arrivals, assumed.withColumn("answered", F.lit(True)), "left")
+        queue = queued(marked.where(F.isnull("answered") | ~is_known).select(arrivals.columns))
+        votes = assumed.union(answered_early(queue)).groupBy("character_id").count()
+        is_settled = votes.where("count = 1").isEmpty()
+        release(previous)
+    return queue
+
+
+def _answered(queue: DataFrame) -> DataFrame:
+    return queue.where(F.col("known_from") <= F.col("called_at"))

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterline.sources.files import Location
 
 _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
+_locations: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +34,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/musterline/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage in a way that outlives lost executors, lets several consumers share one
@@ -41,11 +43,31 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     copy = Location(spark, new_folder(spark, "scratch"))
-    rows.write.parquet(copy.uri, partitionBy=partition_by)
+    rows.write.parquet(copy.uri)
     copy.remove_at_exit()
     if (made := _scope.get()) is not None:
         made.append(copy)
-    return spark.read.schema(rows.schema).parquet(copy.uri)
+    table = spark.read.schema(rows.schema).parquet(copy.uri)
+    _locations[table] = copy
+    return table
+
+
+def read_together(tables: Sequence[DataFrame]) -> DataFrame:
+    """Read results of `materialize` that have one schema in a single scan."""
+    reader = tables[0].sparkSession.read.schema(tables[0].schema)
+    return reader.parquet(*[_locations[table].uri for table in tables])
+
+
+def release(table: DataFrame) -> None:
+    """Remove a result of `materialize` that nothing will read again."""
+    _locations.pop(table).remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop, and release the last one, `table`."""
+    successor = materialize(rows)
+    release(table)
+    return successor
 
 
 @contextmanager

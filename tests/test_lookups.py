@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from musterline.jobs import cache
@@ -68,21 +71,21 @@ def test_strict_mode_stops_at_a_fatal_call_before_writing(spark, tmp_path):
 def loop_by_hand(tables, size):
     """Run the closed loop one event at a time. Returns its log and the three cached tables."""
     names, memberships, outfits = ({row[0]: row for row in tables[table]} for table in CACHE_TABLES)
-    log, queue, queued_in = [], [], {}
+    log, queue = [], []
     sightings = {(ts, seq, who) for seq, ts, who, *_ in tables[PLAYER_EVENTS] if who}
-    versions = sorted(tables[PROFILE_VERSIONS], key=lambda row: (row[2], row[0]))
+    versions = defaultdict(list)
+    for row in sorted(tables[PROFILE_VERSIONS], key=lambda row: (row[2], row[0])):
+        versions[row[1]].append(row)
     for ts, seq, who in sorted(sightings):
-        period = ts.timestamp() // CACHE_TTL.total_seconds()
         updated = memberships.get(who, [None])[-1]
         is_waiting = any(who == waiting for waiting, _ in queue)
-        if is_waiting or queued_in.get(who) == period or (updated and updated > ts - CACHE_TTL):
+        if is_waiting or (updated and updated > ts - CACHE_TTL):
             continue
         queue.append((who, seq))
         if len(queue) < size:
             continue
         for member, due_seq in queue:
-            queued_in[member] = period
-            valid = [row for row in versions if row[1] == member and row[2] <= ts]
+            valid = [row for row in versions[member] if row[2] <= ts]
             log.append((*divmod(len(log), size), member, due_seq, "found" if valid else "unknown"))
             if valid:
                 name, faction, world, outfit, *labels = valid[-1][3:9]
@@ -103,16 +106,43 @@ def assert_as_by_hand(store, tables, size):
 
 
 def test_the_closed_loop_on_recorded_tables(spark, data_root, tmp_path):
-    data_dir = data_root / "sf0.001"
+    data_dir = data_root / "sf0.01"
     batched_cache_refresh(spark, str(data_dir), state=str(tmp_path))
     tables = {table: rows(query(data_dir, f"FROM {table.name}")) for table in INPUT_TABLES}
-    assert_as_by_hand(Store(spark, str(tmp_path)), tables, size=40)
+    store = Store(spark, str(tmp_path))
+    assert_as_by_hand(store, tables, size=40)
+    assert store.read(cache.LOOKUP_LOG).where("called_at IS NOT NULL").count() == 180 * 40
+    assert store.read(CHARACTER_OUTFIT).count() == 1_636
+
+
+def looped(spark, folder, tables, size) -> Store:
+    frames = {table: frame(spark, table, records) for table, records in tables.items()}
+    store = Store(spark, str(folder), frames)
+    cache.refresh_in_batches(store, frames[PLAYER_EVENTS], frames[PROFILE_VERSIONS], size)
+    return store
+
+
+def test_an_unanswered_id_queues_again_at_its_next_sighting(spark, tmp_path):
+    tables = {PLAYER_EVENTS: script("?1@1 ?1@3 ?1@5"), PROFILE_VERSIONS: [version(1, 1, at(2))]}
+    store = looped(spark, tmp_path, tables, size=1)
+    log = rows(store.read(cache.LOOKUP_LOG), "called_at", "outcome")
+    assert log == [(at(1), "unknown"), (at(3), "found")]
+    assert rows(store.read(CHARACTER_OUTFIT)) == [(1, 0, at(3))]
 
 
 @pytest.mark.usefixtures("tiny_groups")
 def test_the_closed_loop_on_awkward_tables(spark, tmp_path):
     tables = awkward_tables(seed=3)
-    frames = {table: frame(spark, table, records) for table, records in tables.items()}
-    store = Store(spark, str(tmp_path), frames)
-    cache.refresh_in_batches(store, frames[PLAYER_EVENTS], frames[PROFILE_VERSIONS], size=7)
-    assert_as_by_hand(store, tables, size=7)
+    assert_as_by_hand(looped(spark, tmp_path, tables, size=7), tables, size=7)
+
+
+@pytest.mark.usefixtures("tiny_groups")
+def test_the_closed_loop_over_many_blocks_with_ids_that_become_known_in_the_queue(spark, tmp_path):
+    chance = random.Random(1)
+    feed = " ".join(f"?{chance.choice([99, chance.randint(1, 25)])}@{no / 20}" for no in range(400))
+    versions = [version(who, who, at(chance.uniform(0, 20))) for who in range(1, 20)]
+    tables = defaultdict(list, {PLAYER_EVENTS: script(feed), PROFILE_VERSIONS: versions})
+    store = looped(spark, tmp_path, tables, size=6)
+    assert_as_by_hand(store, tables, size=6)
+    found = rows(store.read(cache.LOOKUP_LOG).where("outcome = 'found'"), "character_id", "due_ts")
+    assert any(due_ts < versions[who - 1][2] for who, due_ts in found)
