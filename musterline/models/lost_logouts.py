@@ -101,10 +101,12 @@ def repaired_counts(stints: DataFrame, lost: DataFrame, scrapes: Instants) -> Da
 
 
 def _with_next_outage(rows: DataFrame, service_log: DataFrame) -> DataFrame:
-    """Add `lost_at` and `back_at` of the first outage that is not over by `start_ts`."""
+    """Add `lost_at` and `back_at` of the first outage that is not over by `start_ts`.
+
+    An outage that is still going on comes after all others, and lasts to the end of each stint.
+    """
     listed = outages(service_log)
-    ends = Instants(listed.select("back_at"))
-    by_tick = materialize(
-        ends.rows.withColumnRenamed("sample_ts", "back_at").join(listed, "back_at")
-    )
+    ends = Instants(listed.select("back_at").dropna())
+    ticks = ends.rows.withColumnRenamed("sample_ts", "back_at")
+    by_tick = materialize(listed.join(ticks, "back_at", "left").fillna(ends.count, ["tick"]))
     return ends.place(rows, "start_ts").join(by_tick, "tick", "left")

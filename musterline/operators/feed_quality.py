@@ -175,6 +175,7 @@ def outage_impact(
     """Count who was `playing` when each outage began, and the `stranded` whose logout never came.
 
     Only `recent` logins count, so that the ghosts of earlier losses are not blamed on the outage.
+    One that is still going on has a null `back_at` and `seconds`.
     """
     listed = outages(service_log)
     starts = Instants(listed.select("lost_at"))

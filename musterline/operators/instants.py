@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterline.functions.arrays import constant_array
 from musterline.functions.times import floor_div
 from musterline.operators.events import latest
-from musterline.operators.timeline import numbered, with_predecessor
+from musterline.operators.skew import lookup_join
+from musterline.operators.timeline import count_leading, numbered
 from musterline.sources.scratch import materialize
 
 # Kinds of service log entries.
@@ -16,7 +18,9 @@ START = "start"
 CONNECT = "connect"
 FEED_LOST = ("disconnect", "stop")
 
-# Up to this many instants, their index (at most twice as many rows of four numbers) is broadcast.
+# The children of a node in the search tree over the instants.
+FAN_OUT = 128
+# A level of that tree is broadcast if it holds up to this many instants.
 _BROADCAST_INSTANTS = 1_000_000
 
 
@@ -31,13 +35,16 @@ def latest_start(service_log: DataFrame) -> Column:
 
 
 def outages(service_log: DataFrame) -> DataFrame:
-    """Return `lost_at, back_at`: from the first disconnect or stop to the connect that follows."""
+    """Return `lost_at, back_at`: from the first disconnect or stop to the connect that follows.
+
+    An outage that is still going on has a null `back_at`.
+    """
     connects = Instants(logged(service_log, CONNECT))
     return materialize(
         connects.place(logged(service_log, *FEED_LOST), "logged_at")
         .groupBy("tick")
         .agg(F.min("logged_at").alias("lost_at"))
-        .join(connects.rows, "tick")
+        .join(connects.rows, "tick", "left")
         .select("lost_at", F.col("sample_ts").alias("back_at"))
     )
 
@@ -48,23 +55,18 @@ def scrape_instants(service_log: DataFrame) -> Instants:
 
 
 class Instants:
-    """A column of distinct times, numbered: `rows` holds `sample_ts` and its `tick`, from 0."""
+    """A column of distinct times, numbered: `rows` holds `sample_ts` and its `tick`, from 0.
+
+    Times are placed by a search tree whose nodes divide the instants by count. A row thus meets one
+    node per level, however unevenly the instants are spaced.
+    """
 
     def __init__(self, times: DataFrame):
         self.rows, self.count = numbered(times.toDF("sample_ts"), ["sample_ts"], "tick")
-        ends = self.rows.select("tick", F.unix_micros("sample_ts").alias("_until"))
-        first, last = ends.agg(F.min("_until"), F.max("_until")).first()
-        self._first, self._last = first or 0, last or 0
-        # With buckets as wide as the mean spacing, a time meets about two intervals in the join.
-        self._width = (self._last - self._first) // max(self.count, 1) + 1
-        buckets = F.sequence(self._bucket(F.col("_after") + 1), self._bucket(F.col("_until")))
-        index = (
-            with_predecessor(ends, "tick", "_until", "_after")
-            .withColumn("_after", F.coalesce("_after", F.col("_until") - 1))
-            .withColumn("_bucket", F.explode(buckets))
-            .withColumnRenamed("tick", "_tick")
-        )
-        self._index = F.broadcast(index) if self.count <= _BROADCAST_INSTANTS else index
+        self._strides = [1]
+        while self._strides[0] * FAN_OUT <= self.count:
+            self._strides.insert(0, self._strides[0] * FAN_OUT)
+        self._root = sorted(row.cut for row in self._cuts(self._strides.pop(0)).collect())
 
     @property
     def last_tick(self) -> Column:
@@ -72,19 +74,33 @@ class Instants:
 
     def place(self, rows: DataFrame, ts: str = "ingest_ts", name: str = "tick") -> DataFrame:
         """Add the tick of the first instant at or after `ts`, or `count` if there is none."""
-        at = F.greatest(F.unix_micros(ts), F.lit(self._first))
-        inside = (
-            (self._bucket(at) == F.col("_bucket"))
-            & (at > F.col("_after"))
-            & (at <= F.col("_until"))
-        )
-        tick = F.when(F.col(ts).isNotNull(), F.coalesce("_tick", F.lit(self.count)))
-        return rows.join(self._index, inside, "left").select(*rows.columns, tick.alias(name))
+
+        def is_before(cut: Column) -> Column:
+            return cut < F.unix_micros(ts)
+
+        root = constant_array(self._root)
+        placed = count_leading(rows, "_child", root, len(self._root), is_before)
+        node = F.col("_child").cast("bigint")
+        for stride in self._strides:
+            cuts = F.sort_array(F.collect_list("cut")).alias("_cuts")
+            level = self._cuts(stride).groupBy("_node").agg(cuts)
+            placed = placed.withColumn("_node", node).drop("_cuts")
+            if self.count // stride <= _BROADCAST_INSTANTS:
+                placed = placed.join(F.broadcast(level), "_node", "left")
+            else:
+                placed = lookup_join(placed, level, "_node", "left")
+            placed = count_leading(placed, "_child", F.col("_cuts"), FAN_OUT - 1, is_before)
+            node = F.col("_node") * FAN_OUT + F.col("_child")
+        return placed.select(*rows.columns, F.when(F.isnotnull(ts), node).alias(name))
 
     def spans(self, rows: DataFrame, start: str, end: str) -> DataFrame:
         """Add the instants, `tick` to `last`, from `start` up to but not at `end`, if not null."""
         placed = self.place(self.place(rows, start), end, "last")
         return placed.withColumn("last", F.coalesce(F.col("last") - 1, self.last_tick))
 
-    def _bucket(self, at: Column) -> Column:
-        return floor_div(at, self._width)
+    def _cuts(self, stride: int) -> DataFrame:
+        """Return the instants that divide each `_node` into children of `stride` instants."""
+        tick, node_size = F.col("tick"), stride * FAN_OUT
+        return self.rows.where(((tick + 1) % stride == 0) & ((tick + 1) % node_size != 0)).select(
+            floor_div(tick, node_size).alias("_node"), F.unix_micros("sample_ts").alias("cut")
+        )

@@ -24,8 +24,7 @@ _SLICE = "_slice"
 _SAMPLED_ROWS_PER_SLICE = 8
 # However large the cluster, this keeps the sample a small share of a barely heavy key.
 _MOST_SLICES_PER_GROUP = 100
-_BLOCK_BITS = 7
-_BLOCK = 1 << _BLOCK_BITS
+_BLOCK = 128
 _LONGEST_LITERAL = 4096
 # `monotonically_increasing_id` counts the rows of a partition in its low 33 bits.
 _ROW_BITS = 33
@@ -183,6 +182,23 @@ def with_predecessor(rows: DataFrame, number: str, column: str, name: str) -> Da
     return rows.join(earlier, number, "left")
 
 
+def count_leading(
+    rows: DataFrame, name: str, ordered: Column, longest: int, test: Callable[[Column], Column]
+) -> DataFrame:
+    """Add as `name` how many elements at the start of a sorted array pass `test`.
+
+    This is a binary search over up to `longest` elements, with a projection per step so that Spark
+    compiles it. A null array counts as empty.
+    """
+    found = F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        further = found + (1 << bit)
+        passes = test(F.get(ordered, further - 1))
+        rows = rows.withColumn(name, F.when(passes, further).otherwise(found))
+    return rows
+
+
 def _cut_at(cuts: list[list[int]], point: Column, rows: DataFrame) -> DataFrame:
     """Number each row's slice by the sorted `cuts` at or below its `point`; 0 if that is null."""
     # No cut can part copies of one row, so they are folded when they would fill a slice.
@@ -192,7 +208,7 @@ def _cut_at(cuts: list[list[int]], point: Column, rows: DataFrame) -> DataFrame:
 
 
 def _search(rows: DataFrame, cuts: list[list[int]]) -> DataFrame:
-    """Find the slice by binary search, with a projection per step so that Spark compiles it.
+    """Find the slice by binary search.
 
     A row only ever sees one block of cuts. If there are more, a coarser search first picks it.
     """
@@ -203,13 +219,9 @@ def _search(rows: DataFrame, cuts: list[list[int]]) -> DataFrame:
         block, blocks = F.col("_block"), list(batched(cuts, _BLOCK))
         rows = _search(rows, cuts[_BLOCK - 1 :: _BLOCK])
         rows = _with_element(rows, "_block", blocks, "array<array<bigint>>", F.col(_SLICE))
-    found = F.col("_found_cuts")
-    rows = rows.withColumn("_found_cuts", F.lit(0))
-    for bit in reversed(range(_BLOCK_BITS)):
-        further = found + (1 << bit)
-        reached = F.col("_point") >= F.get(block, further - 1)
-        rows = rows.withColumn("_found_cuts", F.when(reached, further).otherwise(found))
-    return rows.withColumn(_SLICE, F.col(_SLICE) * _BLOCK + found).drop("_block", "_found_cuts")
+    rows = count_leading(rows, "_found", block, _BLOCK - 1, lambda cut: F.col("_point") >= cut)
+    found = F.col(_SLICE) * _BLOCK + F.col("_found")
+    return rows.withColumn(_SLICE, found).drop("_block", "_found")
 
 
 def _with_element(

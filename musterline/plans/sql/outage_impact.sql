@@ -6,7 +6,7 @@ WITH losses AS (
     FROM service_log AS loss
     WHERE kind IN ('disconnect', 'stop')
 ), outages AS (
-    SELECT min(logged_at) AS lost_at, back_at FROM losses WHERE back_at IS NOT NULL GROUP BY back_at
+    SELECT min(logged_at) AS lost_at, back_at FROM losses GROUP BY back_at
 ), stints AS (
     SELECT ingest_ts, lead(ingest_ts, 1, 'infinity') OVER in_order AS until,
         lead(is_login, 1, true) OVER in_order AS no_logout
