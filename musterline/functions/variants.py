@@ -13,6 +13,9 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_UP_TO_A_NUMBER = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+'
+
 
 def members(value: Column | str, names: Iterable[str], path: str = "$") -> Column:
     """Return the named members of the object at `path` as a struct, null if it is no object."""
@@ -43,6 +46,20 @@ def whole_number(digits: Column) -> Column:
     return F.when(digits.rlike(r"\A[+-]?[0-9]+\z"), digits.try_cast("bigint"))
 
 
+def quote_numbers(json: Column, marker: str) -> Column:
+    """Turn each number in a JSON text into a string that begins with `marker`.
+
+    VARIANT would round the numbers that fit neither 38 digits nor a double. Invalid JSON stays so.
+    """
+    number = rf"\G({_UP_TO_A_NUMBER})({_JSON_NUMBER})(?!\s*:)"
+    return F.regexp_replace(json, number, f'$1"{marker}$2"')
+
+
+def unquote_numbers(json: Column, marker: str) -> Column:
+    """Undo `quote_numbers`, given a `marker` of letters and digits that no other string holds."""
+    return F.regexp_replace(json, f'"{marker}([^"]*)"', "$1")
+
+
 def evaluated_once(*columns: str) -> Column:
     """Select the columns behind a generator, which later filters cannot be pushed through.
 

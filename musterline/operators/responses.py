@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,9 @@ from musterline.functions.variants import (
     is_object,
     is_present,
     members,
+    quote_numbers,
     text,
+    unquote_numbers,
     whole_number,
 )
 
@@ -158,15 +161,17 @@ def voided_responses(responses: DataFrame, decoded: DataFrame) -> DataFrame:
 def prune_profiles(responses: DataFrame, hide: Sequence[str] = HIDDEN_FIELDS) -> DataFrame:
     """Split responses into JSON records without the fields in `hide`, given as dotted paths.
 
-    Nothing is validated and unknown keys survive, so the result is fit for an archive. `kept_keys`
-    and `name_keys` list what is left of the record and of its name object.
+    Nothing is validated, unknown keys survive and numbers keep every digit, so the result is fit
+    for an archive. `kept_keys` and `name_keys` list what is left of the record and of its name.
     """
-    records = explode_responses(responses).where(is_object("record"))
+    marker = uuid.uuid4().hex
+    quoted = responses.withColumn("body", quote_numbers(F.col("body"), marker))
+    records = explode_responses(quoted).where(is_object("record"))
     kept = F.col("kept")
     return records.withColumn("kept", _members_without(F.col("record"), hide)).select(
         "response_id",
         "pos",
-        F.to_json(kept).alias("record"),
+        unquote_numbers(F.to_json(kept), marker).alias("record"),
         _key_list(kept).alias("kept_keys"),
         _key_list(_as_map(F.try_element_at(kept, F.lit("name")))).alias("name_keys"),
     )

@@ -191,3 +191,11 @@ def test_pruning_follows_paths_of_any_depth(spark):
     )
     ((text,),) = rows(responses.prune_profiles(landed, ["a.b.c", "c.d"]), "record")
     assert json.loads(text) == {"a": {"b": {"d": None}, "c": 2}, "c": 3}
+
+
+def test_pruning_keeps_every_digit_and_still_refuses_what_is_no_json(spark):
+    numbers = f'{{"a":[1e400,9007199254740993e0,{"7" * 42},-0.0,1.50],"b\\"1":"2, 3"}}'
+    records = [numbers, '{"a":01}', '{"a":1.}', "{1:2}", '{"a":-}', '{"a":1 2}']
+    bodies = [(no, MONDAY, f'{{"character_list":[{text}]}}') for no, text in enumerate(records)]
+    pruned = responses.prune_profiles(frame(spark, PROFILE_RESPONSES, bodies))
+    assert rows(pruned, "record") == [(numbers,)]
