@@ -1,9 +1,11 @@
 """Suggesting outfits to characters who have none.
 
-A naive Bayes model scores each outfit that has members of the character's faction and world: how
-often such characters have joined it, times the share of those members who mostly play at the same
-time of day. The score depends on a character only through faction, world and time of day. Outfits
-are therefore ranked once per such audience, exactly, and never paired with single characters.
+A naive Bayes model scores each outfit that has members of the character's faction and world, and
+has not merged into another: how many such characters were seen to join it, times the share of those
+members who mostly play at the same time of day. Its size is only the prior for the joins.
+
+The score depends on a character only through faction, world and time of day. Outfits are therefore
+ranked once per such audience, exactly, and never paired with single characters.
 """
 
 from __future__ import annotations
@@ -14,12 +16,18 @@ from pyspark.sql import functions as F
 from musterline.functions.arrays import records
 from musterline.models.habits import DAY_PARTS, day_part
 from musterline.operators.directory import NO_OUTFIT, affiliated_memberships, newest_by
+from musterline.operators.outfits import merge_targets, outfit_moves
 from musterline.operators.sessions import play_sessions
+from musterline.operators.skew import lookup_join
 from musterline.sources.scratch import materialize
 
 _HOME = ["faction_id", "world_id"]
 _AUDIENCE = [*_HOME, "prime_time"]
+_CHAPTER = [*_HOME, "outfit_id"]
 _NEVER_PLAYED = -1
+_LEAST_CORRELATION = 0.001
+# In the prior, so many members count as one join.
+_MEMBERS_PER_JOIN = 4
 
 
 def recommend_outfits(events: DataFrame, profiles: DataFrame, places: int = 3) -> DataFrame:
@@ -64,24 +72,42 @@ def _prime_times(events: DataFrame) -> DataFrame:
 
 def _scores(characters: DataFrame, profiles: DataFrame) -> DataFrame:
     """Score each outfit per time of day, for every faction and world where it has members."""
-    chapter = [*_HOME, "outfit_id"]
-    joins = (
-        affiliated_memberships(profiles)
-        .groupBy(*chapter)
-        .agg(F.count_distinct("character_id").alias("joined"))
-    )
-    prime_time = F.col("prime_time")
-    players = F.count_if(prime_time != _NEVER_PLAYED) + len(DAY_PARTS)
-    fits = {part: (F.count_if(prime_time == part) + 1) / players for part in range(len(DAY_PARTS))}
-    audiences = [
-        {"prime_time": part, "fit": fit}
-        for part, fit in (fits | {_NEVER_PLAYED: F.lit(1.0)}).items()
-    ]
+    moves = outfit_moves(profiles).select("character_id", F.col("to_outfit_id").alias("outfit_id"))
+    joiners = materialize(affiliated_memberships(moves).distinct())
+    homes = characters.select("character_id", *_HOME)
+    joins = lookup_join(joiners, homes, "character_id").groupBy(*_CHAPTER).count()
+    appeal = F.zeroifnull("count") + F.col("members") / _MEMBERS_PER_JOIN
     return (
-        affiliated_memberships(characters)
-        .groupBy(*chapter)
-        .agg(records(*audiences).alias("audiences"))
-        .join(joins, chapter)
-        .select(*chapter, "joined", F.inline("audiences"))
-        .select(*_AUDIENCE, "outfit_id", (F.col("joined") * F.col("fit")).alias("score"))
+        _time_fits(affiliated_memberships(characters))
+        .join(joins, _CHAPTER, "left")
+        .join(merge_targets(profiles).dropna(), "outfit_id", "left_anti")
+        .select(*_CHAPTER, appeal.alias("appeal"), F.inline("audiences"))
+        .select(*_AUDIENCE, "outfit_id", (F.col("appeal") * F.col("fit")).alias("score"))
+    )
+
+
+def _time_fits(members: DataFrame) -> DataFrame:
+    """Count each outfit's `members` per home, and list as `audiences` their share by prime time.
+
+    The shares are drawn towards those of the home, the more so the less outfits turn out to differ.
+    """
+    parts = range(len(DAY_PARTS))
+    by_part = F.array(*[F.count_if(F.col("prime_time") == part) for part in parts])
+    chapters = materialize(
+        members.groupBy(*_CHAPTER)
+        .agg(F.count("*").alias("members"), by_part.alias("own"))
+        .join(members.groupBy(*_HOME).agg(by_part.alias("home")), _HOME)
     )
+    own, home = [F.col("own")[part] for part in parts], [F.col("home")[part] + 1 for part in parts]
+    players, usual = sum(own), [count / sum(home) for count in home]
+
+    # Method of moments: per degree of freedom, Pearson's statistic has the mean 1 + (n - 1) rho.
+    pearson = sum((n - players * p) ** 2 / (players * p) for n, p in zip(own, usual))
+    estimate = F.try_divide(F.sum(pearson / (len(parts) - 1) - 1), F.sum(players - 1))
+    correlation = chapters.where(players > 1).agg(estimate).first()[0] or 0
+    weight = max(round(1 / max(correlation, _LEAST_CORRELATION)) - 1, len(parts))
+
+    fits = {part: (own[part] + weight * usual[part]) / (players + weight) for part in parts}
+    fits[_NEVER_PLAYED] = F.lit(1.0)
+    audiences = records(*[{"prime_time": part, "fit": fit} for part, fit in fits.items()])
+    return chapters.select(*_CHAPTER, "members", audiences.alias("audiences"))

@@ -93,15 +93,18 @@ def attraction_rank(profiles: DataFrame, damping: float = 0.85) -> DataFrame:
     )
 
 
-def merge_chains(profiles: DataFrame) -> DataFrame:
-    """Follow each outfit's latest merge target to the outfit that finally absorbed it."""
-    merged, ended = F.col("outfit_id_merged"), F.col("ended")
+def merge_targets(profiles: DataFrame) -> DataFrame:
+    """Give each `outfit_id` the `target` that it last merged into, null if it stands alone."""
+    merged = F.col("outfit_id_merged")
     points_on = (merged != NO_OUTFIT) & (merged != F.col("outfit_id"))
     newest = newest_by(affiliated_memberships(profiles), "outfit_id", ["outfit_id_merged"])
-    pointers = newest.select(
-        F.col("outfit_id").alias("node"), F.when(points_on, merged).alias("target")
-    )
-    return follow_pointers(pointers).select(
+    return newest.select("outfit_id", F.when(points_on, merged).alias("target"))
+
+
+def merge_chains(profiles: DataFrame) -> DataFrame:
+    """Follow each outfit's latest merge target to the outfit that finally absorbed it."""
+    ended = F.col("ended")
+    return follow_pointers(merge_targets(profiles).toDF("node", "target")).select(
         F.col("node").alias("outfit_id"),
         F.when(ended, F.col("target")).alias("final_outfit_id"),
         F.when(ended, F.col("hops")).cast("int").alias("hops"),
