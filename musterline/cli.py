@@ -21,7 +21,7 @@ from musterline.sources.schemas import STATE_TABLES
 from musterline.sources.store import Store
 from musterline.sources.tables import FORMATS, Folder
 from musterline.sources.text import Publisher
-from musterline.streaming.cache import Fetcher
+from musterline.streaming.fetcher import Fetcher, request_yields
 from musterline.streaming.tracker import track
 
 _LOCATIONS = {
@@ -56,11 +56,14 @@ def _setup(options: Namespace) -> None:
 
 def _track(options: Namespace) -> None:
     """Follow the raw feed, keep the state current and publish the gauges."""
+    if (options.calls or options.strict) and not options.ask_fetcher:
+        raise ValueError("--calls and --strict need --ask-fetcher")
+    fetcher = Fetcher(calls=options.calls, strict=options.strict)
     track(
         build_session(),
         **_tracker_arguments(options),
         subscription=Subscription(options.characters, options.worlds, options.event_names),
-        fetcher=Fetcher() if options.ask_fetcher else None,
+        fetcher=fetcher if options.ask_fetcher else None,
         forget_presence=options.forget_presence,
         files_per_batch=options.files_per_batch,
         every=options.every,
@@ -100,6 +103,11 @@ def _table(options: Namespace) -> None:
     _deliver(store.read(tables[options.name]), options)
 
 
+def _yields(options: Namespace) -> None:
+    """Save or show what became of each request to the fetcher, and how many ids it found."""
+    _deliver(request_yields(Store(build_session(), options.state)), options)
+
+
 def _superseded(options: Namespace) -> None:
     """Print the folders of the state that its current version no longer uses."""
     for folder in Store(build_session(), options.state).superseded():
@@ -142,6 +150,8 @@ def _parser() -> ArgumentParser:
     live.add_argument("--every", help='keep running at this interval, such as "30 seconds"')
     live.add_argument("--files-per-batch", type=int, help="the most frame files per micro-batch")
     live.add_argument("--ask-fetcher", action="store_true", help="write requests for due ids")
+    live.add_argument("--calls", help="where the fetcher lands its calls, with their errors")
+    live.add_argument("--strict", action="store_true", help="stop at a fatal call")
     live.add_argument("--forget-presence", action="store_true", help="resume with nobody online")
     for name in ("characters", "worlds", "event-names"):
         live.add_argument(f"--{name}", nargs="+", default=(), help="follow only these")
@@ -161,7 +171,7 @@ def _parser() -> ArgumentParser:
 
     stored = command("table", _table, "state")
     stored.add_argument("name", metavar="NAME", help="the table's name")
-    for sub in (query, stored):
+    for sub in (query, stored, command("yields", _yields, "state")):
         sub.add_argument("--save", help="a new folder for the result, as Parquet")
 
     command("superseded", _superseded, "state")

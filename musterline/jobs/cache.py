@@ -15,9 +15,9 @@ from musterline.operators.lookup_loop import batched_lookups
 from musterline.operators.lookups import (
     BATCH_SIZE,
     CALL_ORDER,
+    cache_misses,
     count_batches,
     distinct_candidates,
-    due_sightings,
     failed_calls,
     fetched_profiles,
     lookup_requests,
@@ -35,7 +35,7 @@ from musterline.sources.schemas import (
     table,
 )
 from musterline.sources.scratch import materialize, scratch_scope
-from musterline.sources.store import Insert, Replace, Store, Upsert, Write
+from musterline.sources.store import Insert, Keys, Replace, Store, Upsert, Write
 
 FAILED_CALLS = table(
     "failed_calls",
@@ -71,9 +71,15 @@ class FatalLookupError(RuntimeError):
     """A directory call failed for another reason than a reset connection."""
 
 
-def insert_characters(fetched: DataFrame, order: Sequence[str]) -> Write:
+def refuse_fatal(calls: DataFrame) -> None:
+    """Raise if one of the calls is fatal."""
+    if fatal := failed_calls(calls).where(F.col("outcome") == "fatal").orderBy("call_id").first():
+        raise FatalLookupError(f"call {fatal.call_id} failed: {fatal.error_text!r}")
+
+
+def insert_characters(fetched: DataFrame, order: Sequence[str], among: Keys | None = None) -> Write:
     """Add unseen characters. Later renames and transfers are ignored."""
-    return Insert(CHARACTER_NAMES, character_rows(fetched, order))
+    return Insert(CHARACTER_NAMES, character_rows(fetched, order), among)
 
 
 def insert_outfits(fetched: DataFrame, order: Sequence[str]) -> Write:
@@ -87,11 +93,14 @@ def upsert_memberships(fetched: DataFrame, order: Sequence[str], at: str) -> Wri
 
 
 def profile_fanout(
-    fetched: DataFrame, order: Sequence[str] = ("seq",), at: str = "ingest_ts"
+    fetched: DataFrame,
+    order: Sequence[str] = ("seq",),
+    at: str = "ingest_ts",
+    among: Keys | None = None,
 ) -> list[Write]:
     """Return the writes that merge profiles, fetched in `order` and `at` a time, into the cache."""
     return [
-        insert_characters(fetched, order),
+        insert_characters(fetched, order, among),
         insert_outfits(fetched, order),
         upsert_memberships(fetched, order, at),
     ]
@@ -124,7 +133,7 @@ def plan_requests(
     store: Store, events: DataFrame, size: int = BATCH_SIZE, ttl: timedelta = CACHE_TTL
 ) -> None:
     """Replace `lookup_requests` with everyone whom the events find missing or stale, in batches."""
-    due = distinct_candidates(due_sightings(events, store.read(CHARACTER_OUTFIT), ttl))
+    due = distinct_candidates(cache_misses(events, store.read(CHARACTER_OUTFIT), ttl))
     batches, _ = count_batches(due, size)
     store.commit([Replace(LOOKUP_REQUESTS, lookup_requests(batches))])
 
@@ -135,9 +144,9 @@ def apply_calls(store: Store, calls: DataFrame, profiles: DataFrame, strict: boo
 
     With `strict`, a fatal call raises and nothing is written.
     """
+    if strict:
+        refuse_fatal(calls)
     failures = failed_calls(calls)
-    if strict and (fatal := failures.where(F.col("outcome") == "fatal").orderBy("call_id").first()):
-        raise FatalLookupError(f"call {fatal.call_id} failed: {fatal.error_text!r}")
     fetched = materialize(fetched_profiles(calls, profiles))
     store.commit(
         [*profile_fanout(fetched, CALL_ORDER, "called_at"), Insert(FAILED_CALLS, failures)]

@@ -1,4 +1,4 @@
-"""Setting up the tracker's state, and looking at it as a whole."""
+"""Setting up and repairing the tracker's state, and looking at it as a whole."""
 
 from __future__ import annotations
 
@@ -8,9 +8,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterline.sources.schemas import LIST_TABLES, STATE_TABLES, SchemaError, Table
+from musterline.operators.repair import character_repairs, outfit_repairs
+from musterline.sources.schemas import (
+    CHARACTER_NAMES,
+    CHARACTER_OUTFIT,
+    LIST_TABLES,
+    ONLINE_PLAYERS,
+    OUTFIT_NAMES,
+    STATE_TABLES,
+    SchemaError,
+    Table,
+)
+from musterline.sources.scratch import materialize
 from musterline.sources.seeds import seed_dimensions
-from musterline.sources.store import Replace, Store
+from musterline.sources.store import Replace, Store, Upsert
 from musterline.sources.tables import Tables
 
 _STACKED_COLUMNS = ("name", "alias", "tag", "faction_id", "world_id", "outfit_id", "updated")
@@ -38,6 +49,24 @@ def set_up(
     )
 
 
+def repair_names(store: Store, profiles: DataFrame) -> DataFrame:
+    """Mend the missing and incomplete characters and outfits from the directory, in one commit.
+
+    Nothing else changes, however outdated. Returns every defect found, repaired or not.
+    """
+    online, memberships = store.read(ONLINE_PLAYERS), store.read(CHARACTER_OUTFIT)
+    characters = character_repairs(store.read(CHARACTER_NAMES), online, memberships, profiles)
+    outfits = outfit_repairs(store.read(OUTFIT_NAMES), memberships, profiles)
+    found = {CHARACTER_NAMES: materialize(characters), OUTFIT_NAMES: materialize(outfits)}
+    store.commit(Upsert(table, rows.where("repaired")) for table, rows in found.items())
+    characters, outfits = (
+        rows.withColumn("table_name", F.lit(table.name)) for table, rows in found.items()
+    )
+    return characters.unionByName(outfits, allowMissingColumns=True).select(
+        "table_name", "id", "defect", "repaired", "name", "alias", "faction_id", "world_id"
+    )
+
+
 def check_tables(tables: Mapping[Table, DataFrame]) -> None:
     """Raise on a wrong schema, a null key or a repeated key in any of the state tables."""
     offenders = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ from musterline.sources.schemas import (
 )
 from musterline.sources.tables import Tables
 
+# Within a block "# HELP" sorts before "# TYPE", and both before any metric name.
+DOCUMENT_ORDER = ("block", "line")
+
 
 def with_home_labels(rows: DataFrame, factions: DataFrame, worlds: DataFrame) -> DataFrame:
     """Add `faction`, `faction_name` and `server`. Rows with an unlisted id drop out.
@@ -128,14 +132,18 @@ def gauge_lines(counts: DataFrame, gauge: Gauge) -> DataFrame:
     return counts.select(F.concat_ws(" ", gauge.series(), "online").alias("line")).union(header)
 
 
-def metrics_document(state: Tables) -> DataFrame:
-    """Render both gauges as `line_no, line`: for each its header, then its sorted samples."""
+def document_lines(gauges: Mapping[Gauge, DataFrame]) -> DataFrame:
+    """Render gauges as `block, line`, which in `DOCUMENT_ORDER` make up the document."""
     blocks = [
         gauge_lines(counts, gauge).withColumn("block", F.lit(block))
-        for block, (gauge, counts) in enumerate(gauge_counts(state).items())
+        for block, (gauge, counts) in enumerate(gauges.items())
     ]
-    # Within a block "# HELP" sorts before "# TYPE", and both before any metric name.
-    document, _ = numbered(reduce(DataFrame.union, blocks), ["block", "line"], "line_no", start=1)
+    return reduce(DataFrame.union, blocks)
+
+
+def metrics_document(state: Tables) -> DataFrame:
+    """Render both gauges as `line_no, line`: for each its header, then its sorted samples."""
+    document, _ = numbered(document_lines(gauge_counts(state)), DOCUMENT_ORDER, "line_no", start=1)
     return document.select("line_no", "line")
 
 

@@ -41,14 +41,16 @@ def distinct_candidates(candidates: DataFrame) -> DataFrame:
     )
 
 
-def cache_hits(candidates: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Keep the sightings of characters with a fresh membership."""
-    return lookup_join(candidates, fresh, "character_id", "left_semi")
+def cache_hits(events: DataFrame, memberships: DataFrame, ttl: timedelta = CACHE_TTL) -> DataFrame:
+    """Keep the sightings at whose time the given, unchanging cache has a fresh membership."""
+    return _aged(events, memberships).where(is_fresh(F.col("ingest_ts"), ttl)).drop("updated")
 
 
-def cache_misses(candidates: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Keep the sightings of characters who are unknown or stale."""
-    return lookup_join(candidates, fresh, "character_id", "left_anti")
+def cache_misses(
+    events: DataFrame, memberships: DataFrame, ttl: timedelta = CACHE_TTL
+) -> DataFrame:
+    """Keep the sightings that are no `cache_hits`, and so are due for a lookup."""
+    return _aged(events, memberships).where(~is_fresh(F.col("ingest_ts"), ttl)).drop("updated")
 
 
 def cache_status(
@@ -70,18 +72,6 @@ def cache_status(
     )
 
 
-def due_sightings(
-    events: DataFrame, memberships: DataFrame, ttl: timedelta = CACHE_TTL
-) -> DataFrame:
-    """Keep the sightings at whose time the given, unchanging cache has no fresh membership."""
-    ages = memberships.select("character_id", "updated")
-    return (
-        lookup_join(lookup_candidates(events), ages, "character_id", "left")
-        .where(~is_fresh(F.col("ingest_ts"), ttl))
-        .drop("updated")
-    )
-
-
 def count_batches(
     queue: DataFrame, size: int = BATCH_SIZE, order: Sequence[str] = ("seq",), first_batch: int = 0
 ) -> tuple[DataFrame, int]:
@@ -89,18 +79,24 @@ def count_batches(
 
     Each row gets its `batch_no`, its `pos` in the batch, and whether the batch `is_full`.
     """
+    return batches_by_rank(*numbered(queue, order, "rank"), size, first_batch)
+
+
+def batches_by_rank(
+    queue: DataFrame, length: int, size: int, first_batch: int
+) -> tuple[DataFrame, int]:
+    """Do as `count_batches` for `length` rows that have their `rank` already."""
     if size < 1:
         raise ValueError("a batch holds at least one id")
-    places, length = numbered(queue, order, "_place")
-    place = F.col("_place")
-    batches = places.withColumns(
+    rank = F.col("rank")
+    batches = queue.withColumns(
         {
-            "batch_no": floor_div(place, size) + first_batch,
-            "pos": (place % size).cast("int"),
-            "is_full": place < length - length % size,
+            "batch_no": floor_div(rank, size) + first_batch,
+            "pos": (rank % size).cast("int"),
+            "is_full": rank < length - length % size,
         }
     )
-    return batches.drop("_place"), length // size
+    return batches.drop("rank"), length // size
 
 
 def lookup_requests(batches: DataFrame) -> DataFrame:
@@ -218,6 +214,11 @@ def retry_list(calls: DataFrame) -> DataFrame:
     )
 
 
+def _aged(events: DataFrame, memberships: DataFrame) -> DataFrame:
+    ages = memberships.select("character_id", "updated")
+    return lookup_join(lookup_candidates(events), ages, "character_id", "left")
+
+
 def _requested_ids(calls: DataFrame) -> DataFrame:
     """Give a row per call and distinct id. A call without ids keeps one row, with a null id."""
     ids = F.array_distinct(F.array_compact("character_ids"))

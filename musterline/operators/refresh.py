@@ -49,7 +49,7 @@ def refresh_schedule(
     foldable = heavy.within_limit(sightings)
     if heavy:
         gates = materialize(gates)
-        gated = heavy.join_beyond_limit(sightings, gates, "left")
+        gated = materialize(heavy.join_beyond_limit(sightings, gates, "left"))
         renewable = gated.where(F.col("at") >= F.col("due_from")).select(sightings.columns)
         thinned = possible_renewals(renewable, lifetime)
         foldable = foldable.unionByName(thinned)
@@ -71,6 +71,22 @@ def refresh_schedule(
     return lookups
 
 
+def spaced_out(events: DataFrame, key: str, lifetime: int) -> DataFrame:
+    """Keep per `key`, in `seq` order, each event whose `at` is a `lifetime` after the last kept."""
+    swapped = {key: "character_id", "character_id": key}
+
+    def rekeyed(rows: DataFrame) -> DataFrame:
+        return rows.toDF(*[swapped.get(name, name) for name in rows.columns])
+
+    events = rekeyed(events)
+    heavy = HeavyKeys.find(events, "character_id")
+    foldable = heavy.within_limit(events)
+    if heavy:
+        foldable = foldable.unionByName(possible_renewals(heavy.beyond_limit(events), lifetime))
+    kept = renewals(F.col("history"), F.lit(ALWAYS), lifetime)
+    return rekeyed(_histories(foldable).select("character_id", F.inline(kept)))
+
+
 def first_lookups(events: DataFrame, profiles: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return each character's first successful lookup from an empty cache.
 

@@ -102,7 +102,7 @@ def cache_ttl_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the number of directory calls against the time that due ids wait, by batch size."""
-    due = lookups.due_sightings(*load(spark, data_dir, PLAYER_EVENTS, CHARACTER_OUTFIT))
+    due = lookups.cache_misses(*load(spark, data_dir, PLAYER_EVENTS, CHARACTER_OUTFIT))
     return lookups.compare_batch_sizes(lookups.distinct_candidates(due))
 
 

@@ -1,3 +1,4 @@
 SELECT character_id, seq, ingest_ts
-FROM $lookup_candidates
-SEMI JOIN $fresh_memberships USING (character_id)
+FROM $events
+JOIN character_outfit USING (character_id)
+WHERE updated > ingest_ts - INTERVAL 48 HOURS

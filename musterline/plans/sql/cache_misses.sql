@@ -1,3 +1 @@
-SELECT character_id, seq, ingest_ts
-FROM $lookup_candidates
-ANTI JOIN $fresh_memberships USING (character_id)
+SELECT character_id, seq, ingest_ts FROM $events ANTI JOIN $cache_hits USING (seq)

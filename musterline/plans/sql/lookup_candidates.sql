@@ -1 +1 @@
-SELECT seq, ingest_ts, character_id FROM $character_events
+SELECT seq, ingest_ts, character_id FROM $events

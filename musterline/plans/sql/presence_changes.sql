@@ -1,3 +1 @@
-SELECT seq, ingest_ts, character_id, event_name = 'PlayerLogin' AS is_login
-FROM $character_events
-WHERE event_name IN ('PlayerLogin', 'PlayerLogout')
+SELECT seq, ingest_ts, character_id, is_login FROM $changes

@@ -38,13 +38,13 @@ def explode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def character_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the feed as delivered, without its heartbeats."""
+    """List the feed as delivered, with its repeated rows but without its heartbeats."""
     return events.character_events(*load(spark, data_dir, PLAYER_EVENTS))
 
 
 def presence_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows that reach presence tracking, as logins and logouts."""
-    return events.presence_changes(*load(spark, data_dir, PLAYER_EVENTS))
+    """List the rows that reach presence tracking, as logins and logouts, each once."""
+    return events.presence_changes(*load(spark, data_dir, PLAYER_EVENTS)).distinct()
 
 
 def presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +71,8 @@ def presence_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sightings of characters that are checked against the cache."""
-    return events.lookup_candidates(*load(spark, data_dir, PLAYER_EVENTS))
+    """List the sightings of characters that are checked against the cache, each once."""
+    return events.lookup_candidates(*load(spark, data_dir, PLAYER_EVENTS)).distinct()
 
 
 def fresh_memberships(
@@ -82,21 +82,20 @@ def fresh_memberships(
     return lookups.fresh_memberships(*load(spark, data_dir, CHARACTER_OUTFIT), as_of)
 
 
-def cache_hits(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """List the sightings of characters whose stored membership is fresh."""
-    fresh = fresh_memberships(spark, data_dir, as_of)
-    return lookups.cache_hits(lookup_candidates(spark, data_dir), fresh)
+def cache_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sightings at whose time the stored membership is fresh."""
+    return lookups.cache_hits(*load(spark, data_dir, PLAYER_EVENTS, CHARACTER_OUTFIT)).distinct()
 
 
-def cache_misses(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """List the sightings of characters whose stored membership is stale or missing."""
-    fresh = fresh_memberships(spark, data_dir, as_of)
-    return lookups.cache_misses(lookup_candidates(spark, data_dir), fresh)
+def cache_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sightings at whose time the stored membership is stale or missing."""
+    return lookups.cache_misses(*load(spark, data_dir, PLAYER_EVENTS, CHARACTER_OUTFIT)).distinct()
 
 
 def distinct_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the first cache miss of each character."""
-    return lookups.distinct_candidates(cache_misses(spark, data_dir))
+    feed, memberships = load(spark, data_dir, PLAYER_EVENTS, CHARACTER_OUTFIT)
+    return lookups.distinct_candidates(lookups.cache_misses(feed, memberships))
 
 
 def count_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterline.jobs import tracker
-from musterline.jobs.state import set_up, stacked
+from musterline.jobs.state import repair_names, set_up, stacked
 from musterline.operators.events import character_events
 from musterline.operators.gauges import scrape
 from musterline.plans.common import load, open_store, output_folder
@@ -26,7 +26,7 @@ from musterline.sources.schemas import (
 )
 from musterline.sources.store import Store
 from musterline.sources.tables import Folder
-from musterline.streaming.cache import Fetcher
+from musterline.streaming.fetcher import Fetcher
 from musterline.streaming.tracker import track
 
 
@@ -35,6 +35,12 @@ def setup_state_store(spark: SparkSession, data_dir: str, state: str | None = No
     return stacked(Store(spark, _prepared(Folder(spark, data_dir), state, *STATE_TABLES)))
 
 
+def repair_state_store(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Mend missing and incomplete characters and outfits from the directory; list the defects."""
+    store = open_store(spark, data_dir, state, ONLINE_PLAYERS, *CACHE_TABLES)
+    return repair_names(store, *load(spark, data_dir, PROFILE_VERSIONS))
+
+
 def track_feed_stream(
     spark: SparkSession, data_dir: str, state: str | None = None, output: str | None = None
 ) -> DataFrame:

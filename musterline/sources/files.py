@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +29,15 @@ class Location:
     def is_file(self) -> bool:
         return self._system.getFileStatus(self._path).isFile()
 
+    def stamp(self) -> tuple[int, int]:
+        """Return the length of this file and the time of its last change."""
+        status = self._system.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
+    def size(self) -> int:
+        """Return the bytes of this file, or of all that this folder holds."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """Return the sorted names inside this folder, none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []
@@ -62,3 +75,9 @@ class Location:
     def remove_at_exit(self) -> None:
         """Remove this location when the application ends. Only for what it has created."""
         self._system.deleteOnExit(self._path)
+
+
+def files_digest(spark: SparkSession, urls: Iterable[str]) -> str:
+    """Return a digest that changes when one of the files is added, removed or written again."""
+    stamps = [(url, Location(spark, unquote(url)).stamp()) for url in sorted(urls)]
+    return hashlib.sha256(repr(stamps).encode()).hexdigest()

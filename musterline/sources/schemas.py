@@ -26,6 +26,12 @@ class Table:
     name: str
     key: tuple[str, ...]
     schema: T.StructType
+    looked_up_by: str | None = None
+
+    @property
+    def sort_column(self) -> str:
+        """The column by which a store sorts the rows, and finds those that a batch needs."""
+        return self.looked_up_by or self.key[0]
 
     def check(self, found: T.StructType) -> None:
         """Raise unless `found` has every column of this table. Further columns are ignored."""
@@ -36,10 +42,10 @@ class Table:
                 raise SchemaError(f"{self.name}.{field.name} must be {wanted} but is {actual}")
 
 
-def table(name: str, key: str, /, **columns: T.DataType) -> Table:
+def table(name: str, key: str, looked_up_by: str | None = None, /, **columns: T.DataType) -> Table:
     """Declare a table. `key` names its key columns, separated by spaces."""
     fields = [T.StructField(column, kind) for column, kind in columns.items()]
-    return Table(name, tuple(key.split()), T.StructType(fields))
+    return Table(name, tuple(key.split()), T.StructType(fields), looked_up_by)
 
 
 # Landed inputs. Delivery is at least once: rows that share a key are copies of each other.
@@ -119,6 +125,7 @@ PRESENCE = table(
 PROFILES = table(
     "profiles",
     "response_id pos",
+    "character_id",
     response_id=BIGINT,
     pos=INT,
     valid_from=TIMESTAMP,
@@ -169,4 +176,13 @@ LOGIN_SUMMARIES = table(
     logins=BIGINT,
     sketch=T.BinaryType(),
 )
+LOGIN_RECEIPTS = table(
+    "login_receipts",
+    "day world_id digest",
+    day=T.DateType(),
+    world_id=BIGINT,
+    digest=BIGINT,
+    first_seq=BIGINT,
+    last_seq=BIGINT,
+)
 CHARACTER_FILTER = table("character_filter", "word_no", words=BIGINT, word_no=BIGINT, bits=BIGINT)

@@ -3,6 +3,8 @@
 Plain Parquet has no `MERGE`, so a commit writes new folders and then publishes a numbered manifest
 that names the folders of every table. A stop before the manifest leaves the previous state in
 force. A store has one writer at a time and any number of readers.
+
+Files are sorted and have short pages, so that a few keys can be read without scanning the rest.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
+from itertools import batched
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from musterline.sources.files import Location
-from musterline.sources.schemas import Table
+from musterline.sources.schemas import BIGINT, Table
 from musterline.sources.scratch import materialize
 from musterline.sources.tables import empty_table
 
@@ -31,6 +34,12 @@ MERGE_EVERY = 8
 # Folders stay readable for this many commits, so that a reader in progress can finish.
 KEPT_VERSIONS = 5
 
+_PAGE_ROWS = 1_000
+_MOST_LISTED_KEYS = 200
+# Parquet skips pages by each value of a list this long; of a longer one it sees only the range.
+_KEYS_PER_LIST = 10
+_REMOVED = "_removed"
+
 
 @dataclass(frozen=True)
 class Write:
@@ -48,34 +57,70 @@ class Append(Write):
     """The rows are added. The caller knows that their keys are new."""
 
 
+@dataclass(frozen=True)
 class Insert(Write):
-    """The rows whose key the table lacks are added: the first write wins."""
+    """The rows whose key the table lacks are added: the first write wins.
+
+    `among` spares finding the values of the first key column, if the caller has them or more.
+    """
 
+    among: Keys | None = None
 
+
+@dataclass(frozen=True)
 class Upsert(Write):
-    """The rows are added or take the place of those with their key: the last write wins."""
+    """The rows are added or take the place of those with their key: the last write wins.
+
+    A row for which `removed` holds takes its key out of the table instead.
+    """
+
+    removed: Column | None = None
+
+
+@dataclass(frozen=True)
+class Mark:
+    """A small value to record with the writes of a commit."""
+
+    name: str
+    value: dict
 
 
 @dataclass(frozen=True)
 class Keys:
     """The values that a batch has in one column, for picking its share out of a large table.
 
-    The values are written out on first use. The planner thus knows their size and, if they are few,
-    broadcasts them instead of shuffling the table. Files outside their range are not read at all.
+    A few integers are named in the scan, which then reads only their pages. More are written out on
+    first use, so that the planner knows whether to broadcast them; the scan gets their range.
     """
 
     rows: DataFrame
     column: str
 
-    def pick(self, stored: DataFrame) -> DataFrame:
-        values, in_range = self._measured
-        return stored.where(in_range).join(values, self.column, "left_semi")
+    @property
+    def are_few(self) -> bool:
+        return self._listed is not None
+
+    def pick(self, stored: DataFrame, column: str | None = None) -> DataFrame:
+        """Keep the `stored` rows that have one of the values, in `column` if that is given."""
+        column = column or self.column
+        if self.are_few:
+            lists = (", ".join(map(str, some)) for some in batched(self._listed, _KEYS_PER_LIST))
+            return stored.where(" OR ".join(f"`{column}` IN ({some})" for some in lists) or "false")
+        values, low, high = self._measured
+        in_range = stored.where(F.col(column).between(low, high))
+        return in_range.join(values.toDF(column), column, "left_semi").select(stored.columns)
+
+    @cached_property
+    def _listed(self) -> list[int] | None:
+        if self.rows.schema[self.column].dataType != BIGINT:
+            return None
+        some = self.rows.select(self.column).dropna().take(_MOST_LISTED_KEYS + 1)
+        return sorted({value for (value,) in some}) if len(some) <= _MOST_LISTED_KEYS else None
 
     @cached_property
-    def _measured(self) -> tuple[DataFrame, Column]:
+    def _measured(self) -> tuple[DataFrame, object, object]:
         values = materialize(self.rows.select(self.column).distinct())
-        low, high = values.agg(F.min(self.column), F.max(self.column)).first()
-        return values, F.col(self.column).between(low, high)
+        return values, *values.agg(F.min(self.column), F.max(self.column)).first()
 
 
 @dataclass(frozen=True)
@@ -87,6 +132,8 @@ class _Entry:
     rows: list[str] = field(default_factory=list)
     updates: list[str] = field(default_factory=list)
     appends: int = 0
+    upserts: int = 0
+    version: int = 0
 
 
 class Store:
@@ -124,24 +171,40 @@ class Store:
     def holds(self, table: Table) -> bool:
         return table.name in self._entries
 
+    def is_as_new_as(self, table: Table, *others: Table) -> bool:
+        """Tell whether the store holds `table`, and has written none of the `others` after it."""
+        written = [self._entry(other).version for other in others]
+        return self.holds(table) and self._entry(table).version >= max(written)
+
     def mark(self, name: str) -> dict | None:
         """Return what the last commit that set the mark `name` recorded under it."""
         return self._marks.get(name)
 
     def read(self, table: Table, needed: Keys | None = None) -> DataFrame:
-        """Scan a table as it is in this version. Rows that are not `needed` may be left out."""
+        """Scan a table as it is in this version, or just the rows whose sort column is `needed`."""
+        entry = self._entry(table)
         if not self.holds(table):
             initial = self._initial.get(table)
-            return empty_table(self.spark, table) if initial is None else initial.to(table.schema)
-        entry = self._entry(table)
-        rows = self._scan(table, entry.rows)
+            if initial is None:
+                return empty_table(self.spark, table)
+            rows = initial.to(table.schema)
+        elif needed and entry.updates:
+            layers = self._layers(table, [entry.rows, *[[folder] for folder in entry.updates]])
+            return _present(_newest(needed.pick(layers, table.sort_column), table))
+        else:
+            rows = self._scan(table.schema, entry.rows)
         if entry.updates:
-            rows = _overlay(rows, self._newest(table, entry.updates), table)
-        return needed.pick(rows) if needed else rows
-
-    def commit(self, writes: Iterable[Write], marks: Mapping[str, dict] | None = None) -> None:
-        """Apply one write per table, and record `marks` with them, as the next version."""
-        writes = list(writes)
+            updates = self._layers(table, [[folder] for folder in entry.updates])
+            return _overlay(rows, _newest(updates, table), table)
+        return needed.pick(rows, table.sort_column) if needed else rows
+
+    def commit(
+        self, writes: Iterable[Write | Mark], marks: Mapping[str, dict] | None = None
+    ) -> None:
+        """Apply one write per table, and record the marks with them, as the next version."""
+        changes = list(writes)
+        writes = [change for change in changes if isinstance(change, Write)]
+        noted = {change.name: change.value for change in changes if isinstance(change, Mark)}
         if len({write.table.name for write in writes}) < len(writes):
             raise ValueError("a commit takes one write per table")
         for write in writes:
@@ -152,8 +215,11 @@ class Store:
             for write, entry in zip(writes, before):
                 save = inheritable_thread_target(self.spark)(self._save)
                 saving[write.table.name] = pool.submit(copy_context().run, save, write, entry)
-        entries = self._entries | {name: saved.result() for name, saved in saving.items()}
-        marks = self._marks | dict(marks or {})
+        entries = self._entries | {
+            name: replace(saved.result(), version=self.version + 1)
+            for name, saved in saving.items()
+        }
+        marks = self._marks | noted | dict(marks or {})
 
         tables = {name: asdict(entry) for name, entry in entries.items()}
         draft = self._root / f"manifests/draft-{uuid.uuid4().hex}"
@@ -184,22 +250,18 @@ class Store:
         table.check(StructType.fromJson(entry.schema))
         return entry
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths)
-
-    def _newest(self, table: Table, folders: list[str]) -> DataFrame:
-        layers = [
-            self._scan(table, [folder]).withColumn("_layer", F.lit(layer))
-            for layer, folder in enumerate(folders)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _layers(self, table: Table, layers: list[list[str]]) -> DataFrame:
+        """Scan groups of folders, oldest first, with each row's `_layer` and mark of removal."""
+        schema = StructType([*table.schema]).add(_REMOVED, "boolean")
+        scans = [
+            self._scan(schema, folders).withColumn("_layer", F.lit(layer))
+            for layer, folders in enumerate(layers)
         ]
-        values = [name for name in table.schema.names if name not in table.key]
-        return (
-            reduce(DataFrame.union, layers)
-            .groupBy(*table.key)
-            .agg(F.max("_layer"), *[F.max_by(name, "_layer").alias(name) for name in values])
-            .select(table.schema.names)
-        )
+        return reduce(DataFrame.union, scans)
 
     def _save(self, write: Write, entry: _Entry) -> _Entry:
         """Write one new folder and return the table's manifest entry with it."""
@@ -207,23 +269,50 @@ class Store:
         if isinstance(write, Replace):
             return _Entry(entry.key, entry.schema, [self._write(table, rows)])
         if isinstance(write, Upsert):
-            if self.holds(table) and len(entry.updates) + 1 < MERGE_EVERY:
-                return replace(entry, updates=[*entry.updates, self._write(table, rows)])
-            return self._save(Replace(table, _overlay(self.read(table), rows, table)), entry)
+            return self._save_update(write, entry)
         if isinstance(write, Insert):
-            stored = self.read(table, Keys(rows, table.key[0]))
+            stored = self.read(table)
+            if self.holds(table):
+                stored = (write.among or Keys(rows, table.key[0])).pick(stored, table.key[0])
             rows = rows.join(stored, list(table.key), "left_anti")
         if not self.holds(table):
             return self._save(Replace(table, rows.unionByName(self.read(table))), entry)
+        if entry.updates:
+            # The key may have been removed by an update, which the new row has to lie above.
+            return self._save_update(Upsert(table, rows), entry)
         kept = len(entry.rows) - _folders_to_merge(entry.appends + 1)
         if entry.rows[kept:]:
-            rows = rows.unionByName(self._scan(table, entry.rows[kept:]))
+            older = self._scan(table.schema, entry.rows[kept:])
+            rows = rows.unionByName(older).repartitionByRange(table.sort_column, *table.key)
         folders = [*entry.rows[:kept], self._write(table, rows)]
         return replace(entry, rows=folders, appends=entry.appends + 1)
 
+    def _save_update(self, write: Upsert, entry: _Entry) -> _Entry:
+        """Add a layer of updates. The rows below are rewritten only when the layers rival them."""
+        table = write.table
+        removed = F.lit(False if write.removed is None else write.removed)
+        rows = write.rows.withColumn(_REMOVED, removed).select(
+            *[F.col(each.name).cast(each.dataType) for each in table.schema], _REMOVED
+        )
+        if not self.holds(table):
+            return self._save(Replace(table, _overlay(self.read(table), rows, table)), entry)
+        kept = len(entry.updates) - _folders_to_merge(entry.upserts + 1)
+        if merged := entry.updates[kept:]:
+            if 2 * self._bytes(entry.updates) >= self._bytes(entry.rows):
+                whole = _overlay(self.read(table), rows, table).repartitionByRange(*table.key)
+                return self._save(Replace(table, whole), entry)
+            layers = self._layers(table, [[folder] for folder in merged])
+            rows = _newest(layers.union(rows.withColumn("_layer", F.lit(len(merged)))), table)
+        folders = [*entry.updates[:kept], self._write(table, rows)]
+        return replace(entry, updates=folders, upserts=entry.upserts + 1)
+
+    def _bytes(self, folders: list[str]) -> int:
+        return sum((self._root / folder).size() for folder in folders)
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"tables/{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        writer = rows.sortWithinPartitions(table.sort_column).write
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(f"{self.path}/{folder}")
         self._made.add(folder)
         return folder
 
@@ -240,16 +329,26 @@ def _manifest_name(version: int) -> str:
     return f"manifests/{version:010d}"
 
 
-def _folders_to_merge(append_no: int) -> int:
-    """Return how many of the latest folders an append absorbs.
+def _folders_to_merge(write_no: int) -> int:
+    """Return how many of the latest folders an append or an upsert absorbs.
 
     Folders merge as digits carry in counting, so that both their number and the times that a row is
-    rewritten grow only with the logarithm of the appends.
+    rewritten grow only with the logarithm of the writes.
     """
-    if append_no % MERGE_EVERY:
+    if write_no % MERGE_EVERY:
         return 0
-    return MERGE_EVERY - 1 + _folders_to_merge(append_no // MERGE_EVERY)
+    return MERGE_EVERY - 1 + _folders_to_merge(write_no // MERGE_EVERY)
+
+
+def _newest(layers: DataFrame, table: Table) -> DataFrame:
+    columns = [*table.schema.names, _REMOVED]
+    newest = [F.max_by(name, "_layer").alias(name) for name in columns if name not in table.key]
+    return layers.groupBy(*table.key).agg(*newest).select(columns)
+
+
+def _present(updates: DataFrame) -> DataFrame:
+    return updates.where(~F.col(_REMOVED).eqNullSafe(True)).drop(_REMOVED)
 
 
-def _overlay(rows: DataFrame, newer: DataFrame, table: Table) -> DataFrame:
-    return newer.unionByName(rows.join(newer, list(table.key), "left_anti"))
+def _overlay(rows: DataFrame, updates: DataFrame, table: Table) -> DataFrame:
+    return _present(updates).unionByName(rows.join(updates, list(table.key), "left_anti"))

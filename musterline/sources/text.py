@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +28,15 @@ class Publisher:
         number = self._root.last_number()
         return self._edition(number).uri if number else None
 
-    def publish(self, document: DataFrame) -> str:
-        """Write the `line` column in `line_no` order as the next edition and return its folder."""
+    def publish(self, document: DataFrame, order: Sequence[str] = ("line_no",)) -> str:
+        """Write the `line` column in `order` as the next edition and return its folder."""
+        lines = document.orderBy(*order).select("line")
+        return self.publish_with(lambda folder: lines.write.text(folder, lineSep="\n"))
+
+    def publish_with(self, write: Callable[[str], None]) -> str:
+        """Let `write` fill a new folder, make that the next edition and return its folder."""
         draft = self._root / f"_draft-{uuid.uuid4().hex}"
-        document.orderBy("line_no").select("line").write.text(draft.uri, lineSep="\n")
+        write(draft.uri)
         edition = self._edition(self._root.last_number() + 1)
         draft.rename(edition)
         self._made.append(edition)

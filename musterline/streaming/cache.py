@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterline.functions.times import HOUR, shifted
-from musterline.jobs.cache import LOOKUP_REQUESTS, insert_characters, insert_outfits
 from musterline.operators.cache import membership_rows, newer_memberships
 from musterline.operators.directory import newest_by, version_order
 from musterline.operators.events import lookup_candidates
 from musterline.operators.lookups import (
     BATCH_SIZE,
+    cache_misses,
     count_batches,
     distinct_candidates,
-    due_sightings,
-    lookup_requests,
 )
 from musterline.operators.refresh import CACHE_TTL, refresh_schedule
+from musterline.sources.files import files_digest
 from musterline.sources.schemas import BIGINT, CHARACTER_OUTFIT, INT, TIMESTAMP, Table, table
 from musterline.sources.scratch import materialize
-from musterline.sources.store import Append, Insert, Keys, Replace, Store, Upsert, Write
+from musterline.sources.store import Append, Insert, Keys, Mark, Replace, Store, Upsert, Write
 from musterline.streaming.runner import start
 
 LOOKUPS = table(
@@ -34,15 +33,6 @@ REQUESTED_IDS = table(
     "requested_ids", "character_id", character_id=BIGINT, due_seq=BIGINT, batch_no=BIGINT, pos=INT
 )
 WAITING_IDS = table("waiting_ids", "character_id", character_id=BIGINT, due_seq=BIGINT)
-LAST_QUEUED = table("last_queued", "character_id", character_id=BIGINT, ingest_ts=TIMESTAMP)
-
-
-@dataclass(frozen=True)
-class Fetcher:
-    """How to ask an outside fetcher: the ids per request, and when to ask for an id again."""
-
-    batch_size: int = BATCH_SIZE
-    retry_after: timedelta = HOUR
 
 
 def follow_lookups(
@@ -56,12 +46,15 @@ def follow_lookups(
 
     Events must arrive in `seq` order. The store's membership table is the job's whole state.
     """
+    columns = ["version_id", "outfit_id"]
+    directory = profiles.select("character_id", *version_order(profiles), "outfit_id")
+    versions_of = _sorted_copy(store, "directory_by_character", directory)
 
     def writes(batch: DataFrame) -> list[Write]:
-        memberships = store.read(CHARACTER_OUTFIT, Keys(batch, "character_id"))
-        columns = ["version_id", "outfit_id"]
+        seen = Keys(batch, "character_id")
+        memberships, versions = store.read(CHARACTER_OUTFIT, seen), materialize(versions_of(seen))
         lookups = materialize(
-            refresh_schedule(batch, profiles, memberships, ttl, columns=columns, with_failures=True)
+            refresh_schedule(batch, versions, memberships, ttl, columns=columns, with_failures=True)
         )
         found = lookups.where(F.col("version_id").isNotNull())
         return [Insert(LOOKUPS, lookups), Upsert(CHARACTER_OUTFIT, membership_rows(found))]
@@ -81,13 +74,18 @@ def follow_requests(
 
     Events must arrive in `seq` order. The other ids stay in `waiting_ids`, without a timer.
     """
-
-    def writes(batch: DataFrame) -> list[Write]:
-        requested = store.read(REQUESTED_IDS, Keys(batch, "character_id"))
-        due = distinct_candidates(due_sightings(batch, memberships, ttl))
-        joining = due.join(requested, "character_id", "left_anti")
-        leaving, still_waiting = _dispatch(store, REQUESTED_IDS, joining, size)
-        return [Append(REQUESTED_IDS, leaving), still_waiting]
+    ages = memberships.select("character_id", "updated")
+    ages_of = _sorted_copy(store, "ages_by_character", ages)
+
+    def writes(batch: DataFrame) -> list[Write | Mark]:
+        seen, waiting = Keys(batch, "character_id"), store.read(WAITING_IDS)
+        queued = waiting.union(store.read(REQUESTED_IDS, seen).select(waiting.columns))
+        due = distinct_candidates(cache_misses(batch, ages_of(seen), ttl))
+        joining = due.join(queued, "character_id", "left_anti").select("character_id", "seq")
+        first = next_batch_no(store, REQUESTED_IDS)
+        queue, full = count_batches(waiting.union(joining), size, ["due_seq"], first)
+        sent = [Append(REQUESTED_IDS, queue.where("is_full"))] if full else []
+        return [*sent, *queue_writes(queue, REQUESTED_IDS, first + full)]
 
     return start("requests", lookup_candidates(events), store, writes, every=every)
 
@@ -106,43 +104,27 @@ def follow_memberships(
     return start("memberships", newest, store, writes, every=every)
 
 
-def fetcher_writes(
-    store: Store,
-    events: DataFrame,
-    fetched: DataFrame,
-    fetcher: Fetcher,
-    ttl: timedelta = CACHE_TTL,
-) -> list[Write]:
-    """Merge newly `fetched` profiles into the cache, and request whoever the events find due."""
-    order, seen = version_order(fetched), Keys(events, "character_id")
-    offered = materialize(membership_rows(fetched, order, "valid_from"))
-    stored = store.read(CHARACTER_OUTFIT, Keys(offered, "character_id"))
-
-    # Having queued counts like a refresh that runs out when the retry is due.
-    queued = shifted("ingest_ts", fetcher.retry_after - ttl)
-    covered = (
-        offered.select("character_id", "updated")
-        .union(store.read(CHARACTER_OUTFIT, seen).select("character_id", "updated"))
-        .union(store.read(LAST_QUEUED, seen).select("character_id", queued))
-        .groupBy("character_id")
-        .agg(F.max("updated").alias("updated"))
-    )
-    due = materialize(distinct_candidates(due_sightings(events, covered, ttl)))
-    leaving, still_waiting = _dispatch(store, LOOKUP_REQUESTS, due, fetcher.batch_size)
-    return [
-        insert_characters(fetched, order),
-        insert_outfits(fetched, order),
-        Upsert(CHARACTER_OUTFIT, newer_memberships(stored, offered)),
-        Upsert(LAST_QUEUED, due),
-        Append(LOOKUP_REQUESTS, lookup_requests(leaving)),
-        still_waiting,
-    ]
-
-
-def _dispatch(store: Store, sent: Table, joining: DataFrame, size: int) -> tuple[DataFrame, Write]:
-    """Let ids join the queue. Return the full batches that follow those `sent`, and the rest."""
-    waiting = store.read(WAITING_IDS)
-    newcomers = joining.join(waiting, "character_id", "left_anti").select("character_id", "seq")
-    next_batch = store.read(sent).agg(F.max("batch_no") + 1).first()[0] or 0
-    queue, _ = count_batches(waiting.union(newcomers), size, ["due_seq"], next_batch)
-    return queue.where("is_full"), Replace(WAITING_IDS, queue.where(~F.col("is_full")))
+def next_batch_no(store: Store, sent: Table) -> int:
+    """Return the number of the batch that follows those in `sent`."""
+    if mark := store.mark(sent.name):
+        return mark["next_batch"]
+    return store.read(sent).agg(F.max("batch_no") + 1).first()[0] or 0
+
+
+def queue_writes(queue: DataFrame, sent: Table, next_batch: int) -> list[Write | Mark]:
+    """Keep the unfilled batch of a `queue`, and its number, for the next micro-batch."""
+    waiting = queue.where(~F.col("is_full"))
+    return [Replace(WAITING_IDS, waiting), Mark(sent.name, {"next_batch": next_batch})]
+
+
+def _sorted_copy(store: Store, name: str, rows: DataFrame) -> Callable[[Keys], DataFrame]:
+    """Return a way to read some characters' share of a fixed input without scanning all of it.
+
+    The store keeps a sorted copy, which is made anew unless its plan and files are as before.
+    """
+    copy = Table(name, tuple(rows.columns), rows.schema, "character_id")
+    files = rows.inputFiles()
+    origin = {"files": files_digest(store.spark, files), "plan": rows.semanticHash()}
+    if not files or store.mark(name) != origin:
+        store.commit([Replace(copy, rows), Mark(name, origin)])
+    return partial(store.read, copy)

@@ -1,8 +1,7 @@
 """Watching and cleaning the live feed.
 
-By default a repeated row counts once however late it comes, so the state grows with the feed and is
-kept on disk. Where repeats are known to come within some time, `remember` bounds the state by a
-watermark; a row that is later than that is then dropped.
+A repeated row counts once however late it comes, and no row is dropped for being late. The state
+therefore grows with the feed, and is kept on disk.
 """
 
 from __future__ import annotations
@@ -41,7 +40,7 @@ LOGIN_RATE = table(
 
 
 def follow_frame_health(
-    frames: DataFrame, store: Store, remember: str | None = None, every: str | None = None
+    frames: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep the number of frames per hour and outcome in `frame_health`."""
 
@@ -51,7 +50,7 @@ def follow_frame_health(
         )
         return [_accumulated(store, FRAME_HEALTH, counts, frames=F.sum, last_seq=F.max)]
 
-    outcomes = _once(classify_frames(frames).select("seq", "ingest_ts", "outcome"), remember)
+    outcomes = _once(classify_frames(frames).select("seq", "ingest_ts", "outcome"))
     return start("frame_health", outcomes, store, writes, every=every)
 
 
@@ -59,7 +58,6 @@ def follow_login_rate(
     events: DataFrame,
     store: Store,
     clock_tolerance: timedelta = 2 * HOUR,
-    remember: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep logins and logouts per world in `login_rate`, for hours that start every 15 minutes.
@@ -82,9 +80,9 @@ def follow_login_rate(
     changes = (
         presence_changes(events, "world_id", sent_at)
         .where(F.abs(micros_between("sent_at", "ingest_ts")) <= micros(clock_tolerance))
-        .drop("character_id")
+        .drop("character_id", "ingest_ts")
     )
-    return start("login_rate", _once(changes, remember), store, writes, every=every)
+    return start("login_rate", _once(changes), store, writes, every=every)
 
 
 def follow_first_sends(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -121,9 +119,9 @@ def _first_arrivals(rows: DataFrame, identity: Sequence[str], *values: Column) -
     )
 
 
-def _once(rows: DataFrame, remember: str | None) -> DataFrame:
-    watched = rows.withWatermark("ingest_ts", remember) if remember else rows
-    return _first_arrivals(watched, rows.columns)
+def _once(rows: DataFrame) -> DataFrame:
+    values = [F.first(name).alias(name) for name in rows.columns if name != "seq"]
+    return _first_arrivals(rows, ["seq"], *values)
 
 
 def _accumulated(

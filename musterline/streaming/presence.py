@@ -5,20 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from musterline.operators.gauges import online_players
-from musterline.operators.presence import apply_presence, presence
+from musterline.jobs.state import set_up
+from musterline.operators.presence import presence
 from musterline.sources.schemas import (
     BIGINT,
     CHARACTER_NAMES,
-    FACTION_NAMES,
+    LIST_TABLES,
     ONLINE_PLAYERS,
     PRESENCE,
     STRING,
-    WORLD_NAMES,
     table,
 )
-from musterline.sources.scratch import materialize
-from musterline.sources.store import Replace, Store, Upsert, Write
+from musterline.sources.scratch import materialize, scratch_scope
+from musterline.sources.store import Keys, Replace, Store, Upsert, Write
+from musterline.streaming.counts import (
+    ONLINE_COUNTS,
+    corrected_counts,
+    online_counts,
+    population_gauge,
+    update_online_set,
+)
 from musterline.streaming.runner import start
 
 POPULATION = table("population", "faction server", faction=STRING, server=STRING, online=BIGINT)
@@ -39,13 +45,23 @@ def follow_presence(events: DataFrame, store: Store, every: str | None = None) -
 
 
 def follow_population(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Continue the store's online set, and replace the `population` gauge with each micro-batch."""
+    """Continue the store's online set, and replace the `population` gauge with each micro-batch.
+
+    The gauge of the stored state is there from the start, before any event has landed.
+    """
+
+    def count_writes(counts: DataFrame) -> list[Write]:
+        counts = materialize(counts)
+        gauge = population_gauge(store, counts)
+        return [Replace(ONLINE_COUNTS, counts), Replace(POPULATION, gauge)]
 
     def writes(changed: DataFrame) -> list[Write]:
-        online = materialize(apply_presence(store.read(ONLINE_PLAYERS), materialize(changed)))
-        gauge = online_players(
-            online, store.read(CHARACTER_NAMES), store.read(FACTION_NAMES), store.read(WORLD_NAMES)
-        )
-        return [Replace(ONLINE_PLAYERS, online), Replace(POPULATION, gauge)]
+        changed = materialize(changed)
+        counts = corrected_counts(store, Keys(changed, "character_id"), changed)
+        return [update_online_set(changed), *count_writes(counts)]
 
+    set_up(store, tables=(ONLINE_PLAYERS, CHARACTER_NAMES))
+    if not store.is_as_new_as(POPULATION, ONLINE_PLAYERS, CHARACTER_NAMES, *LIST_TABLES):
+        with scratch_scope():
+            store.commit(count_writes(online_counts(store)))
     return start("population", presence(events), store, writes, every=every)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from musterline.sources.files import Location
 from musterline.sources.scratch import scratch_scope
-from musterline.sources.store import Store, Write
+from musterline.sources.store import Mark, Store, Write
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = {
@@ -31,7 +31,7 @@ def start(
     name: str,
     rows: DataFrame,
     store: Store,
-    writes: Callable[[DataFrame], Iterable[Write]],
+    writes: Callable[[DataFrame], Iterable[Write | Mark]],
     *,
     publish: Callable[[], object] | None = None,
     every: str | None = None,

@@ -8,28 +8,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterline.jobs.cache import refresh_writes
+from musterline.jobs.cache import profile_fanout
 from musterline.jobs.ingest import sift_responses
 from musterline.jobs.state import set_up
-from musterline.jobs.tracker import publish_gauges
 from musterline.operators.events import Subscription, subscription_filter
-from musterline.operators.frames import accepted_events, classify_frames, rejected_frames
-from musterline.operators.presence import apply_presence, newer_presence, presence
-from musterline.operators.refresh import CACHE_TTL
+from musterline.operators.frames import (
+    EVENT,
+    HEARTBEAT,
+    accepted_events,
+    classify_frames,
+    rejected_frames,
+)
+from musterline.operators.gauges import DOCUMENT_ORDER, document_lines
+from musterline.operators.presence import newer_presence, presence
+from musterline.operators.refresh import CACHE_TTL, refresh_schedule
 from musterline.sources.schemas import (
     CHARACTER_OUTFIT,
     LIST_TABLES,
+    LOOKUP_CALLS,
     ONLINE_PLAYERS,
     PRESENCE,
     PROFILE_RESPONSES,
     PROFILES,
     REJECTED_FRAMES,
+    Table,
 )
 from musterline.sources.scratch import materialize
-from musterline.sources.store import Insert, Keys, Replace, Store, Upsert, Write
-from musterline.sources.tables import empty_table, frame_source, profile_source
+from musterline.sources.store import Insert, Keys, Mark, Replace, Store, Upsert, Write
+from musterline.sources.tables import empty_table, frame_source, profile_source, stream_table
 from musterline.sources.text import Publisher
-from musterline.streaming.cache import Fetcher, fetcher_writes
+from musterline.streaming.counts import (
+    ONLINE_COUNTS,
+    corrected_counts,
+    counted_gauges,
+    update_online_set,
+)
+from musterline.streaming.fetcher import Fetcher, fetcher_writes
 from musterline.streaming.runner import has_run, start
 
 _JOB = "tracker"
@@ -57,46 +71,76 @@ def track(
 
     By default the responses are a copy of the directory, which a due event consults as of its own
     time. With a `fetcher` they are answers: due ids are appended to `lookup_requests` in full
-    batches, and each response enters the cache when it lands.
+    batches, and a response enters the cache when it lands. A failed call makes its ids due again.
 
     The first start empties presence and keeps the cache. A later one resumes with everything,
     unless `forget_presence` is set because frames were lost in between.
     """
-    # One query reads both sources, so a single checkpoint covers them and each file is parsed once.
+    # One query reads all sources, so a single checkpoint covers them and each file is parsed once.
     landed = classify_frames(
         frame_source(spark, frames, streaming=True, fmt=fmt, files_per_batch=files_per_batch)
     ).unionByName(
         profile_source(spark, responses, streaming=True, fmt=fmt), allowMissingColumns=True
     )
+    if fetcher and fetcher.calls:
+        calls = stream_table(spark, fetcher.calls, LOOKUP_CALLS, fmt)
+        landed = landed.unionByName(calls, allowMissingColumns=True)
     store, publisher = Store(spark, state), Publisher(spark, output)
+
+    def publish() -> None:
+        publisher.publish(document_lines(counted_gauges(store)), DOCUMENT_ORDER)
+
     set_up(store, tables=LIST_TABLES)
     held = [table for table in (PRESENCE, ONLINE_PLAYERS) if store.holds(table)]
     if held and (forget_presence or not has_run(_JOB, store)):
-        store.commit(Replace(table, empty_table(spark, table)) for table in held)
-        publish_gauges(store, publisher)
-
-    def writes(batch: DataFrame) -> list[Write]:
-        batch = materialize(batch)
-        events = subscription_filter(accepted_events(batch), subscription)
-        new_profiles, quarantine = sift_responses(
-            batch.where(F.col("response_id").isNotNull()).select(PROFILE_RESPONSES.schema.names)
-        )
-        seen = Keys(events, "character_id")
-        if fetcher:
-            cache = fetcher_writes(store, events, new_profiles, fetcher, ttl)
-        else:
-            directory = new_profiles.unionByName(store.read(PROFILES, seen))
-            cache = refresh_writes(store.read(CHARACTER_OUTFIT, seen), events, directory, ttl)
-        changed = materialize(newer_presence(store.read(PRESENCE, seen), presence(events)))
-        return [
-            Upsert(PRESENCE, changed),
-            Replace(ONLINE_PLAYERS, apply_presence(store.read(ONLINE_PLAYERS), changed)),
-            *cache,
-            Insert(PROFILES, new_profiles),
-            Insert(REJECTED_FRAMES, rejected_frames(batch)),
-            *quarantine,
-        ]
-
-    return start(
-        _JOB, landed, store, writes, publish=lambda: publish_gauges(store, publisher), every=every
-    )
+        store.commit(Replace(table, empty_table(spark, table)) for table in [*held, ONLINE_COUNTS])
+        publish()
+
+    def writes(batch: DataFrame) -> list[Write | Mark]:
+        return _batch_writes(store, materialize(batch), subscription, fetcher, ttl)
+
+    return start(_JOB, landed, store, writes, publish=publish, every=every)
+
+
+def _batch_writes(
+    store: Store,
+    batch: DataFrame,
+    subscription: Subscription,
+    fetcher: Fetcher | None,
+    ttl: timedelta,
+) -> list[Write | Mark]:
+    """Return what a micro-batch changes. Only its own characters' rows of the state are read."""
+
+    def landed(table: Table) -> DataFrame:
+        if table.key[0] not in batch.columns:
+            return empty_table(store.spark, table)
+        return batch.where(F.isnotnull(table.key[0])).select(table.schema.names)
+
+    is_rejected = ~F.col("outcome").isin(EVENT, HEARTBEAT)
+    responses, rejected = batch.agg(F.count("response_id"), F.count_if(is_rejected)).first()
+    archive = [Insert(REJECTED_FRAMES, rejected_frames(batch))] if rejected else []
+    new_profiles = empty_table(store.spark, PROFILES)
+    if responses:
+        new_profiles, quarantine = sift_responses(landed(PROFILE_RESPONSES))
+        archive += [Insert(PROFILES, new_profiles), *quarantine]
+
+    events = subscription_filter(accepted_events(batch), subscription)
+    if fetcher:
+        characters = events.select("character_id").union(new_profiles.select("character_id"))
+        touched, calls = Keys(characters, "character_id"), landed(LOOKUP_CALLS)
+        cache = fetcher_writes(store, events, new_profiles, calls, touched, fetcher, ttl)
+    else:
+        touched = Keys(events, "character_id")
+        directory = new_profiles.unionByName(store.read(PROFILES, touched))
+        memberships = store.read(CHARACTER_OUTFIT, touched)
+        found = materialize(refresh_schedule(events, directory, memberships, ttl))
+        cache = [] if found.isEmpty() else profile_fanout(found, among=touched)
+
+    changed = materialize(newer_presence(store.read(PRESENCE, touched), presence(events)))
+    return [
+        Upsert(PRESENCE, changed),
+        update_online_set(changed),
+        Replace(ONLINE_COUNTS, corrected_counts(store, touched, changed, cache)),
+        *cache,
+        *archive,
+    ]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -18,6 +21,7 @@ from musterline.operators.events import LOGIN, LOGOUT
 from musterline.plans import sql
 from musterline.sources import schemas
 from musterline.sources.schemas import Table
+from musterline.sources.store import Store
 
 INPUT_TABLES = (
     schemas.PLAYER_EVENTS,
@@ -52,6 +56,13 @@ def script(text: str, first_seq: int = 1) -> list[tuple]:
     return events
 
 
+def frames(text: str, first_seq: int = 1) -> Iterator[tuple]:
+    """Write the events of a `script` as raw frames."""
+    for seq, ts, who, name, *_ in script(text, first_seq):
+        payload = {"character_id": str(who), "event_name": name, "world_id": "1"}
+        yield seq, ts, json.dumps({"payload": payload})
+
+
 def version(version_id: int, character_id: int, valid_from: datetime, **values) -> tuple:
     defaults = {"name": "Ada", "faction_id": 1, "world_id": 1, "outfit_id": 0}
     row = defaults | {"outfit_alias": "", "outfit_name": ""} | values
@@ -102,6 +113,36 @@ def published(output: Path) -> str:
     return b"".join(part.read_bytes() for part in parts).decode()
 
 
+def crash(monkeypatch, after_commit: bool) -> None:
+    """Stop the next micro-batch just before or just after it is committed to the store."""
+    commit = Store.commit
+
+    def crashing(store, writes, marks=None):
+        if after_commit or not marks:
+            commit(store, writes, marks)
+        if marks:
+            raise RuntimeError("made-up crash")
+
+    monkeypatch.setattr(Store, "commit", crashing)
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Count the `jobs` that run inside the block, and the rows `read`, `shuffled` and `written`."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    scheduler = context.dagScheduler()
+    first_job, first_stage = scheduler.numTotalJobs(), scheduler.nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    work["jobs"] = scheduler.numTotalJobs() - first_job
+    for number in range(first_stage, scheduler.nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            work["read"] += stage.inputRecords()
+            work["shuffled"] += stage.shuffleWriteRecords()
+            work["written"] += stage.outputRecords()
+
+
 def query(data_dir: str | Path, statement: str) -> pa.Table:
     """Run SQL in DuckDB over a folder of tables."""
     with duckdb.connect() as database:

@@ -23,12 +23,13 @@ from musterline.sources.schemas import (
     SchemaError,
     table,
 )
-from musterline.sources.scratch import materialize, scratch_scope, shared_folder
+from musterline.sources.scratch import materialize, scratch_scope, shared_folder, supersede
 from musterline.sources.store import (
     KEPT_VERSIONS,
     MERGE_EVERY,
     Append,
     Insert,
+    Keys,
     Replace,
     Store,
     Upsert,
@@ -69,6 +70,23 @@ def test_updates_are_merged_and_only_own_old_folders_removed(spark, tmp_path):
     assert store.superseded() == [str(inherited)]
 
 
+def test_small_updates_never_rewrite_a_large_table(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.commit([Replace(WORLD_NAMES, spark.range(50_000).selectExpr("id", "'old' AS name"))])
+    (base,) = folders_of(store.read(WORLD_NAMES))
+    for no in range(2 * MERGE_EVERY):
+        changes = worlds(spark, (no, None), (no + 1, "new"))
+        store.commit([Upsert(WORLD_NAMES, changes, removed=F.isnull("name"))])
+    store.commit([Insert(WORLD_NAMES, worlds(spark, (3, "back"), (16, "late")))])
+    assert base in folders_of(store.read(WORLD_NAMES))
+    assert len(folders_of(store.read(WORLD_NAMES))) == 4
+    expected = [(3, "back"), (16, "new"), *[(no, "old") for no in range(17, 300)]]
+    assert rows(store.read(WORLD_NAMES).where("id < 300")) == expected
+    for wanted in (0, 25, 300):
+        picked = store.read(WORLD_NAMES, Keys(spark.range(wanted), "id"))
+        assert rows(picked) == [row for row in expected if row[0] < wanted]
+
+
 def test_many_appends_leave_few_folders(spark, tmp_path):
     store, appends = Store(spark, str(tmp_path)), MERGE_EVERY**2 + MERGE_EVERY + 2
     for no in range(appends):
@@ -184,6 +202,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert outer.count() == 3
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    first = materialize(spark.range(3))
+    (folder,) = folders_of(first)
+    assert supersede(first, first.union(first)).count() == 6
+    assert not folder.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import random
-from datetime import timedelta
 from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from musterline.operators.gauges import gauge_counts
 from musterline.plans.catalog import QUERIES
-from musterline.sources.schemas import FEED_FRAMES, PLAYER_EVENTS, PRESENCE, PROFILE_VERSIONS
+from musterline.sources.schemas import (
+    CHARACTER_NAMES,
+    FACTION_NAMES,
+    FEED_FRAMES,
+    ONLINE_PLAYERS,
+    PLAYER_EVENTS,
+    PRESENCE,
+    PROFILE_VERSIONS,
+    WORLD_NAMES,
+)
 from musterline.sources.store import Store
 from musterline.sources.tables import stream_table
+from musterline.streaming.counts import counted_gauges
 from musterline.streaming.monitoring import FRAME_HEALTH, follow_frame_health
 from musterline.streaming.presence import follow_presence
 from tests.awkward import awkward_tables
-from tests.support import assert_as_stated, at, land, rows, script, write_folder
+from tests.support import assert_as_stated, at, crash, land, rows, script, version, write_folder
 
 
 def by_seq(row):
@@ -30,6 +40,7 @@ def by_time(row):
 # Each job's source, and the order that it needs; None for any.
 STREAMS = {
     "track_feed_stream": (FEED_FRAMES, by_seq),
+    "track_with_fetcher": (FEED_FRAMES, by_seq),
     "stream_frame_health": (FEED_FRAMES, None),
     "stream_presence": (PLAYER_EVENTS, None),
     "stream_population_gauge": (PLAYER_EVENTS, None),
@@ -43,19 +54,6 @@ STREAMS = {
 }
 
 
-def crash(monkeypatch, after_commit: bool) -> None:
-    """Stop the next micro-batch just before or just after it is committed to the store."""
-    commit = Store.commit
-
-    def crashing(store, writes, marks=None):
-        if after_commit or not marks:
-            commit(store, writes, marks)
-        if marks:
-            raise RuntimeError("made-up crash")
-
-    monkeypatch.setattr(Store, "commit", crashing)
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_cuts_crashes_and_redelivery_change_nothing(spark, tmp_path, monkeypatch, name):
     source, order = STREAMS[name]
@@ -83,6 +81,10 @@ def test_cuts_crashes_and_redelivery_change_nothing(spark, tmp_path, monkeypatch
         result = QUERIES[name](spark, str(data), state=state)
     assert not result.isEmpty()
     assert_as_stated(result, name, data)
+    if name.startswith("track"):
+        store = Store(spark, state)
+        corrected, recounted = counted_gauges(store).values(), gauge_counts(store).values()
+        assert list(map(rows, corrected)) == list(map(rows, recounted))
 
 
 def test_a_late_login_does_not_undo_a_logout(spark, tmp_path):
@@ -121,14 +123,30 @@ def test_a_heartbeat_raises_the_alert_of_a_character_who_never_returns(spark, tm
     assert alerts() == [(1, at(12))]
 
 
-def test_a_watermark_bounds_what_is_remembered(spark, tmp_path):
-    for day in range(3):
-        records = [(10 * day + no, at(no) + timedelta(days=day), "{}") for no in range(5)]
-        landing = land(tmp_path, FEED_FRAMES, records * 2)
+def test_no_frame_is_too_late_to_count_or_to_be_known_as_a_repeat(spark, tmp_path):
+    for records in ([(1, at(0))], [(2, at(9_000))], [(3, at(18_000))], [(1, at(0)), (4, at(0))]):
+        landing = land(tmp_path, FEED_FRAMES, [(*record, "{}") for record in records] * 2)
     store = Store(spark, str(tmp_path / "state"))
     frames = stream_table(spark, landing, FEED_FRAMES, files_per_batch=1)
-    job = follow_frame_health(frames, store, remember="6 hours")
-    job.awaitTermination()
-    assert rows(store.read(FRAME_HEALTH), "frames") == [(1,)] * 15
-    operators = [operator for batch in job.recentProgress for operator in batch.stateOperators]
-    assert sum(operator.numRowsRemoved for operator in operators) == 10
+    follow_frame_health(frames, store).awaitTermination()
+    assert rows(store.read(FRAME_HEALTH), "last_seq", "frames") == [(2, 1), (3, 1), (4, 2)]
+
+
+def test_the_population_gauge_needs_no_event_and_follows_a_repair(spark, tmp_path):
+    (tmp_path / "player_events.parquet").mkdir()
+    tables = {
+        ONLINE_PLAYERS: [(1,), (2,)],
+        CHARACTER_NAMES: [(1, "Ada", 1, 1)],
+        PROFILE_VERSIONS: [version(1, 2, at(0))],
+        FACTION_NAMES: [(1, "One", "A")],
+        WORLD_NAMES: [(1, "W")],
+    }
+    data_dir = write_folder(tmp_path, tables)
+
+    def run(name):
+        return rows(QUERIES[name](spark, data_dir, state=str(tmp_path / "state")))
+
+    assert run("stream_population_gauge") == [("A", "W", 1)]
+    assert run("repair_state_store") == [("character_names", 2, "missing", True, "Ada", None, 1, 1)]
+    assert run("repair_state_store") == []
+    assert run("stream_population_gauge") == [("A", "W", 2)]
