@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from musterline.functions.arrays import unpack
 from musterline.functions.times import utc_day, utc_week
 from musterline.operators.events import character_events, logins
+from musterline.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
@@ -23,16 +24,47 @@ _IDS_PER_WORD = 5
 _BITS_PER_ID = 5
 
 
-def daily_login_summaries(events: DataFrame) -> DataFrame:
-    """Give per day and world the number of `logins` and a HyperLogLog `sketch` of who made them."""
-    return (
-        logins(events)
-        .distinct()
-        .groupBy(utc_day("ingest_ts").alias("day"), "world_id")
-        .agg(
-            F.count("*").alias("logins"),
-            F.hll_sketch_agg("character_id", _HLL_REGISTER_BITS).alias("sketch"),
+def daily_login_summaries(events: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
+    """Give per day and world the number of `logins` and a HyperLogLog `sketch` of who made them.
+
+    Each comes with a receipt: the `first_seq`, `last_seq` and `digest` of its logins. Logins that
+    make up one of the earlier `receipts` are left out. So an input can be fed again, as it was or
+    with later rows added; only a mere part of it would be counted twice.
+    """
+    group = ["day", "world_id"]
+    digest = F.bit_xor(F.xxhash64("seq", "ingest_ts", "character_id"))
+    new = logins(events).distinct().withColumn("day", utc_day("ingest_ts"))
+    if receipts is not None:
+        receipt = F.col("receipt")
+        covers = (
+            (F.col("day") == receipt["day"])
+            & (F.col("world_id") == receipt["world_id"])
+            & F.col("seq").between(receipt["first_seq"], receipt["last_seq"])
         )
+        met_again = (
+            new.join(receipts.select(F.struct("*").alias("receipt")), covers)
+            .groupBy(receipt)
+            .agg(digest.alias("digest"))
+            .where(F.col("digest") == receipt["digest"])
+        )
+        new = new.join(materialize(met_again), covers, "left_anti")
+    return new.groupBy(*group).agg(
+        F.count("*").alias("logins"),
+        F.hll_sketch_agg("character_id", _HLL_REGISTER_BITS).alias("sketch"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        digest.alias("digest"),
+    )
+
+
+def merged_summaries(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Add to each `new` summary what is `stored` for its day and world."""
+    group = ["day", "world_id"]
+    return (
+        stored.join(new, group, "left_semi")
+        .unionByName(new.select(stored.columns))
+        .groupBy(*group)
+        .agg(F.sum("logins").alias("logins"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 

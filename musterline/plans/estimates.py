@@ -12,13 +12,14 @@ from musterline.plans.common import load, open_store
 from musterline.sources.schemas import (
     CHARACTER_FILTER,
     CHARACTER_NAMES,
+    LOGIN_RECEIPTS,
     LOGIN_SUMMARIES,
     PLAYER_EVENTS,
     PROFILE_VERSIONS,
     SERVICE_LOG,
 )
 from musterline.sources.scratch import materialize
-from musterline.sources.store import Replace, Upsert
+from musterline.sources.store import Insert, Replace, Upsert
 
 
 def approx_active_characters(
@@ -26,11 +27,15 @@ def approx_active_characters(
 ) -> DataFrame:
     """Store a sketch per day and world, and estimate active characters by day, week and month.
 
-    A store keeps the sketches of days that this feed does not cover, so it can be fed day by day.
+    A store can be fed piece by piece: late logins are added to their day, and feeding an input
+    again adds nothing.
     """
     store = open_store(spark, data_dir, state)
     (events,) = load(spark, data_dir, PLAYER_EVENTS)
-    store.commit([Upsert(LOGIN_SUMMARIES, sketches.daily_login_summaries(events))])
+    receipts = store.read(LOGIN_RECEIPTS) if store.holds(LOGIN_RECEIPTS) else None
+    new = materialize(sketches.daily_login_summaries(events, receipts))
+    merged = sketches.merged_summaries(store.read(LOGIN_SUMMARIES), new)
+    store.commit([Upsert(LOGIN_SUMMARIES, merged), Insert(LOGIN_RECEIPTS, new)])
     return sketches.active_characters(store.read(LOGIN_SUMMARIES))
 
 
