@@ -40,16 +40,31 @@ from musterline.operators.spans import (
 from musterline.sources.scratch import materialize
 
 
+def changes_at_scrapes(events: DataFrame, scrapes: Instants) -> DataFrame:
+    """Return each character's last login or logout in each interval between two scrapes."""
+    return (
+        scrapes.place(presence_changes(events))
+        .groupBy("character_id", "tick")
+        .agg(F.max(F.struct(*TIME_ORDER, "is_login")).alias("change"))
+        .select("character_id", "tick", "change.*")
+    )
+
+
 def population_plateaus(
     events: DataFrame,
     profiles: DataFrame,
     factions: DataFrame,
     worlds: DataFrame,
     scrapes: Instants,
+    changes: DataFrame | None = None,
 ) -> DataFrame:
-    """Return the history of the population gauge. A character counts from their first lookup."""
+    """Return the history of the population gauge. A character counts from their first lookup.
+
+    A caller that has the `changes_at_scrapes` already can pass them as `changes`.
+    """
+    changes = changes_at_scrapes(events, scrapes) if changes is None else changes
     homes = scrapes.place(first_lookups(events, profiles, ["faction_id", "world_id"]), name="known")
-    spans = _online_spans(events, scrapes).join(
+    spans = _online_spans(changes, scrapes).join(
         with_home_labels(homes, factions, worlds), "character_id"
     )
     counted = spans.withColumn("tick", F.greatest("tick", "known"))
@@ -63,17 +78,22 @@ def outfit_plateaus(
     factions: DataFrame,
     worlds: DataFrame,
     scrapes: Instants,
+    changes: DataFrame | None = None,
 ) -> DataFrame:
-    """Return the history of the outfit gauge, using only what the cache knew at each scrape."""
+    """Return the history of the outfit gauge, using only what the cache knew at each scrape.
+
+    A caller that has the `changes_at_scrapes` already can pass them as `changes`.
+    """
+    changes = scrapes.place(presence_changes(events)) if changes is None else changes
     lookups = scrapes.place(materialize(refresh_schedule(events, profiles, columns=OUTFIT_COLUMNS)))
     labels = outfit_labels(outfit_rows(lookups, ["seq"], "tick"), factions, worlds, "tick")
-    spans = _online_states(scrapes, scrapes.place(presence_changes(events)), outfit_id=lookups)
-    changes = (
+    spans = _online_states(scrapes, changes, outfit_id=lookups)
+    steps = (
         span_changes(affiliated_memberships(spans), ["outfit_id"], "tick")
         .join(labels, "outfit_id")
         .withColumn("step", F.greatest("step", "tick"))
     )
-    return plateaus(net_changes(changes, OUTFIT_GAUGE.labels), OUTFIT_GAUGE.labels)
+    return plateaus(net_changes(steps, OUTFIT_GAUGE.labels), OUTFIT_GAUGE.labels)
 
 
 def gauges_at(runs: DataFrame, gauge: Gauge, scrapes: Instants) -> DataFrame:
@@ -251,7 +271,7 @@ def restart_undercount(events: DataFrame, scrapes: Instants, starts: Instants) -
         {"view": "online_true", "last": F.col("last")}, {"view": "online_seen", "last": seen_until}
     )
     spans = (
-        in_run(_online_spans(events, scrapes), "login_ts")
+        in_run(_online_spans(changes_at_scrapes(events, scrapes), scrapes), "login_ts")
         .join(run_ends, "run", "left")
         .select("tick", views)
     )
@@ -271,15 +291,12 @@ def restart_undercount(events: DataFrame, scrapes: Instants, starts: Instants) -
     )
 
 
-def _online_spans(events: DataFrame, scrapes: Instants) -> DataFrame:
+def _online_spans(changes: DataFrame, scrapes: Instants) -> DataFrame:
     """Return the scrapes from `tick` to `last` at which `login_ts` is a character's last change."""
     return (
-        scrapes.place(presence_changes(events))
-        .groupBy("character_id", "tick")
-        .agg(F.max(F.struct("ingest_ts", "seq", "is_login")).alias("change"))
-        .withColumn("last", _last_tick(scrapes))
-        .where("change.is_login")
-        .select("character_id", "tick", "last", F.col("change.ingest_ts").alias("login_ts"))
+        changes.withColumn("last", _last_tick(scrapes))
+        .where("is_login")
+        .select("character_id", "tick", "last", F.col("ingest_ts").alias("login_ts"))
     )
 
 

@@ -9,7 +9,8 @@ from musterline.operators import history
 from musterline.operators.instants import START, Instants, logged, scrape_instants
 from musterline.plans.common import load, output_folder
 from musterline.sources.schemas import LIST_TABLES, PLAYER_EVENTS, PROFILE_VERSIONS, SERVICE_LOG
-from musterline.sources.text import write_backfill
+from musterline.sources.scratch import materialize
+from musterline.sources.text import Publisher, write_backfill
 
 
 def population_gauge_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +28,19 @@ def outfit_gauge_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_gauge_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the history of both gauges as timestamped text, a folder per day, and return it."""
+    """Write the history of both gauges as timestamped text, a folder per day, and return it.
+
+    Each run adds a numbered edition under `output`.
+    """
+    publisher = Publisher(spark, output_folder(spark, output))
     tables, scrapes = _inputs(spark, data_dir)
+    changes = materialize(history.changes_at_scrapes(tables[0], scrapes))
     plateaus = {
-        OUTFIT_GAUGE: history.outfit_plateaus(*tables, scrapes),
-        POPULATION_GAUGE: history.population_plateaus(*tables, scrapes),
+        OUTFIT_GAUGE: history.outfit_plateaus(*tables, scrapes, changes),
+        POPULATION_GAUGE: history.population_plateaus(*tables, scrapes, changes),
     }
     lines = history.backfill_lines(plateaus, scrapes)
-    write_backfill(lines, output_folder(spark, output))
+    publisher.publish_with(lambda folder: write_backfill(lines, folder))
     return lines.select("sample_ts", "line")
 
 

@@ -20,10 +20,10 @@ from musterline.sources.schemas import (
     VOIDED_RESPONSES,
 )
 from musterline.sources.store import Store
-from musterline.streaming.cache import Fetcher
+from musterline.streaming.fetcher import Fetcher
 from musterline.streaming.tracker import track
 from tests.awkward import awkward_tables
-from tests.support import MONDAY, assert_as_stated, at, land, published, rows, script, write_folder
+from tests.support import MONDAY, assert_as_stated, at, frames, land, published, rows, write_folder
 
 # Made-up characters: id, faction, world, and the outfit's id, alias, name and leader.
 CHARACTERS = [
@@ -62,12 +62,6 @@ def record(who, faction, world, outfit):
     return result
 
 
-def frames(text, first_seq=1):
-    for seq, ts, who, name, *_ in script(text, first_seq):
-        payload = {"character_id": str(who), "event_name": name, "world_id": "1"}
-        yield seq, ts, json.dumps({"payload": payload})
-
-
 @pytest.fixture
 def locations(spark, tmp_path):
     # The damaged frame and response are made up for the test.
@@ -172,12 +166,13 @@ def test_a_query_can_be_listed_and_saved(spark, data_root, tmp_path, capsys):
     assert_as_stated(spark.read.parquet(saved), "ghost_players", data_dir)
 
 
-def test_the_backfill_is_written_by_day_with_each_series_in_time_order(spark, tmp_path):
+def test_each_backfill_is_an_edition_by_day_with_its_series_in_time_order(spark, tmp_path):
     data_dir, output = write_folder(tmp_path / "data", awkward_tables(seed=5)), tmp_path / "output"
     expected, written = defaultdict(list), defaultdict(list)
+    export_gauge_backfill(spark, data_dir, str(output))
     for ts, line in rows(export_gauge_backfill(spark, data_dir, str(output))):
         expected[f"day={ts.date()}", line.rpartition("} ")[0]].append(line)
-    for part in sorted(output.glob("day=*/part-*")):
+    for part in sorted(output.glob("0000000002/day=*/part-*")):
         for line in part.read_bytes().decode().split("\n")[:-1]:
             written[part.parent.name, line.rpartition("} ")[0]].append(line)
     assert expected
