@@ -56,7 +56,8 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFra
         .orderBy(entry["rows"].desc(), entry["key"])
         .limit(min(_MOST_HOT_KEYS, _MOST_HOT_BYTES // widest))
     )
-    return rows.join(hot, fits, "left_anti").join(shuffled, fits, "left").union(rows.join(hot, fits))
+    others = rows.join(hot, fits, "left_anti").join(shuffled, fits, "left")
+    return others.union(rows.join(hot, fits))
 
 
 def probe_in_slices(

@@ -36,7 +36,7 @@ _HASH_MASK = (1 << _HASH_BITS) - 1
 
 
 def bands_needed(similarity: float, rows: int, miss_probability: float) -> int:
-    """Return how many bands of `rows` hashes miss sets of this similarity no more often than that."""
+    """Return how many bands of `rows` hashes miss sets of this similarity at most so often."""
     return math.ceil(math.log(miss_probability) / math.log(1 - similarity**rows))
 
 
@@ -123,7 +123,8 @@ def _bands(miss_probability: float) -> Column:
 def _signed(sets: DataFrame, bands: Column, start: Column) -> DataFrame:
     """Give a row per band, with its MinHash `key`, for the window of `features` from `start`."""
     # A short window is filled up with its first member, and an empty one gets no bands.
-    features = [F.get("features", start + i).bitwiseAND(_HASH_MASK) for i in range(_WINDOW_FEATURES)]
+    places = [start + i for i in range(_WINDOW_FEATURES)]
+    features = [F.get("features", place).bitwiseAND(_HASH_MASK) for place in places]
     members = {
         f"member_{i}": F.coalesce(each, features[0], F.lit(-1)) for i, each in enumerate(features)
     }

@@ -43,7 +43,7 @@ FEATURES = (
 )
 
 _CLASS_OF_BYTE = np.array(
-    [[chr(byte) in members for byte in range(256)] for members in _CHARACTER_CLASSES.values()], float
+    [[chr(byte) in each for byte in range(256)] for each in _CHARACTER_CLASSES.values()], float
 )
 _PAIRS_PER_EXAMPLE = 10
 _RIDGE = 1e-4
@@ -202,7 +202,7 @@ def _calibrated(weights: np.ndarray, good: np.ndarray, poor: np.ndarray) -> Rank
 
 
 def _logistic_fit(inputs: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
-    """Minimise the mean logistic loss plus a ridge penalty, by Newton steps that are never uphill."""
+    """Minimise the mean logistic loss plus a ridge penalty, by damped Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
         logits = inputs @ weights

@@ -38,7 +38,7 @@ def text_counts(text: Column, tokens: Column | None = None) -> dict[str, Column]
 
     `word_chars` counts the code points in words, `n_dup_lines` the lines with a word that equal an
     earlier line, and `n_repeat_words` the words in any three-word phrase that occurs twice or more.
-    Where all counts are needed, a column of the text's `words` as `tokens` saves splitting it again.
+    Passing a column of the text's `words` as `tokens` saves splitting it for each count.
     """
     tokens = words(text) if tokens is None else tokens
     counts = {
@@ -160,7 +160,7 @@ def _surplus(values: Column) -> Column:
 
 
 def _words_in_repeats(phrases: Column) -> Column:
-    """Count the words under the phrases that occur more than once, which sorting brings together."""
+    """Count the words under the repeated phrases, which sorting brings together."""
 
     def covered(ordered: Column) -> Column:
         repeats = F.filter(
@@ -171,5 +171,7 @@ def _words_in_repeats(phrases: Column) -> Column:
         places = F.transform(repeats["start"], lambda at: F.sequence(at, at + PHRASE_WORDS - 1))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    placed = F.transform(phrases, lambda hashed, at: F.struct(hashed.alias("phrase"), at.alias("start")))
+    placed = F.transform(
+        phrases, lambda phrase, at: F.struct(phrase.alias("phrase"), at.alias("start"))
+    )
     return F.when(_surplus(phrases) > 0, bind(F.sort_array(placed), covered)).otherwise(0)

@@ -43,7 +43,9 @@ _UNSEEN = (
 _RUN_OF_TAGS = r"<[/!A-Za-z][^<>]*+>(?:<[/!A-Za-z][^<>]*+>)*+"
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+def pseudonymized_documents(
+    spark: SparkSession, data_dir: str, key: str | None = None
+) -> DataFrame:
     """Return every text with its personal data replaced by pseudonyms, and what was replaced.
 
     The key is `key`, else the setting `spark.musterline.pseudonymSecret`, else a public one.
@@ -56,7 +58,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each document's basic counts, whether a base rule fails, and whether all rules pass."""
+    """Return each document's counts, whether a base rule fails, and whether all rules pass."""
     (documents,) = load(spark, data_dir, DOCUMENTS)
     text = F.col("text")
     counted = documents.withColumn("words", words(text))
@@ -129,7 +131,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     number = F.regexp_extract(url_path(F.col("url")), r"(?<!\d)(\d++)\D*+\z", 1)
     shown = pages.select("url", number.try_cast("bigint").alias("doc_id"))
     is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
-    outcomes = lookup_join(shown, labels.groupBy("doc_id").agg(F.max(is_bad).alias("bad")), "doc_id")
+    marked = labels.groupBy("doc_id").agg(F.max(is_bad).alias("bad"))
+    outcomes = lookup_join(shown, marked, "doc_id")
     return judge_urls(pages, outcomes, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound"
     )
@@ -141,7 +144,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_ranker(spark: SparkSession, data_dir: str) -> Ranker:
-    """Fit the quality ranker on the labelled documents, but for a fifth that is kept for testing."""
+    """Fit the quality ranker on the labelled documents, less a fifth kept for testing."""
     documents, labels = load(spark, data_dir, DOCUMENTS, LABELS)
     return fit_ranker(documents, labels.where(~_is_held_out()))
 

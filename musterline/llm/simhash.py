@@ -144,7 +144,7 @@ def _fingerprinted(documents: DataFrame, id_column: str, text: str, length: int)
 
 
 def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
-    """For each fingerprint in a group of several rows, return its `rows` and the group's `first`."""
+    """Give each fingerprint in a group of several rows its `rows` and the group's `first`."""
     distinct = materialize(
         prints.groupBy("fingerprint").agg(F.count("*").alias("rows"), F.min("row").alias("row"))
     )

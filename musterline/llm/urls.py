@@ -148,7 +148,8 @@ def _posteriors(sightings: DataFrame, suffixes: Sequence[str]) -> DataFrame:
             F.sum((_say() * F.col(name)).cast("decimal(38, 12)")).cast("double").alias(name)
             for name in ("n", "n_bad")
         ]
-        levels.insert(0, levels[0].groupBy(*_LEVELS[:depth]).agg(F.sum("rows").alias("rows"), *counts))
+        above = levels[0].groupBy(*_LEVELS[:depth])
+        levels.insert(0, above.agg(F.sum("rows").alias("rows"), *counts))
 
     known = _updated(levels[0].withColumn("key", F.col("web")), F.lit(1.0), F.lit(1.0))
     for (parent, level), groups in zip(pairwise(_LEVELS), levels[1:]):

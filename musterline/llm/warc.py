@@ -180,8 +180,9 @@ def _train_dictionary(captures: DataFrame, crawl: _Crawl, records: int, size: in
     is_small = F.length("payload") <= _LARGEST_SAMPLED_PAYLOAD
     small = captures.withColumn("payload", F.when(is_small, F.col("payload")).otherwise(F.lit(b"")))
     sample = bounded_sample(small, F.struct("page_id", "url"), records).collect()
+    examples = [crawl.page_record(*row) for row in sample]
     try:
-        return zstandard.train_dictionary(size, [crawl.page_record(*row) for row in sample]).as_bytes()
+        return zstandard.train_dictionary(size, examples).as_bytes()
     except zstandard.ZstdError:
         return None
 
