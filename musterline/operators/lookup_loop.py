@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterline.functions.times import floor_div, period_no
+from musterline.functions.times import floor_div, period_no, period_start
 from musterline.operators.directory import known_from
 from musterline.operators.events import lookup_candidates
 from musterline.operators.lookups import BATCH_SIZE, count_batches, is_fresh
@@ -49,8 +49,10 @@ def batched_lookups(
     periods = due.groupBy(period_no("ingest_ts", ttl)).agg(F.min(place), F.max(place)).collect()
 
     steps: list[DataFrame] = []
-    for _, first, last in sorted(periods) or [(0, 0, 0)]:
-        arrivals = due.where(place.between(first, last)).select(*_SIGHTING)
+    for period, first, last in sorted(periods) or [(0, 0, 0)]:
+        # The table is sorted by time, so a scan with these bounds skips the other periods.
+        start, end = (period_start(F.lit(number), ttl) for number in (period, period + 1))
+        arrivals = due.where((due.ingest_ts >= start) & (due.ingest_ts < end)).select(*_SIGHTING)
         if steps:
             refreshed = _answered(steps[-1]).selectExpr("character_id", "called_at AS updated")
             waiting = steps[-1].where(F.col("called_at").isNull()).select(*_SIGHTING)
