@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from musterline.functions.arrays import constant_array
 from musterline.functions.times import floor_div
+from musterline.functions.variants import evaluated_once
 from musterline.operators.events import latest
 from musterline.operators.skew import lookup_join
 from musterline.operators.timeline import count_leading, numbered
@@ -91,7 +92,9 @@ class Instants:
                 placed = lookup_join(placed, level, "_node", "left")
             placed = count_leading(placed, "_child", F.col("_cuts"), FAN_OUT - 1, is_before)
             node = F.col("_node") * FAN_OUT + F.col("_child")
-        return placed.select(*rows.columns, F.when(F.isnotnull(ts), node).alias(name))
+        # A filter pushed through the steps of the search would triple in size with each of them.
+        placed = placed.withColumn(name, F.when(F.isnotnull(ts), node))
+        return placed.select(*rows.columns, evaluated_once(name))
 
     def spans(self, rows: DataFrame, start: str, end: str) -> DataFrame:
         """Add the instants, `tick` to `last`, from `start` up to but not at `end`, if not null."""
