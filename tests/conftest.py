@@ -1,14 +1,19 @@
 from __future__ import annotations
 
+import inspect
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.classic.dataframe import DataFrame
 
 from musterline.operators.skew import GROUP_ROWS_SETTING
 from musterline.session import build_session
+from musterline.sources.store import Store
 from tests.support import TINY_GROUP
 
 # Products of tables, Python in the executors, and a window without partitioning columns.
@@ -48,6 +53,14 @@ def tiny_groups(spark):
     spark.conf.unset(GROUP_ROWS_SETTING)
 
 
+@pytest.fixture(scope="session")
+def splitting(spark):
+    """A second session that always has `tiny_groups`."""
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, TINY_GROUP)
+    return session
+
+
 @pytest.fixture(scope="module")
 def scalable_plans():
     """Check the plan of everything that is written or fetched for what cannot scale."""
@@ -64,3 +77,61 @@ def scalable_plans():
         patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
         patch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))
         yield
+
+
+@pytest.fixture(scope="module")
+def crashing():
+    """Give a context in which the next micro-batch on a store stops before or after its commit."""
+    commit, planned = Store.commit, {}
+
+    def commit_or_crash(store, writes, marks=None):
+        crashes = marks and store.path in planned
+        if not crashes or planned[store.path]:
+            commit(store, writes, marks)
+        if crashes:
+            raise RuntimeError("made-up crash")
+
+    @contextmanager
+    def crash(state: Path | str, after_commit: bool):
+        planned[str(state)] = after_commit
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            yield
+        del planned[str(state)]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "commit", commit_or_crash)
+        yield crash
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, tmp_path_factory):
+    """Run a module's tests a few at a time, since each alone leaves most cores idle.
+
+    Each then only reports its outcome. Tests with a fixture of their own, which may change settings
+    or capture output, are left to run alone; `tmp_path` does not count as one.
+    """
+
+    def is_shared(item, name):
+        *_, fixture = item._fixtureinfo.name2fixturedefs.get(name, [None])
+        if fixture is None or name == "tmp_path" or name in parameters(item):
+            return True
+        return fixture.scope != "function" and not fixture.params
+
+    def parameters(item):
+        marks = item.iter_markers("parametrize")
+        names = [name for mark in marks for name in re.findall(r"\w+", str(mark.args[0]))]
+        return {name: item.callspec.params[name] for name in names}
+
+    def argument(item, name):
+        if name in parameters(item):
+            return parameters(item)[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(4) as pool:
+        for item in request.session.items:
+            if item.module is request.module and all(is_shared(item, n) for n in item.fixturenames):
+                names = inspect.signature(item.obj).parameters
+                outcome = pool.submit(item.obj, *[argument(item, name) for name in names])
+                item.runtest = outcome.result

@@ -21,7 +21,6 @@ from musterline.operators.events import LOGIN, LOGOUT
 from musterline.plans import sql
 from musterline.sources import schemas
 from musterline.sources.schemas import Table
-from musterline.sources.store import Store
 
 INPUT_TABLES = (
     schemas.PLAYER_EVENTS,
@@ -113,19 +112,6 @@ def published(output: Path) -> str:
     return b"".join(part.read_bytes() for part in parts).decode()
 
 
-def crash(monkeypatch, after_commit: bool) -> None:
-    """Stop the next micro-batch just before or just after it is committed to the store."""
-    commit = Store.commit
-
-    def crashing(store, writes, marks=None):
-        if after_commit or not marks:
-            commit(store, writes, marks)
-        if marks:
-            raise RuntimeError("made-up crash")
-
-    monkeypatch.setattr(Store, "commit", crashing)
-
-
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
     """Count the `jobs` that run inside the block, and the rows `read`, `shuffled` and `written`."""

@@ -15,7 +15,9 @@ from musterline.sources.schemas import FEED_FRAMES, LOOKUP_CALLS, PROFILE_RESPON
 from musterline.sources.store import Store
 from musterline.streaming.fetcher import Fetcher, request_yields
 from musterline.streaming.tracker import track
-from tests.support import at, crash, frames, land, rows
+from tests.support import at, frames, land, rows
+
+pytestmark = pytest.mark.usefixtures("side_by_side")
 
 RESET = "read tcp: connection reset by peer"
 
@@ -80,9 +82,8 @@ def requests_by_hand(sightings, answers, failures, size):
     return sent
 
 
-@pytest.mark.usefixtures("tiny_groups")
 @pytest.mark.parametrize("cuts", [1, 3])
-def test_cuts_crashes_and_redelivery_leave_the_requests_alone(spark, tmp_path, monkeypatch, cuts):
+def test_cuts_crashes_and_redelivery_leave_the_requests_alone(splitting, tmp_path, crashing, cuts):
     chance = random.Random(4)
     sightings = [(chance.choice([1, 1, 1, *range(2, 9)]), no // 2) for no in range(240)]
     answers = [(hour, chance.sample(range(2, 9), 3)) for hour in (5, 30, 90)]
@@ -92,13 +93,9 @@ def test_cuts_crashes_and_redelivery_leave_the_requests_alone(spark, tmp_path, m
     land(tmp_path, LOOKUP_CALLS, [(hour, at(hour), ids, RESET) for hour, ids in failures])
 
     def step(*landed):
-        return requests_after(spark, tmp_path, *landed, batch_size=4, retry_after=8 * HOUR)
+        return requests_after(splitting, tmp_path, *landed, batch_size=4, retry_after=8 * HOUR)
 
     for no in range(cuts - 1):
-        with (
-            monkeypatch.context() as patch,
-            pytest.raises(StreamingQueryException, match="made-up"),
-        ):
-            crash(patch, after_commit=no == 0)
+        with crashing(tmp_path / "state", after_commit=no == 0):
             step(feed[: 240 * (no + 1) // cuts])
     assert step(feed) == requests_by_hand(sightings, answers, failures, size=4)

@@ -24,6 +24,8 @@ from musterline.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.support import INPUT_TABLES, at, frame, query, rows, script, version
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 CALLS = [
     (1, at(0), [1], None),
     (2, at(1), [2], "read tcp: connection reset by peer"),
@@ -130,19 +132,17 @@ def test_an_unanswered_id_queues_again_at_its_next_sighting(spark, tmp_path):
     assert rows(store.read(CHARACTER_OUTFIT)) == [(1, 0, at(3))]
 
 
-@pytest.mark.usefixtures("tiny_groups")
-def test_the_closed_loop_on_awkward_tables(spark, tmp_path):
+def test_the_closed_loop_on_awkward_tables(splitting, tmp_path):
     tables = awkward_tables(seed=3)
-    assert_as_by_hand(looped(spark, tmp_path, tables, size=7), tables, size=7)
+    assert_as_by_hand(looped(splitting, tmp_path, tables, size=7), tables, size=7)
 
 
-@pytest.mark.usefixtures("tiny_groups")
-def test_the_closed_loop_over_many_blocks_with_ids_that_become_known_in_the_queue(spark, tmp_path):
+def test_the_closed_loop_over_many_blocks_with_ids_that_become_known_meanwhile(splitting, tmp_path):
     chance = random.Random(1)
     feed = " ".join(f"?{chance.choice([99, chance.randint(1, 25)])}@{no / 20}" for no in range(400))
     versions = [version(who, who, at(chance.uniform(0, 20))) for who in range(1, 20)]
     tables = defaultdict(list, {PLAYER_EVENTS: script(feed), PROFILE_VERSIONS: versions})
-    store = looped(spark, tmp_path, tables, size=6)
+    store = looped(splitting, tmp_path, tables, size=6)
     assert_as_by_hand(store, tables, size=6)
     found = rows(store.read(cache.LOOKUP_LOG).where("outcome = 'found'"), "character_id", "due_ts")
     assert any(due_ts < versions[who - 1][2] for who, due_ts in found)

@@ -6,11 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from musterline.operators.skew import GROUP_ROWS_SETTING
 from musterline.plans import sql
 from musterline.plans.catalog import QUERIES
 from tests.awkward import awkward_tables
-from tests.support import TINY_GROUP, assert_as_stated, write_folder
+from tests.support import assert_as_stated, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -23,13 +22,11 @@ def folders(data_root, tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders, scalable_plans):
+def results(request, spark, splitting, folders, scalable_plans):
     """Start the selected queries a few at a time, since each alone leaves most cores idle.
 
     On the awkward tables every key with more than a few rows is split as a heavy one.
     """
-    splitting = spark.newSession()
-    splitting.conf.set(GROUP_ROWS_SETTING, TINY_GROUP)
 
     def run(name, tables):
         return QUERIES[name](splitting if tables == "awkward" else spark, folders[tables]).toArrow()

@@ -38,6 +38,8 @@ from musterline.sources.tables import FORMATS, read_table
 from musterline.sources.text import Publisher
 from tests.support import assert_as_stated, at, frame, published, rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def worlds(spark, *records):
     return frame(spark, WORLD_NAMES, records)

@@ -6,7 +6,6 @@ import random
 from itertools import pairwise
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from musterline.operators.gauges import gauge_counts
 from musterline.plans.catalog import QUERIES
@@ -26,7 +25,9 @@ from musterline.streaming.counts import counted_gauges
 from musterline.streaming.monitoring import FRAME_HEALTH, follow_frame_health
 from musterline.streaming.presence import follow_presence
 from tests.awkward import awkward_tables
-from tests.support import assert_as_stated, at, crash, land, rows, script, version, write_folder
+from tests.support import assert_as_stated, at, land, rows, script, version, write_folder
+
+pytestmark = pytest.mark.usefixtures("side_by_side")
 
 
 def by_seq(row):
@@ -55,7 +56,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_cuts_crashes_and_redelivery_change_nothing(spark, tmp_path, monkeypatch, name):
+def test_cuts_crashes_and_redelivery_change_nothing(spark, tmp_path, crashing, name):
     source, order = STREAMS[name]
     tables = awkward_tables(seed=6)
     if source is PLAYER_EVENTS:
@@ -72,11 +73,7 @@ def test_cuts_crashes_and_redelivery_change_nothing(spark, tmp_path, monkeypatch
         if no == 0:
             write_folder(data, tables)
         if no < 2:
-            with (
-                monkeypatch.context() as patch,
-                pytest.raises(StreamingQueryException, match="made-up"),
-            ):
-                crash(patch, after_commit=no == 0)
+            with crashing(state, after_commit=no == 0):
                 QUERIES[name](spark, str(data), state=state)
         result = QUERIES[name](spark, str(data), state=state)
     assert not result.isEmpty()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -20,14 +22,23 @@ from musterline.sources.schemas import (
 )
 from tests.support import at, frames, land, measured, script, version, write_folder
 
+STREAMS = (
+    "track_feed_stream",
+    "track_with_fetcher",
+    "stream_population_gauge",
+    "stream_refresh_schedule",
+    "stream_lookup_batches",
+)
+CHARACTERS = (4_000, 40_000)
+
 
 def listing(characters: range) -> str:
     listed = [{"character_id": str(who), "faction_id": "1", "world_id": "1"} for who in characters]
     return json.dumps({"character_list": listed})
 
 
-def work_for_one_event(spark, folder, name: str, characters: int):
-    """Let all characters log in, then measure a resumed run in which one logs out."""
+def prepare(spark, folder, name: str, characters: int):
+    """Run a stream in which all characters log in, then land the logout of one."""
     everyone = range(1, characters + 1)
     source, feed = (FEED_FRAMES, frames) if name.startswith("track") else (PLAYER_EVENTS, script)
     land(folder, source, feed(" ".join(f"+{who}@0" for who in everyone)))
@@ -42,23 +53,26 @@ def work_for_one_event(spark, folder, name: str, characters: int):
     }
     QUERIES[name](spark, write_folder(folder, tables), state=str(folder / "state"))
     land(folder, source, feed(f"-{characters // 2}@50", first_seq=10**6))
-    with measured(spark) as work:
-        QUERIES[name](spark, str(folder), state=str(folder / "state"))
-    return work
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "track_feed_stream",
-        "track_with_fetcher",
-        "stream_population_gauge",
-        "stream_refresh_schedule",
-        "stream_lookup_batches",
-    ],
-)
-def test_a_tenfold_state_adds_little_to_a_trigger(spark, tmp_path, name):
-    small, large = (work_for_one_event(spark, tmp_path / str(n), name, n) for n in (4_000, 40_000))
+    return folder
+
+
+@pytest.fixture(scope="module")
+def prepared(spark, tmp_path_factory):
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            case: pool.submit(prepare, spark, tmp_path_factory.mktemp("stream"), *case)
+            for case in product(STREAMS, CHARACTERS)
+        }
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_tenfold_state_adds_little_to_a_trigger(spark, prepared, name):
+    def resumed(folder):
+        with measured(spark) as work:
+            QUERIES[name](spark, str(folder), state=str(folder / "state"))
+        return work
+
+    small, large = (resumed(prepared[name, characters].result()) for characters in CHARACTERS)
     for rows in ("read", "shuffled", "written"):
         assert 0 < large[rows] < 2 * small[rows]
 
