@@ -192,40 +192,51 @@ IP_ADDRESS = Format(
     written=_address_written,
 )
 
-_BEFORE_LAST_DOT = r"[0-9A-Za-z](?=.*\.)"
 
+def _alphabet_start(character: Column) -> Column:
+    return F.when(character >= "a", ord("a")).when(character >= "A", ord("A")).otherwise(ord("0"))
 
-def _email_characters(email: Column) -> Column:
-    return F.regexp_extract_all(email, F.lit(_BEFORE_LAST_DOT), 0)
 
+def spelled_format(kind: str, pattern: str, changing: str, letters: int) -> Format:
+    """Describe values in which the characters that match `changing` are permuted.
 
-def _alphabet_start(character: Column) -> Column:
-    return F.when(character >= "a", ord("a")).when(character >= "A", ord("A")).otherwise(ord("0"))
+    Digits stay digits, and letters stay among the first so many `letters` of their case.
+    """
 
+    def characters(value: Column) -> Column:
+        return F.regexp_extract_all(value, F.lit(changing), 0)
 
-def _email_symbols(email: Column) -> Column:
     def symbol(character: Column) -> Column:
-        radix = F.when(character >= "A", 26).otherwise(10)
+        radix = F.when(character >= "A", letters).otherwise(10)
         return _symbol(F.ascii(character) - _alphabet_start(character), radix)
 
-    return F.transform(_email_characters(email), symbol)
-
+    def written(value: Column, numbers: Column) -> Column:
+        new = F.zip_with(characters(value), numbers, lambda c, n: F.char(_alphabet_start(c) + n))
+        return _refill(value, changing, new)
 
-def _email_written(email: Column, values: Column) -> Column:
-    characters = F.zip_with(
-        _email_characters(email), values, lambda old, value: F.char(_alphabet_start(old) + value)
+    return Format(
+        kind,
+        pattern,
+        is_valid=lambda value: F.size(characters(value)) >= 2,
+        symbols=lambda value: F.transform(characters(value), symbol),
+        written=written,
     )
-    return _refill(email, _BEFORE_LAST_DOT, characters)
 
 
-# Letters stay letters of the same case, and digits stay digits. The top-level domain stays.
-EMAIL = Format(
+# The top-level domain stays.
+EMAIL = spelled_format(
     "email",
     rf"(?<!{_MAILBOX_CHARACTER}){_MAILBOX_CHARACTER}{{1,64}}+"
     r"@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    is_valid=lambda email: F.size(_email_characters(email)) >= 2,
-    symbols=_email_symbols,
-    written=_email_written,
+    changing=r"[0-9A-Za-z](?=.*\.)",
+    letters=26,
+)
+# A long hexadecimal number counts only under a telling name, since most are harmless checksums.
+ACCESS_TOKEN = spelled_format(
+    "access_token",
+    r"""(?i:key|password|secret|token)["']? ?[=:] ?["']?\p{XDigit}{32,128}(?!\p{Alnum})""",
+    changing=r"\p{XDigit}(?=\p{XDigit}*\z)",
+    letters=6,
 )
 
 
@@ -251,6 +262,7 @@ def date_format(layout: str, pattern: str) -> Format:
 
 FORMATS = (
     EMAIL,
+    ACCESS_TOKEN,
     IBAN,
     CARD,
     IP_ADDRESS,

@@ -15,7 +15,7 @@ from musterline.llm.queries import PUBLIC_PSEUDONYM_KEY, pseudonymized_documents
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, recorded, table, with_extras
 from tests.support import rows
 
-pytestmark = pytest.mark.usefixtures("scalable_plans")
+pytestmark = pytest.mark.usefixtures("scalable_plans", "side_by_side")
 
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "4222222222222"],
@@ -24,6 +24,7 @@ VALUES = {
     "social_security": ["123-45-6789", "899-99-9999"],
     "ip_address": ["192.0.2.17", "255.255.255.255"],
     "email": ["Ann.Lee+7@mail.example.org", "ANN.LEE+7@MAIL.EXAMPLE.ORG"],
+    "access_token": [f'API_KEY = "{"0a1B" * 10}"'],
     "date": ["1984-02-29", "1984/02/29", "29.02.1984", "02/29/1984", "29/02/1984"],
 }
 SPELLED_DATES = {"February 29, 1984": "%B %d, %Y", "29 February 1984": "%d %B %Y"}
@@ -117,7 +118,7 @@ def test_the_key_restores_every_text(spark):
         f"{LONG_TEXT} 4111111111111111",
     ]
     hidden = rows(pseudonymize(documents(spark, enumerate(texts)), "k"))
-    assert [len(kinds) for *_, kinds in hidden] == [len(days), 9, 21, 1]
+    assert [len(kinds) for *_, kinds in hidden] == [len(days), 9, 22, 1]
     restored = pseudonymize(documents(spark, [row[:2] for row in hidden]), "k", restore=True)
     assert rows(restored, "doc_id", "text") == list(enumerate(texts))
 
@@ -131,6 +132,7 @@ def test_odd_rows_and_other_columns_pass_through(spark):
 
 def test_the_query_replaces_exactly_the_recorded_personal_data(spark, data_dir):
     personal = r"[\w.]+@\w+\.example\.com|\+1 \(\d+\) \d+-\d+|\b\d+\.\d+\.\d+\.\d+|\b\d{16}\b"
+    personal += r"|\b[0-9a-f]{40}\b"
     texts = dict(recorded(data_dir, "documents", "doc_id", "text"))
     result = rows(pseudonymized_documents(spark, data_dir), "doc_id", "text", "n_replaced")
     assert sum(count for *_, count in result) > 50
