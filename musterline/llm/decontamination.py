@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents: SimHash of sliding windows, then an exact comparison.
 
 Each item is fingerprinted in windows of about its own size, and a document in windows of the same
-sizes at every word. A fingerprint has four blocks of 16 bits, and two within r bits differ by at
-most r // 4 in one of them. The items are indexed under all block values that near, so every window
-within the radius is found; a verbatim copy has the distance 0.
+sizes at every other word. A fingerprint has four blocks of 16 bits, and two within r bits differ by
+at most r // 4 in one of them. The items are indexed under all block values that near, so every
+window within the radius is found. A verbatim copy always has one at the distance 0.
 
 The index is broadcast, and only the passages that it finds are shuffled.
 """
@@ -11,7 +11,7 @@ The index is broadcast, and only the passages that it finds are shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +22,15 @@ from musterline.llm.frames import attach, probe_in_slices, spare_name
 from musterline.operators.skew import lookup_join
 from musterline.sources.scratch import materialize
 
-# An item takes the largest size that it fills. All are odd, so that no vote on a bit is tied.
-WINDOW_SIZES = (3, 7, 11, 15, 19, 23, 31, 39, 47)
+# An item takes the largest size that leaves it two words to spare: one for each parity of its place
+# in a document, and its last, whose feature can depend on what follows. Odd sizes tie no vote.
+WINDOW_SIZES = (1, 3, 7, 11, 15, 19, 23, 31, 39, 47)
+STRIDE = 2
+SHORT_WORD_BYTES = 3
 
 _BLOCKS, _BLOCK_BITS = 4, 16
-_WORDS_PER_STEP = 4
+_VOTES_PER_STEP = 4
+_INDEXED_EVERY = 8
 
 
 def find_leaks(
@@ -99,7 +103,7 @@ def leaked_passages(
     first = F.col("start") - F.col("offset")
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= radius
     candidates = probe_in_slices(
-        _blocks(window_fingerprints(texts, sizes)),
+        _blocks(window_fingerprints(texts, sizes, STRIDE)),
         _block_index(items, sizes, radius),
         lambda met: met.where(is_near)
         .select(
@@ -125,20 +129,26 @@ def leaked_passages(
     )
 
 
-def window_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int = 1) -> DataFrame:
     """Give each window of `words` a row with its `start`, `size` and `fingerprint`.
 
-    `sizes` are some of the `WINDOW_SIZES`. A bit is set if it is set in the hashes of most words.
+    A bit is set if it is set in the hashes of most words. A short word is hashed together with the
+    next, or all passages with many articles would look alike.
+
     The 64 counts are bit-sliced: plane k holds bit k of each, so a few bitwise operations add a
     word to them all, and a larger window goes on from the counts of the smaller.
     """
-    start = F.col("start")
-    rows = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("hashes"))))
+    start, words = F.col("start"), F.col("words")
+
+    def feature(word: Column, at: Column) -> Column:
+        is_short = F.octet_length(word) <= SHORT_WORD_BYTES
+        return F.xxhash64(word, F.when(is_short, F.get(words, at + 1)))
+
+    rows = texts.withColumn("hashes", F.transform(words, feature))
+    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.size(words), F.lit(stride))))
     planes: list[Column] = []
-    for size in range(WINDOW_SIZES[0], max(sizes) + 1, _WORDS_PER_STEP):
-        places = range(max(size - _WORDS_PER_STEP, 0), size)
-        votes = [F.zeroifnull(F.get("hashes", start + place)) for place in places]
+    for smaller, size in pairwise(sorted({0, *sizes, *range(max(sizes), 0, -_VOTES_PER_STEP)})):
+        votes = [F.zeroifnull(F.get("hashes", start + place)) for place in range(smaller, size)]
         counted = {f"plane_{k}": bits for k, bits in enumerate(_added(planes, votes, size))}
         rows, planes = rows.withColumns(counted), [F.col(name) for name in counted]
         if size in sizes:
@@ -191,10 +201,10 @@ def _blocks(windows: DataFrame) -> DataFrame:
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     n_words = F.size("words")
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= n_words)
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + STRIDE <= n_words)
     return materialize(
         benchmark.select("item_id", plain_words(F.col("text")).alias("words"))
-        .where(n_words >= max(shingle_words, WINDOW_SIZES[0]))
+        .where(n_words >= max(shingle_words, WINDOW_SIZES[0] + STRIDE))
         .distinct()
         .withColumns({"item": F.xxhash64("item_id", "words"), "size": F.array_max(fitting)})
     )
@@ -208,7 +218,8 @@ def _block_index(items: DataFrame, sizes: Sequence[int], radius: int) -> DataFra
         for bits in combinations(range(_BLOCK_BITS), flips)
     ]
     start, size = F.col("start"), F.col("size")
-    is_indexed = (start % F.ceil(size / 8) == 0) | (start + size == F.size("words"))
+    to_spare = F.size("words") - start - size
+    is_indexed = (start % _INDEXED_EVERY < STRIDE) | (to_spare < _INDEXED_EVERY)
     windows = window_fingerprints(items.withColumnRenamed("size", "own_size"), sizes)
     return (
         _blocks(windows.where((size == F.col("own_size")) & is_indexed))
@@ -225,10 +236,9 @@ def _block_index(items: DataFrame, sizes: Sequence[int], radius: int) -> DataFra
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """Return `item, item_id, weighted`: the item's shingles, each with its `weight`."""
+    shingle = F.explode(shingle_set(F.col("words"), shingle_words)).alias("shingle")
     shingles = materialize(
-        items.select(
-            "item", "item_id", F.explode(shingle_set(F.col("words"), shingle_words)).alias("shingle")
-        ).withColumn("hashed", F.xxhash64("shingle"))
+        items.select("item", "item_id", shingle).withColumn("hashed", F.xxhash64("shingle"))
     )
     weights = shingles.groupBy("hashed").agg((1 / F.count("*")).alias("weight"))
     return materialize(

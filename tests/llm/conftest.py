@@ -19,6 +19,7 @@ def strained(spark):
     return session
 
 
-@pytest.fixture(params=["spark", "strained"])
-def session(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def sessions(spark, strained):
+    """The sessions by the route that joins to small tables take on them."""
+    return {"broadcast": spark, "shuffle": strained}
