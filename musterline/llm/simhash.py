@@ -31,6 +31,7 @@ MAX_DISTANCE = 3
 BUCKET_ROWS = 1_024
 
 _LARGEST_DISTANCE = 7
+_LINKS_AT_ONCE = 1_000_000
 
 
 def near_duplicate_groups(
@@ -148,8 +149,12 @@ def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
     distinct = materialize(
         prints.groupBy("fingerprint").agg(F.count("*").alias("rows"), F.min("row").alias("row"))
     )
-    links = neighbours(distinct, max_distance).mapInArrow(_spanning_links, "high long, low long")
-    roots = connected_components(links.distinct()).toDF("fingerprint", "root")
+    pairs = neighbours(distinct, max_distance).select("fingerprint", F.explode("near"))
+    # Thinning where the pairs arise keeps them out of any shuffle. Thinning the rest once more, in
+    # fewer and fuller tasks, saves the search for components most of its passes.
+    links = materialize(_thinned(pairs))
+    links = _thinned(links.coalesce(links.count() // _LINKS_AT_ONCE + 1))
+    roots = connected_components(links).toDF("fingerprint", "root")
     members = materialize(
         distinct.join(roots, "fingerprint", "left").withColumn(
             "root", F.coalesce("root", "fingerprint")
@@ -211,17 +216,31 @@ def _balls(probes: DataFrame, width: int, max_distance: int) -> DataFrame:
     )
 
 
-def _spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the pairs in each batch by one link per fingerprint, which connects the same ones."""
-    for batch in batches:
-        near = batch["near"]
-        own = batch["fingerprint"].take(near.value_parent_indices())
-        nodes, ends = np.unique(np.stack([own, near.flatten()]), return_inverse=True)
-        smallest = np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(smallest, ends.max(axis=0), ends.min(axis=0))
-            while (smallest != smallest[smallest]).any():
-                smallest = smallest[smallest]
-            ends = smallest[ends]
-        linked = nodes != nodes[smallest]
-        yield pa.record_batch({"high": nodes[linked], "low": nodes[smallest][linked]})
+def _thinned(pairs: DataFrame) -> DataFrame:
+    """Replace pairs, a bounded number at a time, by fewer `high, low` that connect the same."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(np.stack(batch.columns))
+            count += len(batch)
+            if count >= _LINKS_AT_ONCE:
+                yield _stars(np.hstack(held))
+                held, count = [], 0
+        if held:
+            yield _stars(np.hstack(held))
+
+    return pairs.mapInArrow(thin, "high long, low long")
+
+
+def _stars(pairs: np.ndarray) -> pa.RecordBatch:
+    """Link each fingerprint to the smallest one that the pairs connect it to."""
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    ends, smallest = ends.reshape(pairs.shape), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(smallest, ends.max(axis=0), ends.min(axis=0))
+        while (smallest != smallest[smallest]).any():
+            smallest = smallest[smallest]
+        ends = smallest[ends]
+    linked = nodes != nodes[smallest]
+    return pa.record_batch({"high": nodes[linked], "low": nodes[smallest][linked]})

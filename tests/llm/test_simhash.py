@@ -23,6 +23,8 @@ from tests.llm.support import (
 )
 from tests.support import rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
@@ -78,14 +80,17 @@ def corpus():
     return [*ODD_ROWS, *chain, *copies, (None, "two words"), (100, "two\twords")]
 
 
-def test_components_of_odd_rows(session, corpus):
+def test_components_of_odd_rows_over_several_tasks(strained, corpus, monkeypatch):
+    monkeypatch.setattr("musterline.llm.simhash._LINKS_AT_ONCE", 5)
     expected = [(no, signed(bits), root) for no, bits, root in components_by_hand(corpus)]
     assert any(a[2] == b[2] == 0 and distance(a[1], b[1]) > 3 for a, b in combinations(expected, 2))
-    result = near_duplicate_groups(with_extras(documents(session, corpus), "fingerprint", "row"))
+    result = near_duplicate_groups(with_extras(documents(strained, corpus), "fingerprint", "row"))
     assert sorted(rows(result), key=str) == sorted(expected, key=str)
 
 
-def test_one_row_of_each_group_stays(session, corpus):
+@pytest.mark.parametrize("route", ["broadcast", "shuffle"])
+def test_one_row_of_each_group_stays(sessions, route, corpus):
+    session = sessions[route]
     extras = with_extras(documents(session, corpus), "fingerprint", "_surplus")
     firsts = {row for row, (no, _, root) in zip(corpus, components_by_hand(corpus)) if no == root}
     expected = [(*row, "extra", "extra", "extra") for row in firsts]
