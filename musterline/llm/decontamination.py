@@ -71,7 +71,7 @@ def drop_leaks(
     key, leak = row_key(F.col(id_column), F.col(text)), spare_name(documents, "leak")
     passages = leaked_passages(documents, benchmark, key, F.col(text), **settings)
     leaks = passages.select(F.col("document").alias("key"), F.lit(1).alias("rows")).distinct()
-    return attach(documents, key, leaks, leak).where(F.col(leak).isNull()).drop(leak)
+    return attach(documents, key, leaks, leak, sparse=True).where(F.isnull(leak)).drop(leak)
 
 
 def leaked_passages(

@@ -17,6 +17,10 @@ DEFAULT_INDEX_ROWS = 2_000_000
 
 _MOST_HOT_KEYS = 8_192
 _MOST_HOT_BYTES = 64 << 20
+# A filter is made of 64-bit words, in one of which each key sets three bits.
+_MOST_FILTER_WORDS = 4_000_000
+_KEYS_PER_WORD = 4
+_KEYS_THAT_FILL_A_WORD = 32
 _SAMPLE_SLOTS = 1 << 40
 
 
@@ -29,35 +33,44 @@ def spare_name(rows: DataFrame, hint: str) -> str:
     return name
 
 
-def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
+def attach(
+    rows: DataFrame, key: Column, table: DataFrame, name: str, sparse: bool = False
+) -> DataFrame:
     """Add to each row, as the struct `name`, the row of `table` for its `key`; null without one.
 
     `table` has one row per value of its column `key`, where null is a value like any other, and
     tells in `rows` how many rows to expect for it. It is measured, and broadcast if it is within
     the session's `spark.sql.autoBroadcastJoinThreshold`. Otherwise a bounded list of the hottest
-    keys is broadcast, and only the other rows are shuffled.
+    keys is broadcast, and only the other rows are shuffled. If the table is `sparse`, so that most
+    rows have no entry, a Bloom filter of bounded size keeps those out of the shuffle too.
     """
     spark = rows.sparkSession
-    entries = materialize(table).select(F.struct("*").alias(name))
+    table = materialize(table)
+    entries = table.select(F.struct("*").alias(name))
     entry = F.col(name)
     fits = key.eqNullSafe(entry["key"])
 
     width = F.octet_length(F.to_json(entry))
-    size, widest, most_rows = entries.agg(F.sum(width), F.max(width), F.max(entry["rows"])).first()
-    if not size or size <= spark._jconf.autoBroadcastJoinThreshold():
+    count, size, widest, most_rows = entries.agg(
+        F.count("*"), F.sum(width), F.max(width), F.max(entry["rows"])
+    ).first()
+    if not count or size <= spark._jconf.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(entries), fits, "left")
 
+    parts = []
+    if sparse and count <= _MOST_FILTER_WORDS * _KEYS_THAT_FILL_A_WORD:
+        rows, strangers = _sifted(rows, key, table, count)
+        parts.append(strangers.withColumn(name, F.lit(None)))
+    if most_rows > group_limit(spark):
+        hot = F.broadcast(
+            entries.where(entry["rows"] > group_limit(spark))
+            .orderBy(entry["rows"].desc(), entry["key"])
+            .limit(min(_MOST_HOT_KEYS, _MOST_HOT_BYTES // widest))
+        )
+        parts.append(rows.join(hot, fits))
+        rows = rows.join(hot, fits, "left_anti")
     # A hash join spares the sorting of `rows`, which may carry whole texts.
-    shuffled = entries.hint("shuffle_hash")
-    if most_rows <= group_limit(spark):
-        return rows.join(shuffled, fits, "left")
-    hot = F.broadcast(
-        entries.where(entry["rows"] > group_limit(spark))
-        .orderBy(entry["rows"].desc(), entry["key"])
-        .limit(min(_MOST_HOT_KEYS, _MOST_HOT_BYTES // widest))
-    )
-    others = rows.join(hot, fits, "left_anti").join(shuffled, fits, "left")
-    return others.union(rows.join(hot, fits))
+    return reduce(DataFrame.union, parts, rows.join(entries.hint("shuffle_hash"), fits, "left"))
 
 
 def probe_in_slices(
@@ -86,3 +99,24 @@ def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     # Thinning first keeps the final sort small however many partitions there are.
     wanted = min(1.0, 2 * size / max(rows.count(), 1))
     return rows.where(slot < wanted * _SAMPLE_SLOTS).orderBy(slot).limit(size)
+
+
+def _sifted(
+    rows: DataFrame, key: Column, table: DataFrame, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows by whether their `key` may be among the `count` keys of `table`, or is not."""
+    words = min(count // _KEYS_PER_WORD + 1, _MOST_FILTER_WORDS)
+
+    def address(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+        return F.pmod(hashed, F.lit(words)), reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+    number, held = spare_name(rows, "word_no"), spare_name(rows, "word")
+    word_no, bits = address(F.col("key"))
+    bloom = table.groupBy(word_no.alias(number)).agg(F.bit_or(bits).alias(held))
+    word_no, bits = address(key)
+    tested = rows.join(F.broadcast(bloom), word_no == F.col(number), "left")
+    passes = F.zeroifnull(held).bitwiseAND(bits) == bits
+    return tested.where(passes).drop(number, held), tested.where(~passes).drop(number, held)

@@ -78,8 +78,8 @@ def drop_near_duplicates(
         .agg(F.count("*").alias("rows"), F.max(F.col("row") == F.col("group.first")).alias("first"))
         .where(~F.col("first") | (F.col("rows") > 1))
     )
-    verdict = spare_name(documents, "surplus")
-    judged = attach(documents, row_key(F.col(id_column), F.col(text)), surplus, verdict)
+    key, verdict = row_key(F.col(id_column), F.col(text)), spare_name(documents, "surplus")
+    judged = attach(documents, key, surplus, verdict, sparse=True)
     kept = judged.where(F.col(verdict).isNull())
     if not surplus.where("first").isEmpty():
         kept = kept.union(judged.where(F.col(verdict)["first"]).dropDuplicates([verdict]))

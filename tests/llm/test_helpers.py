@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from musterline.llm.columns import sorted_contains
 from musterline.llm.frames import attach, bounded_sample
 from tests.llm.support import table
-from tests.support import rows
+from tests.support import measured, rows
 
 
 def test_binary_search_at_every_length(spark):
@@ -34,6 +34,15 @@ def test_only_hot_keys_are_broadcast_from_a_large_table(spark, strained, capsys)
         ]
 
 
+def test_rows_without_an_entry_are_rarely_shuffled_to_a_sparse_table(strained):
+    entries = strained.range(0, 100_000, 100).selectExpr("id AS key", "1 AS rows")
+    joined = attach(strained.range(100_000), F.col("id"), entries, "entry", sparse=True)
+    with measured(strained) as work:
+        result = rows(joined.select("id", "entry.key"))
+    assert result == [(no, None if no % 100 else no) for no in range(100_000)]
+    assert work["shuffled"] < 5_000
+
+
 def test_a_sample_is_bounded_and_independent_of_partitions(spark):
     first, second = (
         rows(bounded_sample(spark.range(5_000, numPartitions=n), F.col("id"), 100)) for n in (1, 7)
