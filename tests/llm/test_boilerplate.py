@@ -14,7 +14,7 @@ from musterline.llm.queries import pages_without_boilerplate
 from tests.llm.support import LONG_TEXT, ODD_ROWS, recorded, table, with_extras
 from tests.support import rows
 
-pytestmark = pytest.mark.usefixtures("scalable_plans")
+pytestmark = pytest.mark.usefixtures("scalable_plans", "side_by_side")
 
 PAGES = "page_id long, host string, text string"
 
@@ -52,7 +52,9 @@ def test_frequency_is_relative_to_the_site(spark):
     ]
 
 
-def test_odd_rows_and_a_hot_site(session):
+@pytest.mark.parametrize("route", ["broadcast", "shuffle"])
+def test_odd_rows_and_a_hot_site(sessions, route):
+    session = sessions[route]
     pages = [(no, "odd", text) for no, text in ODD_ROWS] + [(0, "odd", f"{LONG_TEXT}\nown")]
     pages += [(no, "hot", f"top\n{no}\n{no % 20}\nfoot {no % 3}") for no in range(100, 160)]
     pages += [(1, None, "x"), (2, None, "x\ny"), (3, "", "y")]

@@ -20,7 +20,7 @@ from tests.llm.support import (
 )
 from tests.support import rows
 
-pytestmark = pytest.mark.usefixtures("scalable_plans")
+pytestmark = pytest.mark.usefixtures("scalable_plans", "side_by_side")
 
 
 def matches_by_hand(records, templates=TEMPLATES):
@@ -54,15 +54,15 @@ def test_every_template_is_found_at_every_offset_and_as_its_own_license_only(spa
     assert all(abs(row[4] - before) < 10 for row, (_, before) in zip(result, planted))
 
 
-def test_edited_copies_match_as_far_as_they_are_contained(strained):
+def test_edited_copies_match_as_far_as_they_are_contained(spark):
     tokens = prose(5, 104).split()
     templates = [Template("Made-Up", "test", " ".join(tokens))]
     versions = [tokens[cut:] for cut in (19, 20, 21)] + [tokens[:84], tokens[:83], tokens[::-1]]
     versions += [[*tokens[:at], "some new words", *tokens[at + 1 :]] for at in range(0, 104, 9)]
     corpus = [(no, f"{prose(no + 9, 30)} {' '.join(each)}") for no, each in enumerate(versions)]
-    strained.conf.set(INDEX_ROWS_SETTING, 500)
-    result = scan_licenses(documents(strained, corpus), templates)
-    strained.conf.unset(INDEX_ROWS_SETTING)
+    slicing = spark.newSession()
+    slicing.conf.set(INDEX_ROWS_SETTING, 500)
+    result = scan_licenses(documents(slicing, corpus), templates)
     expected = matches_by_hand(corpus, templates)
     assert (1, "Made-Up", 0.8) in expected
     assert rows(result, "doc_id", "license", "containment") == expected

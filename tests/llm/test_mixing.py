@@ -15,7 +15,7 @@ from musterline.llm.queries import source_mix
 from tests.llm.support import ODD_ROWS, prose, recorded, table, with_extras, words
 from tests.support import rows
 
-pytestmark = pytest.mark.usefixtures("scalable_plans")
+pytestmark = pytest.mark.usefixtures("scalable_plans", "side_by_side")
 
 DOCUMENTS = "doc_id long, text string, source string"
 
@@ -38,7 +38,9 @@ def targets_by_hand(records) -> dict[str | None, tuple[int, float]]:
     return {name: (sizes[name], pytest.approx(float(targets[name]))) for name in sizes}
 
 
-def test_capped_targets_are_shared_out_again(session):
+@pytest.mark.parametrize("route", ["broadcast", "shuffle"])
+def test_capped_targets_are_shared_out_again(sessions, route):
+    session = sessions[route]
     # The order of the last two sources is not the same by code point and by UTF-16.
     lengths = {"B": 2, "a": 400, "": 1, None: 30, "\uff5e": 100, "😀": 300}
     corpus = [(*row, "odd") for row in ODD_ROWS] + [(0, None, "wordless")]

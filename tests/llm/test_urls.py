@@ -13,7 +13,7 @@ from musterline.llm.urls import ALLOW, Rule, judge_urls
 from tests.llm.support import recorded, table, with_extras
 from tests.support import rows
 
-pytestmark = pytest.mark.usefixtures("scalable_plans")
+pytestmark = pytest.mark.usefixtures("scalable_plans", "side_by_side")
 
 OUTCOMES = "url string, bad boolean"
 # Made-up addresses with their host, path, rule and verdict.
@@ -48,7 +48,9 @@ def test_the_longest_fitting_rule_decides(spark):
     assert judge_urls(pages.limit(0), table(spark, OUTCOMES, [])).isEmpty()
 
 
-def test_hosts_borrow_from_their_domain_and_suffix(session):
+@pytest.mark.parametrize("route", ["broadcast", "shuffle"])
+def test_hosts_borrow_from_their_domain_and_suffix(sessions, route):
+    session = sessions[route]
     outcomes = [(None, True), ("http://unlucky.site0.co.uk/", None)]
     for no in range(12):
         for sub in "abc":

@@ -19,6 +19,8 @@ from musterline.llm.warc import read_archives, write_archives
 from tests.llm.support import LONG_TEXT, recorded, table, with_extras
 from tests.support import rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 PAGES = "page_id long, url string, html string"
 
 
@@ -71,7 +73,9 @@ def test_an_archive_is_one_valid_stream_and_damage_is_noticed(written):
         list(warc_records.records(archive[:-50] + b"x" * 10 + archive[-40:]))
 
 
-def test_odd_pages_round_trip_and_copies_revisit_the_largest_id(session, tmp_path):
+@pytest.mark.parametrize("route", ["broadcast", "shuffle"])
+def test_odd_pages_round_trip_and_copies_revisit_the_largest_id(sessions, route, tmp_path):
+    session = sessions[route]
     # The url and the payload that pose as headers are made up for the test.
     unique = [
         (1, "http://a.example/é x\r\nWARC-Type: revisit", "WARC/1.1\r\n\r\n\x00😀\r\n\r\n"),
