@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from musterline.llm.columns import or_empty
 from musterline.llm.frames import bounded_sample
+from musterline.sources.scratch import materialize
 
 PASS_MARK = 0.3
 
@@ -57,7 +58,8 @@ _BINS_PER_UNIT = 128
 class Ranker:
     """The weights of the `FEATURES`, scaled so that a strength is the log-odds of being good.
 
-    `doubts` holds the mean chance of being poor that it gives to good and to poor examples.
+    `doubts` holds the mean chance of being poor that it gives to good and to poor examples. They
+    are equal for a ranker that has seen only pairs, whose strengths are relative to their mean.
     """
 
     weights: tuple[float, ...]
@@ -81,6 +83,9 @@ class Ranker:
         return strength(or_empty(text).cast("binary"))
 
 
+_INDIFFERENT = Ranker((0.0,) * len(FEATURES), _LOG_ODDS_LIMIT)
+
+
 def fit_ranker(
     documents: DataFrame,
     labels: DataFrame,
@@ -96,29 +101,47 @@ def fit_ranker(
     with contradicting labels are ignored, and a repeated id counts once. Unless both labels occur
     there is no pair to learn from, and the ranker finds all documents equally good.
     """
-
-    @F.arrow_udf("array<double>")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_feature_rows(texts)), pa.list_(pa.float64()))
-
     agreed = (
         labels.groupBy(F.col(id_column).alias("id"))
         .agg(F.avg(F.col(label).cast("int")).alias("label"))
         .where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
     )
-    examples = (
-        documents.select(F.col(id_column).alias("id"), or_empty(F.col(text)).alias("text"))
-        .join(F.broadcast(bounded_sample(agreed, F.col("id"), max_examples)), "id")
-        .select("id", "label", features(F.col("text").cast("binary")).alias("features"))
-        .groupBy("id", "label")
-        .agg(F.min("features").alias("features"))
-        .collect()
-    )
-    examples.sort()
+    sample = bounded_sample(agreed, F.col("id"), max_examples)
+    examples = _with_features(sample, documents, id_column, text)
     good, poor = (np.array([row.features for row in examples if row.label == y]) for y in (1, 0))
     if not len(good) or not len(poor):
-        return Ranker((0.0,) * len(FEATURES), _LOG_ODDS_LIMIT)
-    return _calibrated(_bradley_terry(good, poor), good, poor)
+        return _INDIFFERENT
+    return _calibrated(_bradley_terry(*_paired(good, poor)), good, poor)
+
+
+def fit_to_preferences(
+    documents: DataFrame,
+    preferences: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text: str = "text",
+    max_pairs: int = 10_000,
+) -> Ranker:
+    """Learn from side-by-side judgements: `preferences` holds the ids of a `winner` and a `loser`.
+
+    At most `max_pairs` judgements are used, picked by hash. Repeated and contradicting ones each
+    count; one with a null or unknown id, or with the same id twice, is ignored. Without any, the
+    ranker finds all documents equally good.
+
+    Pairs tell which document is better but not which are poor, so `score_quality` rejects nothing
+    by this ranker unless it is given a `reject_share`.
+    """
+    judged = preferences.select("winner", "loser").where(F.col("winner") != F.col("loser"))
+    sample = materialize(bounded_sample(judged, F.struct("winner", "loser"), max_pairs))
+    named = sample.select(F.explode(F.array("winner", "loser")).alias("id")).distinct()
+    features = dict(_with_features(named, documents, id_column, text))
+    pairs = [pair for pair in sorted(sample.collect()) if all(no in features for no in pair)]
+    if not pairs:
+        return _INDIFFERENT
+    winners, losers = (np.array([features[no] for no in side]) for side in zip(*pairs))
+    weights = _bradley_terry(winners, losers)
+    middle = np.concatenate([winners, losers]).mean(axis=0) @ weights
+    return Ranker(tuple(weights.tolist()), -float(middle), doubts=(0.5, 0.5))
 
 
 def score_quality(
@@ -159,6 +182,23 @@ def _quantile(strengths: DataFrame, ranker: Ranker, share: float | None) -> floa
     return float(cuts[np.abs(np.cumsum([0, *counts]) - wanted).argmin()])
 
 
+def _with_features(sample: DataFrame, documents: DataFrame, id_column: str, text: str) -> list[Row]:
+    """Fetch a bounded sample, sorted, with the `features` of the document that each `id` names."""
+
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array(list(_feature_rows(texts)), pa.list_(pa.float64()))
+
+    return sorted(
+        documents.select(F.col(id_column).alias("id"), or_empty(F.col(text)).alias("text"))
+        .join(F.broadcast(sample), "id")
+        .select(*sample.columns, features(F.col("text").cast("binary")).alias("features"))
+        .groupBy(*sample.columns)
+        .agg(F.min("features").alias("features"))
+        .collect()
+    )
+
+
 def _feature_rows(texts: pa.Array) -> np.ndarray:
     shares = np.array([_shares(text.as_py()) for text in texts]).reshape(-1, len(FEATURES))
     # The root spreads out the small shares, where a little junk differs from none.
@@ -182,12 +222,15 @@ def _shares(text: bytes) -> list[float]:
     ]
 
 
-def _bradley_terry(preferred: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Fit weights on seeded random pairs, in which each example appears about equally often."""
-    pairs = _PAIRS_PER_EXAMPLE * max(len(preferred), len(others))
+def _paired(good: np.ndarray, poor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Draw seeded random pairs, in which each example appears about equally often."""
+    pairs = _PAIRS_PER_EXAMPLE * max(len(good), len(poor))
     shuffled = np.random.default_rng(0).permutation(pairs)
-    differences = preferred[np.arange(pairs) % len(preferred)] - others[shuffled % len(others)]
-    return _logistic_fit(differences, np.ones(pairs), _RIDGE)
+    return good[np.arange(pairs) % len(good)], poor[shuffled % len(poor)]
+
+
+def _bradley_terry(winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
+    return _logistic_fit(winners - losers, np.ones(len(winners)), _RIDGE)
 
 
 def _calibrated(weights: np.ndarray, good: np.ndarray, poor: np.ndarray) -> Ranker:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from musterline.llm.quality_ranker import fit_ranker, score_quality
+from musterline.llm.quality_ranker import fit_ranker, fit_to_preferences, score_quality
 from musterline.llm.queries import quality_scores
 from tests.llm.support import ODD_ROWS, documents, prose, recorded, table, with_extras
 from tests.support import rows
@@ -17,6 +17,7 @@ from tests.support import rows
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
 LABELS = "doc_id long, quality int"
+PREFERENCES = "winner long, loser long"
 
 
 def spoiled(seed: int, symbols: int) -> str:
@@ -71,6 +72,26 @@ def test_without_a_preference_everything_is_accepted(spark, labels):
     assert set(rows(result, "accepted")) == {(True,)}
 
 
+@pytest.mark.parametrize("likes_junk", [False, True])
+def test_side_by_side_judgements_decide_what_ranks_low(spark, likes_junk):
+    corpus = documents(spark, [(no, spoiled(no, no)) for no in range(80)] + ODD_ROWS)
+    pairs = [(no, no + step) for step in (10, 25, 40) for no in range(80 - step)]
+    pairs += [(0, 10), (10, 0), (5, 5), (None, 3), (3, 999), (906, 907)]
+    judged = table(spark, PREFERENCES, [pair[::-1] if likes_junk else pair for pair in pairs])
+    ranker = fit_to_preferences(with_extras(corpus, "id", "winner"), judged, max_pairs=150)
+    unseen = documents(spark, [(no, spoiled(700 + no, 60 * (no < 10))) for no in range(20)])
+    kept = score_quality(unseen, ranker, reject_share=0.5).where("accepted")
+    assert rows(kept, "doc_id") == [(no,) for no in range(20) if (no < 10) == likes_junk]
+    assert set(rows(score_quality(unseen, ranker), "accepted")) == {(True,)}
+
+
+@pytest.mark.parametrize("pairs", [[], [(906, 906), (906, 999), (None, 906)]])
+def test_without_a_usable_judgement_everything_is_accepted(spark, pairs):
+    odd = documents(spark, ODD_ROWS)
+    result = score_quality(odd, fit_to_preferences(odd, table(spark, PREFERENCES, pairs)))
+    assert set(rows(result, "accepted")) == {(True,)}
+
+
 def test_the_query_is_right_on_held_out_labels_and_never_reads_them(spark, data_dir, tmp_path):
     def is_held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 5 == 0
