@@ -10,6 +10,7 @@ from __future__ import annotations
 import string
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -45,6 +46,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _NO_URL = "about:blank"
 _LARGEST_SAMPLED_PAYLOAD = 64 << 10
 _READ_BATCH_BYTES = 16 << 20
+_RENAMES_AT_ONCE = 32
 
 
 def write_archives(
@@ -90,9 +92,7 @@ def write_archives(
     draft = Location(spark, f"{target.uri}.{crawl.identity.hex}.draft")
     as_rows = archives.select(F.col("content").cast("string"))
     as_rows.write.option("maxRecordsPerFile", 1).text(draft.uri, compression="none", lineSep="\n")
-    for name in draft.names():
-        if name.endswith(".txt"):
-            (draft / name).rename(draft / f"{name.removesuffix('.txt')}{SUFFIX}")
+    _name_archives(draft)
     draft.rename(target)
 
 
@@ -160,6 +160,16 @@ def _encoded(url: str) -> str:
     return quote(url, safe=string.punctuation)
 
 
+def _name_archives(folder: Location) -> None:
+    """Give the written files their suffix, many at a time since each is a call to the storage."""
+
+    def rename(name: str) -> None:
+        (folder / name).rename(folder / f"{name.removesuffix('.txt')}{SUFFIX}")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, [name for name in folder.names() if name.endswith(".txt")]))
+
+
 def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
     """Add `original`: the id and url of the page that a row revisits, if it does."""
     content = F.unhex(F.sha2("payload", 256))
