@@ -22,6 +22,8 @@ _MOST_FILTER_WORDS = 4_000_000
 _KEYS_PER_WORD = 4
 _KEYS_THAT_FILL_A_WORD = 32
 _SAMPLE_SLOTS = 1 << 40
+_MOST_SPREAD_BYTES = 32 << 20
+_BYTES_WORTH_A_TASK = 1 << 20
 
 
 def spare_name(rows: DataFrame, hint: str) -> str:
@@ -33,6 +35,18 @@ def spare_name(rows: DataFrame, hint: str) -> str:
     return name
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table of few files out to the cores, and leave any other as it is.
+
+    Spark cannot split a Parquet row group, so one task would do all the work on its texts.
+    """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    if size > _MOST_SPREAD_BYTES or tasks <= len(rows.inputFiles()):
+        return rows
+    return rows.repartition(tasks)
+
+
 def attach(
     rows: DataFrame, key: Column, table: DataFrame, name: str, sparse: bool = False
 ) -> DataFrame:

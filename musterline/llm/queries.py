@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from musterline.llm.boilerplate import drop_boilerplate
 from musterline.llm.columns import trimmed, words
 from musterline.llm.decontamination import find_leaks
+from musterline.llm.frames import spread
 from musterline.llm.licenses import scan_licenses
 from musterline.llm.mixing import mix_sources
 from musterline.llm.pseudonyms import pseudonymize
@@ -50,7 +51,7 @@ def pseudonymized_documents(
 
     The key is `key`, else the setting `spark.musterline.pseudonymSecret`, else a public one.
     """
-    (documents,) = load(spark, data_dir, DOCUMENTS)
+    documents = read_documents(spark, data_dir)
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, PUBLIC_PSEUDONYM_KEY) if key is None else key
     return pseudonymize(documents, key).select(
         "doc_id", "text", F.size("replaced").cast("bigint").alias("n_replaced"), "replaced"
@@ -59,7 +60,7 @@ def pseudonymized_documents(
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each document's counts, whether a base rule fails, and whether all rules pass."""
-    (documents,) = load(spark, data_dir, DOCUMENTS)
+    documents = read_documents(spark, data_dir)
     text = F.col("text")
     counted = documents.withColumn("words", words(text))
     counted = counted.withColumns(text_counts(text, F.col("words")))
@@ -72,7 +73,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each document's fingerprint in hex, and the smallest id among its near copies."""
-    (documents,) = load(spark, data_dir, DOCUMENTS)
+    documents = read_documents(spark, data_dir)
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return near_duplicate_groups(documents).withColumn("fingerprint", in_hex)
 
@@ -89,7 +90,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the corpus to the `SOURCE_WEIGHTS`, and return the words taken from each document."""
-    (documents,) = load(spark, data_dir, DOCUMENTS)
+    documents = read_documents(spark, data_dir)
     return (
         mix_sources(documents, SOURCE_WEIGHTS, keep_unused=True)
         .groupBy("doc_id", "size", "source_size", "target", "source")
@@ -107,12 +108,12 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licenses that each document quotes or names."""
-    return scan_licenses(*load(spark, data_dir, DOCUMENTS))
+    return scan_licenses(read_documents(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with the `labelled_ranker`, and mark those whose label it never saw."""
-    (documents,) = load(spark, data_dir, DOCUMENTS)
+    documents = read_documents(spark, data_dir)
     return score_quality(documents, labelled_ranker(spark, data_dir)).select(
         "doc_id",
         _is_held_out().alias("held_out"),
@@ -140,7 +141,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the benchmark items that each document holds, and where."""
-    return find_leaks(*load(spark, data_dir, DOCUMENTS, BENCHMARK))
+    return find_leaks(read_documents(spark, data_dir), *load(spark, data_dir, BENCHMARK))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read all documents, in enough partitions to keep the cores busy."""
+    return spread(*load(spark, data_dir, DOCUMENTS))
 
 
 def labelled_ranker(spark: SparkSession, data_dir: str) -> Ranker:

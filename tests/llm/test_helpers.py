@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from musterline.llm.columns import sorted_contains
-from musterline.llm.frames import attach, bounded_sample
+from musterline.llm.frames import attach, bounded_sample, spread
 from tests.llm.support import table
 from tests.support import measured, rows
 
@@ -49,3 +49,17 @@ def test_a_sample_is_bounded_and_independent_of_partitions(spark):
     )
     assert first == second
     assert len(first) == 100
+
+
+def test_only_a_small_table_of_few_files_is_spread(spark, tmp_path):
+    def stored(n_rows, n_files):
+        path = str(tmp_path / f"{n_rows}-{n_files}")
+        spark.range(n_rows, numPartitions=n_files).select(F.xxhash64("id")).write.parquet(path)
+        return spark.read.parquet(path)
+
+    # A row takes eight bytes, so these are worth two tasks.
+    dealt = spread(stored(300_000, 1)).groupBy(F.spark_partition_id()).count()
+    tasks = min(2, spark.sparkContext.defaultParallelism)
+    assert rows(dealt, "count") == [(300_000 // tasks,)] * tasks
+    for as_it_is in (stored(0, 1), stored(1_000, 1), stored(300_000, 2), stored(4_500_000, 2)):
+        assert spread(as_it_is) is as_it_is
