@@ -3,10 +3,15 @@
 Every stage takes a session, what the stage before it kept, and the folder with the labels and the
 benchmark. Columns that a stage does not use pass through, whatever their names. What becomes of
 null and empty texts, null ids and repeated rows is stated with each stage.
+
+    spark-submit corpus_pipeline.py --data /data/tables --output /data/corpus
 """
 
 from __future__ import annotations
 
+import uuid
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +19,13 @@ from musterline.llm.boilerplate import drop_boilerplate
 from musterline.llm.decontamination import drop_leaks
 from musterline.llm.mixing import mix_sources
 from musterline.llm.quality_ranker import score_quality
-from musterline.llm.queries import SOURCE_WEIGHTS, labelled_ranker
+from musterline.llm.queries import SOURCE_WEIGHTS, labelled_ranker, read_documents
 from musterline.llm.simhash import drop_near_duplicates
-from musterline.llm.tables import BENCHMARK, DOCUMENTS
+from musterline.llm.tables import BENCHMARK
 from musterline.plans.common import load
-from musterline.sources.scratch import materialize
+from musterline.session import build_session
+from musterline.sources.files import Location
+from musterline.sources.scratch import materialize, scratch_scope, supersede
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,13 +79,49 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, with each result written to Parquet and read back."""
-    (docs,) = load(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the documents, with each result written to Parquet and read back.
+
+    A result is removed once the next is written, so the shared folder holds two at most.
+    """
+    docs = read_documents(spark, sf_dir)
+    for number, (_, stage) in enumerate(STAGES):
+        result = stage(spark, docs, sf_dir)
+        docs = supersede(docs, result) if number else materialize(result)
     return docs
 
 
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Apply all stages, and keep and return each one's result, in `output` under its name.
+
+    A stage's folder appears only when it is whole, and a stage that has one is not run again. So a
+    stopped job goes on where it was, and changed tables need a new `output`.
+    """
+    docs = read_documents(spark, sf_dir)
+    root, results = Location(spark, output), {}
+    for name, stage in STAGES:
+        folder = root / name
+        if not folder.exists():
+            draft = root / f"_draft-{uuid.uuid4().hex}"
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(draft.uri)
+            draft.rename(folder)
+        docs = results[name] = spark.read.parquet(folder.uri)
+    return results
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Build a training mix, or resume a stopped build.")
+    parser.add_argument("--data", required=True, help="the documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for each stage's result")
+    options = parser.parse_args()
+    for name, result in build(build_session(), options.data, options.output).items():
+        print(f"{name}: {result.count():,} rows")
+
+
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
     """Put each row in the struct `document`, where an operator's outputs cannot overwrite it."""
     return docs.select(F.struct("*").alias("document"), *needed)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from musterline.llm.tables import BENCHMARK, DOCUMENTS, LABELS
@@ -67,6 +73,40 @@ def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [], [])).isEmpty()
 
 
+def test_a_run_keeps_only_its_last_result(spark, made_up, monkeypatch):
+    read = []
+
+    def unchanged(spark, docs, sf_dir):
+        read.append(Path(urlsplit(docs.inputFiles()[0]).path))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, unchanged) for name in "abc"])
+    assert corpus_pipeline.run(spark, made_up).count() == len(CLEAN | JUNK | COPIES | LEAKS)
+    assert [path.exists() for path in read] == [True, False, False]
+
+
+def test_a_stopped_build_goes_on_with_the_stage_that_failed(spark, made_up, tmp_path, monkeypatch):
+    calls = []
+
+    def low(spark, docs, sf_dir):
+        calls.append("low")
+        return docs.where("doc_id < 4")
+
+    def odd(spark, docs, sf_dir):
+        calls.append("odd")
+        text = F.raise_error("made-up crash") if calls.count("odd") == 1 else F.col("text")
+        return docs.where("doc_id % 2 = 1").withColumn("text", text.cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("low", low), ("odd", odd)])
+    with pytest.raises((PySparkException, Py4JJavaError), match="made-up crash"):
+        corpus_pipeline.build(spark, made_up, str(tmp_path))
+    assert not (tmp_path / "odd").exists()
+    for _ in range(2):
+        results = corpus_pipeline.build(spark, made_up, str(tmp_path))
+        assert rows(results["odd"], "doc_id") == [(1,), (3,)]
+    assert calls == ["low", "odd", "odd"]
+
+
 def test_the_recorded_corpus_loses_its_junk_copies_and_leaks(spark, data_dir):
     texts = dict(rows(corpus_pipeline.run(spark, data_dir), "doc_id", "text"))
     poor = {no for no, quality in recorded(data_dir, "labels", "doc_id", "quality") if not quality}
