@@ -28,6 +28,27 @@ _MONTH = "(?:January|February|March|April|May|June|July|August|September|October
 # Telephone country codes of one and of two digits; all others have three.
 _COUNTRY_CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 _MAILBOX_CHARACTER = r"[\p{IsLatin}0-9._%+-]"
+# The countries by the length of their international bank account numbers (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 @dataclass(frozen=True)
@@ -84,17 +105,20 @@ def _luhn_remainder(digits: Column) -> Column:
 
 
 def _card_written(card: Column, values: Column) -> Column:
-    body = F.concat(F.slice(_digits(card), 1, 1), values)
+    body = F.concat(F.slice(_digits(card), 1, 2), values)
     check_digit = (10 - _luhn_remainder(F.array_append(body, 0))) % 10
     return _refill(card, r"\d", F.array_append(body, check_digit))
 
 
-# The first digit, which names the network, stays. The check digit is computed anew.
+# Of five groups, the first is passed over if no card begins like it, as with a year.
+_FOUR_GROUPS = r"(?!(?:[01]\d|2[01])\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}"
+
+# The first two digits, which name the network, stay. The check digit is computed anew.
 CARD = Format(
     "card",
-    _alone(r"\d{4}(?:[ -]\d{4}){3}|\d{16}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}"),
+    _alone(_FOUR_GROUPS + r"|\d{16}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}"),
     is_valid=lambda card: (_luhn_remainder(_digits(card)) == 0) & ~card.startswith("0"),
-    symbols=lambda card: _decimal(F.slice(_digits(card), 2, F.size(_digits(card)) - 2)),
+    symbols=lambda card: _decimal(F.slice(_digits(card), 3, F.size(_digits(card)) - 3)),
     written=_card_written,
 )
 
@@ -113,10 +137,20 @@ def _iban_written(iban: Column, values: Column) -> Column:
     return F.format_string("%s%02d%s", country, check, account)
 
 
+def _iban_pattern() -> str:
+    """Match just the country's length: an amount that follows would make the check fail.
+
+    Other countries' numbers are matched from 24 characters on, which no card number fills.
+    """
+    listed = [rf"(?:{codes})..(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in _IBAN_COUNTRIES.items()]
+    unlisted = r"....(?: ?[A-Z0-9]{4}){5,7}(?: ?[A-Z0-9]{0,2}\d)?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join([*listed, unlisted])})"
+
+
 # The country and any other letters stay. The check digits are computed anew.
 IBAN = Format(
     "iban",
-    _alone(r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7} ?[A-Z0-9]{0,3}\d"),
+    _alone(_iban_pattern()),
     is_valid=lambda iban: (_iban_remainder(iban) == 1) & ~iban.rlike("^..(00|01|99)"),
     symbols=lambda iban: _decimal(_digits(F.substr(iban, F.lit(5)))),
     written=_iban_written,

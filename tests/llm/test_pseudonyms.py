@@ -96,6 +96,25 @@ def test_what_fails_validation_stays(outcome):
     assert [outcome[value] for value in INVALID] == [(value, []) for value in INVALID]
 
 
+def test_a_neighbouring_number_does_not_hide_a_value(spark):
+    cases = [
+        ("", "BE68 5390 0754 7034", " 100 EUR", "iban"),
+        ("", "BE68539007547034", " 2024", "iban"),
+        ("", "MT84MALT011000012345MTLCAST001S", " 7", "iban"),
+        ("", "IR06 2960 0000 0010 0324 2000 01", " 7", "iban"),
+        ("since 2024 ", "4111 1111 1111 1111", "", "card"),
+        ("ID12 ", "4111 1111 1111 1111", "", "card"),
+        ("", "2223 0031 2200 3222", " 1225", "card"),
+    ]
+    texts = list(enumerate("".join(case[:3]) for case in cases))
+    hidden = rows(pseudonymize(documents(spark, texts), "k"))
+    for (before, value, after, kind), (_, text, kinds) in zip(cases, hidden, strict=True):
+        assert kinds == [kind]
+        assert text.startswith(before) and text.endswith(after) and value not in text
+    restored = pseudonymize(documents(spark, [row[:2] for row in hidden]), "k", restore=True)
+    assert rows(restored, "doc_id", "text") == texts
+
+
 def test_the_network_permutes_a_whole_domain_and_differently_for_each_key(spark):
     radices = (3, 10, 7)
     domain = [list(values) for values in product(*map(range, radices))]
