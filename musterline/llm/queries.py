@@ -100,7 +100,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the lines that each page shows, less those that are common on its host."""
+    """Return the lines that each page shows, less those that are common on its host.
+
+    Character references such as `&copy;` stay as they are written.
+    """
     (pages,) = load(spark, data_dir, PAGES)
     host, text = url_host(F.col("url")), _shown_lines(F.col("html"))
     return drop_boilerplate(pages.select("page_id", host.alias("host"), text.alias("text")))
