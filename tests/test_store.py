@@ -217,10 +217,15 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_local_session_without_a_shared_folder_sets_its_own():
+def test_a_local_session_without_a_shared_folder_sets_its_own_until_exit(monkeypatch):
+    monkeypatch.setattr("musterline.sources.scratch.atexit", at_exit := Mock())
     context = Mock(master="local[2]", getCheckpointDir=Mock(side_effect=[None, "file:/own"]))
     assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)) == "file:/own"
-    context.setCheckpointDir.assert_called_once()
+    (remove, own), options = at_exit.register.call_args
+    context.setCheckpointDir.assert_called_once_with(own)
+    assert Path(own).is_dir()
+    remove(own, **options)
+    assert not Path(own).exists()
 
 
 @pytest.mark.parametrize(
