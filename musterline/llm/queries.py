@@ -89,12 +89,19 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the corpus to the `SOURCE_WEIGHTS`, and return the words taken from each document."""
+    """Mix the corpus to the `SOURCE_WEIGHTS`, and return the words taken from each document.
+
+    Every row of the table has one here, also where ids are null or whole rows are repeated.
+    """
     documents = read_documents(spark, data_dir)
+    # Equal rows get equally many copies, and each of them has one first row in the mix.
+    equal_rows = F.count_if(F.zeroifnull("copy") == 0)
     return (
         mix_sources(documents, SOURCE_WEIGHTS, keep_unused=True)
-        .groupBy("doc_id", "size", "source_size", "target", "source")
-        .agg((F.count("copy") * F.col("size")).alias("taken"), F.count("copy").alias("copies"))
+        .groupBy("doc_id", F.xxhash64("text"), "size", "source_size", "target", "source")
+        .agg(equal_rows.alias("rows"), (F.count("copy") / equal_rows).cast("long").alias("copies"))
+        .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+        .withColumn("taken", F.col("copies") * F.col("size"))
         .select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
     )
 

@@ -83,6 +83,19 @@ def test_nothing_is_mixed_from_nothing(spark):
         mix_sources(table(spark, DOCUMENTS, []), (1, -1))
 
 
+def test_the_query_reports_repeated_rows_and_ids_apart(spark, tmp_path):
+    small = [(1, "one two", "a")] * 2 + [(None, "three four", "a"), (None, "five six", "a")]
+    corpus = [*small, (2, None, "a"), (3, prose(3, 100), "b")]
+    stored = table(spark, DOCUMENTS, corpus).selectExpr("*", "'en' AS lang", "0L AS n_chars")
+    stored.write.parquet(str(tmp_path / "documents.parquet"))
+    result = source_mix(spark, str(tmp_path)).where("source = 'a'")
+    assert Counter(rows(result, "doc_id", "size", "source_size", "target", "taken")) == {
+        (1, 2, 8, 24.0, 6): 2,
+        (None, 2, 8, 24.0, 6): 2,
+        (2, 0, 8, 24.0, 0): 1,
+    }
+
+
 def test_the_query_comes_near_every_target(spark, data_dir):
     corpus = recorded(data_dir, "documents", "doc_id", "text", "source")
     targets, result = targets_by_hand(corpus), rows(source_mix(spark, data_dir))
