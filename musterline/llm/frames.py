@@ -61,19 +61,21 @@ def attach(
     spark = rows.sparkSession
     table = materialize(table)
     entries = table.select(F.struct("*").alias(name))
-    entry = F.col(name)
-    fits = key.eqNullSafe(entry["key"])
+    # A key may be a digest of the whole text, which a join would work out anew for each mention.
+    own = spare_name(rows, "key")
+    rows, entry = rows.withColumn(own, key), F.col(name)
+    fits = F.col(own).eqNullSafe(entry["key"])
 
     width = F.octet_length(F.to_json(entry))
     count, size, widest, most_rows = entries.agg(
         F.count("*"), F.sum(width), F.max(width), F.max(entry["rows"])
     ).first()
     if not count or size <= spark._jconf.autoBroadcastJoinThreshold():
-        return rows.join(F.broadcast(entries), fits, "left")
+        return rows.join(F.broadcast(entries), fits, "left").drop(own)
 
     parts = []
     if sparse and count <= _MOST_FILTER_WORDS * _KEYS_THAT_FILL_A_WORD:
-        rows, strangers = _sifted(rows, key, table, count)
+        rows, strangers = _sifted(rows, F.col(own), table, count)
         parts.append(strangers.withColumn(name, F.lit(None)))
     if most_rows > group_limit(spark):
         hot = F.broadcast(
@@ -84,7 +86,8 @@ def attach(
         parts.append(rows.join(hot, fits))
         rows = rows.join(hot, fits, "left_anti")
     # A hash join spares the sorting of `rows`, which may carry whole texts.
-    return reduce(DataFrame.union, parts, rows.join(entries.hint("shuffle_hash"), fits, "left"))
+    shuffled = rows.join(entries.hint("shuffle_hash"), fits, "left")
+    return reduce(DataFrame.union, parts, shuffled).drop(own)
 
 
 def probe_in_slices(

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from musterline.llm import warc_records
 from musterline.llm.frames import attach, bounded_sample
 from musterline.sources.files import Location
+from musterline.sources.scratch import materialize
 
 SUFFIX = ".warc.zst"
 RECORDS = pa.schema(
@@ -108,6 +109,28 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     return files.select("path", "content").mapInArrow(unpack, from_arrow_schema(RECORDS))
 
 
+def restore_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Return `page_id, url, payload` for every record in `path`, with the revisits filled in.
+
+    A page that was written with a null payload has an empty one. A revisit whose response is in
+    none of the archives has a null payload. Only payloads that are revisited are shuffled.
+    """
+    records = read_archives(spark, path)
+    is_revisit = F.col("record_type") == "revisit"
+    content = F.struct(F.coalesce("refers_to", "page_id").alias("page_id"), "payload_digest")
+    responses = records.where(~is_revisit).select("page_id", "url", "payload", content.alias("key"))
+    revisits = materialize(records.where(is_revisit).select("page_id", "url", content.alias("key")))
+    wanted = revisits.groupBy("key").agg(F.count("*").alias("rows"))
+    originals = (
+        attach(responses, F.col("key"), wanted, "wanted", sparse=True)
+        .where(F.col("wanted").isNotNull())
+        .select("key", "wanted.rows", "payload")
+        .dropDuplicates(["key"])
+    )
+    filled = attach(revisits, F.col("key"), originals, "original")
+    return responses.drop("key").union(filled.select("page_id", "url", "original.payload"))
+
+
 @dataclass(frozen=True)
 class _Crawl:
     """What all records of one write share. Any task can work out any record's id from it."""
@@ -171,7 +194,10 @@ def _name_archives(folder: Location) -> None:
 
 
 def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
-    """Add `original`: the id and url of the page that a row revisits, if it does."""
+    """Add `original`: the id and url of the page that a row revisits, if it does.
+
+    Most payloads occur once, and go to their archive without a shuffle.
+    """
     content = F.unhex(F.sha2("payload", 256))
     originals = (
         captures.where(F.length("payload") >= min_bytes)
@@ -180,7 +206,7 @@ def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
         .where((F.col("rows") > 1) & F.col("page.page_id").isNotNull())
     )
     page = F.col("original.page")
-    return attach(captures, content, originals, "original").withColumn(
+    return attach(captures, content, originals, "original", sparse=True).withColumn(
         "original", F.when(~page["page_id"].eqNullSafe(F.col("page_id")), page)
     )
 

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import re
 import struct
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from musterline.llm import warc_records
 from musterline.llm.queries import archived_pages
-from musterline.llm.warc import read_archives, write_archives
+from musterline.llm.warc import read_archives, restore_pages, write_archives
 from tests.llm.support import LONG_TEXT, recorded, table, with_extras
-from tests.support import rows
+from tests.support import measured, rows
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -101,12 +102,31 @@ def test_odd_pages_round_trip_and_copies_revisit_the_largest_id(sessions, route,
     assert urls[1] == "http://a.example/%C3%A9%20x%0D%0AWARC-Type:%20revisit"
     assert urls[2] == "about:blank"
 
+    restored = rows(restore_pages(session, str(tmp_path / "out")), "page_id", "payload")
+    assert Counter(restored) == Counter((no, (html or "").encode()) for no, _, html in pages)
+
     archives = [path.read_bytes() for path in tmp_path.glob("out/*.warc.zst")]
     text = b"".join(record for each in archives for *_, record in warc_records.records(each))
     references = set(re.findall(rb"WARC-Refers-To: (\S+)", text))
     assert len(references & set(re.findall(rb"WARC-Record-ID: (\S+)", text))) == 2
 
 
+@pytest.fixture
+def few_copies(strained):
+    """5,000 pages, of which the first hundred have the payloads of the last hundred."""
+    html = "sha2(string(id % 4900), 256) AS html"
+    return strained.range(5_000, numPartitions=2).selectExpr("id AS page_id", "'u' AS url", html)
+
+
+def test_payloads_that_occur_once_are_rarely_shuffled(strained, few_copies, tmp_path):
+    with measured(strained) as work:
+        write_archives(few_copies, str(tmp_path / "out"))
+    # The digests alone are 5,000 rows.
+    assert work["shuffled"] < 5_600
+    revisits = read_archives(strained, str(tmp_path / "out")).where("record_type = 'revisit'")
+    assert rows(revisits, "page_id", "refers_to") == [(no, no + 4_900) for no in range(100)]
+
+
 def test_small_payloads_can_be_kept_from_revisits(spark, tmp_path):
     pages = table(spark, PAGES, [(1, "u", "é"), (2, "u", "é"), (3, "u", "e"), (4, "u", "e")])
     write_archives(pages, str(tmp_path / "out"), min_revisit_bytes=2)
@@ -121,6 +141,7 @@ def test_a_folder_appears_whole_or_not_at_all_and_is_never_overwritten(spark, tm
         write_archives(failing.withColumn("html", F.raise_error("stopped").cast("string")), target)
     write_archives(table(spark, PAGES, []), target)
     assert read_archives(spark, target).isEmpty()
+    assert restore_pages(spark, target).isEmpty()
     with pytest.raises(FileExistsError):
         write_archives(table(spark, PAGES, []), target)
 
