@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import operator
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from musterline.llm.columns import or_empty
-from musterline.llm.frames import bounded_sample
+from musterline.llm.frames import bounded_sample, spare_name
 from musterline.sources.scratch import materialize
 
 PASS_MARK = 0.3
@@ -151,6 +152,7 @@ def score_quality(
     text: str = "text",
     reject_share: float | None = None,
     pass_mark: float = PASS_MARK,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add `score`, between 0 and 1, and `accepted`: whether it reaches `pass_mark`.
 
@@ -161,13 +163,20 @@ def score_quality(
 
     A null text is scored as an empty one, and repeated rows each count. Other columns pass through,
     and those with the two names are overwritten.
+
+    Each text is measured twice, for the quantile and for the result, so that no copy of the corpus
+    is stored. If `only` a few columns are to pass through, those are stored and once is enough.
     """
     if not 0 < pass_mark < 1 or not 0 <= (reject_share or 0) <= 1:
         raise ValueError("pass_mark and reject_share must lie between 0 and 1")
-    strength = ranker.strength(F.col(text))
-    cut = _quantile(documents.select(strength.alias("strength")), ranker, reject_share)
-    score = 1 / (1 + (1 / pass_mark - 1) * F.exp(cut - strength))
-    return documents.withColumn("score", score).withColumn("accepted", F.col("score") >= pass_mark)
+    strength = spare_name(documents, "strength")
+    measured = documents.withColumn(strength, ranker.strength(F.col(text)))
+    if only is not None:
+        measured = materialize(measured.select(*only, strength))
+    cut = _quantile(measured.select(F.col(strength).alias("strength")), ranker, reject_share)
+    score = 1 / (1 + (1 / pass_mark - 1) * F.exp(cut - F.col(strength)))
+    scored = measured.withColumn("score", score).drop(strength)
+    return scored.withColumn("accepted", F.col("score") >= pass_mark)
 
 
 def _quantile(strengths: DataFrame, ranker: Ranker, share: float | None) -> float:

@@ -124,7 +124,7 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with the `labelled_ranker`, and mark those whose label it never saw."""
     documents = read_documents(spark, data_dir)
-    return score_quality(documents, labelled_ranker(spark, data_dir)).select(
+    return score_quality(documents, labelled_ranker(spark, data_dir), only=["doc_id"]).select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",

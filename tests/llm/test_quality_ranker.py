@@ -65,6 +65,15 @@ def test_odd_rows_and_other_columns_pass_through(spark, ranker):
     assert score_quality(documents(spark, []), ranker).isEmpty()
 
 
+def test_a_few_stored_columns_get_the_same_scores_without_the_texts(spark, ranker):
+    odd = with_extras(documents(spark, ODD_ROWS), "_strength")
+    narrow = score_quality(odd, ranker, only=["doc_id", "_strength"])
+    assert narrow.columns == ["doc_id", "_strength", "score", "accepted"]
+    assert "EvalPython" not in narrow._jdf.queryExecution().sparkPlan().toString()
+    assert rows(narrow) == rows(score_quality(odd, ranker), *narrow.columns)
+    assert score_quality(documents(spark, []), ranker, only=[]).isEmpty()
+
+
 @pytest.mark.parametrize("labels", [[], [(906, 0)]])
 def test_without_a_preference_everything_is_accepted(spark, labels):
     odd = documents(spark, ODD_ROWS)
