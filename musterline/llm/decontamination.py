@@ -1,11 +1,14 @@
-"""Finding benchmark items inside documents: SimHash of sliding windows, then an exact comparison.
+"""Finding benchmark items inside documents: a lookup of sliding windows, then an exact comparison.
 
-Each item is fingerprinted in windows of about its own size, and a document in windows of the same
-sizes at every other word. A fingerprint has four blocks of 16 bits, and two within r bits differ by
-at most r // 4 in one of them. The items are indexed under all block values that near, so every
-window within the radius is found. A verbatim copy always has one at the distance 0.
+A passage can lack only so much of an item's weight and still match. Each item is indexed under more
+of its shingles than that, and every shingle of a document is looked up, so no match is missed.
 
-The index is broadcast, and only the passages that it finds are shuffled.
+A search can instead be confined to a SimHash radius. Items are then fingerprinted in all windows of
+about their own size, and documents in all windows of those sizes. A fingerprint has four blocks of
+16 bits, and two within r bits differ by at most r // 4 in one of them. The items are indexed under
+all block values that near, so every window within the radius is found.
+
+Either index is broadcast, and only the words around what it finds are shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterline.functions.arrays import constant_array
@@ -22,15 +25,15 @@ from musterline.llm.frames import attach, probe_in_slices, spare_name
 from musterline.operators.skew import lookup_join
 from musterline.sources.scratch import materialize
 
-# An item takes the largest size that leaves it two words to spare: one for each parity of its place
-# in a document, and its last, whose feature can depend on what follows. Odd sizes tie no vote.
+# An item takes the largest size that leaves it two words to spare, so that one window avoids both
+# its ends. Odd sizes tie no vote.
 WINDOW_SIZES = (1, 3, 7, 11, 15, 19, 23, 31, 39, 47)
-STRIDE = 2
-SHORT_WORD_BYTES = 3
 
+_SPARE_WORDS = 2
 _BLOCKS, _BLOCK_BITS = 4, 16
 _VOTES_PER_STEP = 4
-_INDEXED_EVERY = 8
+# A bound adds the weights in another order than the similarity, and must not round to below it.
+_ROUNDING = 1e-9
 
 
 def find_leaks(
@@ -80,30 +83,115 @@ def leaked_passages(
     key: Column,
     text: Column,
     *,
-    radius: int = 7,
+    radius: int | None = None,
     shingle_words: int = 3,
     min_similarity: float = 0.8,
 ) -> DataFrame:
     """Return `document, item_id, similarity, first_word, n_words` for the passages that match.
 
-    Words are lower-cased runs of letters and digits, counted from 0. A window within `radius` bits
-    of an item's makes a candidate of the item-sized passage around it. `similarity` is the weighted
-    Dice coefficient of their shingles. One that k items share weighs 1 / k, so the stock phrases of
-    a benchmark prove little; one that the item lacks weighs 1.
+    Words are lower-cased runs of letters and digits, counted from 0. A passage is a run of as many
+    words as the item has, or of fewer at either end of the text. `similarity` is the weighted Dice
+    coefficient of their shingles. One that k items share weighs 1 / k, so the stock phrases of a
+    benchmark prove little; one that the item lacks weighs 1.
+
+    All passages that share a shingle with an item and reach `min_similarity` are returned. With a
+    `radius`, only those around a window within so many bits of an item's are compared, which finds
+    all verbatim copies but not all edited ones.
 
     Null and empty texts, and items of under three words or under one shingle, match nothing.
     """
-    if not 0 <= radius < _BLOCK_BITS or shingle_words < 1:
+    if not 0 <= (radius or 0) < _BLOCK_BITS or shingle_words < 1:
         raise ValueError(f"radius must be 0 to {_BLOCK_BITS - 1}, and shingle_words at least 1")
     items = _items(benchmark, shingle_words)
-    sizes = sorted(row.size for row in items.select("size").distinct().collect())
-    sizes = sizes or WINDOW_SIZES[:1]
+    weighted = _weighted_shingles(items, shingle_words)
     texts = documents.select(key.alias("document"), plain_words(text).alias("words"))
+    if radius is None:
+        candidates = _sharing_passages(texts, weighted, shingle_words, min_similarity)
+    else:
+        candidates = lookup_join(_near_passages(texts, items, radius), weighted, "item")
+
+    seen = F.sort_array(shingle_set(F.col("passage"), shingle_words))
+    similarity = bind(seen, lambda bound: _similarity(F.col("weighted"), bound))
+    return candidates.select(
+        "document",
+        "item_id",
+        similarity.alias("similarity"),
+        "first_word",
+        F.size("passage").alias("n_words"),
+    ).where(F.col("similarity") >= min_similarity)
+
+
+def _sharing_passages(
+    texts: DataFrame, weighted: DataFrame, shingle_words: int, min_similarity: float
+) -> DataFrame:
+    """Return each `passage` that may match, with its `document`, `first_word` and weighted item.
+
+    For an item of n words, the passages that begin at n places in a row form a stretch. It is cut
+    out once for all the shingles found in it, and taken apart only if it holds enough of the item.
+    """
+    start, words, n_words = F.col("start"), F.col("words"), F.col("item_words")
+    probes = (
+        texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.size(words))))
+        .where(start + shingle_words <= F.size(words))
+        .withColumn("key", _shingle_key(words, start, shingle_words))
+    )
+    begin, first = F.col("begin"), F.col("first")
+    begins = [place - F.pmod(place, n_words) for place in (start + shingle_words - n_words, start)]
+    stretch = span(words, begin, begin + 2 * n_words - 1)
+    stretches = probe_in_slices(
+        probes,
+        _shingle_index(weighted, shingle_words, min_similarity),
+        lambda met: met.withColumn("begin", F.explode(F.sequence(*begins, n_words)))
+        .select("document", "item", "begin", stretch.alias("stretch"))
+        .distinct(),
+    )
+
+    seen = F.sort_array(shingle_set(F.col("stretch"), shingle_words))
+    held = bind(seen, lambda bound: _weight(_shared(F.col("weighted"), bound)))
+    place = first - F.greatest(begin, F.lit(0))
+    return (
+        lookup_join(stretches, weighted, "item")
+        .where(_may_match(held, _weight(F.col("weighted")), min_similarity))
+        .withColumn("first", F.explode(F.sequence(begin, begin + n_words - 1)))
+        .withColumn("first_word", F.greatest(first, F.lit(0)))
+        .withColumn("passage", span(F.col("stretch"), place, place + n_words))
+    )
+
+
+def _shingle_index(weighted: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
+    """Index an item's shingles, less the commonest as long as all of those together cannot match.
+
+    Light shingles count as the commonest, and among equal weights those of short words.
+    """
+    commonest_first = Window.partitionBy("item").orderBy("weight", F.length("shingle"), "shingle")
+    whole = _weight(F.col("weighted")).alias("whole")
+    key = _shingle_key(F.split("shingle", " "), F.lit(0), shingle_words)
+    return (
+        weighted.select("item", "item_words", "weighted", whole)
+        .select("item", "item_words", "whole", F.inline("weighted"))
+        .withColumn("so_far", F.sum("weight").over(commonest_first))
+        .where(_may_match(F.col("so_far"), F.col("whole"), min_similarity))
+        .select(key.alias("key"), "item", "item_words")
+    )
+
 
+def _shingle_key(words: Column, start: Column, shingle_words: int) -> Column:
+    return F.xxhash64(*[F.get(words, start + place) for place in range(shingle_words)])
+
+
+def _may_match(shared: Column, whole: Column, min_similarity: float) -> Column:
+    """Tell whether the `shared` part of an item's weight suffices if nothing foreign joins it."""
+    return shared * (2 - min_similarity) >= whole * (min_similarity - _ROUNDING)
+
+
+def _near_passages(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """Return `document, item, first_word, passage` around the windows within `radius` bits."""
+    sizes = sorted(row.size for row in items.select("size").distinct().collect())
+    sizes = sizes or WINDOW_SIZES[:1]
     first = F.col("start") - F.col("offset")
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= radius
-    candidates = probe_in_slices(
-        _blocks(window_fingerprints(texts, sizes, STRIDE)),
+    return probe_in_slices(
+        _blocks(window_fingerprints(texts, sizes)),
         _block_index(items, sizes, radius),
         lambda met: met.where(is_near)
         .select(
@@ -115,37 +203,18 @@ def leaked_passages(
         .distinct(),
     )
 
-    seen = F.sort_array(shingle_set(F.col("passage"), shingle_words))
-    return (
-        lookup_join(candidates, _weighted_shingles(items, shingle_words), "item")
-        .select(
-            "document",
-            "item_id",
-            bind(seen, lambda bound: _similarity(F.col("weighted"), bound)).alias("similarity"),
-            "first_word",
-            F.size("passage").alias("n_words"),
-        )
-        .where(F.col("similarity") >= min_similarity)
-    )
-
 
-def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int = 1) -> DataFrame:
+def window_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Give each window of `words` a row with its `start`, `size` and `fingerprint`.
 
-    A bit is set if it is set in the hashes of most words. A short word is hashed together with the
-    next, or all passages with many articles would look alike.
+    A bit is set if it is set in the hashes of most words.
 
     The 64 counts are bit-sliced: plane k holds bit k of each, so a few bitwise operations add a
     word to them all, and a larger window goes on from the counts of the smaller.
     """
     start, words = F.col("start"), F.col("words")
-
-    def feature(word: Column, at: Column) -> Column:
-        is_short = F.octet_length(word) <= SHORT_WORD_BYTES
-        return F.xxhash64(word, F.when(is_short, F.get(words, at + 1)))
-
-    rows = texts.withColumn("hashes", F.transform(words, feature))
-    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.size(words), F.lit(stride))))
+    rows = texts.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.size(words))))
     planes: list[Column] = []
     for smaller, size in pairwise(sorted({0, *sizes, *range(max(sizes), 0, -_VOTES_PER_STEP)})):
         votes = [F.zeroifnull(F.get("hashes", start + place)) for place in range(smaller, size)]
@@ -201,28 +270,26 @@ def _blocks(windows: DataFrame) -> DataFrame:
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     n_words = F.size("words")
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + STRIDE <= n_words)
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + _SPARE_WORDS <= n_words)
     return materialize(
         benchmark.select("item_id", plain_words(F.col("text")).alias("words"))
-        .where(n_words >= max(shingle_words, WINDOW_SIZES[0] + STRIDE))
+        .where(n_words >= max(shingle_words, WINDOW_SIZES[0] + _SPARE_WORDS))
         .distinct()
         .withColumns({"item": F.xxhash64("item_id", "words"), "size": F.array_max(fitting)})
     )
 
 
 def _block_index(items: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
-    """Index windows all along each item, so that an edit in one place leaves others near."""
+    """Index every window of each item, so that an edit in one place leaves others near."""
     ball = [
         sum(1 << bit for bit in bits)
         for flips in range(radius // _BLOCKS + 1)
         for bits in combinations(range(_BLOCK_BITS), flips)
     ]
     start, size = F.col("start"), F.col("size")
-    to_spare = F.size("words") - start - size
-    is_indexed = (start % _INDEXED_EVERY < STRIDE) | (to_spare < _INDEXED_EVERY)
     windows = window_fingerprints(items.withColumnRenamed("size", "own_size"), sizes)
     return (
-        _blocks(windows.where((size == F.col("own_size")) & is_indexed))
+        _blocks(windows.where(size == F.col("own_size")))
         .withColumn("flips", F.explode(constant_array(ball)))
         .select(
             F.col("key").bitwiseXOR(F.col("flips")).alias("key"),
@@ -235,25 +302,33 @@ def _block_index(items: DataFrame, sizes: Sequence[int], radius: int) -> DataFra
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Return `item, item_id, weighted`: the item's shingles, each with its `weight`."""
+    """Return `item, item_id, item_words, weighted`: the shingles, each with its `weight`."""
     shingle = F.explode(shingle_set(F.col("words"), shingle_words)).alias("shingle")
+    n_words = F.size("words").alias("item_words")
     shingles = materialize(
-        items.select("item", "item_id", shingle).withColumn("hashed", F.xxhash64("shingle"))
+        items.select("item", "item_id", n_words, shingle).withColumn(
+            "hashed", F.xxhash64("shingle")
+        )
     )
     weights = shingles.groupBy("hashed").agg((1 / F.count("*")).alias("weight"))
     return materialize(
         lookup_join(shingles, weights, "hashed")
-        .groupBy("item", "item_id")
+        .groupBy("item", "item_id", "item_words")
         .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("weighted"))
     )
 
 
-def _similarity(weighted: Column, seen: Column) -> Column:
-    def weight_of(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, each: total + each["weight"])
+def _weight(shingles: Column) -> Column:
+    return F.aggregate(shingles, F.lit(0.0), lambda total, each: total + each["weight"])
+
+
+def _shared(weighted: Column, seen: Column) -> Column:
+    return F.filter(weighted, lambda each: sorted_contains(seen, each["shingle"]))
 
+
+def _similarity(weighted: Column, seen: Column) -> Column:
     def dice(shared: Column) -> Column:
         foreign = F.size(seen) - F.size(shared)
-        return 2 * weight_of(shared) / (weight_of(weighted) + weight_of(shared) + foreign)
+        return 2 * _weight(shared) / (_weight(weighted) + _weight(shared) + foreign)
 
-    return bind(F.filter(weighted, lambda each: sorted_contains(seen, each["shingle"])), dice)
+    return bind(_shared(weighted, seen), dice)

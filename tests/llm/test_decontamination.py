@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import product
 
@@ -31,11 +32,7 @@ BENCHMARK = "item_id long, text string"
 
 
 def features_by_hand(tokens) -> list[int]:
-    hashes = [xxhash.xxh64(token.encode(), 42).intdigest() for token in tokens]
-    for at, following in enumerate(tokens[1:]):
-        if len(tokens[at]) <= 3:
-            hashes[at] = xxhash.xxh64(following.encode(), hashes[at]).intdigest()
-    return hashes
+    return [xxhash.xxh64(token.encode(), 42).intdigest() for token in tokens]
 
 
 def simhash_by_hand(features) -> int:
@@ -87,7 +84,7 @@ def test_exactly_the_windows_within_the_radius_are_retrieved(spark, radius):
 
     item = prose(2, 50).split()
     edits = [[*item[:9], *prose(no, 1 + no % 4).split(), *item[10 + no % 4 :]] for no in range(300)]
-    pairs = [product(prints(edit)[::2], prints(item)) for edit in edits]
+    pairs = [product(prints(edit), prints(item)) for edit in edits]
     bits = [min((seen ^ indexed).bit_count() for seen, indexed in each) for each in pairs]
     assert {radius, radius + 1} <= set(bits)
     result = find_leaks(
@@ -108,7 +105,7 @@ def test_items_of_any_length_are_found_in_any_layout(spark):
     assert rows(result) == [(n, n, 1.0, n % 6, n) for n, _ in benchmark]
 
 
-def test_most_edited_items_are_found_and_neither_shuffles_nor_stock_phrases(spark):
+def test_all_edited_items_are_found_and_neither_shuffles_nor_stock_phrases(spark):
     stock = prose(7, 40)
     benchmark = [(no, prose(no, 20 + no % 40)) for no in range(100, 200)]
     corpus = []
@@ -122,8 +119,51 @@ def test_most_edited_items_are_found_and_neither_shuffles_nor_stock_phrases(spar
     result = found(find_leaks(documents(spark, corpus), table(spark, BENCHMARK, benchmark)))
     expected = leaks_by_hand(corpus, benchmark)
     assert len(expected) == 100
-    assert len(result) >= 90
-    assert result == pytest.approx({pair: expected[pair] for pair in result})
+    assert result == pytest.approx(expected)
+
+
+def test_one_to_three_edits_hide_no_item_that_is_similar_enough(spark):
+    # The items and their corrupted copies are made up for the test.
+    benchmark = [(n, prose(n, n)) for n in range(15, 61)]
+    corpus = []
+    for no, ((_, text), edits, _) in enumerate(product(benchmark, (1, 2, 3), range(4))):
+        draw, tokens = random.Random(no), text.split()
+        for _ in range(edits):
+            at = draw.randrange(len(tokens))
+            tokens[at : at + 1] = draw.choice([[], ["changed"], ["added", tokens[at]]])
+        around = [prose(seed + no, draw.randrange(40)) for seed in (1_000, 2_000)]
+        corpus.append((no, " ".join([around[0], *tokens, around[1]])))
+    expected = leaks_by_hand(corpus, benchmark)
+    assert len(corpus) / 2 < len(expected) < len(corpus)
+    result = find_leaks(documents(spark, corpus), table(spark, BENCHMARK, benchmark))
+    assert found(result) == pytest.approx(expected)
+
+
+def test_a_text_that_is_only_the_weightier_part_of_an_item_is_found(spark):
+    stock, item = prose(7, 30), prose(8, 50).split()
+    benchmark = [(no, f"{stock} {prose(no + 300, 10)}") for no in range(20)]
+    benchmark.append((20, " ".join(item)))
+    parts = [part for n in range(30, 40) for part in (item[:n], item[-n:], item[5 : 5 + n])]
+    corpus = list(enumerate([prose(300, 10), stock, *map(" ".join, parts)]))
+    expected = leaks_by_hand(corpus, benchmark)
+    assert len(expected) == 1 + 3 * 6
+    result = find_leaks(documents(spark, corpus), table(spark, BENCHMARK, benchmark))
+    assert found(result) == pytest.approx(expected)
+
+
+def test_a_lone_intact_window_is_retrieved_at_any_place_and_offset(spark):
+    item = prose(5, 70).split()
+    # Made-up copies, corrupted on both sides of one window of 47 words.
+    edits = [
+        [*["lead"] * lead, *item[:at], "changed", *item[at + 1 : at + 48], "too", *item[at + 49 :]]
+        for lead, at in product(range(2), range(20))
+    ]
+    result = find_leaks(
+        documents(spark, enumerate(map(" ".join, edits))),
+        table(spark, BENCHMARK, [(0, " ".join(item))]),
+        radius=0,
+    )
+    assert rows(result, "doc_id") == [(no,) for no in range(len(edits))]
 
 
 @pytest.mark.parametrize("route", ["broadcast", "shuffle"])
