@@ -15,6 +15,7 @@ from musterline.sources.scratch import materialize
 
 MAX_RATIO = 0.02
 MIN_PAGES = 5
+SMALL_SITE_RATIO = 0.5
 
 
 def drop_boilerplate(
@@ -27,7 +28,10 @@ def drop_boilerplate(
 ) -> DataFrame:
     """Remove from `text` the lines on over `max_ratio` of the site's pages; add `lines_dropped`.
 
-    A line must also be on `min_pages` pages, or a site with a few pages would lose everything.
+    So that a site with a few pages does not lose everything, a line must also be on `min_pages`
+    pages, or else on over half of the site's distinct pages and on two of them at least. Pages with
+    the same set of lines are not distinct, so a copy or two do not turn a page into boilerplate.
+
     Lines end at line feeds and are compared without the white space around them; blank ones stay.
     A line counts once per page, and goes wherever it stands on the site.
 
@@ -72,19 +76,24 @@ def _boilerplate_by_site(
     """
     # Every page counts once towards the blank line, whose count is thus the site's total.
     lines = F.split(F.concat_ws("\n", text, F.lit("")), "\n")
+    line_set = F.sort_array(F.array_distinct(F.transform(lines, _line_hash)))
+    is_frequent, is_shared = F.col("rows") >= min_pages, F.col("distinct_pages") > 1
     counts = materialize(
-        pages.select(
-            site.alias("key"),
-            F.explode(F.array_distinct(F.transform(lines, _line_hash))).alias("line"),
-        )
+        pages.select(site.alias("key"), line_set.alias("lines"))
+        .groupBy("key", "lines")
+        .agg(F.count("*").alias("copies"))
+        # No set is empty, but a plain explode would have each worked out again to test for that.
+        .select("key", "copies", F.explode_outer("lines").alias("line"))
         .groupBy("key", "line")
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") >= min_pages)
+        .agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct_pages"))
+        .where(is_frequent | is_shared)
     )
     totals = counts.where(F.col("line").isNull()).drop("line")
+    is_on_most = F.col("distinct_pages") / F.col("site.distinct_pages") > SMALL_SITE_RATIO
     return (
         attach(counts.where(F.col("line").isNotNull()), F.col("key"), totals, "site")
         .where(F.col("rows") / F.col("site.rows") > max_ratio)
+        .where(is_frequent | (is_shared & is_on_most))
         .groupBy("key", F.col("site.rows").alias("rows"))
         .agg(F.sort_array(F.collect_list("line")).alias("lines"))
     )

@@ -26,7 +26,14 @@ def cleaned_by_hand(pages, max_ratio=MAX_RATIO, min_pages=MIN_PAGES):
         for _, host, text in pages
         for line in {line.strip(WHITE_SPACE) for line in (text or "").split("\n")} - {""}
     )
-    frequent = {key: n for key, n in on_pages.items() if n >= min_pages}
+    distinct = {
+        (host, frozenset(line.strip(WHITE_SPACE) for line in (text or "").split("\n")) - {""})
+        for _, host, text in pages
+    }
+    distinct_totals = Counter(host for host, _ in distinct)
+    on_distinct = Counter((host, line) for host, lines in distinct for line in lines)
+    on_most = {key for key, n in on_distinct.items() if n > max(1, distinct_totals[key[0]] / 2)}
+    frequent = {key: n for key, n in on_pages.items() if n >= min_pages or key in on_most}
     unwanted = {key for key, n in frequent.items() if n / totals[key[0]] > max_ratio}
     for page_id, host, text in pages:
         lines = (text or "").split("\n")
@@ -52,6 +59,19 @@ def test_frequency_is_relative_to_the_site(spark):
     ]
 
 
+def test_a_small_site_loses_the_lines_on_most_of_its_distinct_pages(spark):
+    with_footer = [(1, "four", "a"), (2, "four", "b"), (3, "four", "c")]
+    with_footer += [(4, "two", "a"), (5, "two", "b")]
+    with_footer += [(6, "copied", "a"), (7, "copied", "a"), (8, "copied", "b")]
+    untouched = [(9, "four", "a\nd"), (10, "lone", "a\nfoot")]
+    untouched += [(11, "mirror", "a\nfoot"), (12, "mirror", " a\r\n\nfoot")]
+    pages = [(no, host, f"{text}\nfoot") for no, host, text in with_footer] + untouched
+    assert rows(drop_boilerplate(table(spark, PAGES, pages))) == [
+        *[(*page, 1) for page in with_footer],
+        *[(*page, 0) for page in untouched],
+    ]
+
+
 @pytest.mark.parametrize("route", ["broadcast", "shuffle"])
 def test_odd_rows_and_a_hot_site(sessions, route):
     session = sessions[route]
