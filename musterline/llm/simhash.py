@@ -127,7 +127,10 @@ def neighbours(
 
         roomy = entries if is_last else lookup_join(entries, crowded, "key", "left_anti")
         table = roomy.groupBy("key").agg(F.collect_list(own).alias("members"))
-        found.append(lookup_join(probes, materialize(table), "key").select(own, near.alias("near")))
+        # Spark sizes the probes by the fingerprints that they are made from, and so would broadcast
+        # them at dozens of times the size that it allows.
+        fetched = lookup_join(probes.hint("merge"), materialize(table), "key")
+        found.append(fetched.select(own, near.alias("near")))
         if is_last:
             break
         entries = materialize(lookup_join(entries, crowded, "key", "left_semi"))

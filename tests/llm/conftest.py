@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from musterline.operators.skew import GROUP_ROWS_SETTING
 
@@ -23,3 +26,23 @@ def strained(spark):
 def sessions(spark, strained):
     """The sessions by the route that joins to small tables take on them."""
     return {"broadcast": spark, "shuffle": strained}
+
+
+@pytest.fixture
+def watched(spark, monkeypatch):
+    """A session, and a list that fills with the explosions that its writes plan to broadcast."""
+    session, writer, explosions = spark.newSession(), DataFrame.write.fget, []
+
+    def write(rows):
+        if rows.sparkSession is session:
+            plan, broadcasts = rows._jdf.queryExecution().executedPlan().toString(), []
+            for indent, node in re.findall(r"^([ :+-]*)(.*)$", plan, re.MULTILINE):
+                broadcasts = [depth for depth in broadcasts if depth < len(indent)]
+                if node.startswith("BroadcastExchange"):
+                    broadcasts.append(len(indent))
+                elif broadcasts and node.startswith("Generate explode"):
+                    explosions.append(node)
+        return writer(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(write))
+    return session, explosions

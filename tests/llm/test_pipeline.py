@@ -114,3 +114,11 @@ def test_the_recorded_corpus_loses_its_junk_copies_and_leaks(spark, data_dir):
     assert len(set(texts.values())) == len(texts) > 450
     assert len(poor & texts.keys()) <= 1
     assert not any(item in text for item in items for text in texts.values())
+
+
+def test_removing_near_duplicates_broadcasts_no_exploded_rows(watched, made_up):
+    session, explosions = watched
+    docs = session.read.parquet(f"{made_up}/documents.parquet")
+    kept = materialize(corpus_pipeline.remove_near_duplicates(session, docs, made_up))
+    assert rows(kept, "doc_id") == sorted(zip(CLEAN | JUNK | LEAKS))
+    assert explosions == []
