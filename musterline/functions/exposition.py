@@ -40,6 +40,11 @@ def label(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(""))
 
 
+def sample_line(ts: Column) -> Column:
+    """Render the columns `series` and `online` as a line that ends in its time in milliseconds."""
+    return F.concat_ws(" ", "series", "online", F.unix_millis(ts))
+
+
 def _escaped(name: str) -> Column:
     value = label(name)
     for plain, escaped in _ESCAPES:

@@ -164,7 +164,8 @@ def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
         )
     )
     groups = members.groupBy("root").agg(F.min("row").alias("first"), F.sum("rows").alias("total"))
-    return lookup_join(members, groups.where("total > 1"), "root").select(
+    # Either side can have a row per fingerprint, and takes far more memory than its files suggest.
+    return lookup_join(members.hint("merge"), groups.where("total > 1"), "root").select(
         F.col("fingerprint").alias("key"), "rows", "first"
     )
 

@@ -39,6 +39,11 @@ from musterline.operators.spans import (
 )
 from musterline.sources.scratch import materialize
 
+# What the gauges' histories need of the `changes_at_scrapes`.
+CHANGE_COLUMNS = ("character_id", "tick", "is_login")
+
+_LONGEST_RUN = 256
+
 
 def changes_at_scrapes(events: DataFrame, scrapes: Instants) -> DataFrame:
     """Return each character's last login or logout in each interval between two scrapes."""
@@ -50,6 +55,11 @@ def changes_at_scrapes(events: DataFrame, scrapes: Instants) -> DataFrame:
     )
 
 
+def lookups_at_scrapes(events: DataFrame, profiles: DataFrame, scrapes: Instants) -> DataFrame:
+    """Return the successful lookups from an empty cache, each with the first scrape to see it."""
+    return scrapes.place(materialize(refresh_schedule(events, profiles, columns=OUTFIT_COLUMNS)))
+
+
 def population_plateaus(
     events: DataFrame,
     profiles: DataFrame,
@@ -57,13 +67,19 @@ def population_plateaus(
     worlds: DataFrame,
     scrapes: Instants,
     changes: DataFrame | None = None,
+    lookups: DataFrame | None = None,
 ) -> DataFrame:
     """Return the history of the population gauge. A character counts from their first lookup.
 
-    A caller that has the `changes_at_scrapes` already can pass them as `changes`.
+    A caller that has the `changes_at_scrapes` or the `lookups_at_scrapes` already can pass them.
     """
     changes = changes_at_scrapes(events, scrapes) if changes is None else changes
-    homes = scrapes.place(first_lookups(events, profiles, ["faction_id", "world_id"]), name="known")
+    home = ["faction_id", "world_id"]
+    if lookups is None:
+        homes = scrapes.place(first_lookups(events, profiles, home), name="known")
+    else:
+        firsts = [F.min_by(name, "seq").alias(name) for name in home]
+        homes = lookups.groupBy("character_id").agg(F.min_by("tick", "seq").alias("known"), *firsts)
     spans = _online_spans(changes, scrapes).join(
         with_home_labels(homes, factions, worlds), "character_id"
     )
@@ -79,21 +95,27 @@ def outfit_plateaus(
     worlds: DataFrame,
     scrapes: Instants,
     changes: DataFrame | None = None,
+    lookups: DataFrame | None = None,
 ) -> DataFrame:
     """Return the history of the outfit gauge, using only what the cache knew at each scrape.
 
-    A caller that has the `changes_at_scrapes` already can pass them as `changes`.
+    A caller that has the `changes_at_scrapes` or the `lookups_at_scrapes` already can pass them.
     """
-    changes = scrapes.place(presence_changes(events)) if changes is None else changes
-    lookups = scrapes.place(materialize(refresh_schedule(events, profiles, columns=OUTFIT_COLUMNS)))
-    labels = outfit_labels(outfit_rows(lookups, ["seq"], "tick"), factions, worlds, "tick")
+    changes = changes_at_scrapes(events, scrapes) if changes is None else changes
+    lookups = lookups_at_scrapes(events, profiles, scrapes) if lookups is None else lookups
+    outfits = outfit_labels(outfit_rows(lookups, ["seq"], "tick"), factions, worlds, "tick")
+    labels = F.struct(*OUTFIT_GAUGE.labels).alias("labels")
+    outfits = materialize(outfits.select("outfit_id", "tick", labels))
+    # Labels can be long, so until the end a series goes by the smallest id among its outfits.
+    series = outfits.groupBy("labels").agg(F.min("outfit_id").alias("series"))
     spans = _online_states(scrapes, changes, outfit_id=lookups)
     steps = (
         span_changes(affiliated_memberships(spans), ["outfit_id"], "tick")
-        .join(labels, "outfit_id")
+        .join(outfits.join(series, "labels"), "outfit_id")
         .withColumn("step", F.greatest("step", "tick"))
     )
-    return plateaus(net_changes(steps, OUTFIT_GAUGE.labels), OUTFIT_GAUGE.labels)
+    runs = plateaus(net_changes(steps, ["series"]), ["series"])
+    return runs.join(series, "series").select("labels.*", "first", "last", "level")
 
 
 def gauges_at(runs: DataFrame, gauge: Gauge, scrapes: Instants) -> DataFrame:
@@ -106,16 +128,32 @@ def gauges_at(runs: DataFrame, gauge: Gauge, scrapes: Instants) -> DataFrame:
 
 
 def backfill_lines(histories: Mapping[Gauge, DataFrame], scrapes: Instants) -> DataFrame:
-    """Render plateaus as `sample_ts, series, line`, a line ending in its time in milliseconds."""
+    """Return plateaus as short runs of lines within a UTC `day`, for `sample_line` to render.
+
+    The lines of a run share their `series` and count `online`, and differ in their rising `times`.
+    """
     named = [
         runs.select(gauge.series().alias("series"), "first", "last", "level")
         for gauge, runs in histories.items()
     ]
-    line = F.concat_ws(" ", "series", "online", F.unix_millis("sample_ts"))
+
+    def page(tick: str) -> Column:
+        return floor_div(F.col(tick), _LONGEST_RUN)
+
+    pages = scrapes.rows.groupBy(page("tick").alias("page"), utc_day("sample_ts").alias("day")).agg(
+        F.min("tick").alias("opens"),
+        F.max("tick").alias("closes"),
+        F.sort_array(F.collect_list("sample_ts")).alias("times"),
+    )
+    start, end = F.greatest("first", "opens"), F.least("last", "closes")
+    length = F.greatest(end - start + 1, F.lit(0)).cast("int")
+    times = F.slice("times", (start - F.col("opens") + 1).cast("int"), length)
     return (
-        each_step(materialize(reduce(DataFrame.union, named)), "tick", "online")
-        .join(scrapes.rows, "tick")
-        .select("sample_ts", "series", line.alias("line"))
+        materialize(reduce(DataFrame.union, named))
+        .withColumn("page", F.explode(F.sequence(page("first"), page("last"))))
+        .join(scrapes.as_lookup(pages), "page")
+        .where(start <= end)
+        .select("day", "series", F.col("level").alias("online"), times.alias("times"))
     )
 
 
@@ -172,7 +210,7 @@ def misattributed_members(events: DataFrame, profiles: DataFrame, scrapes: Insta
     )
     spans = _online_states(
         scrapes,
-        scrapes.place(presence_changes(events)),
+        changes_at_scrapes(events, scrapes),
         outfit_id=scrapes.place(lookups),
         actual=scrapes.place(versions),
     )
@@ -271,7 +309,7 @@ def restart_undercount(events: DataFrame, scrapes: Instants, starts: Instants) -
         {"view": "online_true", "last": F.col("last")}, {"view": "online_seen", "last": seen_until}
     )
     spans = (
-        in_run(_online_spans(changes_at_scrapes(events, scrapes), scrapes), "login_ts")
+        in_run(_online_spans(changes_at_scrapes(events, scrapes), scrapes), "ingest_ts")
         .join(run_ends, "run", "left")
         .select("tick", views)
     )
@@ -292,37 +330,33 @@ def restart_undercount(events: DataFrame, scrapes: Instants, starts: Instants) -
 
 
 def _online_spans(changes: DataFrame, scrapes: Instants) -> DataFrame:
-    """Return the scrapes from `tick` to `last` at which `login_ts` is a character's last change."""
-    return (
-        changes.withColumn("last", _last_tick(scrapes))
-        .where("is_login")
-        .select("character_id", "tick", "last", F.col("ingest_ts").alias("login_ts"))
-    )
+    """Return the logins, each a character's last change at the scrapes from `tick` to `last`."""
+    return changes.withColumn("last", _last_tick(scrapes)).where("is_login")
 
 
 def _online_states(scrapes: Instants, changes: DataFrame, **updates: DataFrame) -> DataFrame:
     """Return the scrapes from `tick` to `last` at which a character is online with the same values.
 
-    Each of the `updates` sets the column of its name. All inputs are placed and have `seq` and
-    `ingest_ts`.
+    Each of the `updates` is placed, has `seq` and `ingest_ts`, and sets the column of its name.
+    Where several inputs meet in one tick, all spans but the last are empty.
     """
-    inputs = {"is_login": changes} | updates
+
+    def last_per_tick(rows: DataFrame, name: str) -> DataFrame:
+        last = F.max_by(name, F.when(F.isnotnull(name), F.struct(*TIME_ORDER)))
+        return rows.groupBy("character_id", "tick").agg(last.alias(name))
+
     merged = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
-        [rows.select("character_id", "tick", *TIME_ORDER, name) for name, rows in inputs.items()],
+        [last_per_tick(rows, name) for name, rows in updates.items()],
+        changes.select(*CHANGE_COLUMNS),
     )
-    order = F.struct(*TIME_ORDER)
+    names = ["is_login", *updates]
     so_far = _by_character().rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        merged.groupBy("character_id", "tick")
-        .agg(*[F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in inputs])
-        .select(
-            "tick",
-            _last_tick(scrapes).alias("last"),
-            *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in inputs],
-        )
-        .where("is_login")
-    )
+    return merged.select(
+        "tick",
+        _last_tick(scrapes).alias("last"),
+        *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in names],
+    ).where("is_login")
 
 
 def _by_character() -> WindowSpec:

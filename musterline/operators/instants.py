@@ -101,6 +101,10 @@ class Instants:
         placed = self.place(self.place(rows, start), end, "last")
         return placed.withColumn("last", F.coalesce(F.col("last") - 1, self.last_tick))
 
+    def as_lookup(self, table: DataFrame) -> DataFrame:
+        """Have a join broadcast a table of the instants if they are few, and never its partner."""
+        return table.hint("broadcast" if self.count <= _BROADCAST_INSTANTS else "merge")
+
     def _cuts(self, stride: int) -> DataFrame:
         """Return the instants that divide each `_node` into children of `stride` instants."""
         tick, node_size = F.col("tick"), stride * FAN_OUT

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterline.functions.times import floor_div, period_no, period_start
@@ -74,40 +74,59 @@ def _stale(sightings: DataFrame, ages: DataFrame, heavy: HeavyKeys, ttl: timedel
 
 
 def _until_known(arrivals: DataFrame) -> DataFrame:
-    """Keep each character's distinct sightings up to the first at which they are known."""
-    unless_known = F.when(F.col("known_from") <= F.col("ingest_ts"), None).otherwise(F.col("seq"))
-    first = F.min(F.struct(*_SIGHTING)).alias("first")
-    return arrivals.groupBy("character_id", unless_known).agg(first).select("first.*")
+    """Keep each character's distinct sightings up to the first at which they are known.
+
+    That one `may_be_answered` already, if another precedes it.
+    """
+    # A sighting of someone unknown forms a group of its own, and shows up among their known ones.
+    groups = F.when(_is_known(), F.array(F.lit(None))).otherwise(F.array(F.lit(None), "seq"))
+    own = F.when(_is_known() | F.isnotnull("unless_known"), F.col("place"))
+    return (
+        arrivals.withColumn("unless_known", F.explode(groups))
+        .groupBy("character_id", "known_from", "unless_known")
+        .agg(
+            F.min(own).alias("place"),
+            *[F.min_by(name, own).alias(name) for name in TIME_ORDER],
+            F.bool_or(own.isNull()).alias("may_be_answered"),
+        )
+        .where(F.isnotnull("place"))
+        .select(*_SIGHTING, "may_be_answered")
+    )
 
 
 def _settled(arrivals: DataFrame, size: int, blocks: int, heavy: HeavyKeys) -> DataFrame:
     """Queue the arrivals of one lifetime, and add `called_at`.
 
-    The few characters who become known while they wait must not join again, and across blocks that
-    shows only afterwards. Each pass is right up to the first one whom the pass before misjudged, so
-    passes are repeated until they agree on them.
+    The few characters who become known while they wait must not join again, and unless the queue is
+    final that shows only afterwards. Each pass is right up to the first one whom the pass before
+    misjudged, so passes are repeated until they agree on them.
     """
-    is_known = F.coalesce(F.col("known_from") <= F.col("ingest_ts"), F.lit(False))
+    is_known = _is_known()
     batch = Window.partitionBy(floor_div(F.col("rank"), size))
     called_at = F.when(F.count("*").over(batch) == size, F.max("ingest_ts").over(batch))
 
-    def queued(sightings: DataFrame) -> DataFrame:
-        return materialize(queue_up(sightings, size, blocks).withColumn("called_at", called_at))
+    def queued(sightings: DataFrame) -> tuple[DataFrame, bool]:
+        joiners, is_final = queue_up(sightings, size, blocks)
+        return materialize(joiners.select(*_SIGHTING, called_at.alias("called_at"))), is_final
 
     def answered_early(queue: DataFrame) -> DataFrame:
         return _answered(queue).where(~is_known).select("character_id").distinct()
 
-    queue = queued(arrivals)
-    is_settled = blocks == 1 or answered_early(queue).isEmpty()
+    queue, is_final = queued(arrivals)
+    is_settled = is_final or answered_early(queue).isEmpty()
     while not is_settled:
         previous, assumed = queue, answered_early(queue)
         marked = heavy.join(arrivals, assumed.withColumn("answered", F.lit(True)), "left")
-        queue = queued(marked.where(F.isnull("answered") | ~is_known).select(arrivals.columns))
+        queue, _ = queued(marked.where(F.isnull("answered") | ~is_known).select(arrivals.columns))
         votes = assumed.union(answered_early(queue)).groupBy("character_id").count()
         is_settled = votes.where("count = 1").isEmpty()
         release(previous)
     return queue
 
 
+def _is_known() -> Column:
+    return F.coalesce(F.col("known_from") <= F.col("ingest_ts"), F.lit(False))
+
+
 def _answered(queue: DataFrame) -> DataFrame:
     return queue.where(F.col("known_from") <= F.col("called_at"))

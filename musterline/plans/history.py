@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from musterline.functions.exposition import OUTFIT_GAUGE, POPULATION_GAUGE
+from musterline.functions.exposition import OUTFIT_GAUGE, POPULATION_GAUGE, sample_line
 from musterline.operators import history
 from musterline.operators.instants import START, Instants, logged, scrape_instants
 from musterline.plans.common import load, output_folder
@@ -34,14 +35,17 @@ def export_gauge_backfill(
     """
     publisher = Publisher(spark, output_folder(spark, output))
     tables, scrapes = _inputs(spark, data_dir)
-    changes = materialize(history.changes_at_scrapes(tables[0], scrapes))
+    events, profiles, *_ = tables
+    changes = history.changes_at_scrapes(events, scrapes).select(*history.CHANGE_COLUMNS)
+    shared = materialize(changes), history.lookups_at_scrapes(events, profiles, scrapes)
     plateaus = {
-        OUTFIT_GAUGE: history.outfit_plateaus(*tables, scrapes, changes),
-        POPULATION_GAUGE: history.population_plateaus(*tables, scrapes, changes),
+        OUTFIT_GAUGE: history.outfit_plateaus(*tables, scrapes, *shared),
+        POPULATION_GAUGE: history.population_plateaus(*tables, scrapes, *shared),
     }
-    lines = history.backfill_lines(plateaus, scrapes)
-    publisher.publish_with(lambda folder: write_backfill(lines, folder))
-    return lines.select("sample_ts", "line")
+    runs = history.backfill_lines(plateaus, scrapes)
+    publisher.publish_with(lambda folder: write_backfill(runs, folder))
+    samples = runs.withColumn("sample_ts", F.explode("times"))
+    return samples.select("sample_ts", sample_line(F.col("sample_ts")).alias("line"))
 
 
 def outfit_gauge_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from musterline.functions.times import utc_day
+from musterline.functions.exposition import sample_line
 from musterline.sources.files import Location
 
 
@@ -48,16 +49,16 @@ class Publisher:
         return self._root / f"{number:010d}"
 
 
-def write_backfill(samples: DataFrame, path: str) -> None:
-    """Write timestamped sample lines to the new folder `path`, with a subfolder per UTC day.
+def write_backfill(runs: DataFrame, path: str) -> None:
+    """Write a result of `backfill_lines` to the new folder `path`, with a subfolder per UTC day.
 
-    A series stays within one file per day and is in time order there, as importers require.
+    A series stays within one file per day and is in time order there, as importers require. The
+    text is many times the size of the runs, so it is rendered only after they are sorted.
     """
     (
-        samples.withColumn("day", utc_day("sample_ts"))
-        .repartitionByRange("day", "series")
-        .sortWithinPartitions("day", "series", "sample_ts")
-        .select("day", "line")
+        runs.repartitionByRange("day", "series")
+        .sortWithinPartitions("day", "series", F.col("times")[0])
+        .select("day", F.array_join(F.transform("times", sample_line), "\n"))
         .write.partitionBy("day")
-        .text(Location(samples.sparkSession, path).uri, lineSep="\n")
+        .text(Location(runs.sparkSession, path).uri, lineSep="\n")
     )

@@ -181,7 +181,9 @@ def _requests(store: Store, due: DataFrame, size: int) -> list[Write | Mark]:
     block_rows, unknown = group_limit(store.spark), F.lit(None).cast("timestamp")
     block = floor_div(F.col("place"), block_rows)
     arrivals = arrivals.withColumns({"block": block, "ingest_ts": unknown, "known_from": unknown})
-    joined = materialize(queue_up(arrivals, size, count // block_rows + 1))
+    arrivals = arrivals.withColumn("may_be_answered", F.lit(False))
+    joiners, _ = queue_up(arrivals, size, count // block_rows + 1)
+    joined = materialize(joiners)
 
     first = next_batch_no(store, LOOKUP_REQUESTS)
     queue, full = batches_by_rank(joined, joined.count(), size, first)

@@ -11,6 +11,7 @@ import xxhash
 
 from musterline.llm.queries import simhash_components
 from musterline.llm.simhash import drop_near_duplicates, near_duplicate_groups, neighbours
+from musterline.sources.scratch import materialize
 from tests.llm.support import (
     ODD_ROWS,
     documents,
@@ -97,6 +98,24 @@ def test_one_row_of_each_group_stays(sessions, route, corpus):
     assert sorted(rows(drop_near_duplicates(extras)), key=str) == sorted(expected, key=str)
 
 
+def test_finding_components_broadcasts_no_probes(watched):
+    session, explosions = watched
+    twins = [(no, prose(no // 2, 40)) for no in range(8)]
+    groups = near_duplicate_groups(documents(session, twins))
+    assert rows(groups, "doc_id", "component_id") == [(no, no - no % 2) for no in range(8)]
+    assert explosions == []
+
+
+def test_searching_a_crowded_bucket_broadcasts_no_probes(watched):
+    session, explosions = watched
+    prints = [0, *[1 << bit for bit in range(0, 32, 4)]]
+    stored = materialize(table(session, "fingerprint long", zip(prints)))
+    found = rows(materialize(neighbours(stored, bucket_rows=5)))
+    pairs = {frozenset((own, other)) for own, near in found for other in near}
+    assert pairs == set(map(frozenset, combinations(prints, 2)))
+    assert explosions == []
+
+
 def test_no_documents_have_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 

@@ -11,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 from musterline.cli import main
 from musterline.functions.times import HOUR
 from musterline.jobs.cache import LOOKUP_REQUESTS
+from musterline.operators import queueing
+from musterline.operators.skew import GROUP_ROWS_SETTING
 from musterline.sources.schemas import FEED_FRAMES, LOOKUP_CALLS, PROFILE_RESPONSES
 from musterline.sources.store import Store
 from musterline.streaming.fetcher import Fetcher, request_yields
@@ -99,3 +101,17 @@ def test_cuts_crashes_and_redelivery_leave_the_requests_alone(splitting, tmp_pat
         with crashing(tmp_path / "state", after_commit=no == 0):
             step(feed[: 240 * (no + 1) // cuts])
     assert step(feed) == requests_by_hand(sightings, answers, failures, size=4)
+
+
+def test_a_long_queue_with_few_repeats_is_not_run_from_every_length(spark, tmp_path, monkeypatch):
+    session, with_starts = spark.newSession(), queueing._with_starts
+    session.conf.set(GROUP_ROWS_SETTING, 700)
+
+    def refused(runs, size, blocks):
+        assert runs.sparkSession.conf.get(GROUP_ROWS_SETTING, None) != "700"
+        return with_starts(runs, size, blocks)
+
+    monkeypatch.setattr(queueing, "_with_starts", refused)
+    sightings = [(no % 900 + 2 if no % 200 > 3 else 1, 8 * no) for no in range(2_000)]
+    feed = frames(" ".join(f"?{who}@{hour}" for who, hour in sightings))
+    assert requests_after(session, tmp_path, feed) == requests_by_hand(sightings, [], [], size=40)
