@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterline.functions.times import floor_div, period_no, period_start
+from musterline.functions.times import floor_div, period_no
 from musterline.operators.directory import known_from
 from musterline.operators.events import lookup_candidates
 from musterline.operators.lookups import BATCH_SIZE, count_batches, is_fresh
@@ -44,15 +44,16 @@ def batched_lookups(
     sightings = lookup_candidates(events)
     heavy = HeavyKeys.find(sightings, "character_id")
     stored = known_from(profiles).join(memberships.drop("outfit_id"), "character_id", "full")
-    due, _ = numbered(_stale(sightings, stored, heavy, ttl), TIME_ORDER, "place")
+    stale = _stale(sightings, stored, heavy, ttl).withColumn("period", period_no("ingest_ts", ttl))
+    due, _ = numbered(stale, TIME_ORDER, "place")
     place, block_rows = F.col("place"), group_limit(events.sparkSession)
-    periods = due.groupBy(period_no("ingest_ts", ttl)).agg(F.min(place), F.max(place)).collect()
+    periods = due.groupBy("period").agg(F.min(place), F.max(place)).collect()
 
     steps: list[DataFrame] = []
     for period, first, last in sorted(periods) or [(0, 0, 0)]:
-        # The table is sorted by time, so a scan with these bounds skips the other periods.
-        start, end = (period_start(F.lit(number), ttl) for number in (period, period + 1))
-        arrivals = due.where((due.ingest_ts >= start) & (due.ingest_ts < end)).select(*_SIGHTING)
+        # The table is sorted by time, so the scan skips the other periods. It could not by their
+        # times, for which Spark's default Parquet type keeps no statistics.
+        arrivals = due.where(due.period == period).select(*_SIGHTING)
         if steps:
             refreshed = _answered(steps[-1]).selectExpr("character_id", "called_at AS updated")
             waiting = steps[-1].where(F.col("called_at").isNull()).select(*_SIGHTING)

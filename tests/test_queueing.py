@@ -7,9 +7,10 @@ import random
 import pytest
 
 from musterline.operators import lookup_loop, queueing
+from musterline.operators.refresh import CACHE_TTL
 from musterline.operators.skew import GROUP_ROWS_SETTING
 from musterline.sources.schemas import CHARACTER_OUTFIT, PLAYER_EVENTS, PROFILE_VERSIONS
-from tests.support import at, event, frame, rows, version
+from tests.support import at, event, frame, measured, rows, version
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -22,6 +23,15 @@ def session_with(spark, block_rows: int):
     return session
 
 
+@pytest.fixture
+def plain_timestamps(spark):
+    """A session that writes Spark's default Parquet timestamps, and a file per partition."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 def made_up_feed(seed: int, late_share: float) -> tuple[list[int], dict[int, int]]:
     """Return who is seen in each second, and the second from which some of them are known."""
     chance, feed, known_from = random.Random(seed), [], {}
@@ -72,3 +82,17 @@ def test_a_period_of_several_blocks_is_queued_in_one_pass(spark, monkeypatch):
     monkeypatch.setattr(lookup_loop, "queue_up", counted)
     assert_as_by_hand(session, *made_up_feed(0, 0.3), size=6)
     assert passes == [2]
+
+
+def test_a_step_does_not_read_the_whole_feed(plain_timestamps):
+    session, everyone = plain_timestamps, range(1, 41)
+    events = [event(no, at() + no // 2_000 * CACHE_TTL, no % 40 + 1) for no in range(16_000)]
+    tables = (
+        frame(session, PLAYER_EVENTS, events),
+        frame(session, PROFILE_VERSIONS, [version(who, who, at()) for who in everyone]),
+        frame(session, CHARACTER_OUTFIT, []),
+    )
+    with measured(session) as work:
+        queued = rows(lookup_loop.batched_lookups(*tables), "batch_no", "character_id")
+    assert queued == [(batch_no, who) for batch_no in range(8) for who in everyone]
+    assert work["read"] < 7 * len(events)
