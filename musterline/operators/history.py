@@ -30,6 +30,7 @@ from musterline.operators.gauges import outfit_labels, with_home_labels
 from musterline.operators.instants import Instants
 from musterline.operators.refresh import first_lookups, refresh_schedule
 from musterline.operators.sessions import TIME_ORDER
+from musterline.operators.skew import lookup_join
 from musterline.operators.spans import (
     count_covering,
     each_step,
@@ -39,9 +40,7 @@ from musterline.operators.spans import (
 )
 from musterline.sources.scratch import materialize
 
-# What the gauges' histories need of the `changes_at_scrapes`.
-CHANGE_COLUMNS = ("character_id", "tick", "is_login")
-
+_HOME = ("faction_id", "world_id")
 _LONGEST_RUN = 256
 
 
@@ -56,8 +55,31 @@ def changes_at_scrapes(events: DataFrame, scrapes: Instants) -> DataFrame:
 
 
 def lookups_at_scrapes(events: DataFrame, profiles: DataFrame, scrapes: Instants) -> DataFrame:
-    """Return the successful lookups from an empty cache, each with the first scrape to see it."""
-    return scrapes.place(materialize(refresh_schedule(events, profiles, columns=OUTFIT_COLUMNS)))
+    """Return the successful lookups from an empty cache, each with the first scrape to see it.
+
+    A character's last lookup before a scrape has in `cached` what the cache then holds for them.
+    """
+    own = Window.partitionBy("character_id").orderBy(*TIME_ORDER)
+    so_far = own.rowsBetween(Window.unboundedPreceding, 0)
+    cached = F.struct(
+        F.last("outfit_id", ignorenulls=True).over(so_far).alias("outfit_id"),
+        *[F.first(name).over(so_far).alias(name) for name in _HOME],
+    )
+    is_last = ~F.lead("tick").over(own).eqNullSafe(F.col("tick"))
+    lookups = scrapes.place(refresh_schedule(events, profiles, columns=OUTFIT_COLUMNS))
+    return materialize(lookups.withColumn("cached", F.when(is_last, cached)).drop("ingest_ts"))
+
+
+def cached_spans(changes: DataFrame, lookups: DataFrame, scrapes: Instants) -> DataFrame:
+    """Return the scrapes from `tick` to `last` at which a cached character is online.
+
+    Each span has the outfit, faction and world that the cache held, and so serves both gauges.
+    """
+    updates = lookups.where(F.isnotnull("cached")).select(
+        "character_id", "tick", "cached.*", F.lit(True).alias("is_cached")
+    )
+    spans = _online_states(scrapes, changes, updates).where("is_cached AND tick <= last")
+    return materialize(spans.select("tick", "last", "outfit_id", *_HOME))
 
 
 def population_plateaus(
@@ -67,23 +89,22 @@ def population_plateaus(
     worlds: DataFrame,
     scrapes: Instants,
     changes: DataFrame | None = None,
-    lookups: DataFrame | None = None,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """Return the history of the population gauge. A character counts from their first lookup.
 
-    A caller that has the `changes_at_scrapes` or the `lookups_at_scrapes` already can pass them.
+    A caller that has the `changes_at_scrapes` or the `cached_spans` already can pass them.
     """
-    changes = changes_at_scrapes(events, scrapes) if changes is None else changes
-    home = ["faction_id", "world_id"]
-    if lookups is None:
-        homes = scrapes.place(first_lookups(events, profiles, home), name="known")
+    if spans is None:
+        changes = changes_at_scrapes(events, scrapes) if changes is None else changes
+        homes = scrapes.place(first_lookups(events, profiles, _HOME), name="known")
+        counted = (
+            _online_spans(changes, scrapes)
+            .join(with_home_labels(homes, factions, worlds), "character_id")
+            .withColumn("tick", F.greatest("tick", "known"))
+        )
     else:
-        firsts = [F.min_by(name, "seq").alias(name) for name in home]
-        homes = lookups.groupBy("character_id").agg(F.min_by("tick", "seq").alias("known"), *firsts)
-    spans = _online_spans(changes, scrapes).join(
-        with_home_labels(homes, factions, worlds), "character_id"
-    )
-    counted = spans.withColumn("tick", F.greatest("tick", "known"))
+        counted = with_home_labels(spans, factions, worlds)
     labels = POPULATION_GAUGE.labels
     return plateaus(span_changes(counted, labels, "tick"), labels)
 
@@ -96,26 +117,26 @@ def outfit_plateaus(
     scrapes: Instants,
     changes: DataFrame | None = None,
     lookups: DataFrame | None = None,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """Return the history of the outfit gauge, using only what the cache knew at each scrape.
 
-    A caller that has the `changes_at_scrapes` or the `lookups_at_scrapes` already can pass them.
+    A caller that has the `changes_at_scrapes`, the `lookups_at_scrapes` or the `cached_spans`
+    already can pass them.
     """
     changes = changes_at_scrapes(events, scrapes) if changes is None else changes
     lookups = lookups_at_scrapes(events, profiles, scrapes) if lookups is None else lookups
+    spans = cached_spans(changes, lookups, scrapes) if spans is None else spans
     outfits = outfit_labels(outfit_rows(lookups, ["seq"], "tick"), factions, worlds, "tick")
     labels = F.struct(*OUTFIT_GAUGE.labels).alias("labels")
-    outfits = materialize(outfits.select("outfit_id", "tick", labels))
+    outfits = materialize(outfits.select("outfit_id", F.col("tick").alias("known"), labels))
     # Labels can be long, so until the end a series goes by the smallest id among its outfits.
     series = outfits.groupBy("labels").agg(F.min("outfit_id").alias("series"))
-    spans = _online_states(scrapes, changes, outfit_id=lookups)
-    steps = (
-        span_changes(affiliated_memberships(spans), ["outfit_id"], "tick")
-        .join(outfits.join(series, "labels"), "outfit_id")
-        .withColumn("step", F.greatest("step", "tick"))
-    )
-    runs = plateaus(net_changes(steps, ["series"]), ["series"])
-    return runs.join(series, "series").select("labels.*", "first", "last", "level")
+    series_of = materialize(outfits.join(series, "labels").drop("labels"))
+    members = lookup_join(affiliated_memberships(spans), series_of, "outfit_id")
+    counted = members.withColumn("tick", F.greatest("tick", "known"))
+    runs = plateaus(span_changes(counted, ["series"], "tick"), ["series"])
+    return runs.join(series, "series", "left").select("labels.*", "first", "last", "level")
 
 
 def gauges_at(runs: DataFrame, gauge: Gauge, scrapes: Instants) -> DataFrame:
@@ -211,8 +232,8 @@ def misattributed_members(events: DataFrame, profiles: DataFrame, scrapes: Insta
     spans = _online_states(
         scrapes,
         changes_at_scrapes(events, scrapes),
-        outfit_id=scrapes.place(lookups),
-        actual=scrapes.place(versions),
+        _last_per_tick(scrapes.place(lookups), "outfit_id"),
+        _last_per_tick(scrapes.place(versions), "actual"),
     )
     cached = F.col("outfit_id")
     verdict = (
@@ -334,23 +355,23 @@ def _online_spans(changes: DataFrame, scrapes: Instants) -> DataFrame:
     return changes.withColumn("last", _last_tick(scrapes)).where("is_login")
 
 
-def _online_states(scrapes: Instants, changes: DataFrame, **updates: DataFrame) -> DataFrame:
-    """Return the scrapes from `tick` to `last` at which a character is online with the same values.
+def _last_per_tick(rows: DataFrame, name: str) -> DataFrame:
+    last = F.max_by(name, F.when(F.isnotnull(name), F.struct(*TIME_ORDER)))
+    return rows.groupBy("character_id", "tick").agg(last.alias(name))
 
-    Each of the `updates` is placed, has `seq` and `ingest_ts`, and sets the column of its name.
-    Where several inputs meet in one tick, all spans but the last are empty.
-    """
 
-    def last_per_tick(rows: DataFrame, name: str) -> DataFrame:
-        last = F.max_by(name, F.when(F.isnotnull(name), F.struct(*TIME_ORDER)))
-        return rows.groupBy("character_id", "tick").agg(last.alias(name))
+def _online_states(scrapes: Instants, changes: DataFrame, *updates: DataFrame) -> DataFrame:
+    """Return the scrapes from `tick` to `last` at which a character is online with the same values.
 
+    Each of the `updates` has up to one row per `character_id` and `tick`, and sets its other
+    columns. Where several inputs meet in one tick, all spans but the last are empty.
+    """
     merged = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
-        [last_per_tick(rows, name) for name, rows in updates.items()],
-        changes.select(*CHANGE_COLUMNS),
+        updates,
+        changes.select("character_id", "tick", "is_login"),
     )
-    names = ["is_login", *updates]
+    names = merged.drop("character_id", "tick").columns
     so_far = _by_character().rowsBetween(Window.unboundedPreceding, 0)
     return merged.select(
         "tick",

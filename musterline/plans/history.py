@@ -36,11 +36,11 @@ def export_gauge_backfill(
     publisher = Publisher(spark, output_folder(spark, output))
     tables, scrapes = _inputs(spark, data_dir)
     events, profiles, *_ = tables
-    changes = history.changes_at_scrapes(events, scrapes).select(*history.CHANGE_COLUMNS)
-    shared = materialize(changes), history.lookups_at_scrapes(events, profiles, scrapes)
+    lookups = history.lookups_at_scrapes(events, profiles, scrapes)
+    spans = history.cached_spans(history.changes_at_scrapes(events, scrapes), lookups, scrapes)
     plateaus = {
-        OUTFIT_GAUGE: history.outfit_plateaus(*tables, scrapes, *shared),
-        POPULATION_GAUGE: history.population_plateaus(*tables, scrapes, *shared),
+        OUTFIT_GAUGE: history.outfit_plateaus(*tables, scrapes, lookups=lookups, spans=spans),
+        POPULATION_GAUGE: history.population_plateaus(*tables, scrapes, spans=spans),
     }
     runs = history.backfill_lines(plateaus, scrapes)
     publisher.publish_with(lambda folder: write_backfill(runs, folder))

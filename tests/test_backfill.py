@@ -34,3 +34,20 @@ def test_long_plateaus_are_written_in_order_without_shuffling_their_lines(spark,
     written = [(part.parent.name, line) for part in parts for line in part.read_text().splitlines()]
     assert written == [(day, line) for day, *_, line in sorted(placed)]
     assert work["shuffled"] < len(samples) / 2
+
+
+def test_both_gauges_share_one_pass_over_the_logins_and_logouts(spark, tmp_path):
+    everyone, hours = range(1, 201), range(60)
+    events = script(" ".join(f"{'+-'[hour % 2]}{who}@{hour}" for hour in hours for who in everyone))
+    tables = {
+        PLAYER_EVENTS: events,
+        PROFILE_VERSIONS: [version(who, who, at(who % 5), outfit_id=who % 2) for who in everyone],
+        SERVICE_LOG: [(hour, at(hour), "scrape", None) for hour in hours],
+        FACTION_NAMES: [(1, "One", "A")],
+        WORLD_NAMES: [(1, "W")],
+    }
+    data_dir = write_folder(tmp_path / "data", tables)
+    with measured(spark) as work:
+        samples = export_gauge_backfill(spark, data_dir).toArrow()
+    assert_as_stated(samples, "export_gauge_backfill", data_dir)
+    assert work["shuffled"] < 3.5 * len(events)
