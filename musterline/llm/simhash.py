@@ -158,13 +158,14 @@ def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
     links = materialize(_thinned(pairs))
     links = _thinned(links.coalesce(links.count() // _LINKS_AT_ONCE + 1))
     roots = connected_components(links).toDF("fingerprint", "root")
+    # Each side of these joins can have a row per fingerprint, and takes far more memory than its
+    # files suggest.
     members = materialize(
-        distinct.join(roots, "fingerprint", "left").withColumn(
+        distinct.join(roots.hint("merge"), "fingerprint", "left").withColumn(
             "root", F.coalesce("root", "fingerprint")
         )
     )
     groups = members.groupBy("root").agg(F.min("row").alias("first"), F.sum("rows").alias("total"))
-    # Either side can have a row per fingerprint, and takes far more memory than its files suggest.
     return lookup_join(members.hint("merge"), groups.where("total > 1"), "root").select(
         F.col("fingerprint").alias("key"), "rows", "first"
     )

@@ -48,20 +48,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` holds pairs `high, low` with `high > low`. This alternates the large-star and small-star
     steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The links never
     multiply, and even a long chain takes only a logarithmic number of passes in practice.
+
+    The passes join by shuffle. Both sides have a row per node, and a broadcast of either takes many
+    times the size of its files in memory, anew for each step.
     """
     links = materialize(links.select("high", "low"))
     while not _forms_stars(links):
         smallest = _smallest_neighbours(links).toDF("low", "smallest")
         links = supersede(
             links,
-            lookup_join(links, smallest, "low", "left")
+            lookup_join(links.hint("merge"), smallest, "low", "left")
             .select("high", F.coalesce("smallest", "low").alias("low"))
             .distinct(),
         )
         other = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
         links = supersede(
             links,
-            lookup_join(links, _smallest_neighbours(links), "high")
+            lookup_join(links.hint("merge"), _smallest_neighbours(links), "high")
             .select(other.alias("high"), F.col("smallest").alias("low"))
             .distinct(),
         )

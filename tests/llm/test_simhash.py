@@ -116,6 +116,15 @@ def test_searching_a_crowded_bucket_broadcasts_no_probes(watched):
     assert explosions == []
 
 
+def test_many_near_copies_cause_no_broadcast_beyond_the_threshold(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    session.conf.set("spark.sql.maxBroadcastTableSize", "20k")
+    edited = [(no, f"{prose(no // 4, 150)} edit{no}") for no in range(600)]
+    expected = [(no, signed(bits), root) for no, bits, root in components_by_hand(edited)]
+    assert rows(near_duplicate_groups(documents(session, edited))) == expected
+
+
 def test_no_documents_have_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
