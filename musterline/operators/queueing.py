@@ -16,13 +16,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterline.functions.folds import gather
 from musterline.functions.times import floor_div
 from musterline.operators.skew import group_limit
 from musterline.sources.scratch import materialize
 
 _MOST_BLOCKS_PER_TASK = 1024
-# Adding to an array copies it, so a long one is built in pages.
-_PAGE = 64
+# How many batches' worth of sightings are searched for one batch of different characters.
+_BATCHES_PER_STRETCH = 3
 
 
 def queue_up(sightings: DataFrame, size: int, blocks: int) -> tuple[DataFrame, bool]:
@@ -63,9 +64,9 @@ def queue_up(sightings: DataFrame, size: int, blocks: int) -> tuple[DataFrame, b
 def _anchored(sightings: DataFrame, size: int) -> DataFrame:
     """Add the place of the latest contested sighting as `anchor`, and the `gap` since one before.
 
-    A batch has surely left once `size` characters have made their first appearance in the block. A
-    sighting is contested if less than that parts it from another of its character or from an end of
-    the block, or if it can bear on someone being answered who joined before they were known.
+    A batch has surely left once `size` newcomers have been seen. A sighting is contested if less
+    than that parts it from another of its character or from an end of the block, or if it can bear
+    on someone being answered who joined before they were known.
     """
     who, ts, known_from = F.col("character_id"), F.col("ingest_ts"), F.col("known_from")
     seen, no, is_contested = F.col("seen"), F.col("no"), F.col("is_contested")
@@ -74,22 +75,20 @@ def _anchored(sightings: DataFrame, size: int) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     by_seen = Window.partitionBy("block").orderBy(seen)
-    whole = by_seen.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    is_new = (F.row_number().over(own) == 1) & ~F.col("may_be_answered")
-    end = F.max(seen).over(whole)
-    awaited = F.when(ts < known_from, known_from)
+    newcomers, awaited = F.count_if("is_new"), F.when(ts < known_from, known_from)
     may_matter = (
         (no == 1)
         | (seen - F.lag(seen, 1, 0).over(own) < size)
-        | (F.coalesce(F.lead(seen).over(own), end) - seen < size)
+        | (F.coalesce(F.lead(seen).over(own), "end") - seen < size)
         | (awaited <= F.max(ts).over(by_seen.rangeBetween(0, size)))
         | (F.min(awaited).over(by_seen.rangeBetween(-size, 0)) <= ts)
         | F.col("may_be_answered")
     )
     return (
-        sightings.withColumn("is_new", is_new.cast("int"))
-        .withColumns({"seen": F.sum("is_new").over(so_far), "no": F.row_number().over(in_order)})
+        _with_newcomers(sightings, size)
+        .withColumns({"seen": newcomers.over(so_far), "end": newcomers.over(whole)})
         .withColumn("is_contested", may_matter)
         .select(
             *sightings.columns,
@@ -99,14 +98,36 @@ def _anchored(sightings: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _with_newcomers(sightings: DataFrame, size: int) -> DataFrame:
+    """Add each sighting's `no` in its block, and if it `is_new`: no earlier one there still waits.
+
+    That holds for a first appearance. It also holds for someone who was away for a whole stretch in
+    which `size` others came who had been away as long, since those all differ and so fill a batch.
+    Without them, a block would run out of newcomers wherever the same crowd keeps returning.
+    """
+    own = Window.partitionBy("block", "character_id").orderBy("place")
+    in_order = Window.partitionBy("block").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    away, rested, stretch = F.col("away"), F.col("rested"), _BATCHES_PER_STRETCH * size
+    batch_has_left = rested - F.lag(rested, stretch + 1, 0).over(in_order) > size
+    return (
+        sightings.withColumn("no", F.row_number().over(in_order))
+        .withColumn("away", F.col("no") - F.lag("no").over(own))
+        .withColumn("is_rested", (away.isNull() | (away > stretch)) & ~F.col("may_be_answered"))
+        .withColumn("rested", F.count_if("is_rested").over(so_far))
+        .withColumn("is_new", F.col("is_rested") & (away.isNull() | batch_has_left))
+    )
+
+
 def _judged(sightings: DataFrame, size: int, blocks: int) -> DataFrame:
     """Add whether each sighting `joins`, and as `rank` how many have joined before it.
 
     Right before each, as many others join as its `gap` says.
     """
     others = [name for name in sightings.columns if name != "place"]
+    # A run is small for the work that it causes, so Spark would pack many into one task.
     runs = (
-        sightings.repartition("block")
+        sightings.repartition(blocks, "block")
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("place", *others))).alias("run"))
     )
@@ -119,24 +140,22 @@ def _judged(sightings: DataFrame, size: int, blocks: int) -> DataFrame:
 
 
 def _verdicts(run: Column, offset: Column, waiting: Column, size: int) -> Column:
-    nothing = F.slice(run, 1, 0)
     blank = F.array().cast("array<struct<rank: bigint, joins: boolean>>")
 
     def step(before: Column, sighting: Column) -> Column:
         who, ts, gap = sighting["character_id"], sighting["ingest_ts"], sighting["gap"]
-        pages, page, answered = before["pages"], before["page"], before["answered"]
+        found, answered = before["found"], before["answered"]
+        # Even an empty slice reads its whole array, so this one must not be taken from the run.
+        nothing = F.slice(before["unknown"], 1, 0)
         rank, stays = before["count"] + gap, before["count"] % size + gap < size
         ids = F.when(stays, before["ids"]).otherwise(_nobody())
         unknown = F.when(stays, before["unknown"]).otherwise(nothing)
         with_own = F.when(ts < sighting["known_from"], _plus(unknown, sighting)).otherwise(unknown)
         now_known = F.filter(unknown, lambda each: each["known_from"] <= ts)["character_id"]
-        has_room = F.size(page) < _PAGE
-        pages = F.when(has_room, pages).otherwise(_plus(pages, page))
-        page = F.when(has_room, page).otherwise(blank)
 
         def after(joins: bool, **queue: Column) -> Column:
             verdict = _struct(rank=rank, joins=F.lit(joins))
-            return _struct(count=rank + int(joins), pages=pages, page=_plus(page, verdict), **queue)
+            return _struct(count=rank + int(joins), found=_plus(found, verdict), **queue)
 
         passes = after(False, ids=ids, unknown=unknown, answered=answered)
         waits = after(True, ids=_plus(ids, who), unknown=with_own, answered=answered)
@@ -147,16 +166,17 @@ def _verdicts(run: Column, offset: Column, waiting: Column, size: int) -> Column
             .otherwise(fills)
         )
 
-    queue = {"ids": waiting, "unknown": nothing, "answered": _nobody()}
-    return F.aggregate(
-        run,
-        _struct(count=offset, pages=F.array(blank), page=blank, **queue),
-        step,
-        lambda last: F.concat(F.flatten(last["pages"]), last["page"]),
-    )
+    queue = {"ids": waiting, "unknown": F.slice(run, 1, 0), "answered": _nobody()}
+    return gather(run, _struct(count=offset, found=blank, **queue), step)
 
 
-def _count_joiners(run: Column, waiting: Column, size: int) -> Column:
+def _count_joiners(run: Column, recent: Column, size: int) -> Column:
+    """Return how many join during a run, for each number of `recent` characters that may wait.
+
+    Queues that once end a batch at the same sighting agree from there on. So the run is taken in
+    pieces of doubling length, and equal queues go through a piece together.
+    """
+
     def step(before: Column, sighting: Column) -> Column:
         who, gap = sighting["character_id"], sighting["gap"]
         count = before["count"] + gap
@@ -165,8 +185,34 @@ def _count_joiners(run: Column, waiting: Column, size: int) -> Column:
         joined = _struct(ids=after, count=count + 1)
         return F.when(F.array_contains(ids, who), _struct(ids=ids, count=count)).otherwise(joined)
 
-    length = F.size(waiting).cast("bigint")
-    return F.aggregate(run, _struct(ids=waiting, count=length), step)["count"] - length
+    def initial(length: Column) -> Column:
+        waiting = F.slice(recent, 1, length)
+        queue = _struct(ids=waiting, count=F.size(waiting).cast("bigint"))
+        return _struct(queue=queue, joined=F.lit(0).cast("bigint"))
+
+    def through(piece: Column, start: Column) -> Column:
+        def outcome(end: Column) -> Column:
+            queue = _struct(ids=end["ids"], count=end["count"] % size)
+            return _struct(queue=queue, joined=end["count"] - start["count"])
+
+        return F.aggregate(piece, start, step, outcome)
+
+    def followed(case: Column, outcomes: Column) -> Column:
+        outcome = outcomes[case["queue"]]
+        return _struct(queue=outcome["queue"], joined=case["joined"] + outcome["joined"])
+
+    def advance(cases: Column, length: Column) -> Column:
+        piece, starts = F.slice(run, length, length), F.array_distinct(cases["queue"])
+        outcomes = F.map_from_arrays(starts, F.transform(starts, lambda one: through(piece, one)))
+        # As the element of an array, the outcomes are worked out once and not for every case.
+        return F.transform(
+            F.array(outcomes), lambda known: F.transform(cases, lambda case: followed(case, known))
+        )[0]
+
+    powers = F.sequence(F.lit(0), F.ceil(F.log2(F.size(run))).cast("int"))
+    lengths = F.transform(powers, lambda power: F.call_function("shiftleft", F.lit(1), power))
+    cases = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), initial)
+    return F.aggregate(lengths, cases, advance)["joined"]
 
 
 def _with_starts(runs: DataFrame, size: int, blocks: int) -> DataFrame:
@@ -182,10 +228,7 @@ def _with_starts(runs: DataFrame, size: int, blocks: int) -> DataFrame:
     recent = _before_each(endings, blocks, _nobody(), latest).toDF("block", "recent")
     runs = runs.join(materialize(recent), "block")
 
-    by_length = F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda length: _count_joiners(F.col("run"), F.slice("recent", 1, length), size),
-    )
+    by_length = _count_joiners(F.col("run"), F.col("recent"), size)
     no_joiners = F.array_repeat(F.lit(0).cast("bigint"), size)
     joined = _before_each(runs.select("block", by_length), blocks, no_joiners, chained)
     offset = F.col("before")[0]

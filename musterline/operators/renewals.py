@@ -10,9 +10,12 @@ a heavy character in parallel until it is small enough to be folded like any oth
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterline.functions.folds import gather
 from musterline.functions.times import floor_div
 from musterline.operators.skew import group_limit
 from musterline.sources.scratch import materialize
@@ -24,12 +27,7 @@ _CELLS_PER_RANGE = 1024
 
 def renewals(history: Column, due_from: Column, lifetime: Column | int) -> Column:
     """Return the elements of a `seq`-ordered array that renew an entry first due at `due_from`."""
-
-    def step(taken: Column, event: Column) -> Column:
-        due = _next_due(taken, lifetime, due_from)
-        return F.when(event["at"] >= due, F.concat(taken, F.array(event))).otherwise(taken)
-
-    return F.aggregate(history, F.slice(history, 1, 0), step)
+    return _chain(history, "at", due_from, lifetime, lambda event, due: event)
 
 
 def possible_renewals(events: DataFrame, lifetime: int) -> DataFrame:
@@ -86,13 +84,11 @@ def _renewal_ranges(events: DataFrame, lifetime: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("cell")).alias("cells"), F.max("cell.end").alias("end"))
     )
 
-    def chain(edge: str) -> Column:
-        def step(taken: Column, cell: Column) -> Column:
-            due = _next_due(taken, lifetime, F.lit(ALWAYS))
-            renewal = F.struct(F.greatest(due, cell["at"]).alias("at"))
-            return F.when(cell[edge] >= due, F.array_append(taken, renewal)).otherwise(taken)
+    def renewal(cell: Column, due: Column) -> Column:
+        return F.struct(F.greatest(due, cell["at"]).alias("at"))
 
-        return F.aggregate("cells", F.array().cast("array<struct<at: bigint>>"), step)["at"]
+    def chain(edge: str) -> Column:
+        return _chain(F.col("cells"), edge, F.lit(ALWAYS), lifetime, renewal)["at"]
 
     def bracket(earliest: Column, no: Column) -> Column:
         latest = F.least(F.get("late", no), F.get("early", no + 1) - 1, "end")
@@ -108,5 +104,25 @@ def _renewal_ranges(events: DataFrame, lifetime: int) -> DataFrame:
     )
 
 
-def _next_due(taken: Column, lifetime: Column | int, due_from: Column) -> Column:
-    return F.coalesce(F.try_element_at(taken, F.lit(-1))["at"] + lifetime, due_from)
+def _chain(
+    values: Column,
+    time: str,
+    due_from: Column,
+    lifetime: Column | int,
+    renewal: Callable[[Column, Column], Column],
+) -> Column:
+    """List `renewal(value, due)` for each value whose field `time` finds the entry due.
+
+    The entry is next due a lifetime after that renewal's `at`.
+    """
+
+    def state(due: Column, found: Column) -> Column:
+        return F.struct(due.cast("bigint").alias("due"), found.alias("found"))
+
+    def step(before: Column, value: Column) -> Column:
+        taken = renewal(value, before["due"])
+        renewed = state(taken["at"] + lifetime, F.concat(before["found"], F.array(taken)))
+        return F.when(value[time] >= before["due"], renewed).otherwise(before)
+
+    blank = F.transform(F.slice(values, 1, 0), lambda value: renewal(value, due_from))
+    return gather(values, state(due_from, blank), step)

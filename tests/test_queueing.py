@@ -71,6 +71,27 @@ def test_counting_sure_joiners_gives_the_same_batches(spark, size, block_rows):
     assert_as_by_hand(session_with(spark, block_rows), *made_up_feed(size, 0.03), size)
 
 
+@pytest.mark.parametrize(("size", "crowd", "block_rows"), [(2, 6, 500), (5, 18, 200)])
+def test_a_returning_crowd_gives_the_same_batches(spark, size, crowd, block_rows):
+    chance = random.Random(size)
+    feed = [chance.randrange(crowd) + second // 300 + 1 for second in range(SIGHTINGS)]
+    known_from = {who: chance.randrange(SIGHTINGS) for who in range(1, crowd, 4)}
+    assert_as_by_hand(session_with(spark, block_rows), feed, known_from, size)
+
+
+def test_a_returning_crowd_is_not_gone_through_one_by_one(spark, monkeypatch):
+    session, judged, contested = session_with(spark, 1_000), queueing._judged, []
+
+    def counted(sightings, size, blocks):
+        if sightings.sparkSession is session:
+            contested.append(sightings.count())
+        return judged(sightings, size, blocks)
+
+    monkeypatch.setattr(queueing, "_judged", counted)
+    assert_as_by_hand(session, [second % 150 + 1 for second in range(SIGHTINGS)], {}, size=40)
+    assert 0 < sum(contested) < SIGHTINGS / 10
+
+
 def test_a_period_of_several_blocks_is_queued_in_one_pass(spark, monkeypatch):
     session, passes = session_with(spark, 2_000), []
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from time import perf_counter
 from unittest.mock import patch
 
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from musterline.operators.lookups import fresh_memberships
-from musterline.operators.refresh import CACHE_TTL, refresh_schedule
+from musterline.operators.refresh import CACHE_TTL, refresh_schedule, spaced_out
 from musterline.operators.renewals import possible_renewals
 from musterline.operators.skew import DEFAULT_GROUP_ROWS, split_limit
 from musterline.sources.schemas import CHARACTER_OUTFIT, PLAYER_EVENTS, PROFILE_VERSIONS
@@ -137,3 +138,16 @@ def test_a_history_of_many_lifetimes_takes_few_passes(spark):
     with patch("musterline.operators.renewals.materialize", wraps=materialize) as written:
         assert possible_renewals(events, lifetime=4_000_000).count() <= DEFAULT_GROUP_ROWS
     assert written.call_count <= 6
+
+
+def test_many_renewals_take_little_longer_than_few(spark):
+    events = spark.range(80_000).selectExpr("1L AS character_id", "id AS seq", "id AS at")
+
+    def seconds(lifetime):
+        started = perf_counter()
+        kept = rows(spaced_out(events, "character_id", lifetime), "seq")
+        assert kept == [(seq,) for seq in range(0, 80_000, lifetime)]
+        return perf_counter() - started
+
+    few = seconds(lifetime=1_000)
+    assert seconds(lifetime=2) < 3 * few + 10
