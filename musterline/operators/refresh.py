Count hits where histories are folded in cache_ttl_comparison

Symptom: cache_ttl_comparison read over nine times as many rows as the feed holds and shuffled most events three times.
Evidence: On 3.9 million events the feed was scanned four times, its resolved copy was written out and scanned four more times, and the heavy character was thinned separately for each of the four lifetimes.
Fix: Set heavy characters apart once. All others are resolved, folded and counted after a single shuffle; only the heavy ones are written out and sliced, with one thinning for all lifetimes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 844 -> 637 s, shuffle 2.06 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.61 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 638 -> 302 MB; at 6 GB of input CPU 3064 -> 2052 s, shuffle 12.26 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 19.74 -> 9.51 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 902 -> 818 s, shuffle 1.96 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.07 GB, longest task 15 -> 26 s, peak JVM execution memory of a task 805 -> 235 MB.

@@ -7,9 +7,9 @@ caches nothing, so the next event tries again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,33 +107,93 @@ def compare_lifetimes(
     """Count `hits`, `found` and `failed` lookups, and `wrong_hits`, for each cache lifetime.
 
     A hit is wrong when the directory would have named another outfit than the cache. All lifetimes
-    start from an empty cache and share the same passes over the events.
+    start from an empty cache and share the same passes over the events. A character is resolved,
+    folded and counted after one shuffle; only the heavy ones are written out and sliced.
     """
     lifetimes = {hours: _lifetime(hours * HOUR) for hours in ttl_hours}
-    cached = {hours: f"cached_{hours}" for hours in lifetimes}
-    answers = resolve_profiles(
-        lookup_candidates(events), profiles, ["outfit_id"], keep_unfound=True
-    )
-    answers = materialize(_timed(answers, "outfit_id"))
+    sightings = lookup_candidates(events)
+    heavy = HeavyKeys.find(sightings, "character_id")
+    resolve = partial(resolve_profiles, columns=["outfit_id"], keep_unfound=True)
 
-    renewable = answers.where(F.col("outfit_id").isNotNull())
-    heavy = HeavyKeys.find(renewable, "character_id")
-    foldable = [heavy.within_limit(renewable)]
+    answers = resolve(
+        heavy.within_limit(sightings), heavy.within_limit(profiles), few_per_character=True
+    )
+    tallies = _tally_whole(_timed(answers, "outfit_id"), lifetimes)
     if heavy:
-        crowded = heavy.beyond_limit(renewable)
-        foldable += [possible_renewals(crowded, span) for span in lifetimes.values()]
-    settings = unpack(
-        *[{"ttl_hours": hours, "lifetime": span} for hours, span in lifetimes.items()]
+        answers = resolve(materialize(heavy.beyond_limit(sightings)), heavy.beyond_limit(profiles))
+        crowded = materialize(_timed(answers, "outfit_id"))
+        tallies = tallies.unionByName(_tally_in_slices(crowded, lifetimes))
+
+    def totals(hours: int) -> dict[str, Column | int]:
+        seen, found, failed, wrong_hits = (
+            F.zeroifnull(F.sum(F.when(F.col("ttl_hours") == hours, F.col(name))))
+            for name in ("events", "found", "failed", "wrong_hits")
+        )
+        return {
+            "ttl_hours": hours,
+            "hits": seen - found - failed,
+            "found": found,
+            "failed": failed,
+            "wrong_hits": wrong_hits,
+        }
+
+    return tallies.agg(records(*map(totals, lifetimes)).alias("rows")).select(F.inline("rows"))
+
+
+def _tally_whole(answers: DataFrame, lifetimes: Mapping[int, int]) -> DataFrame:
+    """Count `events, found, failed, wrong_hits` per lifetime in each character's own history."""
+    history, first_found = F.col("history"), F.get("renewable", 0)["seq"]
+    renewable = F.filter(history, lambda event: event["outfit_id"].isNotNull())
+    failures = F.filter(history, lambda event: first_found.isNull() | (event["seq"] < first_found))
+    # An event without a number comes first, as it does on a timeline.
+    return (
+        _histories(answers.withColumn("seq", F.coalesce("seq", F.lit(ALWAYS))))
+        .withColumn("renewable", renewable)
+        .withColumn("failed", F.size(failures))
+        .select("*", _each_lifetime(lifetimes))
+        .withColumn("writes", renewals(F.col("renewable"), F.lit(ALWAYS), F.col("lifetime")))
+        .select(
+            "ttl_hours",
+            F.size(history).alias("events"),
+            F.size("writes").alias("found"),
+            "failed",
+            _wrong_hits(history, F.col("writes")).alias("wrong_hits"),
+        )
     )
+
+
+def _wrong_hits(history: Column, writes: Column) -> Column:
+    """Count the events that name another outfit than the last of the `writes` up to them."""
+
+    def counts(written: Column, wrong: Column) -> Column:
+        return F.struct(written.alias("written"), wrong.alias("wrong"))
+
+    def step(so_far: Column, event: Column) -> Column:
+        is_write = event["seq"] == F.get(writes, so_far["written"])["seq"]
+        written = so_far["written"] + F.when(is_write, 1).otherwise(0)
+        is_wrong = event["outfit_id"] != F.get(writes, written - 1)["outfit_id"]
+        return counts(written, so_far["wrong"] + F.when(is_wrong, 1).otherwise(0))
+
+    has_moved = F.array_min(history["outfit_id"]) != F.array_max(history["outfit_id"])
+    counted = F.aggregate(history, counts(F.lit(0), F.lit(0)), step)
+    return F.when(has_moved, counted["wrong"]).otherwise(0)
+
+
+def _tally_in_slices(answers: DataFrame, lifetimes: Mapping[int, int]) -> DataFrame:
+    """Give the counts of `_tally_whole`, summed, for characters too heavy for one task."""
+    settings = _each_lifetime(lifetimes)
+    renewable = answers.where(F.col("outfit_id").isNotNull())
+    thinned = possible_renewals(renewable.select("*", settings), F.col("lifetime"))
     found = renewals(F.col("history"), F.lit(ALWAYS), F.col("lifetime"))
-    writes = (
-        _histories(reduce(DataFrame.unionByName, foldable))
+    writes = materialize(
+        _histories(thinned.select(answers.columns))
         .select("*", settings)
         .select("character_id", "ttl_hours", F.inline(found))
     )
 
     # A write sorts ahead of the event that caused it, so that event is never a wrong hit.
     event_rank = max(lifetimes) + 1
+    cached = {hours: f"cached_{hours}" for hours in lifetimes}
     rank, outfit = F.col("ttl_hours"), F.col("outfit_id")
     answers = answers.withColumn("ttl_hours", F.lit(event_rank))
     merged = answers.unionByName(writes).drop("at")
@@ -144,18 +204,21 @@ def compare_lifetimes(
 
     def tally(hours: int) -> dict[str, Column | int]:
         is_event, remembered = rank == event_rank, F.col(cached[hours])
-        found, failed = F.count_if(rank == hours), F.count_if(is_event & remembered.isNull())
         return {
             "ttl_hours": hours,
-            "hits": F.count_if(is_event) - found - failed,
-            "found": found,
-            "failed": failed,
+            "events": F.count_if(is_event),
+            "found": F.count_if(rank == hours),
+            "failed": F.count_if(is_event & remembered.isNull()),
             "wrong_hits": F.count_if(is_event & (outfit != remembered)),
         }
 
     return scanned.agg(records(*map(tally, lifetimes)).alias("rows")).select(F.inline("rows"))
 
 
+def _each_lifetime(lifetimes: Mapping[int, int]) -> Column:
+    return unpack(*[{"ttl_hours": hours, "lifetime": span} for hours, span in lifetimes.items()])
+
+
 def _lifetime(ttl: timedelta) -> int:
     if ttl <= timedelta(0):
         raise ValueError("the cache lifetime must be positive")

@@ -30,7 +30,7 @@ def renewals(history: Column, due_from: Column, lifetime: Column | int) -> Colum
     return _chain(history, "at", due_from, lifetime, lambda event, due: event)
 
 
-def possible_renewals(events: DataFrame, lifetime: int) -> DataFrame:
+def possible_renewals(events: DataFrame, lifetime: Column | int) -> DataFrame:
     """Narrow events down to few per character, among which are exactly the same renewals.
 
     Every event must be able to renew an empty entry. Each pass sums the events up in short cells of
@@ -38,23 +38,27 @@ def possible_renewals(events: DataFrame, lifetime: int) -> DataFrame:
     events there. Each such range is divided into as many cells again for the next pass. A task thus
     sees a fixed number of cells per lifetime of a character's history, however many events it has.
     A pass pins down at least one more renewal, so the loop ends with few events or only renewals.
+
+    If `lifetime` is a column, a character has an entry per value, and all share the passes.
     """
     limit = group_limit(events.sparkSession)
     cells = min(_CELLS_PER_RANGE, limit)
-    columns, at = events.columns, F.col("at")
-    instant = [name for name in columns if name != "seq"]
+    columns, at, span = events.columns, F.col("at"), F.col("span")
+    events = events.withColumn("span", F.lit(lifetime).cast("bigint"))
+    instant = [name for name in events.columns if name != "seq"]
     inside = (
         (F.col("character_id") == F.col("owner"))
-        & (floor_div(at, lifetime) == F.col("period"))
+        & (span == F.col("owner_span"))
+        & (floor_div(at, span) == F.col("period"))
         & at.between(F.col("earliest"), F.col("latest"))
     )
-    widest = F.lit(max(1, lifetime // cells))
+    widest = F.greatest(floor_div(span, cells), F.lit(1))
     width = F.least(floor_div(F.col("latest") - F.col("earliest"), cells) + 1, widest)
 
     events, previous_total = events.withColumn("cell", at - F.pmod(at, widest)), None
     while True:
         events = materialize(
-            events.join(materialize(_renewal_ranges(events, lifetime)), inside)
+            events.join(materialize(_renewal_ranges(events)), inside)
             .groupBy(*instant, (at - F.pmod(at - F.col("earliest"), width)).alias("cell"))
             .agg(F.min("seq").alias("seq"))
         )
@@ -65,12 +69,13 @@ def possible_renewals(events: DataFrame, lifetime: int) -> DataFrame:
         previous_total = total
 
 
-def _renewal_ranges(events: DataFrame, lifetime: int) -> DataFrame:
+def _renewal_ranges(events: DataFrame) -> DataFrame:
     """Bracket each renewal by folding over cells twice, with and without the benefit of the doubt.
 
     A cell in which the entry expires may hold an event at that very instant, or none that comes
     first. The two assumptions give the earliest and the latest possible chain of renewals.
     """
+    entry, lifetime = ["owner", "owner_span"], F.col("owner_span")
     cell = F.struct(
         F.min("seq").alias("seq"),
         F.min_by("at", "seq").alias("at"),
@@ -78,9 +83,10 @@ def _renewal_ranges(events: DataFrame, lifetime: int) -> DataFrame:
         F.max("at").alias("end"),
     )
     cells = (
-        events.groupBy(F.col("character_id").alias("owner"), F.col("cell").alias("cell_start"))
+        events.withColumnsRenamed({"character_id": "owner", "span": "owner_span"})
+        .groupBy(*entry, F.col("cell").alias("cell_start"))
         .agg(cell.alias("cell"))
-        .groupBy("owner")
+        .groupBy(*entry)
         .agg(F.sort_array(F.collect_list("cell")).alias("cells"), F.max("cell.end").alias("end"))
     )
 
@@ -98,8 +104,8 @@ def _renewal_ranges(events: DataFrame, lifetime: int) -> DataFrame:
         floor_div(F.col("earliest"), lifetime), floor_div(F.col("latest"), lifetime)
     )
     return (
-        cells.select("owner", "end", chain("end").alias("early"), chain("start").alias("late"))
-        .select("owner", F.inline(F.transform("early", bracket)))
+        cells.select(*entry, "end", chain("end").alias("early"), chain("start").alias("late"))
+        .select(*entry, F.inline(F.transform("early", bracket)))
         .withColumn("period", F.explode(periods))
     )
 

@@ -99,6 +99,19 @@ def land(folder: Path, table: Table, records: Iterable[Sequence]) -> str:
     return str(landing)
 
 
+def busy_feed(spark: SparkSession, folder: Path, events: int = 400_000) -> int:
+    """Write an event per second, a fifth of them by one character, and return how many."""
+    spark.range(events, numPartitions=8).selectExpr(
+        "id AS seq",
+        f"timestamp_seconds({int(MONDAY.timestamp())} + id) AS ingest_ts",
+        "if(id % 5 = 0, 1, id % 101 + 2) AS character_id",
+        f"if(id % 2 = 0, '{LOGIN}', '{LOGOUT}') AS event_name",
+        "'' AS event_time",
+        "1L AS world_id",
+    ).write.parquet(str(folder / "player_events.parquet"))
+    return events
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Return a result as sorted tuples, with times in UTC."""
     table = _fetched(result)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import timedelta
 from time import perf_counter
 from unittest.mock import patch
@@ -12,12 +13,24 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from musterline.operators.lookups import fresh_memberships
-from musterline.operators.refresh import CACHE_TTL, refresh_schedule, spaced_out
+from musterline.operators.refresh import CACHE_TTL, compare_lifetimes, refresh_schedule, spaced_out
 from musterline.operators.renewals import possible_renewals
 from musterline.operators.skew import DEFAULT_GROUP_ROWS, split_limit
+from musterline.plans.catalog import QUERIES
 from musterline.sources.schemas import CHARACTER_OUTFIT, PLAYER_EVENTS, PROFILE_VERSIONS
 from musterline.sources.scratch import materialize
-from tests.support import TINY_GROUP, at, event, frame, rows, script, version
+from tests.support import (
+    TINY_GROUP,
+    at,
+    busy_feed,
+    event,
+    frame,
+    measured,
+    rows,
+    script,
+    version,
+    write_folder,
+)
 
 
 def schedule(spark, events, versions, memberships=(), ttl=CACHE_TTL):
@@ -151,3 +164,77 @@ def test_many_renewals_take_little_longer_than_few(spark):
 
     few = seconds(lifetime=1_000)
     assert seconds(lifetime=2) < 3 * few + 10
+
+
+def comparison(spark, events, versions):
+    feed, profiles = frame(spark, PLAYER_EVENTS, events), frame(spark, PROFILE_VERSIONS, versions)
+    return rows(compare_lifetimes(feed, profiles, ttl_hours=(6, 48)))
+
+
+def comparison_by_hand(events, versions, hours):
+    cache, counts = {}, Counter()
+    for _, ts, who, *_ in sorted(set(events)):
+        valid = [(row[2], row[0], row[6]) for row in versions if row[1] == who and row[2] <= ts]
+        outfit = max(valid)[2] if valid else None
+        if who in cache and cache[who][0] > ts - timedelta(hours=hours):
+            counts.update(hits=1, wrong_hits=outfit not in (None, cache[who][1]))
+        elif valid:
+            cache[who] = ts, outfit
+            counts.update(found=1)
+        else:
+            counts.update(failed=1)
+    return hours, counts["hits"], counts["found"], counts["failed"], counts["wrong_hits"]
+
+
+@pytest.mark.parametrize("heavy_characters", [0, 2, 70])
+def test_lifetimes_compare_alike_for_light_and_heavy_characters(splitting, heavy_characters):
+    chance, everyone = random.Random(3), range(1, 100)
+    seen = [who for who in everyone for _ in range(40 if who <= heavy_characters else 6)]
+    chance.shuffle(seen)
+    events = [event(no, at(no // 20 + chance.randrange(9)), who) for no, who in enumerate(seen)]
+    versions = [
+        version(no, chance.choice(everyone), at(chance.randrange(-9, 40)), outfit_id=no % 3)
+        for no in range(300)
+    ]
+    assert comparison(splitting, events + events[::7], versions + versions[::5]) == [
+        comparison_by_hand(events, versions, hours) for hours in (6, 48)
+    ]
+
+
+@pytest.mark.parametrize("copies", [1, TINY_GROUP])
+def test_lifetimes_compare_on_nulls_and_repeated_numbers(splitting, copies):
+    # Damaged rows, made up for the test.
+    unplaced = [event(None, at(-1), 3), event(None, at(0), 3), event(9, None, 3)]
+    events = [
+        event(1, at(-1), 1),
+        event(2, at(-1), 1),
+        event(2, at(0), 1, name=None),
+        event(3, at(2), 1, name=""),
+        event(4, at(3), 1),
+        event(5, at(5), 1),
+        event(5, at(7), 1),
+        event(6, at(8), None),
+        event(7, at(8), 0),
+        event(8, at(8), 2),
+    ]
+    changes = [(1, 0, 10), (1, 1, 20), (1, 3, None), (1, 4, 30), (None, 0, 40), (3, 0, 50)]
+    versions = [
+        version(no, who, at(hour), outfit_id=outfit)
+        for no, (who, hour, outfit) in enumerate(changes)
+    ]
+    assert comparison(splitting, events * copies + unplaced, versions) == [
+        (6, 6, 3, 2, 1),
+        (48, 7, 2, 2, 3),
+    ]
+
+
+def test_comparing_lifetimes_shuffles_light_characters_once(spark, tmp_path):
+    events = busy_feed(spark, tmp_path)
+    versions = [version(who, who, at(0)) for who in range(200)]
+    data_dir = write_folder(tmp_path, {PROFILE_VERSIONS: versions})
+    with measured(spark) as work:
+        QUERIES["cache_ttl_comparison"](spark, data_dir).toArrow()
+    # The sample, the light rows and the heavy ones; all further work is on the heavy fifth.
+    assert work["read"] < 5.5 * events
+    assert work["shuffled"] < 1.6 * events
+    assert work["written"] < 0.5 * events
