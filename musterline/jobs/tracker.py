@@ -17,6 +17,7 @@ from musterline.operators.presence import (
     online_set,
     presence,
     presence_difference,
+    presence_of_everyone,
     presence_reset,
 )
 from musterline.operators.refresh import CACHE_TTL, refresh_schedule
@@ -28,15 +29,17 @@ from musterline.sources.text import Publisher
 
 
 def presence_writes(states: DataFrame) -> list[Write]:
-    """Return the writes that make a result of `presence` all that the store knows of presence."""
-    states = materialize(states)
+    """Return the writes that make a result of `presence` all that the store knows of presence.
+
+    Both read `states`, so pass it through `materialize` first.
+    """
     return [Replace(PRESENCE, states), Replace(ONLINE_PLAYERS, online_set(states))]
 
 
 @scratch_scope()
 def track_online(store: Store, events: DataFrame) -> None:
     """Rebuild presence from `events` alone, discarding what an earlier run left."""
-    store.commit(presence_writes(presence(events)))
+    store.commit(presence_writes(materialize(presence(events))))
 
 
 def merge_presence(store: Store, events: DataFrame) -> DataFrame:
@@ -56,32 +59,35 @@ def publish_gauges(state: Tables, publisher: Publisher) -> DataFrame:
     return document
 
 
-@scratch_scope()
 def carry_across_restart(
     store: Store,
     events: DataFrame,
     profiles: DataFrame,
     service_log: DataFrame,
     ttl: timedelta = CACHE_TTL,
-) -> Store:
+) -> tuple[Store, DataFrame]:
     """Save the state as of the latest logged start, then resume from it as a restarted tracker.
 
     A start forgets who is online but keeps the cache. Earlier starts therefore leave no trace.
-    Returns the reopened store, whose previous version is the state before the start.
+    Returns the reopened store, whose previous version is the state before the start, and the
+    `character_id` of everyone with an event.
     """
-    started_at = latest_start(service_log)
-    resumes_at = events.where(F.col("ingest_ts") >= started_at).agg(F.min("seq")).first()[0]
-    is_later = started_at.isNull() | F.coalesce(F.col("seq") >= F.lit(resumes_at), F.lit(False))
+    started_at, seq = latest_start(service_log), F.col("seq")
+    resumes_at = events.where(F.col("ingest_ts") >= started_at).agg(F.min(seq)).first()[0]
+    # A plain comparison reaches the scan, which then skips the files that hold only the other part.
+    is_later = started_at.isNull() if resumes_at is None else seq.isNotNull() & (seq >= resumes_at)
+    everyone = materialize(presence_of_everyone(events, ~is_later))
 
     def advance(target: Store, part: DataFrame, states: DataFrame) -> None:
         cache = refresh_writes(target.read(CHARACTER_OUTFIT), part, profiles, ttl)
         target.commit([*presence_writes(states), *cache])
 
     earlier, later = events.where(~is_later), events.where(is_later)
-    advance(store, earlier, presence(earlier))
-    reopened = Store(store.spark, store.path)
-    advance(reopened, later, presence_reset(later, started_at))
-    return reopened
+    with scratch_scope():
+        advance(store, earlier, everyone.where("has_presence"))
+        reopened = Store(store.spark, store.path)
+        advance(reopened, later, materialize(presence_reset(later, started_at)))
+    return reopened, everyone.select("character_id")
 
 
 def rebuild(
@@ -109,7 +115,7 @@ def rebuild(
         cache = profile_fanout(materialize(refresh_schedule(events, profiles, ttl=ttl)))
         store.commit(
             [
-                *presence_writes(presence(events)),
+                *presence_writes(materialize(presence(events))),
                 *[Replace(write.table, write.rows) for write in cache],
                 *rejected,
                 *voided,

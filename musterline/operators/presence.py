@@ -5,26 +5,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterline.operators.events import presence_changes
+from musterline.operators.events import LOGIN, LOGOUT, presence_changes
 
 
-def presence(events: DataFrame) -> DataFrame:
+def presence(events: DataFrame, *flags: str) -> DataFrame:
     """Return `online, last_seq, last_ts` per character with a login or logout.
 
     This is a plain aggregation. It combines before the shuffle, takes rows in any order, ignores
-    copies and runs unchanged on a stream.
+    copies and runs unchanged on a stream. `flags` name boolean columns to keep: each is true if it
+    is for any of the character's logins and logouts.
     """
     return (
-        presence_changes(events)
+        presence_changes(events, *flags)
         .groupBy("character_id")
         .agg(
             F.max_by("is_login", "seq").alias("online"),
             F.max("seq").alias("last_seq"),
             F.max_by("ingest_ts", "seq").alias("last_ts"),
+            *[F.bool_or(name).alias(name) for name in flags],
         )
     )
 
 
+def presence_of_everyone(events: DataFrame, applied: Column) -> DataFrame:
+    """List every character with an event, with their `presence` after just the `applied` events.
+
+    `has_presence` is false for those who have no login or logout among these.
+    """
+    counts = (applied & F.col("event_name").isin(LOGIN, LOGOUT)).eqNullSafe(True)
+    # Other events pass as logouts without a number, which list their character but never decide.
+    masked = {
+        "has_presence": counts,
+        "seq": F.when(counts, F.col("seq")),
+        "event_name": F.when(counts, F.col("event_name")).otherwise(LOGOUT),
+    }
+    return presence(events.withColumns(masked), "has_presence")
+
+
 def online_set(states: DataFrame) -> DataFrame:
     """Return the ids of the characters who are online in a result of `presence`."""
     return states.where("online").select("character_id")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from musterline.jobs import tracker
 from musterline.jobs.state import repair_names, set_up, stacked
-from musterline.operators.events import character_events
 from musterline.operators.gauges import scrape
 from musterline.plans.common import load, open_store, output_folder
 from musterline.sources.schemas import (
@@ -89,12 +88,10 @@ def restart_tracker(spark: SparkSession, data_dir: str, state: str | None = None
     """Give each character's presence and membership for a tracker that was restarted as logged."""
     events, profiles, log = load(spark, data_dir, PLAYER_EVENTS, PROFILE_VERSIONS, SERVICE_LOG)
     store = open_store(spark, data_dir, state, CHARACTER_OUTFIT)
-    store = tracker.carry_across_restart(store, events, profiles, log)
+    store, characters = tracker.carry_across_restart(store, events, profiles, log)
+    online = store.read(ONLINE_PLAYERS).withColumn("online", F.lit(True))
     return (
-        character_events(events)
-        .select("character_id")
-        .distinct()
-        .join(store.read(ONLINE_PLAYERS).withColumn("online", F.lit(True)), "character_id", "left")
+        characters.join(online, "character_id", "left")
         .fillna({"online": False})
         .join(store.read(CHARACTER_OUTFIT), "character_id", "left")
     )
