@@ -24,7 +24,7 @@ def play_sessions(events: DataFrame) -> DataFrame:
 def pair_changes(changes: DataFrame) -> DataFrame:
     """Build the sessions of `presence_changes`. A copy follows its original, to no effect."""
     logout = F.when(~F.col("is_login"), F.struct("seq", "ingest_ts"))
-    scanned = Timeline.measure(changes, "character_id", TIME_ORDER).scan(
+    scanned = Timeline.measure_in_one_pass(changes, "character_id", TIME_ORDER).scan(
         changes.withColumn("logout", logout), was_online=before("is_login"), closing=after("logout")
     )
     return scanned.where(F.col("is_login") & ~F.col("was_online").eqNullSafe(True)).select(

@@ -45,14 +45,17 @@ class HeavyKeys:
     complete: bool
 
     @classmethod
-    def find(cls, rows: DataFrame, column: str) -> HeavyKeys:
-        """Estimate the rows per key from a sample of that one column."""
+    def find(cls, rows: DataFrame, column: str, share: float = 1.0) -> HeavyKeys:
+        """Estimate the rows per key from a sample of that one column.
+
+        `rows` may themselves be a sample, which holds this `share` of the table.
+        """
         limit = group_limit(rows.sparkSession)
         most = min(split_limit(rows.sparkSession), _MOST_KEYS)
-        fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+        fraction = min(share, _SAMPLED_ROWS_AT_LIMIT / limit)
         heaviest = dict(
             rows.select(column)
-            .sample(fraction, seed=0)
+            .sample(fraction / share, seed=0)
             .groupBy(column)
             .count()
             .where(F.col(column).isNotNull() & (F.col("count") > limit * fraction))

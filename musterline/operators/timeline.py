@@ -94,13 +94,16 @@ class Timeline:
     heavy: HeavyKeys | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timeline:
+    def measure(
+        cls, rows: DataFrame, key: str, order: Sequence[str], share: float = 1.0
+    ) -> Timeline:
         """Slice the heavy keys of `rows` evenly, at cuts taken from a sample of bounded size.
 
         The key and the order columns are integers or timestamps. Any cuts give the same result,
-        so the timeline also suits other rows that are distributed like these.
+        so the timeline also suits other rows that are distributed like these. `rows` may themselves
+        be a sample, which holds this `share` of the table.
         """
-        heavy = HeavyKeys.find(rows, key)
+        heavy = HeavyKeys.find(rows, key, share)
         if not heavy:
             return cls([key], order)
         types = dict(rows.dtypes)
@@ -112,11 +115,19 @@ class Timeline:
         )
         spark = rows.sparkSession
         slices = min(split_limit(spark), _MOST_SLICES_PER_GROUP * heavy.rows / group_limit(spark))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE * slices / heavy.rows)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE * slices / (heavy.rows * share))
         sample = heavy.only(rows).sample(fraction, seed=0).select(point)
         cuts = sorted(row[0] for row in sample.collect())[::_SAMPLED_ROWS_PER_SLICE]
         return cls([key], order, partial(_cut_at, cuts, F.when(heavy.match, point)), heavy)
 
+    @classmethod
+    def measure_in_one_pass(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timeline:
+        """`measure` a large input, drawing both heavy keys and cuts from one written sample."""
+        most_sampled = _SAMPLED_ROWS_PER_SLICE * _MOST_SLICES_PER_GROUP
+        share = min(1.0, most_sampled / group_limit(rows.sparkSession))
+        sample = materialize(rows.select(key, *order).sample(share, seed=1))
+        return cls.measure(sample, key, order, share)
+
     @classmethod
     def banded(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Timeline:
         """Slice every key into fixed bands of an integer column that is unique within the key."""

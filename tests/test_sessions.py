@@ -12,7 +12,17 @@ from musterline.operators.feed_quality import scripted_clients
 from musterline.operators.sessions import play_sessions, sessions_until_now
 from musterline.plans.catalog import QUERIES
 from musterline.sources.schemas import CHARACTER_OUTFIT, PLAYER_EVENTS
-from tests.support import assert_as_stated, at, event, frame, rows, script, write_folder
+from tests.support import (
+    assert_as_stated,
+    at,
+    busy_feed,
+    event,
+    frame,
+    measured,
+    rows,
+    script,
+    write_folder,
+)
 
 
 def feed(spark, text):
@@ -61,6 +71,30 @@ def test_time_with_mates(spark):
     ]
 
 
+def test_time_with_mates_passes_over_copies_and_odd_rows(spark, tmp_path):
+    # Rows with nulls and odd names, made up for the test. The last one ends the feed.
+    odd = [event(20, at(1), None), event(21, at(1), 1, name=None), event(22, at(4), 0, name="")]
+    events = script("+1@0 +2@1 -2@3 +3@0 +4@0 +5@0 +6@2 -6@2") + odd
+    outfits = {1: 100, 2: 100, 3: None, 4: 0, 6: 100, None: 100}
+    memberships = [(who, outfit, None) for who, outfit in outfits.items()]
+    data_dir = write_folder(tmp_path, {PLAYER_EVENTS: events * 2, CHARACTER_OUTFIT: memberships})
+    assert rows(QUERIES["outfit_mate_time"](spark, data_dir)) == [
+        (1, 100, 14400.0, 7200.0, 0.5),
+        (2, 100, 7200.0, 7200.0, 1.0),
+    ]
+
+
+def test_time_with_mates_samples_the_feed_once(spark, tmp_path):
+    events = busy_feed(spark, tmp_path)
+    memberships = [(who, 100, None) for who in (2, 3)]
+    data_dir = write_folder(tmp_path, {CHARACTER_OUTFIT: memberships})
+    with measured(spark) as work:
+        result = QUERIES["outfit_mate_time"](spark, data_dir).toArrow()
+    assert_as_stated(result, "outfit_mate_time", data_dir)
+    # Four passes over the feed, and three over its sessions, which are two fifths as many.
+    assert work["read"] < 5.5 * events
+
+
 def test_a_rally_reaches_back_over_midnight_but_not_a_full_quarter_hour(spark):
     events = feed(spark, "+1@5 +2@5.1 +2@5.2 +3@5.25 +1@23.9 +2@23.9 +3@23.95 +1@24.05")
     assert rows(concurrency.rallies(events, one_outfit(spark)), "rally_ts", "members") == [

@@ -56,12 +56,13 @@ def test_scans_see_across_slices(spark, slicing):
     [("id", "id"), ("if(key = 0, 5, id)", "id"), ("if(key = 0, 5, id)", "if(key = 0, 5, id)")],
     ids=["one key", "one instant", "one row copied"],
 )
-def test_no_slice_is_large_when_a_third_of_the_rows_coincide(spark, instant, seq):
+@pytest.mark.parametrize("measure", [Timeline.measure, Timeline.measure_in_one_pass])
+def test_no_slice_is_large_when_a_third_of_the_rows_coincide(spark, measure, instant, seq):
     size = 600_000
     data = spark.range(size).selectExpr(
         "if(id % 3 = 0, 0, id % 5000) AS key", f"{instant} AS instant", f"{seq} AS seq"
     )
-    sliced = Timeline.measure(data, "key", ["instant", "seq"]).slicer(data)
+    sliced = measure(data, "key", ["instant", "seq"]).slicer(data)
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < size / 50
 
 
